@@ -1,0 +1,65 @@
+"""Compare a DataFrame with rows from DuckDB or from plain Python."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tickdock.sources.datasets import SCHEMAS, dataset_path
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """Run a statement in DuckDB over views of the datasets in a folder."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in SCHEMAS:
+            path = Path(dataset_path(data_dir, name))
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        return pa.table(connection.sql(statement))
+
+
+def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
+    """Return the rows as sorted tuples, with timestamps as aware datetimes."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return _sorted(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def _sorted(rows: Iterable[tuple]) -> list[tuple]:
+    def exact_values_first(row: tuple) -> list:
+        exact = [(1, value) if value is not None and not _is_float(value) else (0,) for value in row]
+        return exact + [(1, value) if _is_float(value) else (0,) for value in row]
+
+    return sorted(map(tuple, rows), key=exact_values_first)
+
+
+def _is_float(value: object) -> bool:
+    return isinstance(value, float)
+
+
+def _same(actual: object, expected: object) -> bool:
+    if _is_float(actual) and _is_float(expected):
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-15)
+    return actual == expected
+
+
+def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
+    """Assert that two collections have the same rows, equally often and in any order."""
+    got, wanted = tuples(actual), _sorted(expected)
+    for got_row, wanted_row in zip(got, wanted):
+        assert len(got_row) == len(wanted_row), f"{got_row} != {wanted_row}"
+        assert all(map(_same, got_row, wanted_row)), f"{got_row} != {wanted_row}"
+    assert len(got) == len(wanted), f"{got[len(wanted):][:3]} != {wanted[len(got):][:3]}"
+
+
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+    """Assert that a DataFrame has the columns and the rows that a statement gives."""
+    expected = run_sql(statement, data_dir)
+    assert actual.columns == expected.column_names
+    assert_rows(actual, tuples(expected))
