@@ -1,0 +1,57 @@
+"""The landing rules in plain Python, one message at a time, to compare the Spark code with."""
+
+from __future__ import annotations
+
+import json
+
+from tickdock.vocabulary import DEFAULT_ROW_KEY, KEY_FIELD, LABEL_FIELDS, LANDED_FIELDS
+
+INVALID = object()
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(constant)
+
+
+def decode(value: bytes | str | None) -> object:
+    """Return the strict JSON value of a message, or ``INVALID``."""
+    if value is None:
+        return INVALID
+    text = value.decode(errors="replace") if isinstance(value, bytes) else value
+    try:
+        return json.loads(text, parse_constant=_refuse)
+    except ValueError:
+        return INVALID
+
+
+def rejection(value: bytes | str | None) -> str | None:
+    """Return why a message does not land, or None if it does."""
+    if value is None:
+        return "no_value"
+    message = decode(value)
+    if message is INVALID:
+        return "malformed"
+    if not isinstance(message, dict):
+        return "not_object"
+    key = message.get(KEY_FIELD, DEFAULT_ROW_KEY)
+    if not isinstance(key, str) or not key:
+        return "bad_key"
+    if not all(isinstance(message.get(name), str | None) for name in LABEL_FIELDS):
+        return "bad_type"
+    return None
+
+
+def _spelled(value: object) -> str:
+    if isinstance(value, list | dict):
+        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return str(value)
+
+
+def keyed_row(value: bytes | str) -> tuple:
+    """Return the eight text columns of a message that lands."""
+    message = decode(value)
+    fields = (
+        message.get(name, "") if name in LABEL_FIELDS else _spelled(message.get(name, ""))
+        for name in LANDED_FIELDS
+    )
+    return (message.get(KEY_FIELD, DEFAULT_ROW_KEY), *fields)

@@ -6,8 +6,8 @@ both.
 
 * A space is put after every double quote. Behind a closing quote it is white space. Behind an
   opening quote it *marks* the string, so parsed strings start with a space and nothing else does.
-* The text is wrapped in an array that ends with an unmarked sentinel. No message can forge it, and
-  it comes out second only if the text was exactly one JSON value.
+* An unmarked sentinel is put at the very end. No message can forge it, and the parser reaches it
+  without an error only if the text was exactly one JSON value.
 
 A parsed value is a *token*: a string column that is null for a missing value and otherwise holds
 ``null``, ``true``, ``false``, a number, a marked string or marked nested JSON. Read tokens with the
@@ -16,14 +16,21 @@ functions below.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickdock.functions.numbers import shortest_double_text, spelled_integer
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark parses on after an error inside a value, so only the corrupt-record field reveals one.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+_WHITE_SPACE = " \t\r\n"
+_EMPTY_OBJECT = r"\A[ \t\r\n]*+\{[ \t\r\n]*+\}\z"
 _MARK = " "
 _NULL = "null"
 
@@ -41,28 +48,32 @@ def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
-def _parse(text: Column, value_type: str, sentinel: str) -> Column:
+def marked(text: Column) -> Column:
+    """Mark a text's strings and drop its trailing white space, ready for the parsers below."""
     # Escaped quotes are respelled first, so that every quote left opens or closes a string.
     respelled = _replace(_replace(text, "\\\\", "\\u005c"), '\\"', "\\u0022")
-    marked = _replace(F.when(text.contains("\\"), respelled).otherwise(text), '"', f'"{_MARK}')
-    wrapped = F.concat(F.lit("["), marked, F.lit(f",{sentinel}]"))
-    return F.from_json(wrapped, f"array<{value_type}>", _STRICT)
+    # The parser takes some letters beyond ASCII for hex digits, so such escapes are spoiled here.
+    respelled = F.regexp_replace(respelled, r"(?<=\\)u(?![0-9a-fA-F]{4})", "?")
+    is_plain = text.endswith("}") & ~text.contains("\\")
+    plain = F.when(is_plain, text).otherwise(F.rtrim(respelled, F.lit(_WHITE_SPACE)))
+    return _replace(plain, '"', f'"{_MARK}')
 
 
-def parse_members(text: Column, names: Sequence[str]) -> Column:
+def parse_members(marked_text: Column, names: Sequence[str]) -> Column:
     """Parse the named members of an object. Pass the result to :func:`whole_object`."""
-    fields = ", ".join(["end string", *(f"`{_MARK}{name}` string" for name in names)])
-    return _parse(text, f"struct<{fields}>", '{"end":""}')
-
-
-def parse_all_members(text: Column) -> Column:
-    """Parse every member of an object, repeats included. Pass the result to :func:`whole_object`."""
-    return _parse(text, "map<string, string>", '{"end":""}')
+    raw = marked_text.cast("binary")
+    unclosed = F.substr(raw, F.lit(1), F.octet_length(raw) - 1).cast("string")
+    has_members = marked_text.endswith("}") & marked_text.contains('"')
+    with_sentinel = F.when(has_members, F.concat(unclosed, F.lit(',"end":""}'))).when(
+        marked_text.rlike(_EMPTY_OBJECT), '{"end":""}'
+    )
+    fields = ["corrupt string", "end string", *(f"`{_MARK}{name}` string" for name in names)]
+    return F.from_json(with_sentinel, ", ".join(fields), _STRICT)
 
 
 def whole_object(parsed: Column) -> Column:
     """Return the parsed members if the text was exactly one JSON object, else null."""
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1)["end"].isNotNull(), F.get(parsed, 0))
+    return F.when(parsed["corrupt"].isNull() & parsed["end"].isNotNull(), parsed)
 
 
 def names_if_any_null(text: Column) -> Column:
@@ -75,15 +86,32 @@ def member_token(members: Column, names: Column, name: str) -> Column:
     return F.coalesce(members[_MARK + name], F.when(F.array_contains(names, name), _NULL))
 
 
-def value_token(text: Column) -> Column:
-    """Return the token of a text that is exactly one JSON value of any type, else null."""
+def _only_value(
+    marked_text: Column, value_type: str, sentinel: str, is_sentinel: Callable[[Column], Column]
+) -> Column:
+    """Parse a text inside an array, and return the array if the sentinel alone follows the value."""
+    wrapped = F.concat(F.lit('{"values":['), marked_text, F.lit(f",{sentinel}]}}"))
+    parsed = F.from_json(wrapped, f"corrupt string, values array<{value_type}>", _STRICT)
 
-    def first_if_whole(parsed: Column) -> Column:
-        whole = (F.size(parsed) == 2) & (F.get(parsed, 1) == "end")
-        return F.when(whole, F.coalesce(F.get(parsed, 0), F.lit(_NULL)))
+    def checked(parsed: Column) -> Column:
+        values = parsed["values"]
+        whole = parsed["corrupt"].isNull() & (F.size(values) == 2) & is_sentinel(F.get(values, 1))
+        return F.when(whole, values)
 
-    # The lambda's argument names the parse, so that it runs once.
-    return F.get(F.transform(F.array(_parse(text, "string", '"end"')), first_if_whole), 0)
+    # The lambda's argument gives the parse a name, so that it runs once.
+    return F.get(F.transform(F.array(parsed), checked), 0)
+
+
+def all_members(marked_text: Column) -> Column:
+    """Map the tokens of an object's names, repeats included, to those of its values, else null."""
+    values = _only_value(marked_text, "map<string,string>", '{"end":""}', lambda v: v["end"] == "")
+    return F.get(values, 0)
+
+
+def value_token(marked_text: Column) -> Column:
+    """Return the token of a text that is exactly one JSON value of any type, else null."""
+    values = _only_value(marked_text, "string", '"end"', lambda value: value == "end")
+    return F.get(F.transform(values, lambda token: F.coalesce(token, F.lit(_NULL))), 0)
 
 
 def is_null(token: Column) -> Column:
@@ -157,7 +185,10 @@ def text_of(token: Column) -> Column:
     nested values compact JSON. The literals are ``None``, ``True`` and ``False``, and a missing
     value is the empty text.
     """
-    text = F.when(token.isNull(), "").when(is_string(token), string_of(token))
+    # Nearly every value is a number without an exponent, which is already spelled as it should be.
+    is_plain_number = F.ascii(token).between(ord("-"), ord("9")) & ~token.contains("E")
+    text = F.when(is_plain_number, token).when(token.isNull(), "")
+    text = text.when(is_string(token), string_of(token))
     for literal, spelling in _LITERAL_TEXTS.items():
         text = text.when(token == literal, spelling)
     return (

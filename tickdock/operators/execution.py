@@ -33,9 +33,13 @@ def use_all_cores(scan: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the writes inside the block. Partitions lost meanwhile are computed again."""
-    rows.persist()
+    """Keep rows for the writes inside the block. Partitions lost meanwhile are computed again.
+
+    The columns are cached as one struct. Spark then skips compressing each of them, which costs
+    about as much as parsing a message and does not pay for rows that are read twice.
+    """
+    packed = rows.select(F.struct("*").alias("row")).persist()
     try:
-        yield rows
+        yield packed.select("row.*")
     finally:
-        rows.unpersist()
+        packed.unpersist()

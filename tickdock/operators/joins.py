@@ -32,6 +32,10 @@ class Crowd:
         """Tell whether a row has one of the crowded keys."""
         return F.xxhash64(*self.keys).isin(*self.hashes) if self.hashes else F.lit(False)
 
+    def blocks(self, block: Column) -> Column | None:
+        """Return a block that cuts only the crowded keys, or None if there are none."""
+        return F.when(self.holds_row(), block) if self.hashes else None
+
 
 def sample_of(rows: DataFrame) -> DataFrame:
     """Return the sample that :func:`find_crowd` expects."""

@@ -42,8 +42,10 @@ def decode_messages(
     ``malformed`` or ``not_object``. Every member of such a message counts as missing.
     """
     text = F.col("_text")
-    parsed = records.withColumn("_text", message_text(column)).withColumn(
-        "_parsed", tokens.parse_members(text, names)
+    parsed = (
+        records.withColumn("_text", message_text(column))
+        .withColumn("_marked", tokens.marked(text))
+        .withColumn("_parsed", tokens.parse_members(F.col("_marked"), names))
     )
     members = tokens.whole_object(F.col("_parsed"))
     decoded = evaluate_once(
@@ -53,7 +55,7 @@ def decode_messages(
     fault = (
         F.when(is_object, None)
         .when(text.isNull(), NO_VALUE)
-        .when(tokens.value_token(text).isNull(), MALFORMED)
+        .when(tokens.value_token(F.col("_marked")).isNull(), MALFORMED)
         .otherwise(NOT_OBJECT)
     )
     found = [

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickdock.operators.execution import evaluate_once
+
 COUNTER_BLOCK_BITS = 16
 ROWS_PER_SLICE = 100_000
 MIN_SLICES = 32
@@ -90,13 +92,23 @@ def next_value(column: Column) -> Running:
 
 
 def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **outputs: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column | None,
+    **outputs: Running,
 ) -> DataFrame:
     """Add running values, calculated within ``keys`` in ascending ``order``.
 
-    The keys must not be null, and ``order`` must tell the rows of a key apart.
+    The keys must not be null, and ``order`` must tell the rows of a key apart. Pass no ``block``
+    only if no key is large. With one, ``rows`` is read twice, or from its last shuffle if it has one.
     """
-    blocked = rows.withColumn(_BLOCK, block)
+    if block is None:
+        whole, nothing = Window.partitionBy(*keys).orderBy(*order), F.lit(None)
+        return rows.withColumns(
+            {name: out.combine(nothing, out.scan(out.value, whole)) for name, out in outputs.items()}
+        )
+    blocked = evaluate_once(rows, **{_BLOCK: block})
     rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
     summaries = (
         blocked.where(F.col(_BLOCK).isNotNull())
@@ -174,7 +186,11 @@ def even_slices(rows: DataFrame, order: Sequence[str]) -> Column:
 
 
 def values_as_of(
-    moments: DataFrame, events: DataFrame, keys: Sequence[str], block: Column, answer: Running
+    moments: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    block: Column | None,
+    answer: Running,
 ) -> DataFrame:
     """Answer each distinct moment from its key's events at or before it: an as-of join.
 

@@ -30,7 +30,7 @@ def sequence_breaks(frames: DataFrame) -> DataFrame:
         .distinct()
     )
     long_sessions = find_crowd(sample_of(frames.select("session_id")), ["session_id"])
-    block = F.when(long_sessions.holds_row(), counter_block(F.col("frame_no")))
+    block = long_sessions.blocks(counter_block(F.col("frame_no")))
     paired = in_order(
         quotes, ["session_id", "symbol_id"], ["frame_no"], block, prev_sequence=last_before(sequence)
     )

@@ -41,7 +41,7 @@ def unwrapped_messages(records: DataFrame) -> DataFrame:
     """
     wrapped = records.where(F.col("msg_value").cast("string").rlike(_OPENS_ARRAY_OR_STRING))
     distinct = wrapped.select(*LOG_POSITION.origin, message_text().alias("text")).distinct()
-    parsed = evaluate_once(distinct, token=tokens.value_token(F.col("text")))
+    parsed = evaluate_once(distinct, token=tokens.value_token(tokens.marked(F.col("text"))))
 
     token = F.col("token")
     elements = F.transform(

@@ -65,10 +65,8 @@ def field_profile(log: DataFrame) -> DataFrame:
     Nearly all messages share a few *shapes*, that is, lists of names and types. Records are counted
     by shape first, and only the shapes are taken apart into fields.
     """
-    parsed = log.withColumn("text", message_text()).select(
-        *LOG_POSITION.origin, tokens.parse_all_members(F.col("text")).alias("parsed")
-    )
-    objects = evaluate_once(parsed, members=tokens.whole_object(F.col("parsed")))
+    texts = log.withColumn("text", message_text())
+    objects = evaluate_once(texts, members=tokens.all_members(tokens.marked(F.col("text"))))
     shapes = (
         objects.where(F.col("members").isNotNull())
         .select(

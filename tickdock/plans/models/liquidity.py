@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdock.functions.times import utc_day
-from tickdock.operators.execution import cached
 from tickdock.operators.quotes import stored_quotes
 from tickdock.plans.models.results import ModelRun, new_run_folder, report_run
 from tickdock.session import materialize, scratch_folder
@@ -59,7 +58,7 @@ def _best_of_starts(scaled: DataFrame) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=CLASSES, seed=seed, tol=1e-2).fit(scaled)
 
-    with cached(scaled), ThreadPoolExecutor(STARTS) as pool:
+    with ThreadPoolExecutor(STARTS) as pool:
         return min(pool.map(fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
 
 

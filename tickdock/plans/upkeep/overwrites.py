@@ -27,7 +27,7 @@ def version_history(log: DataFrame) -> DataFrame:
         writes.distinct(),
         ["row_key"],
         ["log_offset", "partition_no"],
-        F.when(crowd.holds_row(), counter_block(F.col("log_offset"))),
+        crowd.blocks(counter_block(F.col("log_offset"))),
         version_no=row_number(),
         successor=next_value(F.struct("partition_no", "log_offset")),
     )

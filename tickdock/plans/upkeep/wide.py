@@ -59,7 +59,7 @@ def read_cells_as_of(puts: DataFrame, requests: DataFrame) -> DataFrame:
         cell_moments,
         events,
         cell,
-        F.when(crowd.holds_row(), floor_to(F.col("at"), MINUTE)),
+        crowd.blocks(floor_to(F.col("at"), MINUTE)),
         last_before(F.when(F.col("put_at").isNotNull(), F.struct("cell_value", "put_at"))),
     ).where(F.col("answer").isNotNull())
     answers = join_spread(asked, seen, ["row_key", "at"], "inner", spread_by=["request_id"])
