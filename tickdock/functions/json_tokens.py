@@ -1,127 +1,36 @@
-"""Strict JSON with exact types, as built-in Column expressions.
+"""Read JSON values that the parsers have turned into *tokens*.
 
-``from_json`` alone cannot land a message faithfully: it ignores whatever follows the first value,
-and a string field reads the same for ``5`` and ``"5"``. Two cheap edits before the parse settle
-both.
-
-* A space is put after every double quote. Behind a closing quote it is white space. Behind an
-  opening quote it *marks* the string, so parsed strings start with a space and nothing else does.
-* An unmarked sentinel is put at the very end. No message can forge it, and the parser reaches it
-  without an error only if the text was exactly one JSON value.
-
-A parsed value is a *token*: a string column that is null for a missing value and otherwise holds
-``null``, ``true``, ``false``, a number, a marked string or marked nested JSON. Read tokens with the
-functions below.
+A token is a string column that keeps a value's JSON type. It is null for a missing value, the
+unescaped content between double quotes for a string, and compact JSON for everything else.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickdock.functions.numbers import shortest_double_text, spelled_integer
-
-# Spark parses on after an error inside a value, so only the corrupt-record field reveals one.
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
-_WHITE_SPACE = " \t\r\n"
-_EMPTY_OBJECT = r"\A[ \t\r\n]*+\{[ \t\r\n]*+\}\z"
-_MARK = " "
-_NULL = "null"
-
-# How the landed tables spell the literals, and the numbers that overflow a double.
-_LITERAL_TEXTS = {
-    _NULL: "None",
-    "true": "True",
-    "false": "False",
-    '"Infinity"': "inf",
-    '"-Infinity"': "-inf",
-}
-
-
-def _replace(text: Column, old: str, new: str) -> Column:
-    return F.replace(text, F.lit(old), F.lit(new))
-
-
-def marked(text: Column) -> Column:
-    """Mark a text's strings and drop its trailing white space, ready for the parsers below."""
-    # Escaped quotes are respelled first, so that every quote left opens or closes a string.
-    respelled = _replace(_replace(text, "\\\\", "\\u005c"), '\\"', "\\u0022")
-    # The parser takes some letters beyond ASCII for hex digits, so such escapes are spoiled here.
-    respelled = F.regexp_replace(respelled, r"(?<=\\)u(?![0-9a-fA-F]{4})", "?")
-    is_plain = text.endswith("}") & ~text.contains("\\")
-    plain = F.when(is_plain, text).otherwise(F.rtrim(respelled, F.lit(_WHITE_SPACE)))
-    return _replace(plain, '"', f'"{_MARK}')
-
-
-def parse_members(marked_text: Column, names: Sequence[str]) -> Column:
-    """Parse the named members of an object. Pass the result to :func:`whole_object`."""
-    raw = marked_text.cast("binary")
-    unclosed = F.substr(raw, F.lit(1), F.octet_length(raw) - 1).cast("string")
-    has_members = marked_text.endswith("}") & marked_text.contains('"')
-    with_sentinel = F.when(has_members, F.concat(unclosed, F.lit(',"end":""}'))).when(
-        marked_text.rlike(_EMPTY_OBJECT), '{"end":""}'
-    )
-    fields = ["corrupt string", "end string", *(f"`{_MARK}{name}` string" for name in names)]
-    return F.from_json(with_sentinel, ", ".join(fields), _STRICT)
-
-
-def whole_object(parsed: Column) -> Column:
-    """Return the parsed members if the text was exactly one JSON object, else null."""
-    return F.when(parsed["corrupt"].isNull() & parsed["end"].isNotNull(), parsed)
-
-
-def names_if_any_null(text: Column) -> Column:
-    """List an object's names if a member may be null, which is all that tells it from missing."""
-    return F.when(text.contains(_NULL), F.json_object_keys(text))
-
-
-def member_token(members: Column, names: Column, name: str) -> Column:
-    """Return one member's token, given :func:`whole_object` and :func:`names_if_any_null`."""
-    return F.coalesce(members[_MARK + name], F.when(F.array_contains(names, name), _NULL))
-
+from tickdock.functions.numbers import shortest_text, spelled_integer
 
-def _only_value(
-    marked_text: Column, value_type: str, sentinel: str, is_sentinel: Callable[[Column], Column]
-) -> Column:
-    """Parse a text inside an array, and return the array if the sentinel alone follows the value."""
-    wrapped = F.concat(F.lit('{"values":['), marked_text, F.lit(f",{sentinel}]}}"))
-    parsed = F.from_json(wrapped, f"corrupt string, values array<{value_type}>", _STRICT)
+NULL = "null"
 
-    def checked(parsed: Column) -> Column:
-        values = parsed["values"]
-        whole = parsed["corrupt"].isNull() & (F.size(values) == 2) & is_sentinel(F.get(values, 1))
-        return F.when(whole, values)
+# How the landed tables spell the literals.
+_LITERAL_TEXTS = {NULL: "None", "true": "True", "false": "False"}
 
-    # The lambda's argument gives the parse a name, so that it runs once.
-    return F.get(F.transform(F.array(parsed), checked), 0)
-
-
-def all_members(marked_text: Column) -> Column:
-    """Map the tokens of an object's names, repeats included, to those of its values, else null."""
-    values = _only_value(marked_text, "map<string,string>", '{"end":""}', lambda v: v["end"] == "")
-    return F.get(values, 0)
-
-
-def value_token(marked_text: Column) -> Column:
-    """Return the token of a text that is exactly one JSON value of any type, else null."""
-    values = _only_value(marked_text, "string", '"end"', lambda value: value == "end")
-    return F.get(F.transform(values, lambda token: F.coalesce(token, F.lit(_NULL))), 0)
+# Numbers that are spelled as they land: integers, and up to 15 digits without a needless zero.
+_SHORTEST = (
+    r"(?:-?(?![\d.]{17}|0\.0000)\d+\.(?:\d+(?<!0)|0)|0|-?[1-9]\d*"
+    r"|-?[1-9](?:\.\d{1,14}(?<!0))?e-(?:0[5-9]|[1-9]\d))"
+)
 
 
 def is_null(token: Column) -> Column:
     """Tell whether a token is the JSON null."""
-    return token == _NULL
+    return token == NULL
 
 
 def is_string(token: Column) -> Column:
     """Tell whether a token is a string."""
-    return token.startswith(_MARK)
+    return token.startswith('"')
 
 
 def is_object(token: Column) -> Column:
@@ -136,17 +45,17 @@ def is_array(token: Column) -> Column:
 
 def equals_string(token: Column, content: str) -> Column:
     """Tell whether a token is the string ``content``."""
-    return token == _MARK + content
+    return token == f'"{content}"'
 
 
 def string_of(token: Column) -> Column:
     """Return a string's content, and null for any other token."""
-    return F.when(is_string(token), F.substr(token, F.lit(len(_MARK) + 1)))
+    return F.when(is_string(token), F.substr(token, F.lit(2), F.length(token) - 2))
 
 
 def number_of(token: Column) -> Column:
     """Return a number as a double, and null for any other token."""
-    return F.when(~is_string(token), token.try_cast("double"))
+    return F.when(F.ascii(token).between(ord("-"), ord("9")), token.cast("double"))
 
 
 def integer_of(token: Column) -> Column:
@@ -154,26 +63,19 @@ def integer_of(token: Column) -> Column:
     return spelled_integer(token)
 
 
-def elements_of(token: Column) -> Column:
-    """Return the tokens of an array's elements, and null for any other token."""
-    return F.when(is_array(token), F.from_json(token, "array<string>"))
-
-
-def json_of(token: Column) -> Column:
-    """Return an array or object as compact JSON."""
-    overflow_restored = F.regexp_replace(token, r'(?<=[\[:,])"(?<sign>-?)Infinity"', "${sign}1e999")
-    return F.regexp_replace(overflow_restored, rf'"{_MARK}((?:[^"\\]++|\\.)*+")', '"$1')
+def _is_float(token: Column) -> Column:
+    return token.rlike(r"\A-?\d+[.eE]")
 
 
 def kind_of(token: Column) -> Column:
     """Name the JSON type of a value that is present; numbers are ``integer`` or ``float``."""
     return (
-        F.when(token.isNull() | is_null(token), "null")
+        F.when(is_null(token), "null")
         .when(is_string(token), "string")
         .when(is_object(token), "object")
         .when(is_array(token), "array")
         .when(token.isin("true", "false"), "boolean")
-        .when(token.contains(".") | token.contains("Infinity"), "float")
+        .when(_is_float(token), "float")
         .otherwise("integer")
     )
 
@@ -182,17 +84,16 @@ def text_of(token: Column) -> Column:
     """Spell any value as the landed tables hold it.
 
     Strings give their content, integers their digits, other numbers their shortest double text and
-    nested values compact JSON. The literals are ``None``, ``True`` and ``False``, and a missing
-    value is the empty text.
+    nested values compact JSON. The literals are ``None``, ``True`` and ``False``.
     """
-    # Nearly every value is a number without an exponent, which is already spelled as it should be.
-    is_plain_number = F.ascii(token).between(ord("-"), ord("9")) & ~token.contains("E")
-    text = F.when(is_plain_number, token).when(token.isNull(), "")
-    text = text.when(is_string(token), string_of(token))
+    text = F.when(is_string(token), string_of(token)).when(token == "-0", "0")
     for literal, spelling in _LITERAL_TEXTS.items():
         text = text.when(token == literal, spelling)
-    return (
-        text.when(is_object(token) | is_array(token), json_of(token))
-        .when(token.contains("E"), shortest_double_text(token))
-        .otherwise(token)
-    )
+    is_spelled = token.rlike(rf"\A{_SHORTEST}\z") | ~_is_float(token)
+    return text.when(is_spelled, token).otherwise(shortest_text(token.cast("double")))
+
+
+def texts_of(tokens: Column) -> Column:
+    """Apply :func:`text_of` to an array, unless it has only numbers that need no respelling."""
+    all_spelled = F.concat_ws(",", tokens).rlike(rf"\A(?:{_SHORTEST}(?:,|\z))*+\z")
+    return F.when(all_spelled, tokens).otherwise(F.transform(tokens, text_of))

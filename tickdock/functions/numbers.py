@@ -7,6 +7,8 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickdock.functions.binding import bind
+
 _JSON_INTEGER = r"\A-?(?:0|[1-9][0-9]*)\z"
 _JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?\z"
 
@@ -44,24 +46,38 @@ def spelled_integer(text: Column) -> Column:
     return F.when(text.rlike(_JSON_INTEGER), text.try_cast("bigint"))
 
 
-def shortest_double_text(scientific: Column) -> Column:
-    """Respell a double that the JVM printed with an exponent, such as ``1.0E-5``.
-
-    The result has the fewest digits that read back as the same double. It is positional
-    (``0.0005``, ``12000000.0``) from 0.0001 up to 1e16, and like ``1e-05`` outside that range.
-    """
-    value = scientific.try_cast("double")
+def _fewest_digits(value: Column) -> Column:
+    """Print a double like ``1.25E-5`` with the fewest digits that read back as the same value."""
     shorter = [F.format_string(f"%.{decimals}E", value) for decimals in (0, 14, 15)]
-    fewest_digits = F.coalesce(
-        *(F.when(text.try_cast("double") == value, text) for text in shorter),
+    searched = F.coalesce(
+        *(F.when(text.cast("double") == value, text) for text in shorter),
         F.format_string("%.16E", value),
     )
-    digits = F.when(scientific.rlike(_MAYBE_TOO_LONG), fewest_digits).otherwise(scientific)
-
-    positional = digits.try_cast("decimal(38,21)").cast("string")
-    mantissa = F.regexp_replace(digits, r"\.?0*E.*", "")
-    exponent = F.substring_index(digits, "E", -1).try_cast("int")
-    magnitude = F.abs(value)
-    return F.when(
-        (magnitude >= 1e-4) & (magnitude < 1e16), F.regexp_replace(positional, r"(?<=\d)0+$", "")
-    ).otherwise(F.format_string("%se%+03d", mantissa, exponent))
+    printed = value.cast("string")
+    return F.when(printed.rlike(_MAYBE_TOO_LONG), searched).otherwise(printed)
+
+
+def _respelled(scientific: Column) -> Column:
+    exponent = F.substring_index(scientific, "E", -1).cast("int")
+    positional = F.regexp_replace(scientific.cast("decimal(38,21)").cast("string"), r"\B0+$", "")
+    mantissa = F.regexp_replace(scientific, r"\.?0*E.*", "")
+    sign = F.when(exponent < -9, "e-").when(exponent < 0, "e-0").otherwise("e+")
+    return F.when(exponent.between(-4, 15), positional).otherwise(
+        F.concat(mantissa, sign, F.abs(exponent).cast("string"))
+    )
+
+
+def shortest_text(value: Column) -> Column:
+    """Return the shortest text that reads back as the same double.
+
+    It is positional (``0.0005``, ``12000000.0``) for zero and from 0.0001 up to 1e16, like
+    ``1e-05`` outside that range, and ``inf`` or ``-inf`` after an overflow.
+    """
+
+    def spelled(value: Column) -> Column:
+        printed = value.cast("string")
+        return F.when(printed.contains("E"), bind(_fewest_digits(value), _respelled)).otherwise(
+            F.replace(printed, F.lit("Infinity"), F.lit("inf"))
+        )
+
+    return bind(value, spelled)

@@ -8,12 +8,15 @@ twice the last value counts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickdock.functions import json_tokens as tokens
-from tickdock.operators.execution import evaluate_once
+from tickdock.functions.binding import bind
+from tickdock.functions.flat_json import flat_members, is_flat
+from tickdock.functions.strict_json import named_members, value_token
 from tickdock.vocabulary import DEFAULT_ROW_KEY, KEY_FIELD, LABEL_FIELDS, LANDED_FIELDS
 
 NO_VALUE = "no_value"
@@ -33,6 +36,29 @@ def member(name: str) -> Column:
     return F.col(f"_member_{name}")
 
 
+# These expressions take long to build, and a stream needs them anew for every batch.
+@cache
+def _decoded(column: str, names: tuple[str, ...]) -> Column:
+    """Return ``_members`` and ``fault``: from ``_flat`` if it matched, else by a full parse."""
+
+    def outcome(members: Column, fault: Column) -> Column:
+        return F.struct(members.alias("_members"), fault.alias("fault"))
+
+    def judged(members: Column) -> Column:
+        fault = (
+            F.when(members.isNotNull(), None)
+            .when(F.col(column).isNull(), NO_VALUE)
+            .when(value_token(message_text(column)).isNull(), MALFORMED)
+            .otherwise(NOT_OBJECT)
+        )
+        return outcome(members, fault)
+
+    flat = F.col("_flat")
+    return F.when(is_flat(flat), outcome(flat, F.lit(None).cast("string"))).otherwise(
+        bind(named_members(message_text(column), names), judged)
+    )
+
+
 def decode_messages(
     records: DataFrame, names: Sequence[str] = (), column: str = "msg_value"
 ) -> DataFrame:
@@ -41,29 +67,12 @@ def decode_messages(
     Adds ``is_object``, and ``fault``, which says why a message is no JSON object: ``no_value``,
     ``malformed`` or ``not_object``. Every member of such a message counts as missing.
     """
-    text = F.col("_text")
-    parsed = (
-        records.withColumn("_text", message_text(column))
-        .withColumn("_marked", tokens.marked(text))
-        .withColumn("_parsed", tokens.parse_members(F.col("_marked"), names))
-    )
-    members = tokens.whole_object(F.col("_parsed"))
-    decoded = evaluate_once(
-        parsed, _members=members, _names=F.when(members.isNotNull(), tokens.names_if_any_null(text))
-    )
-    is_object = F.col("_members").isNotNull()
-    fault = (
-        F.when(is_object, None)
-        .when(text.isNull(), NO_VALUE)
-        .when(tokens.value_token(F.col("_marked")).isNull(), MALFORMED)
-        .otherwise(NOT_OBJECT)
-    )
-    found = [
-        tokens.member_token(F.col("_members"), F.col("_names"), name).alias(f"_member_{name}")
-        for name in names
-    ]
-    return decoded.select(
-        *records.columns, is_object.alias("is_object"), fault.alias("fault"), *found
+    matched = records.withColumn("_flat", flat_members(F.col(column).cast("string"), names))
+    decoded = matched.withColumn("_decoded", _decoded(column, tuple(names)))
+    found = (f"nullif(_members[{n}], '') AS `_member_{name}`" for n, name in enumerate(names))
+    # No later filter is pushed below the generator, where it would repeat the parse.
+    return decoded.select(*records.columns, F.inline(F.array("_decoded"))).selectExpr(
+        *records.columns, "fault IS NULL AS is_object", "fault", *found
     )
 
 
@@ -80,6 +89,20 @@ def _label(token: Column) -> Column:
     return F.when(token.isNull(), "").otherwise(tokens.string_of(token))
 
 
+@cache
+def _projection(spelled: tuple[str, ...]) -> tuple[Column, ...]:
+    key = member(KEY_FIELD)
+    columns = (
+        _rejection().alias("reason"),
+        F.coalesce(tokens.string_of(key), F.lit(DEFAULT_ROW_KEY)).alias("row_key"),
+        key.isNotNull().alias("has_time"),
+        *(_label(member(name)).alias(name) for name in LABEL_FIELDS),
+    )
+    if spelled:
+        columns += (tokens.texts_of(F.array(*map(member, spelled))).alias("_texts"),)
+    return columns
+
+
 def project_messages(
     records: DataFrame, fields: Sequence[str] = LANDED_FIELDS, column: str = "msg_value"
 ) -> DataFrame:
@@ -89,20 +112,11 @@ def project_messages(
     key where ``has_time`` is false. ``symbol_id``, ``type`` and the other ``fields`` are texts.
     Name only the fields that are needed: the parser skips the rest.
     """
-    spelled = [name for name in fields if name not in LABEL_FIELDS]
+    spelled = tuple(name for name in fields if name not in LABEL_FIELDS)
     decoded = decode_messages(records, [KEY_FIELD, *LABEL_FIELDS, *spelled], column)
-    if spelled:
-        texts = F.transform(F.array(*map(member, spelled)), tokens.text_of)
-        decoded = decoded.withColumn("_texts", texts)
-    key = member(KEY_FIELD)
-    return decoded.select(
-        *records.columns,
-        _rejection().alias("reason"),
-        F.coalesce(tokens.string_of(key), F.lit(DEFAULT_ROW_KEY)).alias("row_key"),
-        key.isNotNull().alias("has_time"),
-        *(_label(member(name)).alias(name) for name in LABEL_FIELDS),
-        *(F.get("_texts", index).alias(name) for index, name in enumerate(spelled)),
-    )
+    texts = (f"coalesce(_texts[{place}], '') AS {name}" for place, name in enumerate(spelled))
+    projected = decoded.select(*records.columns, *_projection(spelled))
+    return projected.selectExpr("*", *texts).drop("_texts")
 
 
 def landed_messages(

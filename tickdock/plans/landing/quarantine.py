@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdock.functions import json_tokens as tokens
-from tickdock.operators.execution import cached, evaluate_once
+from tickdock.functions.strict_json import array_elements, value_token
+from tickdock.operators.execution import cached
 from tickdock.operators.messages import landed_messages, message_text, project_messages
 from tickdock.session import scratch_folder
 from tickdock.sources.positions import LOG_POSITION, RETRY_POSITION
@@ -41,14 +42,10 @@ def unwrapped_messages(records: DataFrame) -> DataFrame:
     """
     wrapped = records.where(F.col("msg_value").cast("string").rlike(_OPENS_ARRAY_OR_STRING))
     distinct = wrapped.select(*LOG_POSITION.origin, message_text().alias("text")).distinct()
-    parsed = evaluate_once(distinct, token=tokens.value_token(tokens.marked(F.col("text"))))
-
-    token = F.col("token")
-    elements = F.transform(
-        tokens.elements_of(token), lambda item: F.when(tokens.is_object(item), tokens.json_of(item))
-    )
-    items = F.posexplode(F.coalesce(elements, F.array(tokens.string_of(token))))
-    candidates = parsed.select(*LOG_POSITION.origin, items.alias("place", "item")).select(
+    text = F.col("text")
+    elements = F.transform(array_elements(text), lambda item: F.when(tokens.is_object(item), item))
+    items = F.posexplode(F.coalesce(elements, F.array(tokens.string_of(value_token(text)))))
+    candidates = distinct.select(*LOG_POSITION.origin, items.alias("place", "item")).select(
         *LOG_POSITION.origin,
         (F.col("place") + 1).alias("item_no"),
         F.lit(None).cast("binary").alias("msg_key"),

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickdock.functions import json_tokens as tokens
+from tickdock.functions.flat_json import shape_of
+from tickdock.functions.strict_json import object_members
 from tickdock.functions.times import HOUR, MINUTE, SECOND, period_start, utc_day
-from tickdock.operators.execution import evaluate_once
 from tickdock.operators.messages import decode_messages, member, message_text
 from tickdock.operators.ordered import even_slices, in_order, max_before
 from tickdock.operators.quotes import timed_quote_messages
@@ -46,8 +47,8 @@ def hourly_kinds(log: DataFrame) -> DataFrame:
     )
 
 
-def _fields_of_shape(names: Column, kinds: Column) -> Column:
-    """List a shape's members by ``place``, after a ``missing`` entry for every landed field."""
+def _fields(members: Column) -> Column:
+    """List an object's members by ``place``, after a ``missing`` entry for every landed field."""
 
     def field(name: Column, kind: Column, place: Column) -> Column:
         return F.struct(name.alias("field_name"), kind.alias("json_kind"), place.alias("place"))
@@ -55,7 +56,7 @@ def _fields_of_shape(names: Column, kinds: Column) -> Column:
     landed = F.lit([KEY_FIELD, *LANDED_FIELDS])
     return F.concat(
         F.transform(landed, lambda name: field(name, F.lit("missing"), F.lit(-1))),
-        F.transform(names, lambda name, i: field(tokens.string_of(name), F.get(kinds, i), i)),
+        F.transform(members, lambda m, place: field(m["name"], tokens.kind_of(m["token"]), place)),
     )
 
 
@@ -63,26 +64,19 @@ def field_profile(log: DataFrame) -> DataFrame:
     """Count by UTC day which top-level names the objects have, and with which JSON types.
 
     Nearly all messages share a few *shapes*, that is, lists of names and types. Records are counted
-    by shape first, and only the shapes are taken apart into fields.
+    by shape first, and only the shapes are parsed and taken apart into fields.
     """
-    texts = log.withColumn("text", message_text())
-    objects = evaluate_once(texts, members=tokens.all_members(tokens.marked(F.col("text"))))
     shapes = (
-        objects.where(F.col("members").isNotNull())
-        .select(
-            *LOG_POSITION.origin,
-            F.map_keys("members").alias("names"),
-            F.transform(F.map_values("members"), tokens.kind_of).alias("kinds"),
-        )
+        log.select(*LOG_POSITION.origin, shape_of(message_text()).alias("shape"))
         .distinct()
-        .groupBy(utc_day(F.unix_micros("log_time")).alias("log_day"), "names", "kinds")
+        .groupBy(utc_day(F.unix_micros("log_time")).alias("log_day"), "shape")
         .agg(F.count("*").alias("records"), F.min("log_time").alias("first_seen"))
     )
-    shape = F.sha2(F.to_json(F.struct("names", "kinds")), 256).alias("shape")
+    counts = ["log_day", "records", "first_seen"]
     fields = (
-        shapes.select("*", shape)
-        .select("*", F.inline(_fields_of_shape(F.col("names"), F.col("kinds"))))
-        .groupBy("log_day", "shape", "records", "first_seen", "field_name")
+        shapes.withColumn("digest", F.sha2("shape", 256))
+        .select(*counts, "digest", F.inline(_fields(object_members(F.col("shape")))))
+        .groupBy(*counts, "digest", "field_name")
         .agg(F.max_by("json_kind", "place").alias("json_kind"))
     )
     return fields.groupBy("log_day", "field_name", "json_kind").agg(

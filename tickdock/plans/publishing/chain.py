@@ -85,7 +85,7 @@ def run_feed_to_table(
 ) -> KeyedListener:
     """Run the publisher and the listener of its log, each from its own read position."""
     publisher = SubscribedPublisher(spark, source, target, symbols, subscription)
-    listener = KeyedListener(spark, published_log(publisher.log), target)
+    listener = KeyedListener(spark, published_log(publisher.log.path), target)
     if every:
         run_side_by_side([publisher, listener], every)
     else:

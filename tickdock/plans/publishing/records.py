@@ -9,7 +9,7 @@ from tickdock.functions.canonical_json import canonical_json
 from tickdock.operators.messages import NOT_OBJECT, decode_messages, message_text
 from tickdock.sources.positions import FRAME_POSITION
 from tickdock.sources.records import ParquetLog
-from tickdock.stores.tables import Table
+from tickdock.stores.tables import changes_pattern
 
 
 def judge_frames(frames: DataFrame, objects_only: bool) -> DataFrame:
@@ -35,9 +35,9 @@ def readable(published: DataFrame) -> DataFrame:
     return published.withColumns(as_text).drop("log_time")
 
 
-def published_log(table: Table) -> ParquetLog:
+def published_log(table_path: str) -> ParquetLog:
     """Return a publisher's output as a source for listeners.
 
     It may also deliver the files of an interrupted write. Those hold copies, which count once.
     """
-    return ParquetLog(table.changes_pattern(), position=FRAME_POSITION)
+    return ParquetLog(changes_pattern(table_path), position=FRAME_POSITION)

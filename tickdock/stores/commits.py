@@ -1,10 +1,10 @@
 """Make a Spark write visible all at once.
 
 Every write goes to a folder of its own and counts only when an empty marker file of the same name
-exists in ``_commits``. A *change* adds to what is there; a *version* replaces everything before
-it. Nothing is overwritten or deleted, so a reader keeps a consistent view for as long as it runs,
-and an interrupted write is simply never seen. One writer of changes and one writer of versions may
-work at the same time.
+exists in ``_commits``. A *change* adds to what is there, a *merge* stands for a run of changes, and
+a *version* replaces everything before it. Nothing is overwritten or deleted, so a reader keeps a
+consistent view for as long as it runs, and an interrupted write is simply never seen. One writer of
+changes and one writer of versions may work at the same time.
 """
 
 from __future__ import annotations
@@ -17,42 +17,52 @@ from dataclasses import dataclass, field
 
 from tickdock.stores.locations import Location
 
-_NAME = re.compile(r"(\d+)-(?:change|version(\d+)-buckets(\d+))-([0-9a-f]+)")
+_NAME = re.compile(r"(\d+)-(\d+)-(?:change|merge|version(\d+)-buckets(\d+))-([0-9a-f]+)")
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Commit:
-    """One write. Commits sort in the order in which they apply.
+    """One write.
 
     Attributes:
-        number: A change's own number; for a version, that of the last change it replaces.
-        version: Counts the versions from 1, and is 0 for a change.
+        first: The number of the first change that it stands for; 0 for a version.
+        last: The number of the last change that it stands for.
+        version: Counts the versions from 1, and is 0 for a change or a merge.
         buckets: Into how many hash buckets a version is split, or 0.
         attempt: Keeps the folder of a repeated write apart from that of an interrupted one.
     """
 
-    number: int
+    first: int
+    last: int
     version: int = 0
     buckets: int = 0
     attempt: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
 
+    @property
+    def is_change(self) -> bool:
+        """Whether the commit replaces no other."""
+        return self.first == self.last and not self.version
+
     @property
     def name(self) -> str:
         """The name of the commit's folder and marker."""
-        kind = f"version{self.version}-buckets{self.buckets}" if self.version else "change"
-        return f"{self.number:08d}-{kind}-{self.attempt}"
+        kind = "change" if self.is_change else "merge"
+        if self.version:
+            kind = f"version{self.version}-buckets{self.buckets}"
+        return f"{self.first:08d}-{self.last:08d}-{kind}-{self.attempt}"
 
 
 def change_after(live: Sequence[Commit]) -> Commit:
     """Return a new change that follows the given commits."""
-    return Commit(live[-1].number + 1 if live else 1)
+    number = live[-1].last + 1 if live else 1
+    return Commit(number, number)
 
 
 def version_replacing(live: Sequence[Commit], buckets: int = 0) -> Commit:
     """Return a new version that replaces exactly the given commits."""
     if not live:
-        return Commit(0, 1, buckets)
-    return Commit(live[-1].number, live[0].version + 1, buckets)
+        return Commit(0, 0, 1, buckets)
+    return Commit(0, live[-1].last, live[0].version + 1, buckets)
 
 
 class Commits:
@@ -63,11 +73,16 @@ class Commits:
         self._markers = root / "_commits"
 
     def live(self) -> list[Commit]:
-        """Return what a reader sees now: the newest version, if any, and the changes after it."""
+        """Return, oldest first, what a reader sees now: the commits that no other replaces."""
         matches = filter(None, map(_NAME.fullmatch, self._markers.names()))
-        commits = sorted(Commit(int(m[1]), int(m[2] or 0), int(m[3] or 0), m[4]) for m in matches)
-        newest = max((place for place, commit in enumerate(commits) if commit.version), default=0)
-        return commits[newest:]
+        commits = [Commit(*map(int, match.groups("0")[:4]), match[5]) for match in matches]
+        live, replaced_up_to = [], -1
+        for commit in sorted(commits, key=lambda c: (c.first, -c.last, -c.version)):
+            if commit.first > replaced_up_to:
+                live.append(commit)
+                if not commit.is_change:
+                    replaced_up_to = commit.last
+        return live
 
     def folder(self, commit: Commit) -> Location:
         """Return where a commit's files lie."""

@@ -18,9 +18,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):
@@ -58,8 +61,14 @@ class Location:
 
     def names(self) -> list[str]:
         """List a folder in name order; a missing folder is empty."""
-        entries = self._files.listStatus(self._hadoop_path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # The paths cross from the JVM as one text, since a call for each would be slow.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._files.listStatus(self._hadoop_path)
+        )
+        listed = self._java("org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
     def make_folder(self) -> None:
         """Create a folder and its parents; an existing one is no error."""

@@ -90,7 +90,7 @@ def plan_files(seconds: DataFrame, policy: RollingPolicy, clock: int | None) ->
 def _file_name(position: Position, commit: Commit) -> Column:
     opened = F.col("opened")
     return F.format_string(
-        f"%s--%02d/part-%04d-{commit.number}-%d",
+        f"%s--%02d/part-%04d-{commit.last}-%d",
         F.date_from_unix_date(floor_div(opened, 24 * _HOUR_SECONDS).cast("int")).cast("string"),
         F.pmod(floor_div(opened, _HOUR_SECONDS), F.lit(24)),
         F.pmod(opened, F.lit(_HOUR_SECONDS)),

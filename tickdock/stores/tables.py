@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from tickdock.stores.locations import Location
 
 BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 65_536
+MERGE_EVERY = 16
+MAX_MERGE_BYTES = 16 * 2**30
 
 _ROWS = "rows"
 _BUCKET = "key_bucket"
@@ -47,6 +50,7 @@ class Table:
     def __init__(self, root: Location, layout: Layout):
         """Open the table, creating it if it is absent. One with other columns is an error."""
         self.spark = root.spark
+        self.path = root.path
         self.layout = layout
         self.commits = Commits(root)
         self.schema = StructType.fromDDL(layout.schema)
@@ -91,24 +95,18 @@ class Table:
         matches = (F.col(name) == value for name, value in zip(self._lookup, wanted))
         return self._folded(rows.where(reduce(lambda a, b: a & b, matches)), live)
 
-    def changes_pattern(self) -> str:
-        """Return the path from which a file stream can follow the appended rows."""
-        return (self.commits.root / "*-change-*" / _ROWS).path
-
     def append(self, rows: DataFrame, **notes: DataFrame) -> DataFrame:
         """Commit rows that are unique by key, with their notes, and return them as read back."""
-        live = self.commits.live()
-        commit = change_after(live)
-        self._write(commit, rows, notes)
-        written = self._scan([commit])
-        if notes or not live or not written.isEmpty():
-            self.commits.publish(commit)
-        return written
+        commit = change_after(self.commits.live())
+        self.commit(commit, rows, **notes)
+        return self._scan([commit])
 
     def commit(self, commit: Commit, rows: DataFrame, **notes: DataFrame) -> None:
         """Write and publish a commit whose folder may already hold further files of the caller."""
         self._write(commit, rows, notes)
         self.commits.publish(commit)
+        if commit.is_change and commit.last > 1 and (commit.last - 1) % MERGE_EVERY == 0:
+            self._merge_up_to(commit.last - 1)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Commit rows that may repeat keys, among themselves or of the table."""
@@ -150,6 +148,21 @@ class Table:
         rows = self._folded(self._scan(live).repartition(buckets, *self._lookup), live)
         self._publish_version(live, rows, buckets)
 
+    def _merge_up_to(self, last: int) -> None:
+        """Merge recent small commits, so that an endless job leaves readers few of them.
+
+        Runs are merged as the digits of a counter carry over, which rewrites a row only a few times.
+        """
+        span = MERGE_EVERY
+        while last % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        run = [commit for commit in self.commits.live() if last - span < commit.first <= last]
+        totals = accumulate(self.commits.folder(commit).size() for commit in reversed(run))
+        run = run[sum(total > MAX_MERGE_BYTES for total in totals) :]
+        if len(run) > 1:
+            notes = {name: self._scan(run, name) for name in self.layout.notes}
+            self.commit(Commit(run[0].first, last), self._folded(self._scan(run), run), **notes)
+
     def _publish_version(self, live: list[Commit], rows: DataFrame, buckets: int) -> None:
         notes = {name: self._scan(live, name) for name in self.layout.notes if live}
         self.commit(version_replacing(live, buckets), rows, **notes)
@@ -182,6 +195,11 @@ class Table:
         return self.layout.fold(rows).select(*self.schema.names)
 
 
+def changes_pattern(table_path: str) -> str:
+    """Return the path from which a file stream can follow the rows appended to a table."""
+    return f"{table_path}/*-change-*/{_ROWS}"
+
+
 def _bucket_of(key: Sequence[Column | str], buckets: int) -> Column:
     return F.pmod(F.hash(*key), F.lit(buckets))
 
@@ -202,6 +220,10 @@ class Namespace:
         """List the tables."""
         return [name for name in self.root.names() if (self.root / name / _SCHEMA_FILE).exists()]
 
+    def unused_paths(self) -> list[str]:
+        """List what :meth:`Commits.unused` finds in all tables."""
+        return [path for name in self.root.names() for path in Commits(self.root / name).unused()]
+
     def checkpoint(self, consumer: str) -> str:
         """Return where a streaming consumer keeps its read position."""
         return (self.root / "_checkpoints" / consumer).path
