@@ -63,12 +63,8 @@ class Location:
         """List a folder in name order; a missing folder is empty."""
         if not self.exists():
             return []
-        # The paths cross from the JVM as one text, since a call for each would be slow.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
-            self._files.listStatus(self._hadoop_path)
-        )
-        listed = self._java("org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
-        return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
+        entries = self._files.listStatus(self._hadoop_path)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self) -> None:
         """Create a folder and its parents; an existing one is no error."""
