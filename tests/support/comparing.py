@@ -33,7 +33,7 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     def exact_values_first(row: tuple) -> list:
-        exact = [(1, value) if value is not None and not _is_float(value) else (0,) for value in row]
+        exact = [(0,) if value is None or _is_float(value) else (1, value) for value in row]
         return exact + [(1, value) if _is_float(value) else (0,) for value in row]
 
     return sorted(map(tuple, rows), key=exact_values_first)

@@ -1,0 +1,17 @@
+"""Every job whose result SQL can state returns exactly what its statement returns."""
+
+import pytest
+
+from tests.support.comparing import assert_matches_sql
+from tickdock.plans.catalog import ready_made_jobs
+from tickdock.plans.statements import sql_statements
+
+JOBS = ready_made_jobs()
+STATEMENTS = sql_statements()
+
+
+@pytest.mark.parametrize("folder", ["sample_data", "awkward_data"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_statement(spark, request, name, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)

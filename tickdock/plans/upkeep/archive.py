@@ -16,7 +16,7 @@ from tickdock.session import materialize, scratch_folder
 from tickdock.sources.datasets import read_dataset
 from tickdock.sources.positions import LINE_POSITION
 from tickdock.sources.text_lines import lines_as_records, read_numbered_lines
-from tickdock.stores.commits import Commits, version_replacing
+from tickdock.stores.commits import VERSION, Commits
 from tickdock.stores.layouts import dead_letter_layout, keyed_layout
 from tickdock.stores.locations import Location
 from tickdock.stores.tables import Layout, Namespace, Table
@@ -127,7 +127,7 @@ def compact_archive(
     file_name = F.format_string("%s/from-%015d.txt", _daily_folder(F.col("folder_day")), first_line)
     files = numbered.withColumns({"file_name": file_name, "line": F.col("line_text")})
     commits = Commits(store.root / "daily_archive")
-    with commits.writing(version_replacing(commits.live())) as version:
+    with commits.writing(VERSION, replaces=commits.live()) as version:
         (version / "days").make_folder()
         stage_text_files(files, ["day_line_no"], version / "staged")
         finish_text_files(version / "staged", version / "days")

@@ -1,68 +1,36 @@
 """Make a Spark write visible all at once.
 
-Every write goes to a folder of its own and counts only when an empty marker file of the same name
-exists in ``_commits``. A *change* adds to what is there, a *merge* stands for a run of changes, and
-a *version* replaces everything before it. Nothing is overwritten or deleted, so a reader keeps a
-consistent view for as long as it runs, and an interrupted write is simply never seen. One writer of
-changes and one writer of versions may work at the same time.
+Every write goes to a new folder, and counts only when a numbered *listing* names it. The newest
+listing names all the folders that make up the data now. Nothing is overwritten or deleted, so a
+reader keeps a consistent view for as long as it runs, and an interrupted write is never seen.
+
+There is one writer at a time. Of two that overlap, the later to finish fails and changes nothing.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass
 
 from tickdock.stores.locations import Location
 
-_NAME = re.compile(r"(\d+)-(\d+)-(?:change|merge|version(\d+)-buckets(\d+))-([0-9a-f]+)")
+CHANGE = "change"
+VERSION = "version"
+
+_FOLDER_NAME = re.compile(rf"\d+-(?:{CHANGE}|{VERSION})-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One write.
-
-    Attributes:
-        first: The number of the first change that it stands for; 0 for a version.
-        last: The number of the last change that it stands for.
-        version: Counts the versions from 1, and is 0 for a change or a merge.
-        buckets: Into how many hash buckets a version is split, or 0.
-        attempt: Keeps the folder of a repeated write apart from that of an interrupted one.
-    """
-
-    first: int
-    last: int
-    version: int = 0
-    buckets: int = 0
-    attempt: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
-
-    @property
-    def is_change(self) -> bool:
-        """Whether the commit replaces no other."""
-        return self.first == self.last and not self.version
-
-    @property
-    def name(self) -> str:
-        """The name of the commit's folder and marker."""
-        kind = "change" if self.is_change else "merge"
-        if self.version:
-            kind = f"version{self.version}-buckets{self.buckets}"
-        return f"{self.first:08d}-{self.last:08d}-{kind}-{self.attempt}"
-
-
-def change_after(live: Sequence[Commit]) -> Commit:
-    """Return a new change that follows the given commits."""
-    number = live[-1].last + 1 if live else 1
-    return Commit(number, number)
-
+    """One finished write: its folder's ``name``, its bytes, and its hash ``buckets`` if any."""
 
-def version_replacing(live: Sequence[Commit], buckets: int = 0) -> Commit:
-    """Return a new version that replaces exactly the given commits."""
-    if not live:
-        return Commit(0, 0, 1, buckets)
-    return Commit(0, live[-1].last, live[0].version + 1, buckets)
+    name: str
+    size: int
+    buckets: int
 
 
 class Commits:
@@ -70,44 +38,62 @@ class Commits:
 
     def __init__(self, root: Location):
         self.root = root
-        self._markers = root / "_commits"
+        self._known_count = 0
+
+    def count(self) -> int:
+        """Return how many commits there have been.
+
+        An endless job makes very many, so the newest is found by doubling steps and not by listing.
+        """
+        count, step = self._known_count, 1
+        while step:
+            if self._listing(count + step).exists():
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        self._known_count = count
+        return count
 
     def live(self) -> list[Commit]:
-        """Return, oldest first, what a reader sees now: the commits that no other replaces."""
-        matches = filter(None, map(_NAME.fullmatch, self._markers.names()))
-        commits = [Commit(*map(int, match.groups("0")[:4]), match[5]) for match in matches]
-        live, replaced_up_to = [], -1
-        for commit in sorted(commits, key=lambda c: (c.first, -c.last, -c.version)):
-            if commit.first > replaced_up_to:
-                live.append(commit)
-                if not commit.is_change:
-                    replaced_up_to = commit.last
-        return live
+        """Return what a reader sees now. The newest change comes last."""
+        return self._listed_in(self.count())
 
     def folder(self, commit: Commit) -> Location:
         """Return where a commit's files lie."""
         return self.root / commit.name
 
-    def publish(self, commit: Commit) -> None:
-        """Make a fully written commit count."""
-        (self._markers / commit.name).touch()
-
     @contextmanager
-    def writing(self, commit: Commit) -> Iterator[Location]:
-        """Yield a commit's folder, and publish the commit if the block ends without an error."""
-        yield self.folder(commit)
-        self.publish(commit)
+    def writing(
+        self, kind: str, replaces: Sequence[Commit] = (), buckets: int = 0
+    ) -> Iterator[Location]:
+        """Yield a new folder, and publish it if the block ends without an error.
+
+        A ``change`` adds to what is there. A ``version`` takes the place of those it ``replaces``.
+        """
+        count = self.count()
+        live = self._listed_in(count)
+        if not set(replaces) <= set(live):
+            raise FileExistsError(f"Another writer has changed {self.root.path}")
+        folder = self.root / f"{count + 1:09d}-{kind}-{uuid.uuid4().hex[:12]}"
+        yield folder
+
+        new = Commit(folder.name, folder.size(), buckets)
+        kept = [commit for commit in live if commit not in replaces]
+        listed = [*kept, new] if kind == CHANGE else [new, *kept]
+        self._listing(count + 1).write_text(json.dumps([asdict(commit) for commit in listed]))
 
     def unused(self) -> list[str]:
-        """List the folders and markers that no new reader needs.
+        """List the folders that were replaced or never published.
 
-        They are replaced or were never published. A retention job may remove them while no writer
-        runs, once older readers have finished.
+        A retention job may remove them while no writer runs, once older readers have finished.
         """
         needed = {commit.name for commit in self.live()}
-        return [
-            (parent / name).path
-            for parent in (self.root, self._markers)
-            for name in parent.names()
-            if _NAME.fullmatch(name) and name not in needed
-        ]
+        folders = filter(_FOLDER_NAME.fullmatch, self.root.names())
+        return [(self.root / name).path for name in folders if name not in needed]
+
+    def _listing(self, number: int) -> Location:
+        return self.root / "_commits" / f"{number:09d}.json"
+
+    def _listed_in(self, number: int) -> list[Commit]:
+        entries = json.loads(self._listing(number).read_text()) if number else []
+        return [Commit(**entry) for entry in entries]

@@ -9,7 +9,7 @@ from tickdock.sources.positions import LOG_POSITION, Position
 from tickdock.sources.records import log_schema
 from tickdock.stores.receipts import receipt_notes
 from tickdock.stores.tables import Layout
-from tickdock.vocabulary import KEYED_COLUMNS
+from tickdock.vocabulary import CELL_FAMILY, KEYED_COLUMNS
 
 KEYED_SCHEMA = ", ".join(f"{name} string" for name in KEYED_COLUMNS)
 CELL_COLUMNS = ("row_key", "cell_name", "cell_value")
@@ -36,6 +36,7 @@ def wide_layout(position: Position = LOG_POSITION) -> Layout:
         key,
         fold=lambda cells: latest(cells, key, position.rank()),
         lookup=("row_key",),
+        families=(CELL_FAMILY,),
     )
 
 

@@ -18,12 +18,9 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
-
     @cached_property
     def _hadoop_path(self):
-        return self._java("org.apache.hadoop.fs.Path")(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):
@@ -94,5 +91,7 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Give a file a name that is not taken, in a folder that exists."""
-        if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
+        if target.exists():
+            raise FileExistsError(f"{target.path} exists already")
+        if not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Cannot move {self.path} to {target.path}")

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickdock.functions.numbers import floor_div
+from tickdock.functions.times import SECOND, utc_day
 from tickdock.operators.joins import join_lookup
 from tickdock.session import materialize
 from tickdock.sources.positions import Position
-from tickdock.stores.commits import Commit, change_after
 from tickdock.stores.receipts import receipt_notes, receipts_for, unseen
 from tickdock.stores.tables import Layout, Namespace
 from tickdock.stores.text_files import finish_text_files, stage_text_files
@@ -87,15 +87,27 @@ def plan_files(seconds: DataFrame, policy: RollingPolicy, clock: int | None) ->
     )
 
 
-def _file_name(position: Position, commit: Commit) -> Column:
+def _file_stem(commit_no: int) -> Column:
+    """Name a planned file by its UTC hour and the second in it, so that names sort by time."""
     opened = F.col("opened")
-    return F.format_string(
-        f"%s--%02d/part-%04d-{commit.last}-%d",
-        F.date_from_unix_date(floor_div(opened, 24 * _HOUR_SECONDS).cast("int")).cast("string"),
-        F.pmod(floor_div(opened, _HOUR_SECONDS), F.lit(24)),
-        F.pmod(opened, F.lit(_HOUR_SECONDS)),
-        F.pmod(F.xxhash64(*position.columns), F.col("writers")),
+    day = utc_day(opened * SECOND).cast("string")
+    hour = F.pmod(floor_div(opened, _HOUR_SECONDS), F.lit(24))
+    second = F.pmod(opened, F.lit(_HOUR_SECONDS))
+    return F.format_string(f"%s--%02d/part-%04d-{commit_no}-", day, hour, second)
+
+
+def _listed(closed: DataFrame) -> DataFrame:
+    files = closed.groupBy("file_name", "closed_by").agg(
+        F.count("*").alias("lines"),
+        F.sum(_line_bytes()).alias("bytes"),
+        F.min("log_time").alias("first_time"),
+        F.max("log_time").alias("last_time"),
     )
+    return files.withColumn("file_path", F.concat(F.lit(f"{FOLDER_NAME}/"), "file_name"))
+
+
+def _newest_second(lines: DataFrame) -> int | None:
+    return lines.agg(F.unix_seconds(F.max("log_time"))).first()[0]
 
 
 class RollingFiles:
@@ -122,10 +134,12 @@ class RollingFiles:
             if fresh is None:
                 return
             fresh = fresh.select(*self.position.origin, "line")
-            clock = fresh.agg(F.unix_seconds(F.max("log_time"))).first()[0]
-            pending = fresh if held is None else fresh.unionByName(held)
-            receipts = receipts_for(lines, self.position)
-            self._roll(pending, clock, None if keep_open else "stop", receipts=receipts)
+            self._roll(
+                fresh if held is None else fresh.unionByName(held),
+                clock=_newest_second(fresh),
+                close_as=None if keep_open else "stop",
+                receipts=receipts_for(lines, self.position),
+            )
             self._written_at = time.monotonic()
 
     def close(self, reason: str = "stop") -> None:
@@ -133,7 +147,7 @@ class RollingFiles:
         with self._lock:
             held = self._recover()
             if held is not None:
-                self._roll(held, held.agg(F.unix_seconds(F.max("log_time"))).first()[0], reason)
+                self._roll(held, clock=_newest_second(held), close_as=reason)
 
     def close_if_idle(self) -> None:
         """Close the open file if no line has come for the idle time, by the wall clock."""
@@ -149,42 +163,40 @@ class RollingFiles:
     def _recover(self) -> DataFrame | None:
         """Move the last commit's staged files into place, and return the lines it left open."""
         live = self.listing.commits.live()
-        if not live or live[-1].version:
+        if not live:
             return None
         folder = self.listing.commits.folder(live[-1])
-        finish_text_files(folder / "staged", self.folder)
+        if (folder / "staged").exists():
+            finish_text_files(folder / "staged", self.folder)
         if not (folder / "open").exists():
             return None
         schema = f"{self.position.origin_schema}, line string"
         held = folder.spark.read.schema(schema).parquet((folder / "open").path)
         return None if held.isEmpty() else held
 
+    def _assign_files(self, lines: DataFrame, clock: int | None) -> DataFrame:
+        """Add to each line its ``file_name``, and what that file is ``closed_by``."""
+        timed = lines.withColumn("second", F.unix_seconds("log_time"))
+        seconds = timed.groupBy("second").agg(F.sum(_line_bytes()).alias("bytes"))
+        plan = plan_files(seconds, self.policy, clock)
+        named = plan.withColumn("stem", _file_stem(self.listing.commits.count() + 1)).drop("opened")
+        identity = self.position.columns
+        placed = join_lookup(timed, materialize(named, "file-plan"), ["second"], "inner", identity)
+        writer = F.pmod(F.xxhash64(*identity), F.col("writers"))
+        return placed.withColumn("file_name", F.concat("stem", writer))
+
     def _roll(
         self, lines: DataFrame, clock: int | None, close_as: str | None, **notes: DataFrame
     ) -> None:
-        commit = change_after(self.listing.commits.live())
-        folder = self.listing.commits.folder(commit)
-        timed = lines.withColumn("second", F.unix_seconds("log_time"))
-        seconds = timed.groupBy("second").agg(F.sum(_line_bytes()).alias("bytes"))
-        plan = materialize(plan_files(seconds, self.policy, clock), "file-plan")
-        assigned = join_lookup(timed, plan, ["second"], "inner", self.position.columns).withColumns(
-            {
-                "file_name": _file_name(self.position, commit),
-                "closed_by": F.coalesce("closed_by", F.lit(close_as)),
-            }
-        )
-        if close_as is None:
-            still_open = assigned.where(F.col("closed_by").isNull()).select(*lines.columns)
-            still_open.write.parquet((folder / "open").path)
-
-        closed = assigned.where(F.col("closed_by").isNotNull())
-        stage_text_files(closed, self.position.order, folder / "staged")
-        file_path = F.concat(F.lit(f"{FOLDER_NAME}/"), "file_name").alias("file_path")
-        files = closed.groupBy(file_path, "closed_by").agg(
-            F.count("*").alias("lines"),
-            F.sum(_line_bytes()).alias("bytes"),
-            F.min("log_time").alias("first_time"),
-            F.max("log_time").alias("last_time"),
+        """Commit the lines as files. Without ``close_as``, the one open at ``clock`` stays so."""
+        assigned = self._assign_files(lines, clock).withColumn(
+            "closed_by", F.coalesce("closed_by", F.lit(close_as))
         )
-        self.listing.commit(commit, files, **notes)
+        is_closed = F.col("closed_by").isNotNull()
+        with self.listing.changing() as folder:
+            if close_as is None:
+                still_open = assigned.where(~is_closed).select(*lines.columns)
+                still_open.write.parquet((folder / "open").path)
+            stage_text_files(assigned.where(is_closed), self.position.order, folder / "staged")
+            self.listing.write_to(folder, _listed(assigned.where(is_closed)), notes)
         finish_text_files(folder / "staged", self.folder)

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickdock.stores.commits import Commit, Commits, change_after, version_replacing
+from tickdock.stores.commits import CHANGE, VERSION, Commit, Commits
 from tickdock.stores.locations import Location
 
 BUCKET_BYTES = 256 * 2**20
+MIN_BUCKET_BYTES = 512 * 2**10
 MAX_BUCKETS = 65_536
-MERGE_EVERY = 16
-MAX_MERGE_BYTES = 16 * 2**30
+SMALL_COMMIT_BYTES = 256 * 2**20
+MAX_SMALL_COMMITS = 16
 
 _ROWS = "rows"
 _BUCKET = "key_bucket"
-_SCHEMA_FILE = "_schema"
+_DEFINITION = "_table.json"
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,7 @@ class Layout:
             same result however its input was split and folded before.
         lookup: The key columns that a single read names; the whole key unless given.
         notes: Schemas of small side tables that are committed together with the rows.
+        families: The column families of a table of cells.
     """
 
     schema: str
@@ -42,13 +44,14 @@ class Layout:
     fold: Callable[[DataFrame], DataFrame] | None = None
     lookup: Sequence[str] = ()
     notes: Mapping[str, str] = field(default_factory=dict)
+    families: Sequence[str] = ()
 
 
 class Table:
     """A folder of Parquet commits. Upserts are appended, and folded when read or compacted."""
 
     def __init__(self, root: Location, layout: Layout):
-        """Open the table, creating it if it is absent. One with other columns is an error."""
+        """Open the table, creating it if it is absent. One defined otherwise is an error."""
         self.spark = root.spark
         self.path = root.path
         self.layout = layout
@@ -56,57 +59,49 @@ class Table:
         self.schema = StructType.fromDDL(layout.schema)
         self._lookup = list(layout.lookup or layout.key)
 
-        schema_file, declared = root / _SCHEMA_FILE, self.schema.simpleString()
-        if not schema_file.exists():
-            schema_file.write_text(declared)
-        elif (stored := schema_file.read_text()) != declared:
-            raise ValueError(f"{root.path} holds {stored}, not {declared}")
+        declared = {
+            "columns": {column.name: column.dataType.simpleString() for column in self.schema},
+            "key": list(layout.key),
+            "families": list(layout.families),
+        }
+        definition = root / _DEFINITION
+        if not definition.exists():
+            definition.write_text(json.dumps(declared))
+        elif (stored := json.loads(definition.read_text())) != declared:
+            raise ValueError(f"{root.path} was created as {stored}, not as {declared}")
 
     def is_new(self) -> bool:
         """Tell whether nothing has been committed yet."""
-        return not self.commits.live()
+        return self.commits.count() == 0
 
     def read(self) -> DataFrame:
         """Return the table as it is now; later commits do not show in the result."""
         live = self.commits.live()
         return self._folded(self._scan(live), live)
 
-    def read_unfolded(self) -> DataFrame:
-        """Return the rows of all live commits without a shuffle; a key may occur in several."""
-        return self._scan(self.commits.live())
-
     def read_note(self, name: str) -> DataFrame:
         """Return everything that was committed to one side table."""
         return self._scan(self.commits.live(), name)
 
     def get(self, *values: object) -> DataFrame:
         """Read by key, from one bucket of the compacted version and the changes made since."""
-        wanted = [
-            F.lit(value).cast(self.schema[name].dataType)
+        wanted = {
+            name: F.lit(value).cast(self.schema[name].dataType)
             for name, value in zip(self._lookup, values, strict=True)
-        ]
+        }
         live = self.commits.live()
         rows = self._scan([commit for commit in live if not commit.buckets])
-        if live and live[0].buckets:
-            schema = f"{self.layout.schema}, {_BUCKET} int"
-            version = self.spark.read.schema(schema).parquet(self._path(live[0], _ROWS))
-            bucket = version.where(F.col(_BUCKET) == _bucket_of(wanted, live[0].buckets))
-            rows = rows.unionByName(bucket.drop(_BUCKET))
-        matches = (F.col(name) == value for name, value in zip(self._lookup, wanted))
-        return self._folded(rows.where(reduce(lambda a, b: a & b, matches)), live)
+        for version in (commit for commit in live if commit.buckets):
+            rows = rows.unionByName(self._scan_bucket(version, list(wanted.values())))
+        for name, value in wanted.items():
+            rows = rows.where(F.col(name) == value)
+        return self._folded(rows, live)
 
     def append(self, rows: DataFrame, **notes: DataFrame) -> DataFrame:
         """Commit rows that are unique by key, with their notes, and return them as read back."""
-        commit = change_after(self.commits.live())
-        self.commit(commit, rows, **notes)
-        return self._scan([commit])
-
-    def commit(self, commit: Commit, rows: DataFrame, **notes: DataFrame) -> None:
-        """Write and publish a commit whose folder may already hold further files of the caller."""
-        self._write(commit, rows, notes)
-        self.commits.publish(commit)
-        if commit.is_change and commit.last > 1 and (commit.last - 1) % MERGE_EVERY == 0:
-            self._merge_up_to(commit.last - 1)
+        with self.changing() as folder:
+            self.write_to(folder, rows, notes)
+        return self.spark.read.schema(self.schema).parquet((folder / _ROWS).path)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Commit rows that may repeat keys, among themselves or of the table."""
@@ -115,13 +110,13 @@ class Table:
     def insert_absent(self, rows: DataFrame) -> DataFrame:
         """Commit those rows, unique by key, whose key the table lacks, and return them."""
         key = list(self.layout.key)
-        if not self.is_new():
-            rows = rows.join(self.read_unfolded().select(*key), key, "left_anti")
+        if live := self.commits.live():
+            rows = rows.join(self._scan(live).select(*key), key, "left_anti")
         return self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Publish rows that are unique by key as the table's whole content."""
-        self._publish_version(self.commits.live(), rows, buckets=0)
+        self._publish_version(self.commits.live(), rows)
 
     def start_from(self, rows: DataFrame) -> None:
         """Load a new table with its first rows, and leave any other table alone."""
@@ -139,71 +134,80 @@ class Table:
         if not live or (len(live) == 1 and (live[0].buckets or not self._lookup)):
             return
         if not self._lookup:
-            self._publish_version(live, self._scan(live).hint("rebalance"), buckets=0)
+            self._publish_version(live, self._scan(live).hint("rebalance"))
             return
-        size = sum(self.commits.folder(commit).size() for commit in live)
-        cores = self.spark.sparkContext.defaultParallelism
-        buckets = min(MAX_BUCKETS, max(size // BUCKET_BYTES, min(cores, 2 + size // 2**19)))
+        buckets = self._bucket_count(sum(commit.size for commit in live))
         # One shuffle serves the fold and the layout: task n holds exactly bucket n.
         rows = self._folded(self._scan(live).repartition(buckets, *self._lookup), live)
         self._publish_version(live, rows, buckets)
 
-    def _merge_up_to(self, last: int) -> None:
-        """Merge recent small commits, so that an endless job leaves readers few of them.
-
-        Runs are merged as the digits of a counter carry over, which rewrites a row only a few times.
-        """
-        span = MERGE_EVERY
-        while last % (span * MERGE_EVERY) == 0:
-            span *= MERGE_EVERY
-        run = [commit for commit in self.commits.live() if last - span < commit.first <= last]
-        totals = accumulate(self.commits.folder(commit).size() for commit in reversed(run))
-        run = run[sum(total > MAX_MERGE_BYTES for total in totals) :]
-        if len(run) > 1:
-            notes = {name: self._scan(run, name) for name in self.layout.notes}
-            self.commit(Commit(run[0].first, last), self._folded(self._scan(run), run), **notes)
-
-    def _publish_version(self, live: list[Commit], rows: DataFrame, buckets: int) -> None:
-        notes = {name: self._scan(live, name) for name in self.layout.notes if live}
-        self.commit(version_replacing(live, buckets), rows, **notes)
-
-    def _write(self, commit: Commit, rows: DataFrame, notes: Mapping[str, DataFrame]) -> None:
+    @contextmanager
+    def changing(self) -> Iterator[Location]:
+        """Yield the folder of a change, for :meth:`write_to` and any files that belong with it."""
+        with self.commits.writing(CHANGE) as folder:
+            yield folder
+        self._merge_small_commits()
+
+    def write_to(
+        self, folder: Location, rows: DataFrame, notes: Mapping[str, DataFrame], buckets: int = 0
+    ) -> None:
+        """Write rows and notes to the folder of a commit that is under way."""
         rows = rows.select(*self.schema.names).to(self.schema)
-        if commit.buckets:
-            bucketed = rows.withColumn(_BUCKET, _bucket_of(self._lookup, commit.buckets))
-            writer = bucketed.sortWithinPartitions(_BUCKET, *self._lookup).write.partitionBy(_BUCKET)
+        if buckets:
+            bucketed = rows.withColumn(_BUCKET, _bucket_of(self._lookup, buckets))
+            ordered = bucketed.sortWithinPartitions(_BUCKET, *self._lookup)
+            ordered.write.partitionBy(_BUCKET).parquet((folder / _ROWS).path)
         else:
-            writer = rows.write
-        writer.parquet(self._path(commit, _ROWS))
+            rows.write.parquet((folder / _ROWS).path)
         for name in self.layout.notes:
             if name in notes:
-                notes[name].write.parquet(self._path(commit, name))
+                notes[name].write.parquet((folder / name).path)
             else:
-                (self.commits.folder(commit) / name).make_folder()
-
-    def _path(self, commit: Commit, part: str) -> str:
-        return (self.commits.folder(commit) / part).path
+                (folder / name).make_folder()
+
+    def _merge_small_commits(self) -> None:
+        """Keep an endless job from leaving many small files. The newest change stays as it is."""
+        older = (commit for commit in self.commits.live()[:-1] if not commit.buckets)
+        small = [commit for commit in older if commit.size < SMALL_COMMIT_BYTES]
+        if len(small) >= MAX_SMALL_COMMITS:
+            self._publish_version(small, self._folded(self._scan(small), small))
+
+    def _publish_version(self, replaced: list[Commit], rows: DataFrame, buckets: int = 0) -> None:
+        notes = {name: self._scan(replaced, name) for name in self.layout.notes if replaced}
+        with self.commits.writing(VERSION, replaced, buckets) as folder:
+            self.write_to(folder, rows, notes, buckets)
+
+    def _bucket_count(self, size: int) -> int:
+        """Size buckets for reading, but give every core one if the table is large enough."""
+        cores = self.spark.sparkContext.defaultParallelism
+        for_cores = min(cores, 2 + size // MIN_BUCKET_BYTES)
+        return min(MAX_BUCKETS, max(size // BUCKET_BYTES, for_cores))
 
     def _scan(self, commits: Sequence[Commit], part: str = _ROWS) -> DataFrame:
         reader = self.spark.read.schema(self.schema if part == _ROWS else self.layout.notes[part])
-        paths = [self._path(commit, part) for commit in commits]
+        paths = [(self.commits.folder(commit) / part).path for commit in commits]
         return reader.parquet(*paths, recursiveFileLookup=True)
 
+    def _scan_bucket(self, version: Commit, key: Sequence[Column]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.layout.schema}, {_BUCKET} int")
+        rows = reader.parquet((self.commits.folder(version) / _ROWS).path)
+        return rows.where(F.col(_BUCKET) == _bucket_of(key, version.buckets)).drop(_BUCKET)
+
     def _folded(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         if self.layout.fold is None or len(commits) < 2:
             return rows
         return self.layout.fold(rows).select(*self.schema.names)
 
 
-def changes_pattern(table_path: str) -> str:
-    """Return the path from which a file stream can follow the rows appended to a table."""
-    return f"{table_path}/*-change-*/{_ROWS}"
-
-
 def _bucket_of(key: Sequence[Column | str], buckets: int) -> Column:
     return F.pmod(F.hash(*key), F.lit(buckets))
 
 
+def changes_pattern(table_path: str) -> str:
+    """Return the path from which a file stream can follow the rows appended to a table."""
+    return f"{table_path}/*-{CHANGE}-*/{_ROWS}"
+
+
 class Namespace:
     """A folder that holds tables and the read positions of the jobs that write them."""
 
@@ -218,7 +222,11 @@ class Namespace:
 
     def table_names(self) -> list[str]:
         """List the tables."""
-        return [name for name in self.root.names() if (self.root / name / _SCHEMA_FILE).exists()]
+        return [name for name in self.root.names() if (self.root / name / _DEFINITION).exists()]
+
+    def definition(self, name: str) -> dict:
+        """Return the ``columns``, ``key`` and ``families`` that a table was created with."""
+        return json.loads((self.root / name / _DEFINITION).read_text())
 
     def unused_paths(self) -> list[str]:
         """List what :meth:`Commits.unused` finds in all tables."""
