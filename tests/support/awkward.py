@@ -50,7 +50,7 @@ class _Generator(random.Random):
         return self.choice(odd) if self.random() < 0.08 else usual
 
     def seconds(self) -> float:
-        """A time within minutes of a midnight, often on or just beside a multiple of ten seconds."""
+        """A time close to a midnight, often on or just beside a multiple of ten seconds."""
         round_time = self.choice([0, 2 * DAY_SECONDS]) + 10 * self.randint(-30, 30)
         return round_time + self.choice([0, 0, 0, 1e-6, -1e-6, round(self.uniform(0, 9), 6)])
 
@@ -61,7 +61,8 @@ class _Generator(random.Random):
         return self.mostly(exchange_time(self.seconds(), self.choice([0, 0, 9])), ODD_TIMES)
 
     def common_key(self) -> str:
-        return self.choice([DEFAULT_ROW_KEY, exchange_time(10 * self.randint(0, 5)), self.row_key()])
+        popular = exchange_time(10 * self.randint(0, 5))
+        return self.choice([DEFAULT_ROW_KEY, popular, self.row_key()])
 
     def symbol(self) -> str | None:
         return self.mostly(self.choice(SYMBOLS), ODD_SYMBOLS)
@@ -181,8 +182,9 @@ class _Datasets:
         return [put(number) for number in range(200)]
 
     def stored_docs(self) -> list[tuple]:
+        pick = self.any
         ids = ["", "an id that the store made", *(f"msg_{number:08x}" for number in range(150))]
-        return [(name, self.any.mostly(self.any.choice(self.messages[:80]), [None])) for name in ids]
+        return [(name, pick.mostly(pick.choice(self.messages[:80]), [None])) for name in ids]
 
     def doc_inserts(self) -> list[tuple]:
         pick = self.any

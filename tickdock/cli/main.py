@@ -19,7 +19,7 @@ _LOG = logging.getLogger("tickdock")
 
 
 def build_parser() -> ArgumentParser:
-    """Return the parser. Each command sets ``action``, a function of the session and the options."""
+    """Return the parser. Each command sets ``action``, a function of session and options."""
     parser = ArgumentParser(prog="tickdock", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for group in (landing, publishing, upkeep, reports):

@@ -64,7 +64,7 @@ def cell_writes(puts: DataFrame) -> DataFrame:
 
 
 def cell_versions(puts: DataFrame) -> DataFrame:
-    """Return each cell's value at every ``put_at``. Of writes at one time the last to arrive wins."""
+    """Return each cell's value at every ``put_at``. Of writes at one time the last wins."""
     return (
         cell_writes(puts)
         .groupBy("row_key", "cell_name", "put_at")
@@ -78,7 +78,9 @@ def current_fields(puts: DataFrame) -> DataFrame:
     ``last_put_at`` is the time of the row's newest write to any cell, and null if it has none.
     Puts are not split into cells, so at most one row for each put is shuffled.
     """
-    writes = F.filter("cells", lambda cell: cell.cell_name.isNotNull() & cell.cell_value.isNotNull())
+
+    def is_write(cell: Column) -> Column:
+        return cell.cell_name.isNotNull() & cell.cell_value.isNotNull()
 
     def value_put(field: str) -> Column:
         named = F.filter("writes", lambda cell: cell.cell_name == cell_name(field))
@@ -90,7 +92,7 @@ def current_fields(puts: DataFrame) -> DataFrame:
 
     last_put_at = F.max(F.when(F.size("writes") > 0, F.col("put_at"))).alias("last_put_at")
     return (
-        puts.select("row_key", "put_id", "put_at", writes.alias("writes"))
+        puts.select("row_key", "put_id", "put_at", F.filter("cells", is_write).alias("writes"))
         .select("*", *map(value_put, LANDED_FIELDS))
         .groupBy("row_key")
         .agg(*map(current, LANDED_FIELDS), last_put_at)

@@ -1,8 +1,9 @@
 """Pearson correlation of every two series over the times that both have.
 
 Joining the series to themselves by time would make a row for every two of them at every time.
-Instead the matrix of series by time is cut into tiles of bounded size. A task turns two tiles into
-moments for the series in them, and Spark merges those moments across time.
+Instead the matrix of series by time is cut into tiles of bounded size: a *shelf* of series by a
+*stretch* of time. A task turns two tiles of one stretch into moments for the series in them, and
+Spark merges those moments across the stretches.
 """
 
 import math
@@ -22,36 +23,55 @@ SERIES_PER_TILE = 128
 TIMES_PER_TILE = 8192
 
 _MOMENTS = """
-    name_a string, name_b string, times bigint, mean_a double, mean_b double,
-    squares_a double, squares_b double, products double,
-    low_a double, high_a double, low_b double, high_b double"""
-_MOMENT_NAMES = [field.split()[0] for field in _MOMENTS.split(",")]
+    name_a string, name_b string, times bigint, products double,
+    mean_a double, squares_a double, low_a double, high_a double,
+    mean_b double, squares_b double, low_b double, high_b double"""
+
+
+def _column_moments(a: np.ndarray, b: np.ndarray) -> dict[str, np.ndarray]:
+    """Return centred moments for each column of two matrices that have NaN in the same places."""
+    times = np.count_nonzero(~np.isnan(a), axis=0)
+    moments = {"times": times}
+    for side, values in (("a", a), ("b", b)):
+        mean = np.nansum(values, axis=0) / times
+        moments[f"mean_{side}"] = mean
+        moments[f"squares_{side}"] = np.nansum((values - mean) ** 2, axis=0)
+        moments[f"low_{side}"] = np.nanmin(values, axis=0)
+        moments[f"high_{side}"] = np.nanmax(values, axis=0)
+    moments["products"] = np.nansum((a - moments["mean_a"]) * (b - moments["mean_b"]), axis=0)
+    return moments
 
 
 def _tile_moments(key: tuple, strips: pd.DataFrame) -> pd.DataFrame:
     """Return the moments of each series in one shelf with each in another, or within one shelf."""
+    lower_shelf, upper_shelf, _ = key
     strips = strips.sort_values("name")
     names, shelves = strips["name"].to_numpy(), strips["shelf"].to_numpy()
     matrix = np.full((max(slots.max() for slots in strips["slots"]) + 1, len(names)), np.nan)
-    for column, (slots, values) in enumerate(zip(strips["slots"], strips["values"])):
-        matrix[slots, column] = values
+    for own, (slots, values) in enumerate(zip(strips["slots"], strips["values"])):
+        matrix[slots, own] = values
 
     found = []
-    for column, slots in enumerate(strips["slots"]):
-        partners = np.arange(column + 1, len(names))
-        if key[0] != key[1]:
-            partners = partners[shelves[partners] != shelves[column]]
-        b = matrix[np.ix_(slots, partners)]
-        times = np.count_nonzero(~np.isnan(b), axis=0)
-        b, partners, times = b[:, times > 0], partners[times > 0], times[times > 0]
-        a = np.where(np.isnan(b), np.nan, matrix[slots, column, np.newaxis])
-        mean_a, mean_b = np.nansum(a, 0) / times, np.nansum(b, 0) / times
-        off_a, off_b = a - mean_a, b - mean_b
-        sums = [np.nansum(terms, 0) for terms in (off_a * off_a, off_b * off_b, off_a * off_b)]
-        ranges = [extreme(side, 0) for side in (a, b) for extreme in (np.nanmin, np.nanmax)]
-        name_a = np.full(len(partners), names[column], dtype=object)
-        found.append([name_a, names[partners], times, mean_a, mean_b, *sums, *ranges])
-    return pd.DataFrame(dict(zip(_MOMENT_NAMES, map(np.concatenate, zip(*found)))))
+    for own, slots in enumerate(strips["slots"]):
+        at_own_times = matrix[slots]
+        is_partner = (np.arange(len(names)) > own) & ~np.isnan(at_own_times).all(axis=0)
+        if lower_shelf != upper_shelf:
+            is_partner &= shelves != shelves[own]
+        theirs = at_own_times[:, is_partner]
+        ours = np.where(np.isnan(theirs), np.nan, at_own_times[:, [own]])
+        pairs = {"name_a": names[[own]].repeat(is_partner.sum()), "name_b": names[is_partner]}
+        found.append(pairs | _column_moments(ours, theirs))
+    return pd.DataFrame({name: np.concatenate([part[name] for part in found]) for name in found[0]})
+
+
+def _strips(series: DataFrame, length: int) -> DataFrame:
+    """Pack each series' points into one row for every stretch, so at most ``length`` to a row."""
+    point = F.struct(F.pmod("time", F.lit(length)).alias("slot"), "value")
+    return (
+        series.groupBy("name", floor_div(F.col("time"), length).alias("stretch"))
+        .agg(F.collect_list(point).alias("points"))
+        .selectExpr("name", "stretch", "points.slot AS slots", "points.value AS values")
+    )
 
 
 def _merged(moments: DataFrame) -> DataFrame:
@@ -82,13 +102,7 @@ def correlations(
     The result has ``name_a`` before ``name_b``, the number of ``times`` they share, and their
     ``correlation``, which is null if either is constant over those times.
     """
-    strips = series.groupBy("name", floor_div(F.col("time"), times_per_tile).alias("stretch")).agg(
-        F.collect_list(F.struct(F.pmod("time", F.lit(times_per_tile)).alias("slot"), "value")).alias("p")
-    )
-    strips = materialize(
-        strips.select("name", "stretch", F.col("p.slot").alias("slots"), F.col("p.value").alias("values")),
-        "series-strips",
-    )
+    strips = materialize(_strips(series, times_per_tile), "series-strips")
     shelves = max(1, math.ceil(strips.select("name").distinct().count() / series_per_tile))
     tiles = (
         strips.withColumn("shelf", F.pmod(F.hash("name"), F.lit(shelves)))

@@ -20,6 +20,15 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, values.alias("_once")).select(*kept, F.inline(F.array("_once")))
 
 
+def fenced(rows: DataFrame) -> DataFrame:
+    """Keep later steps from pruning or filtering the plan that makes ``rows``.
+
+    Two branches share a shuffle only if the optimizer leaves their plans below it equal. With a
+    fence on each, the input is scanned and parsed once instead of once for each branch.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def use_all_cores(scan: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Spread a freshly read input that has fewer partitions than the cluster has cores.
 

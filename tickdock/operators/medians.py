@@ -24,10 +24,11 @@ def _middle(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep the one or two rows of each group that hold its middle, with the weight below them."""
     group = Window.partitionBy(*keys)
     earlier = group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_weight = F.coalesce(F.sum("weight").over(earlier), F.lit(0))
     ranked = counts.withColumns(
         {
             "total": F.coalesce("total", F.sum("weight").over(group)),
-            "below": F.min("below").over(group) + F.coalesce(F.sum("weight").over(earlier), F.lit(0)),
+            "below": F.min("below").over(group) + earlier_weight,
         }
     )
     below, total = F.col("below"), F.col("total")

@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickdock.operators.execution import evaluate_once
+from tickdock.operators.execution import fenced
 
 COUNTER_BLOCK_BITS = 16
 ROWS_PER_SLICE = 100_000
@@ -81,6 +81,11 @@ def last_before(column: Column) -> Running:
     )
 
 
+def last_so_far(column: Column) -> Running:
+    """The row's own value or, if that is null, the one that :func:`last_before` gives."""
+    return replace(last_before(column), combine=lambda far, near: F.coalesce(column, near, far))
+
+
 def next_value(column: Column) -> Running:
     """The value of the following row. It must never be null; wrap it in a struct if it can be."""
     return Running(
@@ -91,6 +96,11 @@ def next_value(column: Column) -> Running:
     )
 
 
+def _in_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+    """Shuffle rows into their blocks. The rows and the summaries both read this one shuffle."""
+    return rows.withColumn(_BLOCK, block).repartition(*keys, _BLOCK)
+
+
 def in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -101,32 +111,30 @@ def in_order(
     """Add running values, calculated within ``keys`` in ascending ``order``.
 
     The keys must not be null, and ``order`` must tell the rows of a key apart. Pass no ``block``
-    only if no key is large. With one, ``rows`` is read twice, or from its last shuffle if it has one.
+    only if no key is large. All columns of ``rows`` are shuffled, so select the needed ones first.
     """
+    named = outputs.items()
     if block is None:
-        whole, nothing = Window.partitionBy(*keys).orderBy(*order), F.lit(None)
+        whole = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns(
-            {name: out.combine(nothing, out.scan(out.value, whole)) for name, out in outputs.items()}
+            {name: out.combine(F.lit(None), out.scan(out.value, whole)) for name, out in named}
         )
-    blocked = evaluate_once(rows, **{_BLOCK: block})
+    blocked = _in_blocks(rows, keys, block)
     rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
     summaries = (
-        blocked.where(F.col(_BLOCK).isNotNull())
+        fenced(blocked)
+        .where(F.col(_BLOCK).isNotNull())
         .groupBy(*keys, _BLOCK)
-        .agg(*(out.summarize(out.value, rank).alias(name) for name, out in outputs.items()))
+        .agg(*(out.summarize(out.value, rank).alias(name) for name, out in named))
     )
     across = Window.partitionBy(*keys).orderBy(_BLOCK)
-    far = summaries.select(
-        *keys,
-        _BLOCK,
-        *(out.scan(F.col(name), across).alias(f"_far_{name}") for name, out in outputs.items()),
-    )
+    from_others = [out.scan(F.col(name), across).alias(f"_far_{name}") for name, out in named]
+    far = summaries.select(*keys, _BLOCK, *from_others)
+
     within = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
-    near = blocked.withColumns({name: out.scan(out.value, within) for name, out in outputs.items()})
-    combined = [
-        out.combine(F.col(f"_far_{name}"), F.col(name)).alias(name) for name, out in outputs.items()
-    ]
-    return near.join(far, [*keys, _BLOCK], "left").select(*rows.columns, *combined)
+    near = blocked.withColumns({name: out.scan(out.value, within) for name, out in named})
+    combined = [out.combine(F.col(f"_far_{name}"), F.col(name)).alias(name) for name, out in named]
+    return fenced(near.join(far, [*keys, _BLOCK], "left").select(*rows.columns, *combined))
 
 
 def with_recent_values(
@@ -137,20 +145,22 @@ def with_recent_values(
     def newest(values: Column) -> Column:
         return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
 
-    blocked = rows.withColumn(_BLOCK, block)
+    blocked = _in_blocks(rows, keys, block)
     within = Window.partitionBy(*keys, _BLOCK)
     tails = (
-        blocked.withColumn("_from_end", F.row_number().over(within.orderBy(F.desc(order))))
+        fenced(blocked)
+        .withColumn("_from_end", F.row_number().over(within.orderBy(F.desc(order))))
         .where(F.col("_from_end") <= count)
         .groupBy(*keys, _BLOCK)
         .agg(F.sort_array(F.collect_list(F.struct(order, value)))[value].alias("_tail"))
     )
+    # Every block has a row, so no more than ``count`` earlier blocks can be needed.
     across = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(-count, -1)
     far = tails.select(*keys, _BLOCK, F.flatten(F.collect_list("_tail").over(across)).alias("_far"))
     near = F.collect_list(value).over(within.orderBy(order).rowsBetween(-count, -1))
-    return (
+    return fenced(
         blocked.withColumn("_near", near)
-        .join(far.withColumn("_far", newest(F.col("_far"))), [*keys, _BLOCK])
+        .join(far.withColumn("_far", newest(F.col("_far"))), [*keys, _BLOCK], "left")
         .select(*rows.columns, newest(F.concat("_far", "_near")).alias("recent"))
     )
 
@@ -199,6 +209,8 @@ def values_as_of(
     merged into one timeline, so the work is linear however many of both a key has.
     """
     asked = moments.select(*keys, "at").dropna().distinct().withColumn("_asked", F.lit(True))
-    timeline = events.withColumn("_asked", F.lit(False)).unionByName(asked, True)
+    timeline = events.withColumn("_asked", F.lit(False)).unionByName(
+        asked, allowMissingColumns=True
+    )
     answered = in_order(timeline, keys, ["at", "_asked", "rank"], block, answer=answer)
     return answered.where("_asked").select(*keys, "at", "answer")

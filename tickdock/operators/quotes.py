@@ -49,7 +49,7 @@ def stored_quotes(keyed: DataFrame) -> DataFrame:
 def quote_messages(records: DataFrame, names: Sequence[str] = ()) -> DataFrame:
     """Return the records of type quote that have a string for a symbol.
 
-    Adds ``symbol_id``, and ``time_exchange`` if that is a string, and decodes the further ``names``.
+    Adds ``symbol_id``, and ``time_exchange`` if it is a string, and also decodes ``names``.
     """
     decoded = decode_messages(records, [KEY_FIELD, *LABEL_FIELDS, *names])
     quotes = decoded.where(

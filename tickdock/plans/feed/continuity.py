@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickdock.functions import json_tokens as tokens
 from tickdock.functions.numbers import floor_div, floor_to
 from tickdock.functions.times import HOUR, SECOND
-from tickdock.operators.joins import find_crowd, sample_of
 from tickdock.operators.messages import member
 from tickdock.operators.ordered import counter_block, even_slices, in_order, last_before, max_before
 from tickdock.operators.quotes import quote_messages
@@ -20,7 +19,7 @@ RECONNECT_DELAY = 5 * SECOND
 
 
 def sequence_breaks(frames: DataFrame) -> DataFrame:
-    """Return the quotes whose sequence number does not follow on within their session and symbol."""
+    """Return the quotes whose sequence number does not follow on in their session and symbol."""
     sequence, previous = F.col("sequence"), F.col("prev_sequence")
     quotes = (
         quote_messages(frames, ["sequence"])
@@ -29,10 +28,12 @@ def sequence_breaks(frames: DataFrame) -> DataFrame:
         .select("session_id", "frame_no", "symbol_id", "sequence")
         .distinct()
     )
-    long_sessions = find_crowd(sample_of(frames.select("session_id")), ["session_id"])
-    block = long_sessions.blocks(counter_block(F.col("frame_no")))
     paired = in_order(
-        quotes, ["session_id", "symbol_id"], ["frame_no"], block, prev_sequence=last_before(sequence)
+        quotes,
+        keys=["session_id", "symbol_id"],
+        order=["frame_no"],
+        block=counter_block(F.col("frame_no")),
+        prev_sequence=last_before(sequence),
     )
     step = sequence - previous
     return paired.where(step != 1).select(
@@ -53,7 +54,7 @@ def silences(frames: DataFrame, sessions: DataFrame, longest: int = LONGEST_QUIE
     latest of each slot, and only those are put in order.
     """
     watched = sessions.where("hello.heartbeat")
-    ends = watched.select("session_id", F.explode(F.array_compact(F.array("opened_at", "closed_at"))))
+    ends = watched.select("session_id", F.explode(F.array("opened_at", "closed_at"))).dropna()
     at = F.unix_micros("log_time")
     slots = (
         frames.select("session_id", "log_time")

@@ -3,7 +3,8 @@ WITH RECURSIVE sessions AS (
     FROM feed_sessions LEFT JOIN feed_frames USING (session_id)
     GROUP BY ALL
 ), reached AS (
-    SELECT session_id, session_id AS root_session_id, 0::BIGINT AS reconnects, frames AS frames_so_far
+    SELECT session_id, session_id AS root_session_id, 0::BIGINT AS reconnects,
+        frames AS frames_so_far
     FROM sessions
     WHERE prev_session_id IS NULL OR prev_session_id NOT IN (SELECT session_id FROM feed_sessions)
     UNION ALL

@@ -28,7 +28,8 @@ def session_chains(frames: DataFrame, sessions: DataFrame) -> DataFrame:
         F.col("prev_session_id").alias("parent"),
         F.coalesce("frames", F.lit(0)).alias("weight"),
     )
-    return trace_to_roots(links).toDF("session_id", "root_session_id", "reconnects", "frames_so_far")
+    traced = trace_to_roots(links)
+    return traced.toDF("session_id", "root_session_id", "reconnects", "frames_so_far")
 
 
 def reconnect_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,8 @@ from tickdock.vocabulary import QUOTE_TOPIC
 class CustomListener(StreamJob):
     """Give each record's text to ``function``, and its position and the result to a sink.
 
-    The sink finds the result, of ``result_type``, under ``mapped``. It does not get repeated rows or
-    records of batches that it has finished. If it fails, the run fails, and the next run hands it
+    The sink finds the result, of ``result_type``, under ``mapped``. It does not get repeated rows
+    or records of batches that it has finished. If it fails, the run fails, and the next hands it
     that batch again. :attr:`deliveries` has the size of every finished batch.
     """
 
@@ -65,7 +65,7 @@ def custom_map_and_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark, "custom")
     folder = Location(spark, target) / "lengths"
     folder.make_folder()
-    stored = pa.schema({"partition_no": pa.int32(), "log_offset": pa.int64(), "mapped": pa.string()})
+    stored = pa.schema({"partition_no": "int32", "log_offset": "int64", "mapped": "string"})
     CustomListener(
         spark,
         recorded_log(data_dir, QUOTE_TOPIC),

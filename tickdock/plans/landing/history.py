@@ -37,7 +37,7 @@ class HistoryListener(MessageListener):
 
 
 def project_message_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the messages of both topics to a new history table, and return it."""
+    """Stream the messages of both topics into a new history table, and return it."""
     source = recorded_log(data_dir, QUOTE_TOPIC, PRICE_TOPIC)
-    listener = HistoryListener(spark, source, scratch_folder(spark, "history")).backfill()
+    listener = HistoryListener(spark, source, scratch_folder(spark, "history")).run()
     return listener.table.read().drop("log_time")

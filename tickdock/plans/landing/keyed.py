@@ -94,4 +94,4 @@ def keyed_upsert_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
         key=("symbol_id", "row_key"),
         drop_control=True,
     )
-    return listener.backfill().table.read().select(*KEYED_COLUMNS, "writes")
+    return listener.run().table.read().select(*KEYED_COLUMNS, "writes")

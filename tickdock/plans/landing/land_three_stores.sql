@@ -6,7 +6,8 @@ entries AS (
     UNION ALL
     SELECT 'wide', arg_max(partition_no, (log_offset, partition_no))
     FROM landed
-    UNPIVOT (cell FOR field IN (ask_price, ask_size, bid_price, bid_size, symbol_id, sequence, type))
+    UNPIVOT (cell FOR field
+        IN (ask_price, ask_size, bid_price, bid_size, symbol_id, sequence, type))
     GROUP BY row_key, field
     UNION ALL
     SELECT 'documents', partition_no FROM records WHERE message IS NOT NULL
@@ -17,4 +18,5 @@ entries AS (
     GROUP BY ALL
 )
 SELECT seen.*, coalesce(held, 0) AS entries
-FROM seen LEFT JOIN (SELECT *, count(*) AS held FROM entries GROUP BY ALL) USING (target, partition_no)
+FROM seen LEFT JOIN (SELECT *, count(*) AS held FROM entries GROUP BY ALL)
+    USING (target, partition_no)

@@ -1,4 +1,5 @@
 SELECT row_key, 'cf1:' || field AS cell_name, arg_min(cell_value, recency) AS cell_value
 FROM @quote_topic_landings
-UNPIVOT (cell_value FOR field IN (ask_price, ask_size, bid_price, bid_size, symbol_id, sequence, type))
+UNPIVOT (cell_value FOR field
+    IN (ask_price, ask_size, bid_price, bid_size, symbol_id, sequence, type))
 GROUP BY ALL

@@ -1,6 +1,6 @@
 """The landing service: follow a live topic into external stores, as set up by the environment.
 
-``KAFKA_BROKER``           the brokers; or ``LOG_DIR``, a folder to which Parquet log files are added
+``KAFKA_BROKER``           the brokers; or ``LOG_DIR``, a folder that receives Parquet log files
 ``KAFKA_TOPIC``            the topics, separated by commas
 ``SINK_DIR``               a shared folder for read positions and dead letters
 ``POLL_INTERVAL``          how often to look for new records, ``5 seconds`` unless set
@@ -49,7 +49,8 @@ class KeyedForwarder(_Forwarder, MessageListener):
 
     def land(self, messages: DataFrame) -> None:
         rows = messages.select(*KEYED_COLUMNS, *self.position.origin)
-        self.connector.append(latest(rows, ["row_key"], self.position.rank()).select(*KEYED_COLUMNS))
+        last_writes = latest(rows, ["row_key"], self.position.rank())
+        self.connector.append(last_writes.select(*KEYED_COLUMNS))
 
 
 class CellForwarder(_Forwarder, MessageListener):

@@ -30,7 +30,7 @@ def run_three_listeners(
 
 
 def landing_tally(listeners: Sequence[StoreListener]) -> DataFrame:
-    """Count, from each listener's own tables, what it read, rejected and holds of each partition."""
+    """Count from each listener's tables what it read, rejected and holds of each partition."""
     measures = ("records_read", "rejected", "entries")
     parts = []
     for listener in listeners:

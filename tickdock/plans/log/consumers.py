@@ -33,7 +33,9 @@ def unread_records(log: DataFrame, commits: DataFrame, consumer: str) -> DataFra
     earliest = log.groupBy(_PARTITION).agg(F.min("log_offset").alias("earliest"))
     started_from = F.when(F.col("saved") >= F.col("earliest"), "commit").otherwise("earliest")
     starts = earliest.join(saved, _PARTITION, "left").select(
-        *_PARTITION, F.greatest("saved", "earliest").alias("start"), started_from.alias("started_from")
+        *_PARTITION,
+        F.greatest("saved", "earliest").alias("start"),
+        started_from.alias("started_from"),
     )
     return (
         join_lookup(log, materialize(starts, "start-offsets"), _PARTITION, "inner", ["log_offset"])

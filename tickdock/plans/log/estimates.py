@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickdock.functions.times import utc_day
@@ -65,18 +65,19 @@ def hot_keys(log: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     The tasks' sketches are merged in groups first, so no task receives one from every other.
     """
     tracked = F.lit(TRACKED_VALUES)
+
+    def sketches(function: str) -> list[Column]:
+        return [F.call_function(function, F.col(kind), tracked).alias(kind) for kind in _KEY_KINDS]
+
     writes = landed_messages(log, fields=()).select(
         "row_key",
         F.nullif("symbol_id", F.lit("")).alias("symbol_id"),
         (F.spark_partition_id() % _MERGE_GROUPS).alias("group"),
     )
-    groups = writes.groupBy("group").agg(
-        F.count("*").alias("total"),
-        *(F.call_function("approx_top_k_accumulate", F.col(k), tracked).alias(k) for k in _KEY_KINDS),
-    )
-    merged = groups.agg(
-        F.sum("total").alias("total"),
-        *(F.call_function("approx_top_k_combine", F.col(k), tracked).alias(k) for k in _KEY_KINDS),
+    merged = (
+        writes.groupBy("group")
+        .agg(F.count("*").alias("total"), *sketches("approx_top_k_accumulate"))
+        .agg(F.sum("total").alias("total"), *sketches("approx_top_k_combine"))
     )
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
     return (

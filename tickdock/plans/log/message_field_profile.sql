@@ -4,7 +4,8 @@ WITH objects AS (
     FROM @log_messages
     WHERE fault IS NULL
 ), fields AS (
-    SELECT *, unnest(list_distinct(list_concat(landed, map_keys(kind_of)))) AS field_name FROM objects
+    SELECT *, unnest(list_distinct(list_concat(landed, map_keys(kind_of))))
+        AS field_name FROM objects
 )
 SELECT make_timestamp(epoch_us(log_time))::DATE AS log_day, field_name,
     coalesce(kind_of[field_name], 'missing') AS json_kind,

@@ -36,7 +36,7 @@ def message_kinds(log: DataFrame) -> DataFrame:
 
 
 def hourly_kinds(log: DataFrame) -> DataFrame:
-    """Count the records and bytes of each kind by topic and UTC hour, with its share of the hour."""
+    """Count each kind's records and bytes by topic and UTC hour, with its share of the hour."""
     hour_start = period_start(F.unix_micros("log_time"), HOUR).alias("hour_start")
     all_kinds = F.sum("records").over(Window.partitionBy("topic", "hour_start"))
     return (

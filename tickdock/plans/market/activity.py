@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdock.functions.times import utc_day
@@ -20,23 +20,19 @@ _GRAINS = {"venue_pair": ("venue", "pair"), "venue": ("venue",), "pair": ("pair"
 _GROUP = ["quote_day", "grain", "venue", "pair"]
 
 
+def _group_at(grain: str) -> Column:
+    def label(name: str) -> Column:
+        value = F.coalesce(name, F.lit(UNLISTED)) if name in _GRAINS[grain] else F.lit(SUMMED_OVER)
+        return value.alias(name)
+
+    return F.struct(F.lit(grain).alias("grain"), label("venue"), label("pair"))
+
+
 def _at_every_grain(rows: DataFrame, symbols: DataFrame, spread_by: str) -> DataFrame:
     """Repeat rows of a ``symbol_id`` once for each of the four groups that the symbol is in."""
-    listing = symbols.select("symbol_id", F.struct("venue", pair_name().alias("pair")).alias("listed"))
-    groups = [
-        F.struct(
-            F.lit(grain).alias("grain"),
-            *(
-                F.coalesce(f"listed.{name}", F.lit(UNLISTED)).alias(name)
-                if name in kept
-                else F.lit(SUMMED_OVER).alias(name)
-                for name in ("venue", "pair")
-            ),
-        )
-        for grain, kept in _GRAINS.items()
-    ]
+    listing = symbols.select("symbol_id", "venue", pair_name().alias("pair"))
     joined = join_lookup(rows, listing, ["symbol_id"], "left", [spread_by])
-    return joined.select(*rows.columns, F.inline(F.array(*groups)))
+    return joined.select(*rows.columns, F.inline(F.array(*map(_group_at, _GRAINS))))
 
 
 def activity_cube(quotes: DataFrame, symbols: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ WITH RECURSIVE closes AS (
         ON other.quote_day = links.quote_day AND other.asset = nearer AND other.hops = own.hops - 1
     QUALIFY row_number() OVER (PARTITION BY links.quote_day, links.asset ORDER BY symbol_id) = 1
 ), valued AS (
-    SELECT quote_day, asset, hops, symbol_id AS via_symbol, rate AS usd_rate FROM chosen WHERE hops = 1
+    SELECT quote_day, asset, hops, symbol_id AS via_symbol, rate AS usd_rate
+        FROM chosen WHERE hops = 1
     UNION ALL
     SELECT chosen.quote_day, chosen.asset, chosen.hops, symbol_id, rate * usd_rate
     FROM valued JOIN chosen ON chosen.quote_day = valued.quote_day AND nearer = valued.asset

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickdock.functions.numbers import floor_div
 from tickdock.functions.times import MINUTE, SECOND
 from tickdock.operators.joins import join_lookup
+from tickdock.operators.ordered import in_order, last_so_far
 from tickdock.operators.quotes import (
     closing_quotes,
     pair_name,
@@ -16,70 +19,74 @@ from tickdock.operators.quotes import (
     uncrossed,
 )
 from tickdock.operators.spans import merge_spans
+from tickdock.session import materialize
 from tickdock.sources.datasets import read_dataset
 
 SYMBOLS_PER_PAGE = 16
+LONGEST_OFFER = MINUTE
 CROSSING_SLOT = 10 * SECOND
 
 
-def _with_openers(quotes: DataFrame) -> DataFrame:
-    """Put quotes in their ``minute``, and each symbol's last one, keyless, in the next as well."""
-    own = quotes.select("row_key", "symbol_id", "at", "tick", "bid", "ask", quote_minute().alias("minute"))
-    openers = own.groupBy("symbol_id", (F.col("minute") + MINUTE).alias("minute")).agg(
-        *(F.max_by(name, "tick").alias(name) for name in ("at", "tick", "bid", "ask"))
-    )
-    return own.unionByName(openers, allowMissingColumns=True)
-
-
-def _best(book: str, side: str, sign: int) -> Column:
-    def ranked(offer: Column) -> Column:
-        return F.struct((offer[side] * sign).alias("price"), offer["venue"].alias("venue"))
-
-    return F.array_min(F.transform(book, ranked))
-
-
-def consolidated_book(
-    quotes: DataFrame, symbols: DataFrame, page_size: int = SYMBOLS_PER_PAGE
-) -> DataFrame:
-    """Give each quote of a listed symbol the best bid and ask of its pair across all venues.
-
-    The book holds each symbol's last quote while that is at most a minute old, so a pair's minute
-    can be worked out by itself, given the closing quotes of the minute before. One window pass
-    keeps a column for each symbol of the pair. A pair with more than ``page_size`` symbols takes
-    several such *pages*, whose results are combined.
-    """
+def _seated(symbols: DataFrame) -> DataFrame:
+    """Give each pair's symbols a ``seat`` from 0 in order of venue, and count its ``seats``."""
     same_pair = Window.partitionBy("pair")
-    seated = symbols.withColumn("pair", pair_name()).select(
+    return symbols.withColumn("pair", pair_name()).select(
         "symbol_id",
         "venue",
         "pair",
-        (F.row_number().over(same_pair.orderBy("symbol_id")) - 1).alias("seat"),
+        (F.row_number().over(same_pair.orderBy("venue", "symbol_id")) - 1).alias("seat"),
         F.count("*").over(same_pair).alias("seats"),
     )
-    most_seats = seated.agg(F.max("seats")).first()[0] or 1
+
+
+def _best(side: str, extreme: Callable[[Column], Column], sign: int) -> Column:
+    """Return a book's best price, times ``sign`` so that less is better, and its first venue."""
+    prices = F.col("book")[side]
+    place = F.array_position(prices, extreme(prices)).cast("int")
+    price, venue = extreme(prices) * sign, F.element_at("book.venue", place)
+    return F.when(place.isNotNull(), F.struct(price.alias("price"), venue.alias("venue")))
+
+
+def _page_books(timeline: DataFrame, page_size: int) -> DataFrame:
+    """Give each quote the best ``buyer`` and ``seller`` on each page of its pair."""
     pages = F.sequence(F.lit(0), floor_div(F.col("seats") - 1, page_size))
-    timeline = join_lookup(_with_openers(quotes), seated, ["symbol_id"], "inner", ["tick"])
-
-    so_far = Window.partitionBy("pair", "page", "minute").orderBy("tick")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    place, offer = F.col("seat") - F.col("page") * page_size, F.struct("at", "bid", "ask", "venue")
-    offers = [
-        F.last(F.when(place == column, offer), ignorenulls=True).over(so_far)
-        for column in range(min(most_seats, page_size))
-    ]
-    books = (
-        timeline.withColumn("page", F.explode(pages))
-        .withColumn("offers", F.array(*offers))
-        .where(F.col("row_key").isNotNull())
-        .withColumn("book", F.filter("offers", lambda offer: offer["at"] >= F.col("at") - MINUTE))
+    paged = timeline.withColumn("page", F.explode(pages)).select(
+        "row_key", "pair", "page", "seat", "at", "tick", "bid", "ask", "venue"
+    )
+    own_place = F.col("seat") - F.col("page") * page_size
+    own_offer = F.struct("at", "bid", "ask", "venue")
+    standing = {
+        f"offer_{place}": last_so_far(F.when(own_place == place, own_offer))
+        for place in range(page_size)
+    }
+    oldest = F.col("at") - LONGEST_OFFER
+    fresh = (F.when(F.col(name)["at"] >= oldest, F.col(name)) for name in standing)
+    return (
+        in_order(paged, ["pair", "page"], ["tick"], quote_minute(), **standing)
+        .withColumn("book", F.array_compact(F.array(*fresh)))
         .select(
             "row_key",
             "pair",
             F.size("book").alias("symbols"),
-            _best("book", "bid", sign=-1).alias("buyer"),
-            _best("book", "ask", sign=1).alias("seller"),
+            _best("bid", F.array_max, sign=-1).alias("buyer"),
+            _best("ask", F.array_min, sign=1).alias("seller"),
         )
     )
+
+
+def consolidated_book(
+    quotes: DataFrame, symbols: DataFrame, page_size: int = SYMBOLS_PER_PAGE
+) -> DataFrame:
+    """Give each quote of a listed symbol the best bid and ask of its pair across all venues.
+
+    The book holds each symbol's last quote while that is at most a minute old. One ordered pass
+    keeps a column for each symbol of the pair, so quotes are never joined to each other. A pair
+    with more than ``page_size`` symbols takes several such *pages*, whose results are combined.
+    """
+    seated = materialize(_seated(symbols), "seats")
+    most_seats = seated.agg(F.max("seats")).first()[0] or 1
+    timeline = join_lookup(quotes, seated, ["symbol_id"], "inner", spread_by=["tick"])
+    books = _page_books(timeline, min(most_seats, page_size))
     if most_seats > page_size:
         books = books.groupBy("row_key", "pair").agg(
             F.sum("symbols").cast("int").alias("symbols"),
@@ -97,12 +104,15 @@ def consolidated_book(
     )
 
 
-def crossing_episodes(quotes: DataFrame, symbols: DataFrame, slot: int = CROSSING_SLOT) -> DataFrame:
+def crossing_episodes(
+    quotes: DataFrame, symbols: DataFrame, slot: int = CROSSING_SLOT
+) -> DataFrame:
     """Return the runs of adjacent slots in which a pair's highest bid was above its lowest ask."""
     bid, ask, start = F.col("bid"), F.col("ask"), F.col("period")
+    closes = closing_quotes(uncrossed(quotes), slot)
     pairs = symbols.select("symbol_id", pair_name().alias("pair"))
     crossed = (
-        join_lookup(closing_quotes(uncrossed(quotes), slot), pairs, ["symbol_id"], "inner", ["period"])
+        join_lookup(closes, pairs, ["symbol_id"], "inner", spread_by=["period"])
         .groupBy("pair", "period")
         .agg(F.max(bid).alias("bid"), F.min(ask).alias("ask"))
         .where(bid > ask)

@@ -62,7 +62,9 @@ def daily_volatility(quotes: DataFrame) -> DataFrame:
 def spikes(quotes: DataFrame) -> DataFrame:
     """Return the quotes whose mid is over a tenth away from the median of the 20 before them."""
     prices = quotes.select("row_key", "symbol_id", "at", "tick", "mid")
-    history = with_recent_values(prices, ["symbol_id"], "tick", quote_minute(), "mid", BASELINE_QUOTES)
+    history = with_recent_values(
+        prices, ["symbol_id"], "tick", quote_minute(), value="mid", count=BASELINE_QUOTES
+    )
     count = F.size("recent")
     lower, upper = (F.get("recent", F.shiftright(place, 1)) for place in (count - 1, count))
     return (

@@ -1,6 +1,7 @@
 SELECT coalesce(venue, '?') AS venue, count(*) AS quotes,
     count(*) FILTER (us IS NULL) AS bad_time,
-    count(*) FILTER (coalesce(bid_price, '') IN ('', 'None') OR coalesce(ask_price, '') IN ('', 'None'))
+    count(*) FILTER (coalesce(bid_price, '') IN ('', 'None')
+        OR coalesce(ask_price, '') IN ('', 'None'))
         AS absent_price,
     count(*) FILTER (bid_price NOT IN ('', 'None') AND (bid > 0) IS NOT TRUE
                   OR ask_price NOT IN ('', 'None') AND (ask > 0) IS NOT TRUE) AS bad_price,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdock.functions.times import DAY, HOUR, utc_day
@@ -20,7 +20,7 @@ MOST_TRADES = 4
 def _conversions(closes: DataFrame, symbols: DataFrame, selling: str, buying: str) -> DataFrame:
     """Return both directions of each listed close: one ``asset`` becomes ``rate`` of ``into``."""
 
-    def direction(asset: str, into: str, rate):
+    def direction(asset: str, into: str, rate: Column) -> Column:
         return F.struct(F.col(asset).alias("asset"), F.col(into).alias("into"), rate.alias("rate"))
 
     both = F.array(
@@ -52,7 +52,8 @@ def home_rates(quotes: DataFrame, symbols: DataFrame, home: str = HOME_ASSET) ->
         if frontier.isEmpty():
             break
         nearer = frontier.select("period", F.col("asset").alias("into"), "worth")
-        offers = unvalued.join(valued, ["period", "asset"], "left_anti").join(nearer, ["period", "into"])
+        waiting = unvalued.join(valued, ["period", "asset"], "left_anti")
+        offers = waiting.join(nearer, ["period", "into"])
     day = utc_day(F.col("period")).alias("quote_day")
     return valued.select(day, "asset", "hops", "via_symbol", "worth")
 

@@ -28,7 +28,8 @@ def quotes_as_of(quotes: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("tick").alias("rank"),
         F.struct("row_key", "bid", "ask", "at").alias("quote"),
     )
-    answers = values_as_of(asked, events, ["symbol_id"], quote_minute(), last_before(F.col("quote")))
+    last_quote = last_before(F.col("quote"))
+    answers = values_as_of(asked, events, ["symbol_id"], quote_minute(), last_quote)
     return join_spread(asked, answers, ["symbol_id", "at"], "left", ["request_id"]).select(
         "request_id",
         F.col("answer.row_key").alias("quote_key"),
@@ -43,7 +44,7 @@ def minute_grid(quotes: DataFrame, carry_minutes: int = CARRY_MINUTES) -> DataFr
 
     Only the last quote before each whole minute can be shown, so the rest are dropped first.
     """
-    newest = [F.max_by("mid", "tick").alias("mid"), F.max("tick").alias("tick"), F.max("at").alias("at")]
+    newest = [F.max_by(name, "tick").alias(name) for name in ("mid", "tick", "at")]
     first_minute = -floor_to(-F.col("at"), MINUTE)
     candidates = quotes.groupBy("symbol_id", first_minute.alias("minute")).agg(*newest)
     reach = F.sequence("minute", F.col("minute") + (carry_minutes - 1) * MINUTE, F.lit(MINUTE))
@@ -65,8 +66,13 @@ def hourly_time_weighted(quotes: DataFrame) -> DataFrame:
 
     A quote stands until its symbol's next one, a minute at most, and may reach into the next hour.
     """
-    prices = uncrossed(quotes).select("symbol_id", "at", "tick", "mid", spread_bps().alias("spread"))
-    paired = in_order(prices, ["symbol_id"], ["tick"], quote_minute(), next_at=next_value(F.col("at")))
+    paired = in_order(
+        uncrossed(quotes).select("symbol_id", "at", "tick", "mid", spread_bps().alias("spread")),
+        keys=["symbol_id"],
+        order=["tick"],
+        block=quote_minute(),
+        next_at=next_value(F.col("at")),
+    )
     own_hour, hour = floor_to(F.col("at"), HOUR), F.col("hour")
     until = F.least("next_at", F.col("at") + LONGEST_STAND, hour + HOUR)
     stood, covered = F.col("stood"), F.sum("stood")

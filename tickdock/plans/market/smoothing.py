@@ -7,13 +7,12 @@ the quotes of each minute, then over the minutes of each hour, and last over the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickdock.functions.numbers import floor_to
 from tickdock.functions.times import HOUR, MINUTE
+from tickdock.operators.execution import fenced
 from tickdock.operators.ordered import in_order, last_before
 from tickdock.operators.quotes import quote_minute, stored_quotes
 from tickdock.sources.datasets import read_dataset
@@ -28,66 +27,74 @@ def _fade(elapsed: Column) -> Column:
     return F.pow(0.5, elapsed / HALF_LIFE)
 
 
-def _faded_sum(amount: Column, at: Column, block: str, order: Sequence[str]) -> Column:
-    """Sum a block's amounts up to each row, each faded from its own time to that of the row."""
-    rows = Window.partitionBy("symbol_id", block).orderBy(*order)
-    weight = _fade(at - F.col(block))
-    return F.sum(amount / weight).over(rows.rowsBetween(Window.unboundedPreceding, 0)) * weight
+def _within_minutes(quotes: DataFrame) -> DataFrame:
+    """Add ``in_minute``: what the quotes of the minute, after its first, have added so far."""
+    at = F.col("at")
+    same_minute = Window.partitionBy("symbol_id", "minute").orderBy("tick")
+    so_far = same_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pause = F.coalesce(at - F.lag(at).over(same_minute), F.lit(0))
+    weight = _fade(at - F.col("minute"))
+    return (
+        quotes.select("row_key", "symbol_id", "at", "tick", "mid", quote_minute().alias("minute"))
+        .withColumn("added", (1 - _fade(pause)) * F.col("mid") / weight)
+        .withColumn("in_minute", F.sum("added").over(so_far) * weight)
+        .drop("added")
+    )
+
 
+def _minute_totals(quotes: DataFrame) -> DataFrame:
+    """Return what each minute's first quote adds, and what the whole minute has ``added``.
 
-def _minute_openings(quotes: DataFrame) -> DataFrame:
-    """Return the smoothed price at the first quote of each minute, and that quote's time."""
+    The latter is scaled to the start of the hour, so that the minutes of an hour can be summed.
+    """
+    hour, first_at, last_at = F.col("hour"), F.col("first_at"), F.col("last_at")
     minutes = quotes.groupBy("symbol_id", "minute").agg(
+        floor_to(F.col("minute"), HOUR).alias("hour"),
         F.min("at").alias("first_at"),
         F.min_by("mid", "tick").alias("first_mid"),
         F.max("at").alias("last_at"),
         F.max_by("in_minute", "tick").alias("in_minute"),
     )
-    hour, minute, first_at = F.col("hour"), F.col("minute"), F.col("first_at")
-    minutes = in_order(
-        minutes.withColumn("hour", floor_to(minute, HOUR)),
-        ["symbol_id"],
-        ["minute"],
-        hour,
-        previous_at=last_before(F.col("last_at")),
-    )
     kept = F.coalesce(_fade(first_at - F.col("previous_at")), F.lit(0.0))
-    # What a whole minute adds, scaled to the start of its hour so that minutes can be summed.
-    added = F.col("first_added") / _fade(first_at - hour)
-    added += F.col("in_minute") / _fade(F.col("last_at") - hour)
-    minutes = minutes.withColumn("first_added", (1 - kept) * F.col("first_mid"))
-    minutes = minutes.withColumn("added", added)
+    by_first = F.col("first_added") / _fade(first_at - hour)
+    by_others = F.col("in_minute") / _fade(last_at - hour)
+    return (
+        in_order(minutes, ["symbol_id"], ["minute"], hour, previous_at=last_before(last_at))
+        .withColumn("first_added", (1 - kept) * F.col("first_mid"))
+        .withColumn("added", by_first + by_others)
+    )
+
 
-    earlier_hours = Window.partitionBy("symbol_id").orderBy(hour).rangeBetween(-_FADED_OUT - HOUR, -1)
+def _inherited_by_hours(minutes: DataFrame) -> DataFrame:
+    """Return what is left, at the start of each hour, of all that earlier hours added."""
+    hour = F.col("hour")
+    earlier = Window.partitionBy("symbol_id").orderBy(hour).rangeBetween(-_FADED_OUT - HOUR, -1)
     inherited = F.aggregate(
-        F.collect_list(F.struct("hour", "added")).over(earlier_hours),
+        F.collect_list(F.struct("hour", "added")).over(earlier),
         F.lit(0.0),
-        lambda total, earlier: total + earlier["added"] * _fade(hour - earlier["hour"]),
+        lambda total, other: total + other["added"] * _fade(hour - other["hour"]),
     )
     hours = minutes.groupBy("symbol_id", "hour").agg(F.sum("added").alias("added"))
-    hours = hours.select("symbol_id", "hour", inherited.alias("inherited"))
+    return hours.select("symbol_id", "hour", inherited.alias("inherited"))
 
-    earlier_minutes = Window.partitionBy("symbol_id", "hour").orderBy(minute)
-    in_hour = F.sum("added").over(earlier_minutes.rowsBetween(Window.unboundedPreceding, -1))
-    before = (F.col("inherited") + F.coalesce(in_hour, F.lit(0.0))) * _fade(first_at - hour)
-    return minutes.join(hours, ["symbol_id", "hour"]).select(
-        "symbol_id", "minute", "first_at", (before + F.col("first_added")).alias("opening")
+
+def _minute_openings(minutes: DataFrame) -> DataFrame:
+    """Return the smoothed price at the first quote of each minute, and that quote's time."""
+    same_hour = Window.partitionBy("symbol_id", "hour").orderBy("minute")
+    in_hour = F.sum("added").over(same_hour.rowsBetween(Window.unboundedPreceding, -1))
+    before = F.col("inherited") + F.coalesce(in_hour, F.lit(0.0))
+    opening = before * _fade(F.col("first_at") - F.col("hour")) + F.col("first_added")
+    return minutes.join(_inherited_by_hours(minutes), ["symbol_id", "hour"]).select(
+        "symbol_id", "minute", "first_at", opening.alias("opening")
     )
 
 
 def smoothed_prices(quotes: DataFrame) -> DataFrame:
     """Give each quote its symbol's ``smoothed`` mid, whose memory halves every minute."""
-    at = F.col("at")
-    same_minute = Window.partitionBy("symbol_id", "minute").orderBy("tick")
-    # The first quote of a minute adds nothing here; it is part of that minute's opening.
-    added = (1 - _fade(at - F.coalesce(F.lag(at).over(same_minute), at))) * F.col("mid")
-    local = (
-        quotes.select("row_key", "symbol_id", "at", "tick", "mid", quote_minute().alias("minute"))
-        .withColumn("added", added)
-        .withColumn("in_minute", _faded_sum(F.col("added"), at, "minute", ["tick"]))
-    )
-    smoothed = F.col("opening") * _fade(at - F.col("first_at")) + F.col("in_minute")
-    return local.join(_minute_openings(local), ["symbol_id", "minute"]).select(
+    local = _within_minutes(quotes)
+    openings = _minute_openings(_minute_totals(fenced(local)))
+    smoothed = F.col("opening") * _fade(F.col("at") - F.col("first_at")) + F.col("in_minute")
+    return local.join(openings, ["symbol_id", "minute"], "left").select(
         "row_key", "symbol_id", "mid", smoothed.alias("smoothed")
     )
 

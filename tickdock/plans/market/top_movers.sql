@@ -1,5 +1,6 @@
 WITH moves AS (
-    SELECT quote_day, symbol_id, arg_min(mid, row_key) AS open_mid, arg_max(mid, row_key) AS close_mid,
+    SELECT quote_day, symbol_id,
+        arg_min(mid, row_key) AS open_mid, arg_max(mid, row_key) AS close_mid,
         (close_mid - open_mid) / open_mid AS relative_change
     FROM @stored_quotes
     GROUP BY quote_day, symbol_id

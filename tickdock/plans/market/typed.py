@@ -58,7 +58,9 @@ def build_typed_quotes(keyed: DataFrame, symbols: DataFrame, target: str) -> Typ
     refused = stored_quote_rows(keyed).withColumn("reason", reason).dropna(subset=["reason"])
 
     store = Namespace(keyed.sparkSession, target)
-    tables = TypedQuotes(store.table("typed_quotes", _TYPED), store.table("untyped_quotes", _UNTYPED))
+    tables = TypedQuotes(
+        quotes=store.table("typed_quotes", _TYPED), refused=store.table("untyped_quotes", _UNTYPED)
+    )
     tables.quotes.replace(typed)
     tables.refused.replace(refused.hint("rebalance"))
     return tables

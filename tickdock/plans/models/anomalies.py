@@ -36,7 +36,8 @@ def _median(value: Column) -> Column:
 def venue_periods(log: DataFrame, symbols: DataFrame, period: int = PERIOD) -> DataFrame:
     """Return the quotes, flawed quotes and median delay of each venue in each period it quoted."""
     bid, ask, sent = F.col("bid"), F.col("ask"), F.unix_micros("log_time")
-    sound = F.col("at").isNotNull() & is_positive_finite(bid) & is_positive_finite(ask) & (bid <= ask)
+    priced = is_positive_finite(bid) & is_positive_finite(ask)
+    sound = F.col("at").isNotNull() & priced & (bid <= ask)
     quotes = logged_quote_rows(log).select(
         *LOG_POSITION.origin, "symbol_id", "at", (~F.coalesce(sound, F.lit(False))).alias("flawed")
     )
@@ -57,10 +58,11 @@ def _with_silent_periods(observed: DataFrame) -> DataFrame:
     day = floor_to(F.col("period"), DAY)
     totals = observed.groupBy("period").agg(F.sum("quotes").alias("all_quotes"))
     last_day = F.lit(observed.agg(F.max(day)).first()[0]).cast("bigint")
+    days_since = F.sequence(floor_to(F.col("since"), DAY), last_day, F.lit(DAY))
     venue_days = (
         observed.groupBy("venue")
         .agg(F.min("period").alias("since"))
-        .withColumn("day", F.explode(F.sequence(floor_to(F.col("since"), DAY), last_day, F.lit(DAY))))
+        .withColumn("day", F.explode(days_since))
     )
     return (
         totals.withColumn("day", day)
@@ -72,7 +74,7 @@ def _with_silent_periods(observed: DataFrame) -> DataFrame:
 
 
 def _departures() -> dict[str, Column]:
-    """Measure each signal's distance from its norm, in units of the noise that chance alone gives."""
+    """Measure each signal's distance from its norm, in units of the noise of chance alone."""
 
     def counted(seen: Column, expected: Column) -> Column:
         # The root of a count has about the same variance whatever its mean.

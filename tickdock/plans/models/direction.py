@@ -80,10 +80,12 @@ def fit_direction(quotes: DataFrame, target: str, cutoff: datetime = DEFAULT_CUT
         scored = scored.withColumn("probability", vector_to_array(F.col("chances"))[1])
 
     def area_under_curve(score: str) -> float | None:
-        return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(scored) if later else None
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score)
+        return evaluator.evaluate(scored) if later else None
 
+    went_up = (F.col("label") == 1).alias("went_up")
     return report_run(
-        scored.select("row_key", "symbol_id", (F.col("label") == 1).alias("went_up"), "probability"),
+        scored.select("row_key", "symbol_id", went_up, "probability"),
         folder,
         training_examples=past,
         scored_examples=later,

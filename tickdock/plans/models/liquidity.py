@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdock.functions.times import utc_day
@@ -40,15 +40,13 @@ def symbol_days(quotes: DataFrame) -> DataFrame:
 
 
 def _scaling(points: DataFrame) -> dict[str, dict[str, float]]:
-    """Return each measure's mean, and the factor that gives it variance 1, or 0 if it is constant."""
-    moments = [
-        F.struct(
-            F.avg(name).alias("mean"),
-            F.when(F.min(name) < F.max(name), 1 / F.stddev_pop(name)).otherwise(0.0).alias("factor"),
-        ).alias(name)
-        for name in _MEASURES
-    ]
-    return points.agg(*moments).first().asDict(recursive=True)
+    """Return each measure's mean, and the factor that gives it variance 1; 0 if it is constant."""
+
+    def moments(name: str) -> Column:
+        factor = F.when(F.min(name) < F.max(name), 1 / F.stddev_pop(name)).otherwise(0.0)
+        return F.struct(F.avg(name).alias("mean"), factor.alias("factor")).alias(name)
+
+    return points.agg(*map(moments, _MEASURES)).first().asDict(recursive=True)
 
 
 def _best_of_starts(scaled: DataFrame) -> KMeansModel:

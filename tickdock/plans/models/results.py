@@ -35,7 +35,7 @@ def new_run_folder(spark: SparkSession, target: str, model: str) -> Location:
 
 
 def report_run(scored: DataFrame, folder: Location, **quality: object) -> ModelRun:
-    """Log the quality figures and save them as ``quality.json``, which marks the run as complete."""
+    """Log the quality figures and save them as ``quality.json``, which completes the run."""
     report = json.dumps(quality)
     (folder / "quality.json").write_text(report)
     _LOG.info("%s: %s", folder.name, report)

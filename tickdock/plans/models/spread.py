@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdock.functions.numbers import floor_to
@@ -35,7 +35,9 @@ def spread_examples(quotes: DataFrame) -> DataFrame:
         .withColumn("point", F.struct("minute", "log_spread"))
     )
     day = floor_to(F.col("minute"), DAY)
-    history = with_recent_values(minutes, ["symbol_id"], "minute", day, "point", USUAL_SPREAD_MINUTES)
+    history = with_recent_values(
+        minutes, ["symbol_id"], "minute", day, value="point", count=USUAL_SPREAD_MINUTES
+    )
     previous = F.try_element_at("recent", F.lit(-1))
     total = F.aggregate("recent.log_spread", F.lit(0.0), lambda so_far, value: so_far + value)
     return history.where(previous["minute"] == F.col("minute") - MINUTE).select(
@@ -47,6 +49,10 @@ def spread_examples(quotes: DataFrame) -> DataFrame:
     )
 
 
+def _root_mean_squared_error(estimate: Column) -> Column:
+    return F.sqrt(F.avg((estimate - F.col("log_spread")) ** 2))
+
+
 def fit_spread(quotes: DataFrame, target: str, cutoff: datetime = DEFAULT_CUTOFF) -> ModelRun:
     """Fit a linear model to the minutes before ``cutoff``, save it, and forecast the later ones.
 
@@ -73,10 +79,10 @@ def fit_spread(quotes: DataFrame, target: str, cutoff: datetime = DEFAULT_CUTOFF
     else:
         scored = scored.withColumn("forecast", F.col("previous"))
 
-    estimates = {"model_rmse": F.col("forecast"), "baseline_rmse": F.col("previous") * slope + intercept}
     errors = scored.agg(
         F.count("*").alias("scored_examples"),
-        *(F.sqrt(F.avg((e - F.col("log_spread")) ** 2)).alias(n) for n, e in estimates.items()),
+        _root_mean_squared_error(F.col("forecast")).alias("model_rmse"),
+        _root_mean_squared_error(F.col("previous") * slope + intercept).alias("baseline_rmse"),
     )
     minute_start = F.timestamp_micros("minute").alias("minute_start")
     return report_run(

@@ -90,7 +90,8 @@ class MinuteBars(CountingSummary):
 
 def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole log into a table of each symbol's newest quote, and return it."""
-    return LatestQuotes(spark, recorded_log(data_dir), scratch_folder(spark, "latest")).run().result()
+    target = scratch_folder(spark, "latest")
+    return LatestQuotes(spark, recorded_log(data_dir), target).run().result()
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:

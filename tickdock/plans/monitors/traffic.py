@@ -62,7 +62,7 @@ def _join_bursts(bursts: DataFrame) -> DataFrame:
 
 
 class ActivityBursts(CountingSummary):
-    """The runs of each symbol's quotes that are at most a minute apart. A late quote may join two."""
+    """Each symbol's runs of quotes at most a minute apart. A late quote may join two runs."""
 
     name = "activity_bursts"
     layout = Layout(
@@ -93,7 +93,8 @@ class ActivityBursts(CountingSummary):
 
 def stream_sliding_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole log into a table of sliding-window rates, and return it with its alerts."""
-    return SlidingRates(spark, recorded_log(data_dir), scratch_folder(spark, "rates")).run().result()
+    target = scratch_folder(spark, "rates")
+    return SlidingRates(spark, recorded_log(data_dir), target).run().result()
 
 
 def stream_activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ class Subscription:
 
 
 class SubscribedPublisher(StreamJob):
-    """Publish the frames of a subscription byte for byte; those that cannot land are dead letters."""
+    """Publish a subscription's frames byte for byte; those that cannot land are dead letters."""
 
     name = "subscribed"
 

@@ -28,6 +28,7 @@ ENDED_SESSIONS = Layout(
         F.min_by("halt_reason", "halted_at").alias("halt_reason"),
     ),
 )
+_NUMBERED_LOG = log_layout(FRAME_POSITION, "producer_id bigint", "send_no bigint")
 
 
 @dataclass(frozen=True)
@@ -65,9 +66,12 @@ def _rewritten_once(frames: DataFrame) -> DataFrame:
 
 def _numbered_by_producer(frames: DataFrame, sessions: DataFrame, sent: DataFrame) -> DataFrame:
     """Number the frames in their producers' order of sending, after those already ``sent``."""
-    opened = sessions.select("session_id", "producer_id", F.unix_micros("opened_at").alias("opened"))
-    owned = join_lookup(frames, opened, ["session_id"], "left", spread_by=["frame_no"])
-    owned = owned.fillna({"opened": 0})
+    owners = sessions.select("session_id", "producer_id", "opened_at")
+    owned = join_lookup(frames, owners, ["session_id"], "left", spread_by=["frame_no"]).select(
+        *frames.columns,
+        "producer_id",
+        F.coalesce(F.unix_micros("opened_at"), F.lit(0)).alias("opened"),
+    )
     order = ["opened", "session_id", "frame_no"]
     numbered = in_order(
         owned.distinct(), ["producer_id"], order, even_slices(owned, order), place=row_number()
@@ -91,7 +95,7 @@ def publish_with_reconnects(
     that ``sessions`` does not list are published too, without a producer and a number.
     """
     store = Namespace(spark, target)
-    log = store.table("published", log_layout(FRAME_POSITION, "producer_id bigint", "send_no bigint"))
+    log = store.table("published", _NUMBERED_LOG)
     ended = store.table("ended_sessions", ENDED_SESSIONS)
     append_once(
         log,

@@ -23,7 +23,8 @@ WITH judged AS MATERIALIZED (
     END AS kind
     FROM last_values
 ), objects AS (
-    SELECT message, map_from_entries(list((key, kind))) AS kind_of, map_from_entries(list((key, CASE kind
+    SELECT message, map_from_entries(list((key, kind))) AS kind_of,
+        map_from_entries(list((key, CASE kind
         WHEN 'null' THEN 'None'
         WHEN 'boolean' THEN if(written = 'true', 'True', 'False')
         WHEN 'string' THEN written ->> '$'
@@ -47,8 +48,9 @@ SELECT texts.*, kind_of, text_of,
     coalesce(text_of['ask_size'], '') AS ask_size,
     coalesce(text_of['bid_price'], '') AS bid_price,
     coalesce(text_of['bid_size'], '') AS bid_size,
-    CASE coalesce(kind_of['symbol_id'], '') WHEN '' THEN '' WHEN 'string' THEN text_of['symbol_id'] END
-        AS symbol_id,
+    CASE coalesce(kind_of['symbol_id'], '') WHEN '' THEN ''
+        WHEN 'string' THEN text_of['symbol_id'] END AS symbol_id,
     coalesce(text_of['sequence'], '') AS sequence,
-    CASE coalesce(kind_of['type'], '') WHEN '' THEN '' WHEN 'string' THEN text_of['type'] END AS type
+    CASE coalesce(kind_of['type'], '') WHEN '' THEN ''
+        WHEN 'string' THEN text_of['type'] END AS type
 FROM texts LEFT JOIN judged USING (message) LEFT JOIN objects USING (message)

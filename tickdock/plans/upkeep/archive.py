@@ -42,7 +42,9 @@ class Backfill:
     dead_letters: Table
 
 
-def backfill_from_lines(lines: DataFrame, target: str, existing: DataFrame | None = None) -> Backfill:
+def backfill_from_lines(
+    lines: DataFrame, target: str, existing: DataFrame | None = None
+) -> Backfill:
     """Add each key that the keyed table lacks, from its last line in the finished files.
 
     A new table starts as ``existing``. Stored rows never change, so a second backfill adds nothing.
@@ -95,7 +97,7 @@ def _check_line_counts(finished: DataFrame, written: Location) -> None:
         _daily_folder(_day_of_folder()).alias("folder"),
         (F.regexp_count("line_text", F.lit("\n")) + 1).alias("lacking"),
     )
-    read_back = finished.sparkSession.read.text(written.path, lineSep="\n", recursiveFileLookup=True)
+    read_back = written.spark.read.text(written.path, lineSep="\n", recursiveFileLookup=True)
     found = read_back.select(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)), F.lit(-1))
     balance = expected.union(found).groupBy("folder").agg(F.sum("lacking").alias("lacking"))
     if wrong := balance.where(F.col("lacking") != 0).first():

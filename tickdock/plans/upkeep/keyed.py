@@ -60,7 +60,7 @@ def keyed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_merge_existing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the quote topic into a copy of the stored keyed table, and say where each row is from."""
+    """Merge the quote topic into a copy of the stored keyed table, and give each row's origin."""
     existing = read_dataset(spark, data_dir, "keyed_store")
     source = recorded_log(data_dir, QUOTE_TOPIC)
     merged = merge_log(spark, existing, source, scratch_folder(spark, "merge"))

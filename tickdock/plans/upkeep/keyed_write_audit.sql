@@ -10,6 +10,7 @@ WITH compared AS (
     FROM @quote_topic_landings w LEFT JOIN keyed_store s ON w.row_key = s.row_key
     WHERE recency = 1
 )
-SELECT row_key, CASE WHEN absent THEN 'missing' WHEN unequal = '' THEN 'ok' ELSE 'differs' END AS status,
+SELECT row_key,
+    CASE WHEN absent THEN 'missing' WHEN unequal = '' THEN 'ok' ELSE 'differs' END AS status,
     if(absent, '', unequal) AS differing
 FROM compared

@@ -41,7 +41,7 @@ def current_rows(puts: DataFrame) -> DataFrame:
 
 
 def read_cells_as_of(puts: DataFrame, requests: DataFrame) -> DataFrame:
-    """Give each request the cells of its row as they stood at ``as_of``; null asks for the newest."""
+    """Give each request its row's cells as they stood at ``as_of``; null asks for the newest."""
     asked = requests.where(F.col("row_key").isNotNull()).select(
         "request_id", "row_key", F.coalesce(F.unix_micros("as_of"), F.lit(END_OF_TIME)).alias("at")
     )
@@ -51,7 +51,8 @@ def read_cells_as_of(puts: DataFrame, requests: DataFrame) -> DataFrame:
 
     cell = ["row_key", "cell_name"]
     moments = asked.select("row_key", "at").distinct()
-    cell_moments = join_spread(moments, versions.select(cell).distinct(), ["row_key"], "inner", ["at"])
+    cells = versions.select(cell).distinct()
+    cell_moments = join_spread(moments, cells, ["row_key"], "inner", spread_by=["at"])
     events = versions.withColumns({"at": F.unix_micros("put_at"), "rank": F.lit(0)})
     keys = asked.select("row_key").union(versions.select("row_key"))
     crowd = find_crowd(sample_of(keys), ["row_key"])

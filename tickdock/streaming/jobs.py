@@ -40,7 +40,7 @@ class StreamJob(ABC):
         self.reads: Table | None = None
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        """Turn a batch into what :meth:`write` needs. The result is computed once for all writes."""
+        """Turn a batch into what :meth:`write` needs. It is computed once for all writes."""
         return records
 
     @abstractmethod
