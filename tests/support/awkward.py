@@ -25,7 +25,7 @@ LISTED = [
     ("NEVER", "west", "ORE", "USD"),
 ]
 SYMBOLS = [*["HOT"] * 5, "B2", "B2", "B3", "E1", "É2", "F1", "G1", "unlisted"]
-ODD_SYMBOLS = [None, "", " HOT", "hot", "\U0001f600", "～"]
+ODD_SYMBOLS = [None, "", " HOT", "hot", "\U0001f600", "\uff5e"]
 ODD_TIMES = [
     "1969-12-31T23:59:59.9999999Z",
     "1970-01-01T00:00:00.0000000Z",

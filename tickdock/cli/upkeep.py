@@ -10,16 +10,14 @@ from tickdock.cli import options as shared
 from tickdock.cli.options import Action, Commands, Options
 from tickdock.plans.catalog import purpose
 from tickdock.plans.landing.keyed import KeyedListener
-from tickdock.plans.landing.quarantine import redrive
+from tickdock.plans.landing.quarantine import land_retries, redrive
 from tickdock.plans.landing.wide import WideColumnListener
 from tickdock.plans.upkeep.archive import backfill_from_folder, compact_archive
 from tickdock.plans.upkeep.keyed import merge_log
 from tickdock.sources.text_lines import read_numbered_lines
-from tickdock.stores.layouts import dead_letter_layout, keyed_layout, wide_layout
+from tickdock.stores.layouts import dead_letter_layout, open_by_key
 from tickdock.stores.tables import Namespace
 
-_READ_BY_KEY = {KeyedListener.name: keyed_layout, WideColumnListener.name: wide_layout}
-
 
 def _list(spark: SparkSession, options: Options) -> None:
     """List the tables."""
@@ -33,8 +31,8 @@ def _unused(spark: SparkSession, options: Options) -> None:
 
 def _get(spark: SparkSession, options: Options) -> None:
     """Read one row by its key."""
-    table = Namespace(spark, options.target).table(options.table, _READ_BY_KEY[options.table]())
-    table.get(options.row_key).show(truncate=False)
+    table = open_by_key(Namespace(spark, options.target), options.table)
+    table.get(*options.key).show(truncate=False)
 
 
 def _merge(spark: SparkSession, options: Options) -> None:
@@ -55,8 +53,13 @@ def _compact_archive(spark: SparkSession, options: Options) -> None:
 
 def _redrive(spark: SparkSession, options: Options) -> None:
     """Recover the dead letters that were only wrapped in an array or a string."""
-    refused = Namespace(spark, options.target).table(options.table, dead_letter_layout())
-    print(redrive(refused.read(), options.target).read().count(), "messages in the retry log")
+    store = Namespace(spark, options.target)
+    if options.table not in store.table_names():
+        raise shared.UsageError(f"{options.target} has no table {options.table}")
+    retry = redrive(store.table(options.table, dead_letter_layout()).read(), options.target)
+    if options.land:
+        land_retries(retry, open_by_key(store, KeyedListener.name))
+    print(retry.read().count(), "messages in the retry log")
 
 
 def add_commands(commands: Commands) -> None:
@@ -71,11 +74,13 @@ def add_commands(commands: Commands) -> None:
     add("list", _list)
     add("unused", _unused)
     get = add("get", _get)
-    get.add_argument("table", choices=_READ_BY_KEY)
-    get.add_argument("row_key")
+    get.add_argument("table", choices=[KeyedListener.name, WideColumnListener.name])
+    get.add_argument("key", nargs="+", help="a value for each key column")
     merge = add("merge", _merge)
     merge.add_argument("--existing", required=True, help="Parquet rows that the table starts with")
     shared.add_log(merge)
     add("backfill", _backfill).add_argument("folder")
     add("compact-archive", _compact_archive).add_argument("folder")
-    add("redrive", _redrive).add_argument("table", help="a table of dead letters")
+    recover = add("redrive", _redrive)
+    recover.add_argument("table", help="a table of dead letters")
+    recover.add_argument("--land", action="store_true", help="also upsert into the keyed table")

@@ -19,7 +19,11 @@ def _rewrite(texts: pa.Array) -> pa.Array:
     encode = json.JSONEncoder(sort_keys=True, separators=(",", ":"), check_circular=False).encode
 
     def rewrite(text: str) -> str:
-        compact = encode(decode(text))
+        try:
+            compact = encode(decode(text))
+        except ValueError:
+            # Python refuses to read an integer of many thousand digits, except as a double.
+            compact = encode(json.loads(text, parse_int=float))
         if "Infinity" in compact:
             return _STRING_OR_OVERFLOW.sub(lambda match: match[1] or "1e999", compact)
         return compact

@@ -22,6 +22,9 @@ _SHORTEST = (
     r"|-?[1-9](?:\.\d{1,14}(?<!0))?e-(?:0[5-9]|[1-9]\d))"
 )
 
+# Cuts compact JSON into its strings, its numbers and what lies between them.
+_PIECE = r'"(?:[^"\\]++|\\.)*+"|[-\d][-+.\deE]*+|[^-"\d]++'
+
 
 def is_null(token: Column) -> Column:
     """Tell whether a token is the JSON null."""
@@ -80,6 +83,13 @@ def kind_of(token: Column) -> Column:
     )
 
 
+def _with_shortest_numbers(token: Column) -> Column:
+    def spelled(piece: Column) -> Column:
+        return F.when(_is_float(piece), shortest_text(piece.cast("double"))).otherwise(piece)
+
+    return F.array_join(F.transform(F.regexp_extract_all(token, F.lit(_PIECE), 0), spelled), "")
+
+
 def text_of(token: Column) -> Column:
     """Spell any value as the landed tables hold it.
 
@@ -89,8 +99,8 @@ def text_of(token: Column) -> Column:
     text = F.when(is_string(token), string_of(token)).when(token == "-0", "0")
     for literal, spelling in _LITERAL_TEXTS.items():
         text = text.when(token == literal, spelling)
-    is_spelled = token.rlike(rf"\A{_SHORTEST}\z") | ~_is_float(token)
-    return text.when(is_spelled, token).otherwise(shortest_text(token.cast("double")))
+    is_spelled = token.rlike(rf"\A{_SHORTEST}\z")
+    return text.when(is_spelled, token).otherwise(_with_shortest_numbers(token))
 
 
 def texts_of(tokens: Column) -> Column:

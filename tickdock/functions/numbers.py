@@ -46,15 +46,25 @@ def spelled_integer(text: Column) -> Column:
     return F.when(text.rlike(_JSON_INTEGER), text.try_cast("bigint"))
 
 
+def _rounded(value: Column, decimals: int) -> Column:
+    """Print a double like ``1.25E-5``, with so many decimals.
+
+    The JVM rounds the digits that it would print and not the exact ones. That rounds a large whole
+    number twice, so those are rounded from their exact digits.
+    """
+    exponent = F.substring_index(value.cast("string"), "E", -1)
+    whole = F.when(F.abs(value) >= 2**53, value.try_cast("bigint"))
+    mantissa = F.concat(whole, F.lit("E-"), exponent).cast(f"decimal(20,{decimals})")
+    exact = F.concat(mantissa, F.lit("E"), exponent)
+    return F.coalesce(exact, F.format_string(f"%.{decimals}E", value))
+
+
 def _fewest_digits(value: Column) -> Column:
     """Print a double like ``1.25E-5`` with the fewest digits that read back as the same value."""
-    shorter = [F.format_string(f"%.{decimals}E", value) for decimals in (0, 14, 15)]
-    searched = F.coalesce(
-        *(F.when(text.cast("double") == value, text) for text in shorter),
-        F.format_string("%.16E", value),
-    )
+    candidates = F.array(*(_rounded(value, decimals) for decimals in (0, 14, 15, 16)))
+    shortest = F.get(F.filter(candidates, lambda text: text.cast("double") == value), 0)
     printed = value.cast("string")
-    return F.when(printed.rlike(_MAYBE_TOO_LONG), searched).otherwise(printed)
+    return F.when(printed.rlike(_MAYBE_TOO_LONG), shortest).otherwise(printed)
 
 
 def _respelled(scientific: Column) -> Column:

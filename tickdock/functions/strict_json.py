@@ -24,6 +24,7 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    "maxNumLen": str(2**31 - 1),
 }
 _MARK = " "
 

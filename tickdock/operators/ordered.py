@@ -51,16 +51,21 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def row_number() -> Running:
-    """The row's place in its key, from 1, as a 64-bit number."""
+def sum_before(column: Column, start: int = 0) -> Running:
+    """The sum of the earlier rows' values, added to ``start``."""
     return Running(
-        F.lit(1),
+        column,
         scan=lambda value, window: F.sum(value).over(_earlier(window)),
         summarize=lambda value, order: F.sum(value),
-        combine=lambda far, near: F.coalesce(far, F.lit(0)) + F.coalesce(near, F.lit(0)) + 1,
+        combine=lambda far, near: F.coalesce(far, F.lit(0)) + F.coalesce(near, F.lit(0)) + start,
     )
 
 
+def row_number() -> Running:
+    """The row's place in its key, from 1, as a 64-bit number."""
+    return sum_before(F.lit(1), start=1)
+
+
 def max_before(column: Column) -> Running:
     """The greatest value among the earlier rows."""
     return Running(

@@ -1,19 +1,2 @@
-WITH wrapped AS MATERIALIZED (
-    SELECT topic, partition_no, log_offset, message FROM @log_messages WHERE fault = 'not_object'
-), unwrapped AS (
-    SELECT *, CASE json_type(message)
-        WHEN 'ARRAY' THEN json_extract(message, '$[*]')::VARCHAR[]
-        WHEN 'VARCHAR' THEN [message ->> '$']
-    END AS items
-    FROM wrapped
-)
 SELECT topic, partition_no, log_offset, item_no, row_key, symbol_id, type
-FROM (
-    WITH texts AS (
-        SELECT topic, partition_no, log_offset, unnest(items) AS message,
-            generate_subscripts(items, 1)::INT AS item_no
-        FROM unwrapped
-    )
-    SELECT * FROM @parsed_texts
-)
-WHERE reason IS NULL
+FROM @recovered_messages

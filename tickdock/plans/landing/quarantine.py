@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tickdock.functions import json_tokens as tokens
 from tickdock.functions.strict_json import array_elements, value_token
 from tickdock.operators.execution import cached
+from tickdock.operators.latest import latest
 from tickdock.operators.messages import landed_messages, message_text, project_messages
+from tickdock.plans.landing.keyed import KeyedListener
 from tickdock.session import scratch_folder
 from tickdock.sources.positions import LOG_POSITION, RETRY_POSITION
 from tickdock.sources.records import RecordSource, recorded_log
@@ -16,7 +18,7 @@ from tickdock.stores.layouts import dead_letter_layout, log_layout
 from tickdock.stores.receipts import append_once
 from tickdock.stores.tables import Namespace, Table
 from tickdock.streaming.jobs import SingleWriteJob
-from tickdock.vocabulary import LABEL_FIELDS
+from tickdock.vocabulary import KEYED_COLUMNS, LABEL_FIELDS, QUOTE_TOPIC
 
 _OPENS_ARRAY_OR_STRING = r'\A[ \t\r\n]*+["\[]'
 
@@ -63,6 +65,16 @@ def redrive(records: DataFrame, target: str) -> Table:
     return retry
 
 
+def land_retries(retry: Table, keyed: Table) -> None:
+    """Upsert recovered messages under the positions of the records that they came in.
+
+    The table ends as if they had never been wrapped: none of them replaces a later write.
+    """
+    messages = landed_messages(retry.read().select(*RETRY_POSITION.origin, "msg_value"))
+    rows = messages.select(*KEYED_COLUMNS, *RETRY_POSITION.origin)
+    keyed.append(latest(rows, keyed.layout.key, RETRY_POSITION.rank()))
+
+
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole log into a new dead-letter table, and return it with readable messages."""
     target = scratch_folder(spark, "dead-letters")
@@ -74,3 +86,11 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the log's messages that came inside an array or a string, and list them."""
     retry = redrive(recorded_log(data_dir).scan(spark), scratch_folder(spark, "redrive"))
     return retry.read().select(*RETRY_POSITION.columns, "row_key", *LABEL_FIELDS)
+
+
+def land_recovered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the quote topic, recover its dead letters into the same keyed table, and return it."""
+    target = scratch_folder(spark, "recovered")
+    listener = KeyedListener(spark, recorded_log(data_dir, QUOTE_TOPIC), target).run()
+    land_retries(redrive(listener.dead_letters.read(), target), listener.table)
+    return listener.table.read().select(*KEYED_COLUMNS, "partition_no", "log_offset")

@@ -1,4 +1,4 @@
-"""The read positions that consumers saved: resuming from them, and how far they lagged."""
+"""The read positions that consumers saved: resuming, lag, and what all have passed."""
 
 from __future__ import annotations
 
@@ -19,17 +19,31 @@ from tickdock.vocabulary import QUOTE_TOPIC
 _PARTITION = list(LOG_POSITION.lane)
 
 
+def saved_offsets(commits: DataFrame) -> DataFrame:
+    """Return what each consumer last ``saved`` for each partition, even if it had gone further."""
+    newest = F.max_by("next_offset", F.struct("committed_at", "commit_id"))
+    return commits.groupBy("consumer", *_PARTITION).agg(newest.alias("saved"))
+
+
+def with_previous_offsets(commits: DataFrame) -> DataFrame:
+    """Add to each commit its time ``at``, and its consumer's ``previous_offset`` there."""
+    timed, order = commits.withColumn("at", F.unix_micros("committed_at")), ["at", "commit_id"]
+    return in_order(
+        timed,
+        keys=["consumer", *_PARTITION],
+        order=order,
+        block=even_slices(timed, order),
+        previous_offset=last_before(F.col("next_offset")),
+    )
+
+
 def unread_records(log: DataFrame, commits: DataFrame, consumer: str) -> DataFrame:
-    """Return the records at or after a consumer's newest commit, even if an older one went further.
+    """Return the records at or after the offsets that a consumer has saved.
 
     ``started_from`` is ``earliest`` for a partition that has no commit or no longer reaches back to
     it, and ``commit`` otherwise.
     """
-    saved = (
-        commits.where(F.col("consumer") == consumer)
-        .groupBy(_PARTITION)
-        .agg(F.max_by("next_offset", F.struct("committed_at", "commit_id")).alias("saved"))
-    )
+    saved = saved_offsets(commits).where(F.col("consumer") == consumer)
     earliest = log.groupBy(_PARTITION).agg(F.min("log_offset").alias("earliest"))
     started_from = F.when(F.col("saved") >= F.col("earliest"), "commit").otherwise("earliest")
     starts = earliest.join(saved, _PARTITION, "left").select(
@@ -45,8 +59,9 @@ def unread_records(log: DataFrame, commits: DataFrame, consumer: str) -> DataFra
     )
 
 
-def _log_ends(log: DataFrame, timed_commits: DataFrame) -> DataFrame:
+def _log_ends(log: DataFrame, commits: DataFrame) -> DataFrame:
     """Return, as ``answer``, the greatest offset that each partition had at each commit's time."""
+    timed_commits = commits.withColumn("at", F.unix_micros("committed_at"))
     # Commits fall on whole seconds as a rule, and then the log is needed only second by second.
     has_fractions = timed_commits.agg(F.bool_or(F.col("at") % SECOND != 0)).first()[0]
     grain = 1 if has_fractions else SECOND
@@ -58,25 +73,51 @@ def _log_ends(log: DataFrame, timed_commits: DataFrame) -> DataFrame:
 
 def lag_at_commits(log: DataFrame, commits: DataFrame) -> DataFrame:
     """Give each commit the end of its partition at that time, the lag, and whether it went back."""
-    timed = commits.withColumn("at", F.unix_micros("committed_at"))
-    order = ["at", "commit_id"]
-    ended = join_spread(timed, _log_ends(log, timed), [*_PARTITION, "at"], "left", ["commit_id"])
-    paired = in_order(
-        ended,
-        ["consumer", *_PARTITION],
-        order,
-        even_slices(timed, order),
-        previous=last_before(F.col("next_offset")),
-    )
-    end = F.col("answer") + 1
-    behind = F.when(end.isNotNull(), F.greatest(end - F.col("next_offset"), F.lit(0)))
-    return paired.select(
+    paired = materialize(with_previous_offsets(commits), "commits")
+    ended = join_spread(paired, _log_ends(log, commits), [*_PARTITION, "at"], "left", ["commit_id"])
+    end, position = F.col("answer") + 1, F.col("next_offset")
+    return ended.select(
         "commit_id",
         "consumer",
         *_PARTITION,
         end.alias("end_offset"),
-        behind.alias("offsets_behind"),
-        F.coalesce(F.col("next_offset") < F.col("previous"), F.lit(False)).alias("rewound"),
+        F.when(end.isNotNull(), F.greatest(end - position, F.lit(0))).alias("offsets_behind"),
+        F.coalesce(position < F.col("previous_offset"), F.lit(False)).alias("rewound"),
+    )
+
+
+def _passed_by_all(commits: DataFrame) -> DataFrame:
+    """Return the least saved offset of each partition that all its topic's consumers have read."""
+    consumers = commits.groupBy("topic").agg(F.count_distinct("consumer").alias("consumers"))
+    return (
+        saved_offsets(commits)
+        .groupBy(_PARTITION)
+        .agg(
+            F.count("*").alias("consumers"),
+            F.min_by("consumer", F.struct("saved", "consumer")).alias("slowest_consumer"),
+            F.min("saved").alias("keep_from"),
+        )
+        .join(consumers, ["topic", "consumers"], "left_semi")
+    )
+
+
+def retention_plan(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Say from which offset each partition must be kept, and how much lies before that.
+
+    A consumer of the topic that has saved nothing for a partition will start at its earliest
+    record. Then, as for a topic without consumers, ``keep_from`` is null and nothing may go.
+    """
+    records = log.select(*LOG_POSITION.columns, F.octet_length("msg_value").alias("bytes"))
+    passed = materialize(_passed_by_all(commits), "passed-offsets")
+    removable = F.col("log_offset") < F.col("keep_from")
+    return (
+        join_lookup(records.distinct(), passed, _PARTITION, "left", spread_by=["log_offset"])
+        .groupBy(*_PARTITION, "slowest_consumer", "keep_from")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(removable).alias("removable_records"),
+            F.coalesce(F.sum(F.when(removable, F.col("bytes"))), F.lit(0)).alias("removable_bytes"),
+        )
     )
 
 
@@ -91,3 +132,9 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how far each consumer was behind the log at every commit, and when it fell back."""
     commits = read_dataset(spark, data_dir, "consumer_commits")
     return lag_at_commits(recorded_log(data_dir).scan(spark), commits)
+
+
+def log_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out how much of each partition all its consumers have read, and so need not be kept."""
+    commits = read_dataset(spark, data_dir, "consumer_commits")
+    return retention_plan(recorded_log(data_dir).scan(spark), commits)

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickdock.sources.records import RecordSource
+from tickdock.plans.publishing.records import published_log
+from tickdock.plans.publishing.skipping import SkippingPublisher
+from tickdock.session import scratch_folder
+from tickdock.sources.records import RecordSource, recorded_feed
 from tickdock.stores.connectors import Connector, kafka_messages
 from tickdock.streaming.jobs import SingleWriteJob
 
 
 class BrokerRelay(SingleWriteJob):
-    """Send each record of a log to its topic, at least once, as Spark's Kafka sink promises."""
+    """Send each record of a log to its topic, at least once, as Spark's Kafka sink promises.
+
+    Each task sends its records in order, but tasks send side by side.
+    """
 
     name = "relay"
 
@@ -20,3 +27,15 @@ class BrokerRelay(SingleWriteJob):
 
     def write(self, batch: DataFrame) -> None:
         self.broker.append(kafka_messages(batch.sortWithinPartitions(*self.position.order)))
+
+
+def relay_published_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the recorded frames, relay them, and return the messages that a broker would get.
+
+    A Parquet folder stands in for the broker, behind the same connector settings.
+    """
+    target = scratch_folder(spark, "relay")
+    publisher = SkippingPublisher(spark, recorded_feed(data_dir), target).run()
+    broker = Connector("parquet", {"path": f"{target}/broker"})
+    BrokerRelay(spark, published_log(publisher.log.path), target, broker).run()
+    return broker.read(spark).withColumns({c: F.col(c).cast("string") for c in ("key", "value")})

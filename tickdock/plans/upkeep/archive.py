@@ -29,7 +29,8 @@ LINES_PER_FILE = 1_000_000
 _UNFINISHED = Layout("file_path string, lines bigint")
 
 
-def _is_unfinished() -> Column:
+def is_unfinished() -> Column:
+    """Tell whether a line is from a file that was still being written."""
     return F.col("file_path").endswith(UNFINISHED_SUFFIX)
 
 
@@ -56,7 +57,7 @@ def backfill_from_lines(
         table.start_from(existing)
 
     lands = F.col("reason").isNull()
-    judged = project_messages(lines_as_records(lines.where(~_is_unfinished())))
+    judged = project_messages(lines_as_records(lines.where(~is_unfinished())))
     with cached(judged.withColumn("msg_value", F.when(~lands, F.col("msg_value")))) as messages:
         landed = messages.where(lands).select(*KEYED_COLUMNS, *LINE_POSITION.columns)
         rows = latest(landed, ["row_key"], LINE_POSITION.rank())
@@ -113,7 +114,7 @@ def compact_archive(
     publishes a new version in its place. The source is left as it is.
     """
     store = Namespace(lines.sparkSession, target)
-    finished = lines.where(~_is_unfinished())
+    finished = lines.where(~is_unfinished())
     order = LINE_POSITION.order
     numbered = in_order(
         finished.withColumn("folder_day", _day_of_folder()),
@@ -136,7 +137,7 @@ def compact_archive(
         _check_line_counts(finished, version / "days")
 
     unfinished = store.table("unfinished_files", _UNFINISHED)
-    left_out = lines.where(_is_unfinished()).groupBy("file_path")
+    left_out = lines.where(is_unfinished()).groupBy("file_path")
     unfinished.replace(left_out.agg(F.count("*").alias("lines")))
     return CompactArchive((version / "days").path, numbered, unfinished)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickdock.operators.cells import current_fields
 from tickdock.operators.messages import BAD_TYPE, landed_messages, project_messages
+from tickdock.plans.upkeep.archive import is_unfinished
 from tickdock.sources.datasets import read_dataset
 from tickdock.sources.positions import LOG_POSITION
 from tickdock.sources.records import recorded_log
@@ -69,6 +70,25 @@ def reconcile(keyed: DataFrame, puts: DataFrame, documents: DataFrame) -> DataFr
     )
 
 
+def fan_out_gaps(lines: DataFrame, documents: DataFrame) -> DataFrame:
+    """Return the texts that the finished files and the documents hold unequally often.
+
+    Both are meant to get every message. A document is compared as the lines it makes in a file.
+    """
+    ended = F.concat("message", F.lit("\n"))
+    as_lines = F.explode(F.regexp_extract_all(ended, F.lit(r"([^\r\n]*)(?:\r\n|\r|\n)")))
+    in_files = lines.where(~is_unfinished()).select("line_text", F.lit(True).alias("filed"))
+    return (
+        in_files.union(documents.select(as_lines, F.lit(False)))
+        .groupBy("line_text")
+        .agg(
+            F.count_if("filed").alias("in_files"),
+            F.count_if(~F.col("filed")).alias("in_documents"),
+        )
+        .where(F.col("in_files") != F.col("in_documents"))
+    )
+
+
 def keyed_write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the writes of the quote topic that the stored keyed table lacks or holds otherwise."""
     log = recorded_log(data_dir, QUOTE_TOPIC).read(spark)
@@ -79,3 +99,9 @@ def stores_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored keyed, wide-column and document tables key by key."""
     names = ("keyed_store", "cell_puts", "stored_docs")
     return reconcile(*(read_dataset(spark, data_dir, name) for name in names))
+
+
+def archive_document_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the messages that the archived files and the stored documents disagree about."""
+    lines = read_dataset(spark, data_dir, "sink_lines")
+    return fan_out_gaps(lines, read_dataset(spark, data_dir, "stored_docs"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from tickdock.operators.latest import latest
-from tickdock.sources.positions import LOG_POSITION, Position
+from tickdock.sources.positions import FRAME_POSITION, LOG_POSITION, RETRY_POSITION, Position
 from tickdock.sources.records import log_schema
 from tickdock.stores.receipts import receipt_notes
-from tickdock.stores.tables import Layout
+from tickdock.stores.tables import Layout, Namespace, Table
 from tickdock.vocabulary import CELL_FAMILY, KEYED_COLUMNS
 
 KEYED_SCHEMA = ", ".join(f"{name} string" for name in KEYED_COLUMNS)
@@ -62,3 +62,14 @@ def log_layout(position: Position, *further_columns: str) -> Layout:
     """Log records that a :class:`~tickdock.sources.records.ParquetLog` can read again."""
     schema = ", ".join([log_schema(position), *further_columns])
     return Layout(schema, notes=receipt_notes(position))
+
+
+def open_by_key(store: Namespace, name: str) -> Table:
+    """Open an existing keyed or wide-column table as the listener that created it did."""
+    definition = store.definition(name)
+    columns = set(definition["columns"])
+    kinds = (RETRY_POSITION, LOG_POSITION, FRAME_POSITION)
+    position = next(kind for kind in kinds if columns.issuperset(kind.columns))
+    if definition["families"]:
+        return store.table(name, wide_layout(position))
+    return store.table(name, keyed_layout(position, definition["key"]))

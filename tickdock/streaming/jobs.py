@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import Self
@@ -16,6 +17,8 @@ from tickdock.stores.layouts import dead_letter_layout
 from tickdock.stores.receipts import RECEIPTS, merge_receipts, receipt_notes, receipts_for
 from tickdock.stores.tables import Layout, Namespace, Table
 
+_LOG = logging.getLogger(__name__)
+
 
 def trigger_for(every: str | None) -> dict[str, object]:
     """Return the trigger that polls at an interval or, without one, ends when it has caught up."""
@@ -82,10 +85,12 @@ class StreamJob(ABC):
             consumer: The name under which the read position is kept. A new name replays the source
                 from its earliest record into the same tables.
         """
+        checkpoint = self.store.checkpoint(consumer or self.name)
         return (
             self.source.stream(self.spark)
             .writeStream.foreachBatch(lambda records, batch_id: self.process(records))
-            .option("checkpointLocation", self.store.checkpoint(consumer or self.name))
+            .queryName(checkpoint)
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger_for(every))
             .start()
         )
@@ -126,13 +131,17 @@ class JobsFailed(RuntimeError):
 
 
 def run_side_by_side(jobs: Sequence[StreamJob], every: str | None = None) -> None:
-    """Start all jobs and wait for all. One that fails is reported when the others have ended."""
-    queries = {job.name: job.start(every) for job in jobs}
+    """Start all jobs and wait for all. A failure is logged at once and raised at the end."""
+    running = {job.name: job.start(every) for job in jobs}
     failures = {}
-    for name, query in queries.items():
-        try:
-            query.awaitTermination()
-        except StreamingQueryException as failure:
-            failures[name] = failure
+    while running:
+        for name, query in list(running.items()):
+            try:
+                if query.awaitTermination(timeout=1):
+                    del running[name]
+            except StreamingQueryException as failure:
+                _LOG.error("%s failed, and the other jobs go on: %s", name, failure)
+                failures[name] = failure
+                del running[name]
     if failures:
         raise JobsFailed(failures) from next(iter(failures.values()))
