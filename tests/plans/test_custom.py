@@ -41,7 +41,12 @@ def _stored(folder: Path) -> list[tuple]:
 @pytest.fixture
 def listener(spark, log, target, tmp_path):
     return CustomListener(
-        spark, log.source, target, lambda text: text.split(), "array<string>", _journal_sink(tmp_path)
+        spark,
+        log.source,
+        target,
+        function=lambda text: text.split(),
+        result_type="array<string>",
+        make_sink=_journal_sink(tmp_path),
     )
 
 

@@ -8,6 +8,7 @@ import pyarrow.parquet
 import pytest
 
 from tests.support import plain_python
+from tests.support.builders import record, rows_of
 from tickdock.plans.log import estimates
 from tickdock.sources.datasets import dataset_path
 from tickdock.vocabulary import KEYED_COLUMNS
@@ -79,3 +80,11 @@ def test_hot_keys_hold_all_above_one_percent_and_none_below_a_half(spark, large_
     for key, writes in hot.items():
         assert exact[key] >= 0.005 * len(landed)
         assert writes == pytest.approx(exact[key], abs=0.005 * len(landed))
+
+
+@pytest.mark.parametrize(
+    ("message", "hot"), [("[]", []), ("{}", [("row_key", "default_row_key", 1)])]
+)
+def test_hot_keys_cope_with_empty_partitions(spark, settings, message, hot):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert estimates.hot_keys(rows_of(spark, "topic_log", [record(0, message)])).collect() == hot

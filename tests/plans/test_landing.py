@@ -78,6 +78,12 @@ def test_documents_are_echoed_and_records_without_a_value_are_noted(spark, log,
     assert listener.table.read().select("id").distinct().count() == 2
 
 
+def test_a_small_batch_makes_one_file_on_a_large_cluster(spark, log, target, settings):
+    settings({"spark.sql.shuffle.partitions": "500"})
+    log.deliver(*(record(offset, quote(offset)) for offset in range(100)))
+    assert len(DocumentListener(spark, log.source, target).run().table.read().inputFiles()) == 1
+
+
 def test_a_made_id_never_meets_that_of_an_older_document(spark, log, target):
     log.deliver(record(0, "new"))
     taken = PrefixedIdListener(spark, log.source, f"{target}/first").run().table.read().first().id
@@ -100,7 +106,8 @@ def test_a_stop_between_the_two_writes_leaves_both_targets_whole(spark, log, tar
 
     resumed = FilesAndDocumentsListener(spark, log.source, target).run()
     assert_rows(resumed.documents.read().select("value"), [("a",), ("b\r\nc",)])
-    assert [file.read_bytes() for file in Path(target).glob("sink.log/*/part-*")] == [b"a\nb\r\nc\n"]
+    [file] = Path(target).glob("sink.log/*/part-*")
+    assert file.read_bytes() == b"a\nb\r\nc\n"
 
 
 def test_rolled_files_hold_every_record_and_respect_the_policy(spark, awkward_data):

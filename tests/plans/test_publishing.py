@@ -105,9 +105,8 @@ def test_daily_runs_remember_ended_sessions_and_catch_up_after_missed_days(spark
     feed.deliver(frame(2, 1, "null", 2 * DAY_SECONDS))
     publisher = DailyPublisher(spark, feed.source, target).run()
     assert_rows(publisher.log.read().select("msg_value"), [(b"{}",), (b"2",), (b"null",)])
-    assert_rows(
-        publisher.run_report(), [(date(2024, 3, 1), 2, 1, 1, 0, 1), (date(2024, 3, 3), 3, 2, 0, 1, 3)]
-    )
+    runs = [(date(2024, 3, 1), 2, 1, 1, 0, 1), (date(2024, 3, 3), 3, 2, 0, 1, 3)]
+    assert_rows(publisher.run_report(), runs)
 
 
 @pytest.mark.parametrize(

@@ -1,4 +1,4 @@
-"""However the input is batched, interrupted and replayed, a streaming job ends with the same rows."""
+"""However a stream is batched, interrupted and replayed, its job ends with the same rows."""
 
 from collections.abc import Callable
 
@@ -64,6 +64,6 @@ def test_a_troubled_job_ends_like_one_that_read_everything_at_once(
     troubled = new_job().run().run(consumer="replay")
 
     at_once = kind(spark, inbox.source, f"{target}/at-once").backfill()
-    assert not _outputs(at_once)[-1].isEmpty() or kind is WideColumnListener
+    assert not all(output.isEmpty() for output in _outputs(at_once))
     for actual, expected in zip(_outputs(troubled), _outputs(at_once), strict=True):
         assert_rows(actual, tuples(expected))

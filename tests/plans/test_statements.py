@@ -1,17 +1,23 @@
 """Every job whose result SQL can state returns exactly what its statement returns."""
 
+import re
+
 import pytest
 
 from tests.support.comparing import assert_matches_sql
+from tests.support.plans import explained
 from tickdock.plans.catalog import ready_made_jobs
 from tickdock.plans.statements import sql_statements
 
 JOBS = ready_made_jobs()
 STATEMENTS = sql_statements()
+UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython"
 
 
 @pytest.mark.parametrize("folder", ["sample_data", "awkward_data"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_statement(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+    result = JOBS[name](spark, data_dir)
+    assert not re.search(UNSCALABLE, explained(result))
+    assert_matches_sql(result, STATEMENTS[name], data_dir)

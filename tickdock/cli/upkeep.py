@@ -19,6 +19,13 @@ from tickdock.stores.layouts import dead_letter_layout, open_by_key
 from tickdock.stores.tables import Namespace
 
 
+def _store_with_table(spark: SparkSession, options: Options) -> Namespace:
+    store = Namespace(spark, options.target)
+    if options.table not in store.table_names():
+        raise shared.UsageError(f"{options.target} has no table {options.table}")
+    return store
+
+
 def _list(spark: SparkSession, options: Options) -> None:
     """List the tables."""
     print(*Namespace(spark, options.target).table_names(), sep="\n")
@@ -31,7 +38,7 @@ def _unused(spark: SparkSession, options: Options) -> None:
 
 def _get(spark: SparkSession, options: Options) -> None:
     """Read one row by its key."""
-    table = open_by_key(Namespace(spark, options.target), options.table)
+    table = open_by_key(_store_with_table(spark, options), options.table)
     table.get(*options.key).show(truncate=False)
 
 
@@ -53,9 +60,7 @@ def _compact_archive(spark: SparkSession, options: Options) -> None:
 
 def _redrive(spark: SparkSession, options: Options) -> None:
     """Recover the dead letters that were only wrapped in an array or a string."""
-    store = Namespace(spark, options.target)
-    if options.table not in store.table_names():
-        raise shared.UsageError(f"{options.target} has no table {options.table}")
+    store = _store_with_table(spark, options)
     retry = redrive(store.table(options.table, dead_letter_layout()).read(), options.target)
     if options.land:
         land_retries(retry, open_by_key(store, KeyedListener.name))

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Unless this is on, a small cached batch keeps every shuffle partition and writes a file for each.
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters will use.
@@ -40,6 +43,16 @@ def use_all_cores(scan: DataFrame, identity: Sequence[str]) -> DataFrame:
     return scan.repartition(*identity)
 
 
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the writes inside the block. Partitions lost meanwhile are computed again.
@@ -47,7 +60,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     The columns are cached as one struct. Spark then skips compressing each of them, which costs
     about as much as parsing a message and does not pay for rows that are read twice.
     """
-    packed = rows.select(F.struct("*").alias("row")).persist()
+    with _switched_on(rows.sparkSession, _COALESCE_CACHED):
+        packed = rows.select(F.struct("*").alias("row")).persist()
     try:
         yield packed.select("row.*")
     finally:

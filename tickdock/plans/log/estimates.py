@@ -64,26 +64,25 @@ def hot_keys(log: DataFrame, share: float = HOT_SHARE) -> DataFrame:
 
     The tasks' sketches are merged in groups first, so no task receives one from every other.
     """
-    tracked = F.lit(TRACKED_VALUES)
 
-    def sketches(function: str) -> list[Column]:
-        return [F.call_function(function, F.col(kind), tracked).alias(kind) for kind in _KEY_KINDS]
+    def top_k(step: str, column: str) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(TRACKED_VALUES))
 
     writes = landed_messages(log, fields=()).select(
         "row_key",
         F.nullif("symbol_id", F.lit("")).alias("symbol_id"),
         (F.spark_partition_id() % _MERGE_GROUPS).alias("group"),
     )
-    merged = (
-        writes.groupBy("group")
-        .agg(F.count("*").alias("total"), *sketches("approx_top_k_accumulate"))
-        .agg(F.sum("total").alias("total"), *sketches("approx_top_k_combine"))
-    )
-    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
+    sketches = (top_k("accumulate", kind).alias(kind) for kind in _KEY_KINDS)
+    frequent = F.inline(top_k("estimate", "sketch")).alias("key_value", "writes")
     return (
-        merged.where(F.col("total") > 0)
+        writes.groupBy("group")
+        .agg(F.count("*").alias("total"), *sketches)
         .unpivot("total", _KEY_KINDS, "key_kind", "sketch")
-        .select("total", "key_kind", F.inline(frequent).alias("key_value", "writes"))
+        # Without a grouping key, Spark fails to merge these sketches in an empty partition.
+        .groupBy("key_kind")
+        .agg(F.sum("total").alias("total"), top_k("combine", "sketch").alias("sketch"))
+        .select("total", "key_kind", frequent)
         .where(F.col("key_value").isNotNull() & (F.col("writes") >= share * F.col("total")))
         .drop("total")
     )

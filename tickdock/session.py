@@ -16,6 +16,8 @@ _DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every Column more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader of its own, every stream would compile the same generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

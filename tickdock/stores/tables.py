@@ -35,7 +35,8 @@ class Layout:
         fold: Reduces rows to one for each key, for a table that takes upserts. It must give the
             same result however its input was split and folded before.
         lookup: The key columns that a single read names; the whole key unless given.
-        notes: Schemas of small side tables that are committed together with the rows.
+        notes: Schemas of small side tables that are committed together with the rows. Their files
+            are kept sorted by the first column, so a filter on it reads little.
         families: The column families of a table of cells.
     """
 
@@ -134,7 +135,7 @@ class Table:
         if not live or (len(live) == 1 and (live[0].buckets or not self._lookup)):
             return
         if not self._lookup:
-            self._publish_version(live, self._scan(live).hint("rebalance"))
+            self._merge(live)
             return
         buckets = self._bucket_count(sum(commit.size for commit in live))
         # One shuffle serves the fold and the layout: task n holds exactly bucket n.
@@ -170,10 +171,14 @@ class Table:
         older = (commit for commit in self.commits.live()[:-1] if not commit.buckets)
         small = [commit for commit in older if commit.size < SMALL_COMMIT_BYTES]
         if len(small) >= MAX_SMALL_COMMITS:
-            self._publish_version(small, self._folded(self._scan(small), small))
+            self._merge(small)
+
+    def _merge(self, commits: list[Commit]) -> None:
+        self._publish_version(commits, self._folded(self._scan(commits), commits).hint("rebalance"))
 
     def _publish_version(self, replaced: list[Commit], rows: DataFrame, buckets: int = 0) -> None:
-        notes = {name: self._scan(replaced, name) for name in self.layout.notes if replaced}
+        carried = self.layout.notes if replaced else ()
+        notes = {name: _by_first_column(self._scan(replaced, name)) for name in carried}
         with self.commits.writing(VERSION, replaced, buckets) as folder:
             self.write_to(folder, rows, notes, buckets)
 
@@ -199,6 +204,10 @@ class Table:
         return self.layout.fold(rows).select(*self.schema.names)
 
 
+def _by_first_column(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", rows.columns[0]).sortWithinPartitions(rows.columns[0])
+
+
 def _bucket_of(key: Sequence[Column | str], buckets: int) -> Column:
     return F.pmod(F.hash(*key), F.lit(buckets))
 
