@@ -10,6 +10,7 @@ from tickdock.plans.landing.live import ServiceSettings, land_live_topic
 from tickdock.plans.statements import sql_statements
 from tickdock.sources.records import KafkaLog
 from tickdock.stores.connectors import Connector
+from tickdock.stores.databases import HBaseTable, RethinkTable
 
 ENVIRONMENT = {
     "KAFKA_BROKER": "broker:9092",
@@ -29,6 +30,24 @@ def test_settings_come_from_the_environment():
     )
 
 
+def test_databases_are_set_up_by_their_addresses():
+    addresses = {
+        "HBASE_HOST": "cells",
+        "HBASE_TABLE": "quotes",
+        "RETHINKDB_HOST": "documents",
+        "RETHINKDB_PORT": "1234",
+        "RETHINKDB_DB": "market",
+        "RETHINKDB_TABLE": "messages",
+    }
+    stores = ServiceSettings.from_environment(ENVIRONMENT | addresses).stores
+    assert stores["wide_store"] == HBaseTable("cells", "quotes")
+    assert stores["document_store"] == RethinkTable("documents", "market", "messages", port=1234)
+    with pytest.raises(ValueError, match="CASSANDRA_KEYSPACE"):
+        ServiceSettings.from_environment(
+            ENVIRONMENT | {"KEYED_STORE_FORMAT": "", "CASSANDRA_HOST": "rows"}
+        )
+
+
 @pytest.mark.parametrize("name", ["KAFKA_BROKER", "KAFKA_TOPIC", "SINK_DIR", "KEYED_STORE_FORMAT"])
 def test_a_missing_setting_is_named(name):
     with pytest.raises(ValueError, match=name.removeprefix("KEYED")):

@@ -1,14 +1,7 @@
 """The landing service: follow a live topic into external stores, as set up by the environment.
 
-``KAFKA_BROKER``           the brokers; or ``LOG_DIR``, a folder that receives Parquet log files
-``KAFKA_TOPIC``            the topics, separated by commas
-``SINK_DIR``               a shared folder for read positions and dead letters
-``POLL_INTERVAL``          how often to look for new records, ``5 seconds`` unless set
-``<STORE>_STORE_FORMAT``   the Spark connector of the ``KEYED``, ``WIDE`` or ``DOCUMENT`` store
-``<STORE>_STORE_OPTIONS``  that connector's options, as a JSON object
-
-A store without a format is left out. Each store gets a batch's last write of every key, and every
-document under an id made from its position, so sending a batch again changes nothing in it.
+Each store has a listener and a read position of its own. It gets a batch's last write of every key,
+and every document under an id made from its position, so sending a batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +9,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import MISSING, dataclass, fields
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,17 +22,23 @@ from tickdock.plans.landing.documents import position_id
 from tickdock.session import scratch_folder
 from tickdock.sources.datasets import dataset_path
 from tickdock.sources.records import KafkaLog, ParquetLog, RecordSource
-from tickdock.stores.connectors import Connector
+from tickdock.stores.connectors import Connector, ExternalStore
+from tickdock.stores.databases import CassandraTable, Database, HBaseTable, RethinkTable
 from tickdock.stores.layouts import CELL_COLUMNS
 from tickdock.streaming.jobs import SingleWriteJob, StreamJob, run_side_by_side
 from tickdock.streaming.policies import MessageListener
 from tickdock.vocabulary import KEYED_COLUMNS, QUOTE_TOPIC
 
+Environment = Mapping[str, str]
+
 
 class _Forwarder(StreamJob):
-    def __init__(self, spark: SparkSession, source: RecordSource, target: str, store: Connector):
+    def __init__(
+        self, spark: SparkSession, source: RecordSource, target: str, external: ExternalStore
+    ):
         super().__init__(spark, source, target)
-        self.connector = store
+        self.external = external
+        external.create()
 
 
 class KeyedForwarder(_Forwarder, MessageListener):
@@ -50,16 +49,16 @@ class KeyedForwarder(_Forwarder, MessageListener):
     def land(self, messages: DataFrame) -> None:
         rows = messages.select(*KEYED_COLUMNS, *self.position.origin)
         last_writes = latest(rows, ["row_key"], self.position.rank())
-        self.connector.append(last_writes.select(*KEYED_COLUMNS))
+        self.external.append(last_writes.select(*KEYED_COLUMNS))
 
 
 class CellForwarder(_Forwarder, MessageListener):
-    """Put cells into an external table whose primary key is ``row_key`` and ``cell_name``."""
+    """Put cells into an external table, where each is known by ``row_key`` and ``cell_name``."""
 
     name = "wide_store"
 
     def land(self, messages: DataFrame) -> None:
-        self.connector.append(latest_cells(messages, self.position).select(*CELL_COLUMNS))
+        self.external.append(latest_cells(messages, self.position).select(*CELL_COLUMNS))
 
 
 class DocumentForwarder(_Forwarder, SingleWriteJob):
@@ -70,11 +69,43 @@ class DocumentForwarder(_Forwarder, SingleWriteJob):
     def write(self, batch: DataFrame) -> None:
         valued = batch.where(F.col("msg_value").isNotNull())
         document = [position_id(self.position).alias("id"), message_text().alias("message")]
-        self.connector.append(valued.select(*document).distinct())
+        self.external.append(valued.select(*document).distinct())
 
 
 _FORWARDERS = {kind.name: kind for kind in (KeyedForwarder, CellForwarder, DocumentForwarder)}
 
+# The database that can serve as each store, and the prefix of its environment variables.
+_DATABASES = {
+    KeyedForwarder.name: (CassandraTable, "CASSANDRA"),
+    CellForwarder.name: (HBaseTable, "HBASE"),
+    DocumentForwarder.name: (RethinkTable, "RETHINKDB"),
+}
+
+
+def _required(environment: Environment, name: str) -> str:
+    if not environment.get(name):
+        raise ValueError(f"The environment variable {name} is not set.")
+    return environment[name]
+
+
+def _database(environment: Environment, kind: type[Database], prefix: str) -> Database:
+    """Fill each field from ``<prefix>_<FIELD>``. Those that have a default are numbers."""
+    values = {}
+    for field in fields(kind):
+        name = f"{prefix}_{field.name.upper()}"
+        if field.default is MISSING:
+            values[field.name] = _required(environment, name)
+        else:
+            values[field.name] = int(environment.get(name, field.default))
+    return kind(**values)
+
+
+def _store(environment: Environment, name: str) -> ExternalStore | None:
+    if connector := environment.get(f"{name.upper()}_FORMAT"):
+        return Connector(connector, json.loads(environment.get(f"{name.upper()}_OPTIONS", "{}")))
+    kind, prefix = _DATABASES[name]
+    return _database(environment, kind, prefix) if environment.get(f"{prefix}_HOST") else None
+
 
 @dataclass(frozen=True)
 class ServiceSettings:
@@ -83,34 +114,24 @@ class ServiceSettings:
     source: RecordSource
     target: str
     every: str
-    stores: Mapping[str, Connector]
+    stores: Mapping[str, ExternalStore]
 
     @classmethod
-    def from_environment(cls, environment: Mapping[str, str] = os.environ) -> ServiceSettings:
-        """Read the settings that the module's description lists."""
-
-        def required(name: str) -> str:
-            if not environment.get(name):
-                raise ValueError(f"The environment variable {name} is not set.")
-            return environment[name]
-
-        topics = tuple(required("KAFKA_TOPIC").split(","))
+    def from_environment(cls, environment: Environment = os.environ) -> ServiceSettings:
+        """Read the variables that ``docs/operations.md`` lists."""
+        topics = tuple(_required(environment, "KAFKA_TOPIC").split(","))
         if environment.get("LOG_DIR"):
             source = ParquetLog(environment["LOG_DIR"], topics)
         else:
-            source = KafkaLog(required("KAFKA_BROKER"), topics)
-        stores = {
-            name: Connector(kind, json.loads(environment.get(f"{name.upper()}_OPTIONS", "{}")))
-            for name in _FORWARDERS
-            if (kind := environment.get(f"{name.upper()}_FORMAT"))
-        }
+            source = KafkaLog(_required(environment, "KAFKA_BROKER"), topics)
+        stores = {name: store for name in _FORWARDERS if (store := _store(environment, name))}
         if not stores:
-            raise ValueError("No store is set up; set at least one <STORE>_STORE_FORMAT.")
+            raise ValueError("No store is set up; set a database's host or a <KIND>_STORE_FORMAT.")
         every = environment.get("POLL_INTERVAL", "5 seconds")
-        return cls(source, required("SINK_DIR"), every, stores)
+        return cls(source, _required(environment, "SINK_DIR"), every, stores)
 
     def listeners(self, spark: SparkSession) -> list[StreamJob]:
-        """Return one listener for each store."""
+        """Return one listener for each store, having created the store's table if it was absent."""
         return [
             _FORWARDERS[name](spark, self.source, self.target, store)
             for name, store in self.stores.items()
@@ -136,7 +157,7 @@ def serve_until_caught_up(spark: SparkSession, settings: ServiceSettings) -> Non
 def land_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the service on the recorded quote topic until it has caught up, and count what it sent.
 
-    The stores are Parquet folders here, reached through the same connector settings as any other.
+    The stores are Parquet folders here, reached through the same settings as any other connector.
     """
     target = scratch_folder(spark, "service")
     environment = {
@@ -148,10 +169,10 @@ def land_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in _FORWARDERS:
         environment[f"{name.upper()}_FORMAT"] = "parquet"
         environment[f"{name.upper()}_OPTIONS"] = json.dumps({"path": f"{target}/{name}"})
-    settings = ServiceSettings.from_environment(environment)
-    serve_until_caught_up(spark, settings)
-    counts = (
-        store.read(spark).select(F.lit(name).alias("store"), F.count("*").alias("rows_sent"))
-        for name, store in settings.stores.items()
-    )
-    return reduce(DataFrame.unionByName, counts)
+    serve_until_caught_up(spark, ServiceSettings.from_environment(environment))
+
+    def rows_sent(name: str) -> DataFrame:
+        sent = spark.read.parquet(f"{target}/{name}")
+        return sent.select(F.lit(name).alias("store"), F.count("*").alias("rows_sent"))
+
+    return reduce(DataFrame.unionByName, map(rows_sent, _FORWARDERS))

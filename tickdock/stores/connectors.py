@@ -4,11 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+class ExternalStore(Protocol):
+    """A table outside the library's own folders."""
+
+    def create(self) -> None:
+        """Get the table ready, once before the first batch."""
+
+    def append(self, rows: DataFrame) -> None:
+        """Send rows to the table."""
+
+
 @dataclass(frozen=True)
 class Connector:
     """A Spark data source by its ``format`` name, with the options that address one table."""
@@ -16,6 +27,9 @@ class Connector:
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def create(self) -> None:
+        """Do nothing: a connector creates its table as it writes, or expects it to exist."""
+
     def append(self, rows: DataFrame) -> None:
         """Send rows to the store. A keyed store takes this as an upsert by its primary key."""
         rows.write.format(self.format).options(**self.options).mode("append").save()
