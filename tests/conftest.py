@@ -21,9 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
-        # Hundreds of tiny jobs gain nothing from the optimizing compiler or from checksum files.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # All days and hours are UTC, so a zone that is off by an odd amount must change nothing.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -4,7 +4,7 @@ import json
 import random
 from collections import defaultdict
 from datetime import UTC, datetime
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -149,18 +149,25 @@ def test_fewer_distinct_points_give_fewer_classes(spark, target):
     assert_rows(scored.select("symbol_id", "cluster_no"), [("A", 0), ("B", 0), ("C", 1)])
 
 
+def _quarter_hour(pick, venue, period, trouble):
+    """Yield quotes and their times of sending. Even normal periods have late and flawed ones."""
+    is_busy = period < 16
+    count = pick.randint(180, 220) if is_busy else pick.randint(1, 2)
+    for _ in range(0 if trouble == "rate" else count):
+        sent = 900 * period + pick.randrange(900)
+        is_late = trouble == "delay" or pick.random() < 0.02
+        is_flawed = trouble == "flaws" or pick.random() < 0.05
+        delay = 3000 if is_late else pick.randint(-20, 120) / 1000
+        yield quote(sent - delay, symbol_id=venue, bid_price=0 if is_flawed else 1), sent
+
+
 def test_planted_anomalies_are_flagged_and_nothing_else(spark, target):
     pick, venues = random.Random(1), "abcdefgh"
     planted = {("a", 5): "rate", ("b", 9): "delay", ("c", 14): "flaws"}
     records = []
-    for venue in venues:
-        for period in range(20):
-            trouble = planted.get((venue, period))
-            for _ in range(0 if trouble == "rate" else pick.randint(25, 35)):
-                sent = 900 * period + pick.randrange(900)
-                delay = 30 if trouble == "delay" else pick.randint(80, 120) / 1000
-                text = quote(sent - delay, symbol_id=venue, bid_price=int(trouble != "flaws"))
-                records.append(record(len(records), text, seconds=sent))
+    for venue, period in product(venues, range(40)):
+        for text, sent in _quarter_hour(pick, venue, period, planted.get((venue, period))):
+            records.append(record(len(records), text, seconds=sent))
 
     symbols = rows_of(spark, "market_symbols", [(v, v, "BTC", "USD", None) for v in venues])
     scored = find_anomalies(rows_of(spark, "topic_log", records), symbols, target).scored

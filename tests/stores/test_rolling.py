@@ -81,6 +81,16 @@ def test_files_that_were_staged_but_not_moved_appear_after_a_restart(opened, lin
     assert _closed_files(restarted) == [("a\n", "stop")]
 
 
+def test_a_move_that_got_as_far_as_the_copy_does_not_block_a_restart(opened, lines, monkeypatch):
+    files = opened()
+    fail_once(monkeypatch, rolling, "finish_text_files")
+    with pytest.raises(InterruptedError):
+        files.write(lines({0: "a"}), keep_open=False)
+    (files.folder / "2024-03-01--00/part-0000-1-0").write_text("a\n")
+    opened().close()
+    assert _closed_files(files) == [("a\n", "stop")]
+
+
 def test_a_line_keeps_its_byte_order_mark_at_the_start_of_a_file(opened, lines):
     files = opened()
     files.write(lines({0: "\ufeffa", 1: "\ufeffb"}), keep_open=False)

@@ -83,8 +83,8 @@ def _land_three(spark: SparkSession, options: Options) -> None:
 
 
 def _print(spark: SparkSession, options: Options) -> None:
-    query = start_watching(spark, log_source(options), options.target, options.every, console=True)
-    query.awaitTermination()
+    source, console = log_source(options), not options.to_folder
+    start_watching(spark, source, options.target, options.every, console).awaitTermination()
 
 
 def _serve(spark: SparkSession, options: Options) -> None:
@@ -97,11 +97,23 @@ def _serve(spark: SparkSession, options: Options) -> None:
 
 def _add_listeners(land: Commands) -> None:
     keyed = _add_listener(land, KeyedListener, _keyed_settings)
-    keyed.add_argument("--key", nargs="+", choices=KEYED_COLUMNS, default=["row_key"])
+    keyed.add_argument(
+        "--key",
+        nargs="+",
+        choices=KEYED_COLUMNS,
+        default=["row_key"],
+        metavar="COLUMN",
+        help="the columns that identify a row (row_key)",
+    )
     keyed.add_argument("--drop-control", action="store_true", help="keep only complete quotes")
     wide = _add_listener(land, WideColumnListener, lambda spark, given: {"on_bad": given.on_bad})
     for command in (keyed, wide):
-        command.add_argument("--on-bad", choices=list(OnBadRecord), default=OnBadRecord.QUARANTINE)
+        command.add_argument(
+            "--on-bad",
+            choices=list(OnBadRecord),
+            default=OnBadRecord.QUARANTINE,
+            help="what to do about a record that cannot be landed (%(default)s)",
+        )
 
     documents = _add_listener(land, DocumentListener, lambda spark, given: {"echo": given.echo})
     documents.add_argument("--echo", action="store_true", help="also write the messages as text")
@@ -122,7 +134,9 @@ def add_commands(commands: Commands) -> None:
     _add_listeners(land)
     _add_reader(land, "strict", "Land up to each partition's first bad record.", _land_strictly)
     shared.add_interval(_add_reader(land, "three-stores", "Fill all three stores.", _land_three))
-    shared.add_interval(_add_reader(land, "print", "Show messages on the console.", _print))
+    watch = _add_reader(land, "print", "Show the first messages of each batch.", _print)
+    watch.add_argument("--to-folder", action="store_true", help="write them all to files instead")
+    shared.add_interval(watch)
 
     monitor = shared.add_group(commands, "monitor", "Keep a live summary of a log.")
     for kind in _MONITORS:

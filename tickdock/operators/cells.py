@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickdock.operators.latest import ordered_struct
 from tickdock.sources.positions import Position
 from tickdock.vocabulary import CELL_FAMILY, LABEL_FIELDS, LANDED_FIELDS
 
@@ -34,16 +35,16 @@ def latest_cells(messages: DataFrame, position: Position) -> DataFrame:
     are split into cells only after the shuffle, which therefore moves one row for each key.
     """
 
-    def last_writer(fields: list[str], rank: Column) -> Column:
-        return F.max_by(F.struct(*fields, *position.origin), rank)
+    def written(*fields: str) -> Column:
+        return ordered_struct(position.order, [*position.origin, *fields])
 
     never_null = [field for field in LANDED_FIELDS if field not in LABEL_FIELDS]
+    last_labels = (
+        F.max(F.when(F.col(label).isNotNull(), written(label))).alias(label)
+        for label in LABEL_FIELDS
+    )
     writers = messages.groupBy("row_key").agg(
-        last_writer(never_null, position.rank()).alias("last"),
-        *(
-            last_writer([label], F.when(F.col(label).isNotNull(), position.rank())).alias(label)
-            for label in LABEL_FIELDS
-        ),
+        F.max(written(*never_null)).alias("last"), *last_labels
     )
     cells = []
     for field in LANDED_FIELDS:

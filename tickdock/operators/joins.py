@@ -74,7 +74,7 @@ def join_lookup(
 ) -> DataFrame:
     """Join a table that is usually small: broadcast if it measures so, else :func:`join_spread`.
 
-    ``lookup`` is read once more to measure it, so it should be a stored table.
+    ``lookup`` is read once more to measure it, so it should be stored or cached.
     """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= BROADCAST_BYTES:

@@ -8,14 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest(rows: DataFrame, keys: Sequence[str], rank: Column, **totals: Column) -> DataFrame:
-    """Keep each key's row with the greatest ``rank``; ``totals`` aggregate over all of its rows.
+def ordered_struct(order: Sequence[str], columns: Sequence[str]) -> Column:
+    """Pack columns behind those of ``order``, each once, so that the greatest is the last row."""
+    return F.struct(*dict.fromkeys([*order, *columns]))
+
+
+def latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
+    """Keep each key's last row in ``order``; ``totals`` aggregate over all of its rows.
 
     This is an aggregation and not a window, so every task first reduces a hot key to one row.
     """
     carried = [name for name in rows.columns if name not in keys and name not in totals]
     winners = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*carried), rank).alias("_latest"),
+        F.max(ordered_struct(order, carried)).alias("_latest"),
         *(total.alias(name) for name, total in totals.items()),
     )
     return winners.select(*keys, "_latest.*", *totals)

@@ -64,7 +64,7 @@ class CountingKeyedListener(KeyedListener):
         return Layout(
             f"{keyed_layout(self.position).schema}, writes bigint",
             self.key,
-            fold=lambda rows: latest(rows, self.key, self.position.rank(), writes=F.sum("writes")),
+            fold=lambda rows: latest(rows, self.key, self.position.order, writes=F.sum("writes")),
             notes=receipt_notes(self.position),
         )
 

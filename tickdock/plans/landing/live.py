@@ -48,7 +48,7 @@ class KeyedForwarder(_Forwarder, MessageListener):
 
     def land(self, messages: DataFrame) -> None:
         rows = messages.select(*KEYED_COLUMNS, *self.position.origin)
-        last_writes = latest(rows, ["row_key"], self.position.rank())
+        last_writes = latest(rows, ["row_key"], self.position.order)
         self.external.append(last_writes.select(*KEYED_COLUMNS))
 
 

@@ -72,7 +72,7 @@ def land_retries(retry: Table, keyed: Table) -> None:
     """
     messages = landed_messages(retry.read().select(*RETRY_POSITION.origin, "msg_value"))
     rows = messages.select(*KEYED_COLUMNS, *RETRY_POSITION.origin)
-    keyed.append(latest(rows, keyed.layout.key, RETRY_POSITION.rank()))
+    keyed.append(latest(rows, keyed.layout.key, RETRY_POSITION.order))
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

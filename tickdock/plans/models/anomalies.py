@@ -4,6 +4,8 @@ The whole feed swells and ebbs, so a venue's *rate* is judged against its usual
 in the period. Its *delay* is the median time from exchange to log, and its *flaws* are quotes with
 an unusable time or price, or a crossed book. The norms are medians, and departures are measured in
 median absolute deviations, so the anomalies themselves do not bend the yardstick.
+
+A period in which no venue quoted is not scored; the reports on silences and outages cover those.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickdock.functions.numbers import floor_to, is_positive_finite
-from tickdock.functions.times import DAY, MINUTE
+from tickdock.functions.times import DAY, MINUTE, SECOND
 from tickdock.operators.joins import join_lookup
 from tickdock.operators.quotes import logged_quote_rows
 from tickdock.plans.models.results import ModelRun, new_run_folder, report_run
@@ -22,7 +24,12 @@ from tickdock.sources.positions import LOG_POSITION
 from tickdock.sources.records import recorded_log
 
 PERIOD = 15 * MINUTE
-THRESHOLD = 5.0
+# Chance alone takes about one normal score in 16,000 this far.
+THRESHOLD = 4.0
+# Fewer quotes than this may just be stragglers, and say nothing about a venue's delay.
+LEAST_TIMED_QUOTES = 5
+# Clocks disagree by about this much, so smaller delays compare by difference and not by ratio.
+CLOCK_ERROR = SECOND // 10
 
 _SIGNALS = ("rate", "delay", "flaws")
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -42,13 +49,14 @@ def venue_periods(log: DataFrame, symbols: DataFrame, period: int = PERIOD) -> D
         *LOG_POSITION.origin, "symbol_id", "at", (~F.coalesce(sound, F.lit(False))).alias("flawed")
     )
     venues = symbols.select("symbol_id", "venue")
+    delay = F.when(F.count("at") >= LEAST_TIMED_QUOTES, _median(sent - F.col("at")))
     return (
         join_lookup(quotes.distinct(), venues, ["symbol_id"], "inner", LOG_POSITION.columns)
         .groupBy("venue", floor_to(sent, period).alias("period"))
         .agg(
             F.count("*").alias("quotes"),
             F.count_if("flawed").alias("flawed"),
-            _median(sent - F.col("at")).alias("delay_us"),
+            delay.alias("delay_us"),
         )
     )
 
@@ -81,26 +89,31 @@ def _departures() -> dict[str, Column]:
         return 2 * (F.sqrt(seen + 0.375) - F.sqrt(expected + 0.375))
 
     quotes = F.col("quotes")
-    # Delays compare by their ratio, and the median of few quotes says less than that of many.
-    delay_ratio = F.asinh(F.col("delay_us") / 1000) - F.asinh(F.col("usual_delay_us") / 1000)
+    delay, usual_delay = (F.asinh(F.col(us) / CLOCK_ERROR) for us in ("delay_us", "usual_delay_us"))
     return {
         "rate": counted(quotes, F.col("usual_share") * F.col("all_quotes")),
-        "delay": delay_ratio * F.sqrt(quotes),
+        "delay": (delay - usual_delay) * F.sqrt(quotes),
         "flaws": counted(F.col("flawed"), F.col("usual_flawed_share") * quotes),
     }
 
 
 def _learn_norms(periods: DataFrame) -> DataFrame:
+    """Take medians over each venue's periods, in which a busy one counts more than a quiet one."""
+
+    def typical(value: Column, weight: str = "quotes") -> Column:
+        return F.percentile(value, 0.5, F.col(weight))
+
     usual = periods.groupBy("venue").agg(
-        _median(F.col("quotes") / F.col("all_quotes")).alias("usual_share"),
-        _median(F.col("delay_us")).alias("usual_delay_us"),
-        _median(F.try_divide("flawed", "quotes")).alias("usual_flawed_share"),
+        typical(F.col("quotes") / F.col("all_quotes"), weight="all_quotes").alias("usual_share"),
+        typical(F.col("delay_us")).alias("usual_delay_us"),
+        typical(F.try_divide("flawed", "quotes")).alias("usual_flawed_share"),
     )
-    scatter = [
-        F.greatest(_MAD_TO_SIGMA * _median(F.abs(departure)), F.lit(1.0)).alias(f"{name}_scatter")
-        for name, departure in _departures().items()
-    ]
-    return periods.join(usual, "venue").groupBy(usual.columns).agg(*scatter)
+
+    def scatter(departure: Column) -> Column:
+        return F.greatest(_MAD_TO_SIGMA * typical(F.abs(departure), "all_quotes"), F.lit(1.0))
+
+    scatters = (scatter(away).alias(f"{name}_scatter") for name, away in _departures().items())
+    return periods.join(usual, "venue").groupBy(usual.columns).agg(*scatters)
 
 
 def find_anomalies(

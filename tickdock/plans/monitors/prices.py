@@ -19,7 +19,7 @@ _ORDERED_MID = "struct<tick bigint, log_offset bigint, partition_no int, topic s
 
 
 def _newest_quotes(quotes: DataFrame) -> DataFrame:
-    return latest(quotes, ["symbol_id"], F.struct(*_QUOTE_ORDER), last_heard=F.max("last_heard"))
+    return latest(quotes, ["symbol_id"], _QUOTE_ORDER, last_heard=F.max("last_heard"))
 
 
 class LatestQuotes(ExtremeSummary):

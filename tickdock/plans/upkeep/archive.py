@@ -60,7 +60,7 @@ def backfill_from_lines(
     judged = project_messages(lines_as_records(lines.where(~is_unfinished())))
     with cached(judged.withColumn("msg_value", F.when(~lands, F.col("msg_value")))) as messages:
         landed = messages.where(lands).select(*KEYED_COLUMNS, *LINE_POSITION.columns)
-        rows = latest(landed, ["row_key"], LINE_POSITION.rank())
+        rows = latest(landed, ["row_key"], LINE_POSITION.order)
         dead_letters.upsert(messages.where(~lands))
         return Backfill(table.insert_absent(table.padded(rows)), table, dead_letters)
 

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdock.operators.cells import current_fields
+from tickdock.operators.latest import latest
 from tickdock.operators.messages import BAD_TYPE, landed_messages, project_messages
 from tickdock.plans.upkeep.archive import is_unfinished
 from tickdock.sources.datasets import read_dataset
 from tickdock.sources.positions import LOG_POSITION
 from tickdock.sources.records import recorded_log
-from tickdock.vocabulary import LANDED_FIELDS, QUOTE_TOPIC
+from tickdock.vocabulary import KEYED_COLUMNS, LANDED_FIELDS, QUOTE_TOPIC
 
 
 def _packed(rows: DataFrame, name: str) -> DataFrame:
@@ -29,11 +30,8 @@ def _differing_fields(left: str, right: str) -> Column:
 
 def audit_writes(log: DataFrame, keyed: DataFrame) -> DataFrame:
     """Say for each key that the log writes whether the table has it, and with the last values."""
-    written = (
-        landed_messages(log)
-        .groupBy("row_key")
-        .agg(F.max_by(F.struct(*LANDED_FIELDS), LOG_POSITION.rank()).alias("written"))
-    )
+    writes = landed_messages(log).select(*KEYED_COLUMNS, *LOG_POSITION.order)
+    written = _packed(latest(writes, ["row_key"], LOG_POSITION.order), "written")
     is_stored = F.col("stored").isNotNull()
     differing = F.when(is_stored, F.array_join(_differing_fields("written", "stored"), ","))
     status = F.when(~is_stored, "missing").when(F.col("differing") != "", "differs").otherwise("ok")

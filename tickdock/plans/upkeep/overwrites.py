@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickdock.operators.execution import fenced
 from tickdock.operators.joins import find_crowd, sample_of
 from tickdock.operators.latest import latest
 from tickdock.operators.messages import landed_messages
@@ -39,41 +40,43 @@ def version_history(log: DataFrame) -> DataFrame:
     )
 
 
-def overwrite_losses(log: DataFrame) -> DataFrame:
-    """Count each symbol's quotes by who holds their key in the end: they, their symbol or another.
-
-    A key's holder tells how many of its own symbol's quotes were kept or lost there, and the rest
-    of the symbol's quotes were lost to others. So the holders are never joined back to the records.
-    """
+def _claims(log: DataFrame) -> DataFrame:
+    """Count the records of each key and quoted symbol, and give the position of their last."""
     quoted = F.when(F.col("type") == QUOTE, F.nullif("symbol_id", F.lit(""))).alias("symbol_id")
-    claims = (
+    return (
         landed_messages(log, fields=())
         .select(*LOG_POSITION.columns, "row_key", quoted)
         .distinct()
         .groupBy("row_key", "symbol_id")
-        .agg(F.count("*").alias("quotes"), F.max(LOG_POSITION.rank()).alias("rank"))
+        .agg(F.count("*").alias("records"), F.max(F.struct(*LOG_POSITION.order)).alias("last"))
     )
-    # One aggregation serves two groupings: the claims on each key, and the claims of each symbol.
-    groupings = F.array(
-        F.struct("row_key", F.lit(None).cast("string").alias("claimant")),
-        F.struct(F.lit(None).cast("string").alias("row_key"), F.col("symbol_id").alias("claimant")),
-    )
-    grouped = claims.select(F.inline(groupings), "symbol_id", "quotes", "rank")
-    reduced = latest(grouped, ["row_key", "claimant"], F.col("rank"), all_quotes=F.sum("quotes"))
 
-    is_holder = F.col("row_key").isNotNull()
-    quotes = F.sum(F.when(~is_holder, F.col("all_quotes")))
-    kept = F.count_if(is_holder)
-    on_own_keys = F.sum(F.when(is_holder, F.col("quotes")).otherwise(0))
-    return (
-        reduced.where(F.col("symbol_id").isNotNull())
+
+def overwrite_losses(log: DataFrame) -> DataFrame:
+    """Count each symbol's quotes by who holds their key in the end: they, their symbol or another.
+
+    A key's holder tells how many of its own symbol's quotes were kept or lost there, and the rest
+    of the symbol's quotes were lost to others. So the holders are never joined back to the records.
+    """
+    claims = fenced(_claims(log))
+    quoted = claims.groupBy("symbol_id").agg(F.sum("records").alias("quotes"))
+    held = (
+        latest(claims, ["row_key"], ["last"])
         .groupBy("symbol_id")
-        .agg(
-            quotes.alias("quotes"),
-            kept.alias("kept"),
-            (on_own_keys - kept).alias("lost_to_same"),
-            (quotes - on_own_keys).alias("lost_to_other"),
-            ((quotes - on_own_keys) / quotes).alias("loss_share"),
+        .agg(F.count("*").alias("kept"), F.sum("records").alias("on_held_keys"))
+    )
+    lost_to_other = F.col("quotes") - F.col("on_held_keys")
+    return (
+        quoted.dropna()
+        .join(held, "symbol_id", "left")
+        .fillna(0)
+        .select(
+            "symbol_id",
+            "quotes",
+            "kept",
+            (F.col("on_held_keys") - F.col("kept")).alias("lost_to_same"),
+            lost_to_other.alias("lost_to_other"),
+            (lost_to_other / F.col("quotes")).alias("loss_share"),
         )
     )
 

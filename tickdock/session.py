@@ -57,13 +57,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and return them as read from there.
+def written_to(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new folder and return them as read from there.
 
     This cuts the lineage in a way that survives the loss of executors, and it gives the optimizer
     the true size of the result in place of an estimate.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Return ``rows`` as :func:`written_to` a new folder inside the shared folder."""
+    return written_to(rows, scratch_folder(rows.sparkSession, label))

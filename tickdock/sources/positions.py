@@ -9,9 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 @dataclass(frozen=True)
 class Position:
@@ -47,10 +44,6 @@ class Position:
         """The names and types of :attr:`origin`."""
         return f"{self.schema}, log_time timestamp"
 
-    def rank(self) -> Column:
-        """Return a value that is greater for the later of two records."""
-        return F.struct(*self.order)
-
 
 # The offset leads: it keeps each partition's order, which the producers' clocks do not.
 LOG_POSITION = Position(

@@ -24,7 +24,7 @@ def keyed_layout(position: Position = LOG_POSITION, key: Sequence[str] = ("row_k
     return Layout(
         f"{KEYED_SCHEMA}, {position.origin_schema}",
         key,
-        fold=lambda rows: latest(rows, key, position.rank()),
+        fold=lambda rows: latest(rows, key, position.order),
     )
 
 
@@ -34,7 +34,7 @@ def wide_layout(position: Position = LOG_POSITION) -> Layout:
     return Layout(
         f"row_key string, cell_name string, cell_value string, {position.origin_schema}",
         key,
-        fold=lambda cells: latest(cells, key, position.rank()),
+        fold=lambda cells: latest(cells, key, position.order),
         lookup=("row_key",),
         families=(CELL_FAMILY,),
     )

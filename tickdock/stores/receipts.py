@@ -20,6 +20,7 @@ from tickdock.stores.tables import Table
 
 RECEIPTS = "receipts"
 MAX_LISTED_HOURS = 1000
+MAX_BROADCAST_WORDS = 500_000
 
 
 def receipt_notes(position: Position) -> dict[str, str]:
@@ -61,29 +62,40 @@ def in_hours_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return stored if len(hours) > MAX_LISTED_HOURS else stored.where(F.col("hour").isin(hours))
 
 
-def unseen(table: Table, records: DataFrame, position: Position) -> DataFrame | None:
-    """Return the ``records`` that the table has no receipt for, or None if it has all."""
-    if table.is_new():
-        return records
+def _compared(table: Table, records: DataFrame, position: Position) -> DataFrame:
+    """Return the receipts of ``records``, with those of their bits that the table has ``seen``."""
     address = [*position.lane, "hour", "word"]
-    claimed = receipts_for(records, position)
     stored = in_hours_of(records.withColumns(_address(position)), table.read_note(RECEIPTS))
-    compared = (
-        claimed.join(stored.withColumnRenamed("bits", "held"), address, "left")
+    seen = F.coalesce(F.bit_or("held"), F.lit(0)).bitwiseAND(F.col("bits"))
+    return (
+        receipts_for(records, position)
+        .join(stored.withColumnRenamed("bits", "held"), address, "left")
         .groupBy(*address, "bits")
-        .agg(F.coalesce(F.bit_or("held"), F.lit(0)).bitwiseAND(F.col("bits")).alias("seen"))
+        .agg(seen.alias("seen"))
     )
-    some_seen = F.col("seen") != 0
-    any_new, any_seen = compared.agg(
-        F.bool_or(F.col("seen") != F.col("bits")), F.bool_or(some_seen)
+
+
+def unseen(table: Table, records: DataFrame, position: Position) -> DataFrame | None:
+    """Return the ``records`` that the table has no receipt for, or None if it has all.
+
+    As a rule a batch repeats few records, and those are filtered out without shuffling it.
+    """
+    if table.is_new():
+        return records
+    compared, is_repeat = _compared(table, records, position), F.col("seen") != 0
+    any_new, repeated_words = compared.agg(
+        F.bool_or(F.col("seen") != F.col("bits")), F.count_if(is_repeat)
     ).first()
     if not any_new:
         return None
-    if not any_seen:
+    if not repeated_words:
         return records
+    repeats = compared.where(is_repeat).drop("bits")
+    if repeated_words <= MAX_BROADCAST_WORDS:
+        repeats = F.broadcast(repeats)
     return (
         records.withColumns(_address(position))
-        .join(compared.where(some_seen).drop("bits"), address, "left")
+        .join(repeats, [*position.lane, "hour", "word"], "left")
         .where(F.coalesce("seen", F.lit(0)).bitwiseAND(_bit(position)) == 0)
         .select(*records.columns)
     )

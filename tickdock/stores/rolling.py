@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tickdock.functions.numbers import floor_div
 from tickdock.functions.times import SECOND, utc_day
 from tickdock.operators.joins import join_lookup
-from tickdock.session import materialize
+from tickdock.session import written_to
 from tickdock.sources.positions import Position
+from tickdock.stores.locations import Location
 from tickdock.stores.receipts import receipt_notes, receipts_for, unseen
 from tickdock.stores.tables import Layout, Namespace
 from tickdock.stores.text_files import finish_text_files, stage_text_files
@@ -136,7 +137,7 @@ class RollingFiles:
             fresh = fresh.select(*self.position.origin, "line")
             self._roll(
                 fresh if held is None else fresh.unionByName(held),
-                clock=_newest_second(fresh),
+                clock=_newest_second(lines),
                 close_as=None if keep_open else "stop",
                 receipts=receipts_for(lines, self.position),
             )
@@ -174,26 +175,26 @@ class RollingFiles:
         held = folder.spark.read.schema(schema).parquet((folder / "open").path)
         return None if held.isEmpty() else held
 
-    def _assign_files(self, lines: DataFrame, clock: int | None) -> DataFrame:
+    def _assign_files(self, lines: DataFrame, clock: int | None, folder: Location) -> DataFrame:
         """Add to each line its ``file_name``, and what that file is ``closed_by``."""
         timed = lines.withColumn("second", F.unix_seconds("log_time"))
         seconds = timed.groupBy("second").agg(F.sum(_line_bytes()).alias("bytes"))
         plan = plan_files(seconds, self.policy, clock)
         named = plan.withColumn("stem", _file_stem(self.listing.commits.count() + 1)).drop("opened")
-        identity = self.position.columns
-        placed = join_lookup(timed, materialize(named, "file-plan"), ["second"], "inner", identity)
-        writer = F.pmod(F.xxhash64(*identity), F.col("writers"))
+        stored = written_to(named, (folder / "plan").path)
+        placed = join_lookup(timed, stored, ["second"], "inner", spread_by=self.position.columns)
+        writer = F.pmod(F.xxhash64(*self.position.columns), F.col("writers"))
         return placed.withColumn("file_name", F.concat("stem", writer))
 
     def _roll(
         self, lines: DataFrame, clock: int | None, close_as: str | None, **notes: DataFrame
     ) -> None:
         """Commit the lines as files. Without ``close_as``, the one open at ``clock`` stays so."""
-        assigned = self._assign_files(lines, clock).withColumn(
-            "closed_by", F.coalesce("closed_by", F.lit(close_as))
-        )
         is_closed = F.col("closed_by").isNotNull()
         with self.listing.changing() as folder:
+            assigned = self._assign_files(lines, clock, folder).withColumn(
+                "closed_by", F.coalesce("closed_by", F.lit(close_as))
+            )
             if close_as is None:
                 still_open = assigned.where(~is_closed).select(*lines.columns)
                 still_open.write.parquet((folder / "open").path)

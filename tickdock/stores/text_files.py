@@ -28,6 +28,12 @@ def stage_text_files(lines: DataFrame, order: Sequence[str], staging: Location)
     ordered.write.option("maxRecordsPerFile", 0).partitionBy("file_name").text(staging.path)
 
 
+def _move(staged: Location, final: Location) -> None:
+    # An object store moves by copying, so an interrupted move can leave the file in both places.
+    if not (final.exists() and final.size() == staged.size()):
+        staged.move_to(final)
+
+
 def finish_text_files(staging: Location, target: Location) -> None:
     """Move the files that are still staged to their names below ``target``.
 
@@ -39,4 +45,4 @@ def finish_text_files(staging: Location, target: Location) -> None:
     folders = {file.parent.path: file.parent for file in targets}
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
         list(pool.map(Location.make_folder, folders.values()))
-        list(pool.map(Location.move_to, sources, targets))
+        list(pool.map(_move, sources, targets))

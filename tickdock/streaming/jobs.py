@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import Self
@@ -85,10 +86,16 @@ class StreamJob(ABC):
             consumer: The name under which the read position is kept. A new name replays the source
                 from its earliest record into the same tables.
         """
+
+        def on_batch(records: DataFrame, batch_id: int) -> None:
+            started = time.monotonic()
+            self.process(records)
+            _LOG.info("%s: batch %d took %.1f s", self.name, batch_id, time.monotonic() - started)
+
         checkpoint = self.store.checkpoint(consumer or self.name)
         return (
             self.source.stream(self.spark)
-            .writeStream.foreachBatch(lambda records, batch_id: self.process(records))
+            .writeStream.foreachBatch(on_batch)
             .queryName(checkpoint)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger_for(every))

@@ -8,9 +8,9 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tickdock.operators.execution import cached
 from tickdock.operators.joins import join_lookup
 from tickdock.operators.messages import project_messages
-from tickdock.session import materialize
 from tickdock.sources.positions import Position
 from tickdock.sources.records import RecordSource
 from tickdock.streaming.jobs import StreamJob
@@ -47,7 +47,7 @@ def first_bad_records(judged: DataFrame, position: Position) -> DataFrame:
 
 
 def with_halts(records: DataFrame, halts: DataFrame, position: Position) -> DataFrame:
-    """Add to each record where its lane halts, given the stored :func:`first_bad_records`."""
+    """Add to each record where its lane halts, given the kept :func:`first_bad_records`."""
     return join_lookup(records, halts, position.lane, "left", spread_by=[position.counter])
 
 
@@ -87,15 +87,18 @@ class MessageListener(StreamJob):
 
     def write(self, batch: DataFrame) -> None:
         if self.on_bad is OnBadRecord.FAIL:
-            halts = materialize(first_bad_records(batch, self.position), "halts")
-            self.land_until_halts(with_halts(batch, halts, self.position))
-            if halt := halts.orderBy(*self.position.lane).first():
-                raise LandingHalted(halt)
+            self._land_or_halt(batch)
             return
         self.land(batch.where(F.col("reason").isNull()))
         if self.on_bad is OnBadRecord.QUARANTINE:
             self.dead_letters.upsert(batch.where(F.col("reason").isNotNull()))
 
+    def _land_or_halt(self, batch: DataFrame) -> None:
+        with cached(first_bad_records(batch, self.position)) as halts:
+            self.land_until_halts(with_halts(batch, halts, self.position))
+            if halt := halts.orderBy(*self.position.lane).first():
+                raise LandingHalted(halt)
+
     def land_until_halts(self, batch: DataFrame) -> None:
         """Land the records of :func:`with_halts` that come before the halt of their lane."""
         self.land(batch.where(before_halt(self.position)))
