@@ -62,12 +62,30 @@ def test_a_publisher_shows_where_sessions_ended(tickdock, feed):
     assert "no_value" in tickdock(f"publish stop-on-bad --feed {feed.folder}")
 
 
+def test_landed_quotes_can_be_typed_modelled_and_exported(spark, tickdock, log, tmp_path):
+    log.deliver(*(record(minute, quote(60 * minute, ask_price=2 + minute)) for minute in range(4)))
+    write_rows(tmp_path / "symbols", "market_symbols", [])
+    tickdock(f"land keyed --log {log.folder}")
+    assert tickdock(f"derive typed-quotes --symbols {tmp_path}/symbols") == "4 quotes, 0 refused\n"
+
+    model = tickdock("fit spread --cutoff 2024-03-01T00:03").strip()
+    assert spark.read.parquet(f"{model}/scores").count() == 1
+
+    tickdock(f"store export keyed {tmp_path}/data/keyed_store.parquet")
+    assert "2024-03-01" in tickdock(f"run top_movers --data {tmp_path}/data")
+
+
+def test_a_monitor_shows_its_summary(tickdock, log):
+    log.deliver(record(0, quote(symbol_id="WATCHED")))
+    assert "WATCHED" in tickdock(f"monitor latest-quotes --log {log.folder}")
+
+
 def test_a_ready_made_job_writes_its_result(spark, tickdock, sample_data, target):
     tickdock(f"run log_partition_extents --data {sample_data} --out {target}")
     assert "first_offset" in spark.read.parquet(target).columns
 
 
-@pytest.mark.parametrize("command", ["land keyed", "relay", "serve", "store redrive nothing"])
+@pytest.mark.parametrize("command", ["land keyed", "relay", "serve", "derive cells"])
 def test_a_command_without_its_input_is_a_usage_error(tickdock, command):
     with pytest.raises(SystemExit, match="2"):
         tickdock(command)

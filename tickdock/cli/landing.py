@@ -50,6 +50,8 @@ def _add_listener(
         listener.run(options.every, options.consumer)
         if options.compact:
             listener.compact()
+        if kind in _MONITORS:
+            shared.deliver_result(listener.result(), options)
 
     command = _add_reader(commands, kind.name.replace("_", "-"), purpose(kind), follow)
     shared.add_interval(command)
@@ -140,5 +142,5 @@ def add_commands(commands: Commands) -> None:
 
     monitor = shared.add_group(commands, "monitor", "Keep a live summary of a log.")
     for kind in _MONITORS:
-        _add_listener(monitor, kind)
+        shared.add_output(_add_listener(monitor, kind))
     shared.add_command(commands, "serve", "Fill external stores, as the environment says.", _serve)

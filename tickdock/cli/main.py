@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from tickdock.cli import landing, publishing, reports, upkeep
+from tickdock.cli import deriving, landing, publishing, reports, upkeep
 from tickdock.cli.options import UsageError
 from tickdock.session import build_session
 from tickdock.streaming.jobs import JobsFailed
@@ -22,7 +22,7 @@ def build_parser() -> ArgumentParser:
     """Return the parser. Each command sets ``action``, a function of session and options."""
     parser = ArgumentParser(prog="tickdock", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for group in (landing, publishing, upkeep, reports):
+    for group in (landing, publishing, upkeep, deriving, reports):
         group.add_commands(commands)
     return parser
 

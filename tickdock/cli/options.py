@@ -8,8 +8,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickdock.plans.catalog import purpose
 from tickdock.sources.datasets import SCHEMAS
 from tickdock.sources.records import KafkaLog, ParquetLog, RecordSource
+from tickdock.stores.tables import Namespace
 from tickdock.vocabulary import QUOTE_TOPIC
 
 Commands = _SubParsersAction
@@ -42,6 +44,31 @@ def add_target(command: ArgumentParser) -> None:
     )
 
 
+def add_job(commands: Commands, name: str, action: Action) -> ArgumentParser:
+    """Add a command that works on a target folder, and that its action's docstring describes."""
+    command = add_command(commands, name, purpose(action), action)
+    add_target(command)
+    return command
+
+
+def add_symbols(command: ArgumentParser) -> None:
+    """Add the feed's list of symbols."""
+    command.add_argument("--symbols", required=True, help="Parquet list of the feed's symbols")
+
+
+def add_output(command: ArgumentParser) -> None:
+    """Add where a result goes, for :func:`deliver_result`."""
+    command.add_argument("--out", help="new folder for the result; else its start is shown")
+
+
+def deliver_result(result: DataFrame, options: Options) -> None:
+    """Write a result to the folder that the options name, or show its first rows."""
+    if options.out:
+        result.write.parquet(options.out)
+    else:
+        result.show(truncate=60)
+
+
 def add_interval(command: ArgumentParser) -> None:
     """Add the interval of an endless job."""
     command.add_argument("--every", help="run without end, polling at this interval: '5 seconds'")
@@ -78,3 +105,11 @@ def log_source(options: Options) -> RecordSource:
 def read_optional(spark: SparkSession, path: str | None, dataset: str) -> DataFrame | None:
     """Read Parquet files with the schema of a dataset, if a path is given."""
     return spark.read.schema(SCHEMAS[dataset]).parquet(path) if path else None
+
+
+def store_holding(spark: SparkSession, options: Options, table: str) -> Namespace:
+    """Return the target folder, which must have the given table already."""
+    store = Namespace(spark, options.target)
+    if table not in store.table_names():
+        raise UsageError(f"{options.target} has no table {table}")
+    return store

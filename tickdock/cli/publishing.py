@@ -1,4 +1,4 @@
-"""The commands that copy the feed into a log: ``publish``, ``chain`` and ``relay``."""
+"""The commands that write a log: ``publish``, ``chain``, ``mirror`` and ``relay``."""
 
 from __future__ import annotations
 
@@ -8,14 +8,14 @@ from pyspark.sql import SparkSession
 
 from tickdock.cli import options as shared
 from tickdock.cli.options import Action, Commands, Options
-from tickdock.plans.catalog import purpose
+from tickdock.plans.log.mirror import mirror_topic
 from tickdock.plans.publishing.chain import Subscription, run_feed_to_table
 from tickdock.plans.publishing.daily import DailyPublisher
 from tickdock.plans.publishing.records import published_log
 from tickdock.plans.publishing.relay import BrokerRelay
 from tickdock.plans.publishing.skipping import SkippingPublisher
 from tickdock.plans.publishing.stopping import publish_until_bad, publish_with_reconnects
-from tickdock.sources.records import RecordedFeed
+from tickdock.sources.records import ParquetLog, RecordedFeed
 from tickdock.stores.connectors import kafka_connector
 from tickdock.vocabulary import PRICE_TOPIC, QUOTE_TOPIC
 
@@ -51,6 +51,12 @@ def _chain(spark: SparkSession, options: Options) -> None:
     run_feed_to_table(spark, options.feed, options.target, symbols, wanted, options.every)
 
 
+def _mirror(spark: SparkSession, options: Options) -> None:
+    """Copy one topic of a Parquet log to the end of another, keeping each partition's order."""
+    log = ParquetLog(options.log).scan(spark)
+    mirror_topic(log, options.from_topic, options.to_topic, options.target)
+
+
 def _relay(spark: SparkSession, options: Options) -> None:
     """Send what a publisher has written to a Kafka cluster."""
     if not options.broker:
@@ -60,9 +66,8 @@ def _relay(spark: SparkSession, options: Options) -> None:
 
 
 def _add_reader(commands: Commands, name: str, action: Action) -> ArgumentParser:
-    command = shared.add_command(commands, name, purpose(action), action)
+    command = shared.add_job(commands, name, action)
     command.add_argument("--feed", required=True, type=RecordedFeed, help="Parquet feed frames")
-    shared.add_target(command)
     return command
 
 
@@ -82,13 +87,18 @@ def add_commands(commands: Commands) -> None:
     _add_publisher(publish, "daily", _daily, QUOTE_TOPIC)
 
     chain = _add_reader(commands, "chain", _chain)
-    chain.add_argument("--symbols", required=True, help="Parquet list of the feed's symbols")
+    shared.add_symbols(chain)
     chain.add_argument("--data-types", nargs="+", default=Subscription.data_types)
     chain.add_argument("--pairs", nargs="*", default=Subscription.pairs, help="none means all")
     chain.add_argument("--heartbeat", action=BooleanOptionalAction, default=Subscription.heartbeat)
     shared.add_interval(chain)
 
-    relay = shared.add_command(commands, "relay", purpose(_relay), _relay)
+    mirror = shared.add_job(commands, "mirror", _mirror)
+    mirror.add_argument("--log", required=True, help="Parquet log files with both topics")
+    mirror.add_argument("--from-topic", default=PRICE_TOPIC)
+    mirror.add_argument("--to-topic", default=QUOTE_TOPIC)
+
+    relay = shared.add_job(commands, "relay", _relay)
     relay.add_argument("--table", default=SkippingPublisher.name, help="the publisher's log")
-    for add_option in (shared.add_broker, shared.add_target, shared.add_interval):
-        add_option(relay)
+    shared.add_broker(relay)
+    shared.add_interval(relay)

@@ -6,22 +6,19 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tickdock.cli.options import Commands, Options, add_command, add_group
+from tickdock.cli import options as shared
+from tickdock.cli.options import Commands, Options
 from tickdock.plans.catalog import Job, purpose, ready_made_jobs
 
 
 def _run(job: Job, spark: SparkSession, options: Options) -> None:
-    result = job(spark, options.data)
-    if options.out:
-        result.write.parquet(options.out)
-    else:
-        result.show(truncate=60)
+    shared.deliver_result(job(spark, options.data), options)
 
 
 def add_commands(commands: Commands) -> None:
     """Add this module's commands."""
-    jobs = add_group(commands, "run", "Run a ready-made job on a data folder.")
+    jobs = shared.add_group(commands, "run", "Run a ready-made job on a data folder.")
     for name, job in ready_made_jobs().items():
-        command = add_command(jobs, name, purpose(job), partial(_run, job))
+        command = shared.add_command(jobs, name, purpose(job), partial(_run, job))
         command.add_argument("--data", required=True, help="folder of Parquet datasets")
-        command.add_argument("--out", help="new folder for the result; else its start is shown")
+        shared.add_output(command)

@@ -2,28 +2,21 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser
-
 from pyspark.sql import SparkSession
 
 from tickdock.cli import options as shared
-from tickdock.cli.options import Action, Commands, Options
-from tickdock.plans.catalog import purpose
+from tickdock.cli.options import Commands, Options, add_job, read_optional, store_holding
 from tickdock.plans.landing.keyed import KeyedListener
 from tickdock.plans.landing.quarantine import land_retries, redrive
 from tickdock.plans.landing.wide import WideColumnListener
 from tickdock.plans.upkeep.archive import backfill_from_folder, compact_archive
+from tickdock.plans.upkeep.documents import DocumentStore
 from tickdock.plans.upkeep.keyed import merge_log
 from tickdock.sources.text_lines import read_numbered_lines
 from tickdock.stores.layouts import dead_letter_layout, open_by_key
 from tickdock.stores.tables import Namespace
 
-
-def _store_with_table(spark: SparkSession, options: Options) -> Namespace:
-    store = Namespace(spark, options.target)
-    if options.table not in store.table_names():
-        raise shared.UsageError(f"{options.target} has no table {options.table}")
-    return store
+_READ_BY_KEY = (KeyedListener.name, WideColumnListener.name)
 
 
 def _list(spark: SparkSession, options: Options) -> None:
@@ -38,16 +31,30 @@ def _unused(spark: SparkSession, options: Options) -> None:
 
 def _get(spark: SparkSession, options: Options) -> None:
     """Read one row by its key."""
-    table = open_by_key(_store_with_table(spark, options), options.table)
+    table = open_by_key(store_holding(spark, options, options.table), options.table)
     table.get(*options.key).show(truncate=False)
 
 
+def _export(spark: SparkSession, options: Options) -> None:
+    """Write a table's current rows as plain Parquet, for other tools or for a data folder."""
+    table = open_by_key(store_holding(spark, options, options.table), options.table)
+    table.read().write.parquet(options.folder)
+
+
 def _merge(spark: SparkSession, options: Options) -> None:
     """Merge a log into an existing keyed table, and publish one compact version."""
-    existing = shared.read_optional(spark, options.existing, "keyed_store")
+    existing = read_optional(spark, options.existing, "keyed_store")
     merge_log(spark, existing, shared.log_source(options), options.target)
 
 
+def _insert(spark: SparkSession, options: Options) -> None:
+    """Insert documents under their writers' ids, never replacing one, and count the outcomes."""
+    existing = read_optional(spark, options.existing, "stored_docs")
+    inserts = read_optional(spark, options.inserts, "doc_inserts")
+    outcomes = DocumentStore(spark, options.target, existing).insert_if_absent(inserts)
+    outcomes.groupBy("outcome").count().show()
+
+
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Add the keys that the keyed table lacks from a folder of text files."""
     print(backfill_from_folder(spark, options.folder, options.target).added.count(), "rows added")
@@ -60,7 +67,7 @@ def _compact_archive(spark: SparkSession, options: Options) -> None:
 
 def _redrive(spark: SparkSession, options: Options) -> None:
     """Recover the dead letters that were only wrapped in an array or a string."""
-    store = _store_with_table(spark, options)
+    store = store_holding(spark, options, options.table)
     retry = redrive(store.table(options.table, dead_letter_layout()).read(), options.target)
     if options.land:
         land_retries(retry, open_by_key(store, KeyedListener.name))
@@ -70,22 +77,28 @@ def _redrive(spark: SparkSession, options: Options) -> None:
 def add_commands(commands: Commands) -> None:
     """Add this module's commands."""
     store = shared.add_group(commands, "store", "Read and maintain the landed tables.")
+    add_job(store, "list", _list)
+    add_job(store, "unused", _unused)
 
-    def add(name: str, action: Action) -> ArgumentParser:
-        command = shared.add_command(store, name, purpose(action), action)
-        shared.add_target(command)
-        return command
-
-    add("list", _list)
-    add("unused", _unused)
-    get = add("get", _get)
-    get.add_argument("table", choices=[KeyedListener.name, WideColumnListener.name])
+    get = add_job(store, "get", _get)
+    get.add_argument("table", choices=_READ_BY_KEY)
     get.add_argument("key", nargs="+", help="a value for each key column")
-    merge = add("merge", _merge)
+
+    export = add_job(store, "export", _export)
+    export.add_argument("table", choices=_READ_BY_KEY)
+    export.add_argument("folder", help="a new folder")
+
+    merge = add_job(store, "merge", _merge)
     merge.add_argument("--existing", required=True, help="Parquet rows that the table starts with")
     shared.add_log(merge)
-    add("backfill", _backfill).add_argument("folder")
-    add("compact-archive", _compact_archive).add_argument("folder")
-    recover = add("redrive", _redrive)
+
+    insert = add_job(store, "insert", _insert)
+    insert.add_argument("inserts", help="Parquet inserts")
+    insert.add_argument("--existing", help="Parquet documents that a new table starts with")
+
+    add_job(store, "backfill", _backfill).add_argument("folder")
+    add_job(store, "compact-archive", _compact_archive).add_argument("folder")
+
+    recover = add_job(store, "redrive", _redrive)
     recover.add_argument("table", help="a table of dead letters")
     recover.add_argument("--land", action="store_true", help="also upsert into the keyed table")

@@ -25,6 +25,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
     "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
 _MARK = " "
 

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdock.functions import json_tokens as tokens
+from tickdock.operators.execution import evaluate_once
 from tickdock.operators.joins import join_lookup, join_spread
 from tickdock.operators.messages import decode_messages, member
 from tickdock.operators.quotes import pair_name, quote_messages
 from tickdock.session import materialize
 from tickdock.sources.datasets import read_dataset
-from tickdock.sources.positions import FRAME_POSITION, LOG_POSITION, Position
+from tickdock.sources.positions import FRAME_POSITION
 from tickdock.sources.records import recorded_feed, recorded_log
 from tickdock.vocabulary import HEARTBEAT, KEY_FIELD, LABEL_FIELDS
 
@@ -59,38 +60,42 @@ def audit_subscriptions(frames: DataFrame, sessions: DataFrame, symbols: DataFra
     )
 
 
-def _identified_quotes(records: DataFrame, position: Position, *further: str) -> DataFrame:
-    """Return each record that is a quote once, with the three values that identify the quote."""
-    quotes = quote_messages(records, ["sequence"]).withColumn(
-        "sequence", tokens.integer_of(member("sequence"))
-    )
-    identified = quotes.where(F.col(KEY_FIELD).isNotNull() & F.col("sequence").isNotNull())
-    return identified.select(*position.columns, *further, *_QUOTE_IDENTITY).distinct()
+def _identified_quotes(records: DataFrame) -> DataFrame:
+    """Return the records that are quotes with all three values that identify a quote."""
+    quotes = quote_messages(records, ["sequence"])
+    identified = evaluate_once(quotes, sequence=tokens.integer_of(member("sequence")))
+    return identified.dropna(subset=[KEY_FIELD, "sequence"])
 
 
 def audit_delivery(frames: DataFrame, sessions: DataFrame, log: DataFrame) -> DataFrame:
     """Count each session's quotes by how many records of its topic carry the same quote.
 
-    Both sides are counted by quote before they meet, so a quote with many copies on either side
+    Both sides are reduced by quote before they meet, so a quote with many copies on either side
     makes no pairs of them.
     """
+
+    def varies(column: str) -> Column:
+        return F.min(column) < F.max(column)
+
     quote = ["topic", *_QUOTE_IDENTITY]
-    logged = _identified_quotes(log, LOG_POSITION).groupBy(quote).agg(F.count("*").alias("records"))
+    at_several_positions = varies("partition_no") | varies("log_offset")
+    logged = _identified_quotes(log).groupBy(quote).agg(at_several_positions.alias("repeated"))
     topics = sessions.select("session_id", "topic")
-    routed = join_lookup(frames, topics, ["session_id"], "inner", spread_by=["frame_no"])
     sent = (
-        _identified_quotes(routed, FRAME_POSITION, "topic")
+        _identified_quotes(join_lookup(frames, topics, ["session_id"], "inner", ["frame_no"]))
+        .select(*FRAME_POSITION.columns, *quote)
+        .distinct()
         .groupBy("session_id", *quote)
         .agg(F.count("*").alias("frames"), F.min("frame_no").alias("first_frame"))
     )
     matched = join_spread(materialize(sent, "sent-quotes"), logged, quote, "left", ["session_id"])
-    records = F.col("records")
+    repeated = F.col("repeated")
     return matched.groupBy("session_id", "topic").agg(
         F.sum("frames").alias("quotes"),
-        _frames_if(records.isNull()).alias("lost"),
-        _frames_if(records == 1).alias("delivered_once"),
-        _frames_if(records > 1).alias("duplicated"),
-        F.min(F.when(records.isNull(), F.col("first_frame"))).alias("first_lost_frame"),
+        _frames_if(repeated.isNull()).alias("lost"),
+        _frames_if(~repeated).alias("delivered_once"),
+        _frames_if(repeated).alias("duplicated"),
+        F.min(F.when(repeated.isNull(), F.col("first_frame"))).alias("first_lost_frame"),
     )
 
 

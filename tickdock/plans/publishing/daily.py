@@ -68,7 +68,8 @@ class DailyPublisher(StreamJob):
         A run belongs to the UTC day of its newest frame.
         """
         days = self.log.read_note("runs").groupBy("run_day")
-        so_far = Window.partitionBy(F.lit(self.topic)).orderBy("run_day")
+        # One task orders all of this, which is a single row for each day.
+        so_far = Window.orderBy("run_day")
         return days.agg(*(F.sum(count).alias(count) for count in _COUNTS)).withColumn(
             "topic_records", F.sum("published").over(so_far)
         )
