@@ -33,12 +33,12 @@ def fenced(rows: DataFrame) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Spread a freshly read input that has fewer partitions than the cluster has cores.
+    """Spread a freshly read input that would leave half of the cluster's cores idle, or more.
 
     Large inputs are left alone. Copies of a row meet in one partition, so a later ``distinct``
     needs no shuffle of its own.
     """
-    if scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism:
+    if 2 * scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism:
         return scan
     return scan.repartition(*identity)
 

@@ -58,7 +58,7 @@ def join_spread(
     """Join on ``keys``, salting the keys that are crowded in ``rows``.
 
     ``spread_by`` names columns that differ between the rows of one key. The salt is their hash, so
-    a task that runs again sends every row to the same place. ``how`` is an inner or a left join.
+    a task that runs again sends every row to the same place. ``how`` is inner or any left join.
     """
     crowd = find_crowd(sample_of(rows.select(*keys)), keys)
     if not crowd.hashes:

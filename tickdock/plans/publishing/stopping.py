@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickdock.operators.execution import use_all_cores
 from tickdock.operators.joins import join_lookup
 from tickdock.operators.ordered import even_slices, in_order, row_number
 from tickdock.plans.publishing.records import addressed, judge_frames, readable, rewritten
@@ -41,9 +42,10 @@ class Publication:
 
 def _frames_before_halts(spark: SparkSession, source: RecordSource, ended: Table) -> DataFrame:
     """Record where each session ends, and return the frames before that, which are all valid."""
-    judged = judge_frames(source.read(spark), objects_only=False)
-    ended.replace(first_bad_records(judged, FRAME_POSITION))
+    # Both passes use one listing of the files, so no frame that arrives meanwhile goes unjudged.
     frames = source.scan(spark)
+    judged = judge_frames(use_all_cores(frames, FRAME_POSITION.columns), objects_only=False)
+    ended.replace(first_bad_records(judged, FRAME_POSITION))
     marked = with_halts(frames, ended.read(), FRAME_POSITION)
     return marked.where(before_halt(FRAME_POSITION)).select(*frames.columns)
 

@@ -39,6 +39,9 @@ def finish_text_files(staging: Location, target: Location) -> None:
 
     Each file appears whole, and calling this again after an interruption moves the rest.
     """
+    all_moved = staging / "_all_moved"
+    if not staging.exists() or all_moved.exists():
+        return
     staged = staging.spark.read.text(staging.path, recursiveFileLookup=True).inputFiles()
     sources = [Location(staging.spark, unquote(address)) for address in staged]
     targets = [target / unquote(file.parent.name.partition("=")[2]) for file in sources]
@@ -46,3 +49,4 @@ def finish_text_files(staging: Location, target: Location) -> None:
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
         list(pool.map(Location.make_folder, folders.values()))
         list(pool.map(_move, sources, targets))
+    all_moved.touch()
