@@ -58,6 +58,17 @@ def test_the_fail_policy_halts_one_partition_and_loses_nothing(spark, log, targe
     assert_rows(lenient.table.read().select("log_offset"), [(0,), (2,), (5,)])
 
 
+def test_a_batch_whose_cache_is_lost_between_writes_is_computed_again(spark, log, target):
+    class LosesItsCache(KeyedListener):
+        def land(self, messages):
+            super().land(messages)
+            spark.catalog.clearCache()
+
+    log.deliver(record(0, quote()), record(1, "{bad"))
+    listener = LosesItsCache(spark, log.source, target).run()
+    assert (listener.table.read().count(), listener.dead_letters.read().count()) == (1, 1)
+
+
 def test_a_null_leaves_the_cell_of_an_earlier_batch(spark, log, target):
     listener = WideColumnListener(spark, log.source, target)
     log.deliver(record(0, quote(symbol_id="kept", sequence=1)))

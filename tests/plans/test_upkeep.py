@@ -5,13 +5,15 @@ from pathlib import Path
 import pytest
 
 from tests.support.builders import exchange_time, quote, record, rows_of, stored_quote
-from tests.support.comparing import assert_rows
+from tests.support.comparing import assert_rows, tuples
 from tests.support.failures import fail_once
 from tests.support.plans import explained
+from tickdock.operators.cells import rows_to_cells
 from tickdock.plans.market.typed import build_typed_quotes
 from tickdock.plans.upkeep import archive
 from tickdock.plans.upkeep.documents import DocumentStore, remove_replayed_copies
 from tickdock.plans.upkeep.keyed import merge_log, migrate_to_cells, read_row
+from tickdock.plans.upkeep.wide import compact_versions, current_rows
 from tickdock.sources.datasets import read_dataset
 from tickdock.stores.tables import Table
 
@@ -50,6 +52,21 @@ def test_a_second_migration_adds_no_cell(spark, target):
         assert_rows(cells, [("cf1:ask_price", ""), ("cf1:ask_size", "None")])
 
 
+def test_cells_turn_back_into_the_rows_that_they_came_from(spark, awkward_data):
+    keyed = read_dataset(spark, awkward_data, "keyed_store")
+    puts = rows_to_cells(keyed).selectExpr(
+        "0 AS put_id", "row_key", "now() AS put_at", "array(struct(cell_name, cell_value)) AS cells"
+    )
+    assert_rows(current_rows(puts).select(keyed.columns), tuples(keyed))
+
+
+def test_compacting_versions_changes_no_current_value(spark, awkward_data, target):
+    puts = read_dataset(spark, awkward_data, "cell_puts")
+    kept = compact_versions(puts, target, keep=1).read()
+    as_puts = kept.selectExpr("0 AS put_id", "*", "array(struct(cell_name, cell_value)) AS cells")
+    assert_rows(current_rows(as_puts), tuples(current_rows(puts)))
+
+
 def test_inserts_keep_their_outcomes_and_the_table_its_documents_in_a_rerun(spark, target):
     existing = rows_of(spark, "stored_docs", [("old", None)])
     inserts = [(1, "old", "x"), (2, "new", "x"), (3, "new", "x"), (4, "new", "y"), (5, "", "x")]

@@ -26,9 +26,10 @@ def _append(table, records):
     receipts.append_once(table, rows, LOG_POSITION, DataFrame.distinct)
 
 
-@pytest.mark.parametrize("listed_hours", [1000, 1], ids=["few hours", "backfill"])
-def test_overlapping_batches_add_each_record_once(table, monkeypatch, listed_hours):
-    monkeypatch.setattr(receipts, "MAX_LISTED_HOURS", listed_hours)
+@pytest.mark.parametrize("limit", [1000, 1], ids=["small batch", "backfill"])
+def test_overlapping_batches_add_each_record_once(table, monkeypatch, limit):
+    monkeypatch.setattr(receipts, "MAX_LISTED_HOURS", limit)
+    monkeypatch.setattr(receipts, "MAX_BROADCAST_WORDS", limit)
     for batch in (RECORDS[::3] * 2, RECORDS[1::3], RECORDS):
         _append(table, batch)
     assert_rows(table.read(), RECORDS)
