@@ -6,6 +6,8 @@ two runs can be compared cheaply.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from tickdock.session import scratch_folder
 
 FOLDS = 5
 
+# What benchmark_overlap returns, stated directly for DuckDB over views of the datasets.
+BENCHMARK_OVERLAP_SQL = (files(__package__) / "benchmark_overlap.sql").read_text("utf-8")
+
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir, "documents").select("doc_id", "text")

@@ -1,32 +1,15 @@
-"""Raw files that tasks write, or read by byte range, on any file system that Arrow can open."""
+"""Folders of raw files that tasks write, or read by byte range."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdock.stores.locations import Location
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-
-
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file for reading at any position."""
-    files, path = _locate(uri)
-    return files.open_input_file(path)
-
-
 def new_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder for :func:`new_file`, and return its address. It must hold nothing yet."""
+    """Create a folder for tasks to fill, and return its address. It must hold nothing yet."""
     folder = Location(spark, path)
     if folder.names():
         raise FileExistsError(f"{path} is not empty")
@@ -34,20 +17,6 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return folder.uri()
 
 
-@contextmanager
-def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears whole or not at all.
-
-    A task that runs again writes the same bytes under the same name. What a lost task leaves
-    behind has a name with a leading underscore, which readers pass over.
-    """
-    files, folder = _locate(folder_uri)
-    draft = f"{folder}/_{uuid.uuid4().hex}"
-    with files.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
-        yield stream
-    files.move(draft, f"{folder}/{name}")
-
-
 def byte_ranges(spark: SparkSession, path: str, pattern: str, range_bytes: int) -> DataFrame:
     """Cut the files at or below a path into ranges, dealt out over as many tasks as they need.
 

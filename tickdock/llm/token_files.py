@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tickdock.llm.support.columns import decodable, record
-from tickdock.llm.support.files import byte_ranges, new_file, new_folder, open_file
+from tickdock.llm.support.files import byte_ranges, new_folder
 from tickdock.llm.support.shards import each_shard, map_rows, partitions_as_shards
 from tickdock.llm.support.tokenizing import load_encoder, share_tokenizer
 from tickdock.operators.ordered import counter_block, in_order, max_before, sum_before
 from tickdock.session import materialize
+from tickdock.stores.task_files import TaskFolder, open_file
 
 _BLOCKS = pa.schema(
     {"file": pa.string(), "block": pa.int64(), "ends": pa.list_(pa.int64()), "open_end": pa.int64()}
@@ -69,7 +70,7 @@ def write_token_files(
         for shard, members in each_shard(rows):
             encode = load_encoder(definition.value, special_as_text=True)
             name = f"tokens-{shard:06}{form.suffix}"
-            with new_file(folder, name) as file:
+            with TaskFolder(folder).new_file(name) as file:
                 for number, row in enumerate(members):
                     file.write(form.document(encode(row["text"])))
                     yield row["doc_id"], name, number

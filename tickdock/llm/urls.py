@@ -44,6 +44,12 @@ class UrlRule:
     host: str
     path: str = "/"
 
+    @classmethod
+    def parse(cls, verdict: str, name: str) -> UrlRule:
+        """Read a rule from its :attr:`name`."""
+        host, slash, path = name.partition("/")
+        return cls(verdict, host.lower(), slash + path)
+
     @property
     def name(self) -> str:
         """Host and path as one text, such as ``example.net/en/``."""

@@ -12,10 +12,11 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tickdock.llm.support.files import byte_ranges, open_file
+from tickdock.llm.support.files import byte_ranges
 from tickdock.llm.support.shards import map_rows
 from tickdock.llm.warc.members import MemberScanner
 from tickdock.llm.warc.records import Record, payload_digest, stated_length
+from tickdock.stores.task_files import open_file
 
 DAMAGED = "damaged"
 

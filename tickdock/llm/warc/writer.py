@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickdock.llm.support.columns import or_empty
-from tickdock.llm.support.files import new_file, new_folder
+from tickdock.llm.support.files import new_folder
 from tickdock.llm.support.shards import each_shard, map_rows, partitions_as_shards
 from tickdock.llm.warc.members import GZIP_FORMAT
 from tickdock.llm.warc.records import encode_record, payload_digest
 from tickdock.operators.joins import join_lookup
 from tickdock.session import materialize
+from tickdock.stores.task_files import TaskFolder
 
 PAGE_FIELD = "Page-ID"
 REFERRED_PAGE_FIELD = "Refers-To-Page-ID"
@@ -109,7 +110,7 @@ def write_warc(pages: DataFrame, path: str, captured_at: datetime | None = None)
     def write_shards(partition: Iterable[dict]) -> Iterator[tuple]:
         for shard, rows in each_shard(partition):
             name, offset = f"pages-{shard:06}.warc.gz", 0
-            with new_file(folder, name) as file:
+            with TaskFolder(folder).new_file(name) as file:
                 for page in rows:
                     length = file.write(_gzip_member(page, date))
                     yield page["page_id"], name, offset, length
