@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import quote, rows_of
-from tests.support.plain_python import decode
+from tests.support.plain_python import INVALID, decode
 from tests.support.texts import FIELD_VALUES, NOT_JSON, ODD_OBJECTS, damaged_messages
 from tickdock.functions.canonical_json import canonical_json
+from tickdock.functions.deep_json import compact, may_exceed_parser
 from tickdock.functions.flat_json import shape_of
 from tickdock.functions.strict_json import array_elements, object_members
 
@@ -60,3 +61,22 @@ def test_members_and_elements_keep_their_order_and_types(applied):
     assert not_an_object is None
     arrays = applied(array_elements, ['[{"a": " "}, "x", 2]', "[1] x", "{}"])
     assert arrays == [['{"a":" "}', '"x"', "2"], None, None]
+
+
+def test_values_nested_too_deeply_for_the_parsers_are_still_read(applied):
+    deep, deeper = ("[" * depth + "]" * depth for depth in (1200, 10_100))
+    assert applied(array_elements, [f'[ {deep}, "a\\n" ]']) == [[deep, '"a\n"']]
+    assert applied(canonical_json, [f'{{"a": 1, "a": {deeper}}}']) == [f'{{"a":{deeper}}}']
+
+
+def test_the_parser_without_limits_accepts_exactly_what_python_accepts(applied):
+    damaged = (text.decode() for text in damaged_messages(600, seed=3))
+    texts = [*NOT_JSON, *FIELD_VALUES, *ODD_OBJECTS, *damaged]
+    for text, result in zip(texts, applied(compact, texts), strict=True):
+        assert (result is None) == (decode(text) is INVALID), text
+        assert decode(result) == decode(text), text
+
+
+def test_a_text_that_is_merely_long_gets_no_second_hearing(applied):
+    texts = ['{"depth": [' + "[1, 2], " * 5000, '["' + "[" * 60_000 + '"', "[" * 2000]
+    assert applied(may_exceed_parser, texts) == [False, False, True]

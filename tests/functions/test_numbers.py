@@ -13,7 +13,8 @@ def test_shortest_text_is_pythons_repr(spark):
     pick = random.Random(1)
     any_bits = [struct.unpack("d", pick.randbytes(8))[0] for _ in range(5000)]
     prices = [round(pick.random(), pick.randint(1, 17)) * 10.0**n for n in [*range(-9, 24)] * 200]
-    values = [value for value in [*any_bits, *prices, 0.0, 2e-3, 1e23] if math.isfinite(value)]
+    powers = [sign * 2.0**power for power in range(-1074, 1024) for sign in (1, -1)]
+    values = list(filter(math.isfinite, [*any_bits, *prices, *powers, 0.0, 2e-3, 1e23]))
     numbers = rows_of(spark, "value double", zip(values))
     assert_rows(numbers.select(shortest_text(F.col("value"))), zip(map(repr, values)))
 

@@ -15,8 +15,26 @@ def _projected(spark, messages):
     return project_messages(records.repartition(2)).orderBy("number").collect()
 
 
+def _beyond_the_parser():
+    """Make up messages with deep values, long names and repeated nested names, valid and not."""
+    name, nested = "n" * 60_000, r'{"a":1,"b":{"c":-0,"c":"\u00e9\"]"},"\u0061":[2.50,{}]}'
+    deep = ["[" * depth + nested + "]" * depth for depth in (0, 996, 998, 1200)]
+    deep.append('{"k": ' * 1200 + "null" + " }" * 1200)
+    whole = [
+        *deep,
+        *(f'{{"ask_price": {value}, "type": "a\\nb", "sequence": 1E2}}' for value in deep),
+        f'{{"{name}": [1], "bid_size": {{"{name}": 2}}}}',
+        f'{{"time_exchange": {deep[-1]}}}',
+    ]
+    edits = [("{}]", "{},]"), ("{}]", "{}}"), (":1,", ":1 "), (":1,", ",1,"), ("2.50", "2.")]
+    broken = [text.replace(old, new, 1) for text in whole for old, new in edits]
+    return [text.encode() for text in [*whole, *broken, *(f"{text} 1" for text in whole)]]
+
+
 @pytest.mark.parametrize(
-    "messages", [edge_messages(), damaged_messages(5000, seed=1)], ids=["edges", "damaged"]
+    "messages",
+    [edge_messages(), damaged_messages(5000, seed=1), _beyond_the_parser()],
+    ids=["edges", "damaged", "oversized"],
 )
 def test_projection_agrees_with_plain_python(spark, messages):
     for message, row in zip(messages, _projected(spark, messages), strict=True):

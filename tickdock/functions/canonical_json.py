@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickdock.functions import deep_json
 from tickdock.functions.workers import send_with_tasks
 
 send_with_tasks(__name__)
@@ -18,9 +19,11 @@ def _rewrite(texts: pa.Array) -> pa.Array:
     decode = json.JSONDecoder().decode
     encode = json.JSONEncoder(sort_keys=True, separators=(",", ":"), check_circular=False).encode
 
-    def rewrite(text: str) -> str:
+    def rewrite(text: str) -> str | None:
         try:
             compact = encode(decode(text))
+        except RecursionError:
+            return None
         except ValueError:
             # Python refuses to read an integer of many thousand digits, except as a double.
             compact = encode(json.loads(text, parse_int=float))
@@ -36,5 +39,7 @@ def canonical_json(text: Column) -> Column:
 
     This is an Arrow function because ``to_json(parse_json(...))`` is no faster and not faithful: it
     refuses repeated names, sorts by UTF-16 unit and turns very large numbers into strings.
+
+    A text that is nested too deeply for Python is made compact, but its names keep their order.
     """
-    return F.arrow_udf(_rewrite, "string")(text)
+    return F.coalesce(F.arrow_udf(_rewrite, "string")(text), deep_json.compact(text))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickdock.functions.deep_json import compact
 from tickdock.functions.numbers import shortest_text, spelled_integer
 
 NULL = "null"
@@ -83,24 +84,25 @@ def kind_of(token: Column) -> Column:
     )
 
 
-def _with_shortest_numbers(token: Column) -> Column:
+def _respelled(token: Column) -> Column:
     def spelled(piece: Column) -> Column:
         return F.when(_is_float(piece), shortest_text(piece.cast("double"))).otherwise(piece)
 
-    return F.array_join(F.transform(F.regexp_extract_all(token, F.lit(_PIECE), 0), spelled), "")
+    unique = F.when(token.contains("{"), compact(token)).otherwise(token)
+    return F.array_join(F.transform(F.regexp_extract_all(unique, F.lit(_PIECE), 0), spelled), "")
 
 
 def text_of(token: Column) -> Column:
     """Spell any value as the landed tables hold it.
 
     Strings give their content, integers their digits, other numbers their shortest double text and
-    nested values compact JSON. The literals are ``None``, ``True`` and ``False``.
+    nested values compact JSON with each name once. Literals are ``None``, ``True`` and ``False``.
     """
     text = F.when(is_string(token), string_of(token)).when(token == "-0", "0")
     for literal, spelling in _LITERAL_TEXTS.items():
         text = text.when(token == literal, spelling)
     is_spelled = token.rlike(rf"\A{_SHORTEST}\z")
-    return text.when(is_spelled, token).otherwise(_with_shortest_numbers(token))
+    return text.when(is_spelled, token).otherwise(_respelled(token))
 
 
 def texts_of(tokens: Column) -> Column:

@@ -59,10 +59,21 @@ def _rounded(value: Column, decimals: int) -> Column:
     return F.coalesce(exact, F.format_string(f"%.{decimals}E", value))
 
 
+def _next_in_last_digit(scientific: Column) -> Column:
+    mantissa = F.substring_index(scientific, "E", 1).cast("decimal(17,15)")
+    step = F.when(mantissa < 0, "-1E-15").otherwise("1E-15").cast("decimal(17,15)")
+    return F.concat(mantissa + step, F.lit("E"), F.substring_index(scientific, "E", -1))
+
+
 def _fewest_digits(value: Column) -> Column:
     """Print a double like ``1.25E-5`` with the fewest digits that read back as the same value."""
-    candidates = F.array(*(_rounded(value, decimals) for decimals in (0, 14, 15, 16)))
-    shortest = F.get(F.filter(candidates, lambda text: text.cast("double") == value), 0)
+    # A subnormal number has so few bits that any number of digits may be the fewest.
+    few = F.sequence(F.lit(0), F.when(F.abs(value) < sys.float_info.min, 13).otherwise(0))
+    short = F.transform(few, lambda decimals: F.printf(F.format_string("%%.%dE", decimals), value))
+    fifteen, sixteen, seventeen = (_rounded(value, decimals) for decimals in (14, 15, 16))
+    # Doubles lie twice as far apart above a power of two, so the farther text may be the right one.
+    long = F.array(fifteen, sixteen, bind(sixteen, _next_in_last_digit), seventeen)
+    shortest = F.get(F.filter(F.concat(short, long), lambda text: text.cast("double") == value), 0)
     printed = value.cast("string")
     return F.when(printed.rlike(_MAYBE_TOO_LONG), shortest).otherwise(printed)
 
