@@ -7,10 +7,11 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.support.awkward import write_awkward_data
 from tests.support.builders import Inbox
+from tests.support.plans import explained
 from tickdock.session import SHARED_FOLDER_SETTING, local_session
 
 
@@ -44,6 +45,19 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     change(before)
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of everything that the test writes, inside streams too."""
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def noting(writer: DataFrameWriter, rows: object) -> None:
+        plans.append(explained(rows))
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -11,13 +11,16 @@ from tickdock.plans.statements import sql_statements
 
 JOBS = ready_made_jobs()
 STATEMENTS = sql_statements()
-UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython"
+# A single task may gather only totals, of which each other task sends one row.
+ONE_TASK = r"SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
+UNSCALABLE = f"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|{ONE_TASK}"
 
 
 @pytest.mark.parametrize("folder", ["sample_data", "awkward_data"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, request, name, folder):
+def test_job_matches_its_statement(spark, request, name, folder, written_plans):
     data_dir = request.getfixturevalue(folder)
     result = JOBS[name](spark, data_dir)
-    assert not re.search(UNSCALABLE, explained(result))
+    for plan in [*written_plans, explained(result)]:
+        assert not re.search(UNSCALABLE, plan)
     assert_matches_sql(result, STATEMENTS[name], data_dir)

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import io
-from contextlib import redirect_stdout
-
 from pyspark.sql import DataFrame
 
 
 def explained(rows: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as output:
-        rows.explain(mode)
-    return output.getvalue()
+    """Return what ``explain`` prints, without redirecting the output of other threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def executed_plan(rows: DataFrame) -> str:
