@@ -98,3 +98,23 @@ def test_reading_back_reports_rows_that_were_stored_wrongly(table, totals, monke
     monkeypatch.setattr(table, "append", lambda sent: append(sent.replace(2, 3)))
     wrong = append_and_compare(table, rows, rows.columns)
     assert_rows(wrong, [("b", 2, "missing"), ("b", 3, "unexpected")])
+
+
+def test_files_stay_sorted_through_merges(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SMALL_COMMITS", 2)
+    table = store.table("hourly", Layout("hour bigint", sort_by="hour"))
+    for _ in range(3):
+        table.append(spark.range(100).selectExpr("id * 7 % 10 AS hour"))
+    assert len(table.commits.live()) == 2
+    for file in table.read().inputFiles():
+        hours = spark.read.parquet(file).collect()
+        assert hours == sorted(hours)
+
+
+def test_large_commits_are_merged_with_others_of_their_size(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SMALL_COMMITS", 3)
+    monkeypatch.setattr(tables, "SMALL_COMMIT_BYTES", 1)
+    table = store.table("numbers", Layout("id bigint"))
+    for _ in range(4):
+        table.append(spark.range(10))
+    assert (len(table.commits.live()), table.read().count()) == (2, 40)

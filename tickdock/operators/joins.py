@@ -69,6 +69,20 @@ def join_spread(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure rows, and tell whether they are small enough to send to every executor."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that have none of the given keys, if that needs no shuffle of the rows."""
+    wanted = keys.distinct()
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), keys.columns, "left_semi")
+    return rows
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
 ) -> DataFrame:
@@ -76,7 +90,6 @@ def join_lookup(
 
     ``lookup`` is read once more to measure it, so it should be stored or cached.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_spread(rows, lookup, keys, how, spread_by)

@@ -7,43 +7,38 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickdock.operators.messages import project_messages
 from tickdock.plans.landing.keyed import KeyedListener
 from tickdock.session import scratch_folder
 from tickdock.sources.records import RecordSource, recorded_log
-from tickdock.stores.tables import Layout
 from tickdock.streaming.policies import LandingHalted, OnBadRecord, before_halt
 from tickdock.vocabulary import QUOTE_TOPIC
 
 _LOG = logging.getLogger(__name__)
 
-_REPORT = Layout(
-    """topic string, partition_no int, failed_offset bigint, reason string,
-    landed bigint, row_keys bigint, held_back bigint"""
-)
-
 
 class StrictKeyedListener(KeyedListener):
-    """A keyed listener that halts at bad records and keeps a :attr:`report` on its last batch.
-
-    For each partition the report names the first bad record, counts the records landed before it
-    and their distinct keys, and counts the records held back, the bad one included.
-    """
+    """A keyed listener that halts each partition at its first bad record."""
 
     def __init__(self, spark: SparkSession, source: RecordSource, target: str):
         super().__init__(spark, source, target, OnBadRecord.FAIL)
-        self.report = self.open_table(f"{self.name}_halts", _REPORT)
 
-    def land_until_halts(self, batch: DataFrame) -> None:
-        super().land_until_halts(batch)
+    def report(self) -> DataFrame:
+        """Say how far a run that has caught up got in each partition.
+
+        The report names the first bad record, counts the records landed before it and their
+        distinct keys, and counts the records held back, the bad one included.
+        """
+        marked, landed = self.halts.mark(self.source.read(self.spark)), before_halt(self.position)
+        only_landed = marked.withColumn("msg_value", F.when(landed, F.col("msg_value")))
+        parsed = project_messages(only_landed, fields=())
         halt = [F.col("halted_at").alias("failed_offset"), F.col("halt_reason").alias("reason")]
-        landed_key = F.when(before_halt(self.position), F.col("row_key")).alias("landed_key")
-        records = batch.select(*self.position.columns, *halt, landed_key).distinct()
-        self.report.replace(
-            records.groupBy(*self.position.lane, "failed_offset", "reason").agg(
-                F.count("landed_key").alias("landed"),
-                F.count_distinct("landed_key").alias("row_keys"),
-                F.count_if(F.col("landed_key").isNull()).alias("held_back"),
-            )
+        landed_key = F.when(landed, F.col("row_key")).alias("landed_key")
+        records = parsed.select(*self.position.columns, *halt, landed_key).distinct()
+        return records.groupBy(*self.position.lane, "failed_offset", "reason").agg(
+            F.count("landed_key").alias("landed"),
+            F.count_distinct("landed_key").alias("row_keys"),
+            F.count_if(F.col("landed_key").isNull()).alias("held_back"),
         )
 
 
@@ -52,7 +47,7 @@ def land_keyed_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     source = recorded_log(data_dir, QUOTE_TOPIC)
     listener = StrictKeyedListener(spark, source, scratch_folder(spark, "keyed-strict"))
     try:
-        listener.backfill()
+        listener.run()
     except LandingHalted as halt:
         _LOG.warning("%s", halt)
-    return listener.report.read().drop("topic")
+    return listener.report().drop("topic")

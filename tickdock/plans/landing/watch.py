@@ -10,6 +10,7 @@ from tickdock.operators.messages import message_text
 from tickdock.session import scratch_folder
 from tickdock.sources.records import RecordSource, recorded_log
 from tickdock.stores.tables import Namespace
+from tickdock.streaming.console import print_lines
 from tickdock.streaming.jobs import trigger_for
 from tickdock.vocabulary import QUOTE_TOPIC
 
@@ -27,14 +28,14 @@ def start_watching(
     """Emit a line for every delivery, repeated ones included, to a folder or to the console.
 
     The folder ``received`` gets one JSON object for each line, which keeps the position beside it
-    and any line breaks inside it. The console shows only the first rows of each batch.
+    and any line breaks inside it. The console gets every line, from the tasks.
     """
     store = Namespace(spark, target)
     delivered = source.stream(spark).where(F.col("msg_value").isNotNull())
     line = F.concat(F.lit(PREFIX), message_text()).alias("line")
     writer = delivered.select(*source.position.columns, line).writeStream
     if console:
-        writer = writer.format("console").option("truncate", False)
+        writer = writer.foreachBatch(lambda batch, _: print_lines(batch.select("line")))
     else:
         writer = writer.format("json").option("path", (store.root / FOLDER_NAME).path)
     checkpoint = store.checkpoint("console" if console else FOLDER_NAME)

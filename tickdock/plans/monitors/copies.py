@@ -18,7 +18,8 @@ from tickdock.vocabulary import KEY_FIELD, PRICE_TOPIC, QUOTE_TOPIC
 
 _QUOTE_VALUES = ["symbol_id", KEY_FIELD, "bid_price", "ask_price"]
 _DISTINCT_QUOTES = Layout(
-    "symbol_id string, time_exchange string, bid_price double, ask_price double, hour bigint"
+    "symbol_id string, time_exchange string, bid_price double, ask_price double, hour bigint",
+    sort_by="hour",
 )
 _ARRIVALS = {"main_time": QUOTE_TOPIC, "price_time": PRICE_TOPIC}
 
@@ -43,7 +44,7 @@ class DistinctQuotes(StreamJob):
     def write(self, batch: DataFrame) -> None:
         if not self.table.is_new():
             batch = batch.join(in_hours_of(batch, self.table.read()), batch.columns, "left_anti")
-        self.table.append(batch.sortWithinPartitions("hour"))
+        self.table.append(batch)
 
     def result(self) -> DataFrame:
         """Return the distinct quotes read so far."""

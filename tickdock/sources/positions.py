@@ -34,6 +34,11 @@ class Position:
         """The columns within which the counter counts."""
         return tuple(name for name in self.columns if name != self.counter)
 
+    @property
+    def lane_schema(self) -> str:
+        """The names and types of :attr:`lane`."""
+        return ",".join(field for field in self.schema.split(",") if field.split()[0] in self.lane)
+
     @property
     def origin(self) -> tuple[str, ...]:
         """The columns that a landed row keeps of the record it came from."""

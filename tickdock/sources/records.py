@@ -16,6 +16,8 @@ from tickdock.stores.locations import Location
 
 # A backlog of files is worked off in batches of this size, which bounds what a job caches.
 DEFAULT_BATCH_BYTES = 256 * 2**30
+# By default a stream silently passes over files that are a week older than the newest one.
+ANY_AGE = "36500d"
 
 
 class RecordSource(ABC):
@@ -25,12 +27,16 @@ class RecordSource(ABC):
 
     @abstractmethod
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Return the records as a streaming DataFrame."""
+        """Return a streaming DataFrame whose batches :meth:`records_of` takes."""
 
     @abstractmethod
     def scan(self, spark: SparkSession) -> DataFrame:
         """Return the records that exist now, partitioned as they are stored."""
 
+    def records_of(self, batch: DataFrame) -> DataFrame:
+        """Return the records that a batch of the stream stands for; as a rule, its own rows."""
+        return batch
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the records that exist now, ready to be decoded on all cores."""
         return use_all_cores(self.scan(spark), self.position.columns)
@@ -45,9 +51,7 @@ def log_schema(position: Position) -> str:
 def _stream_parquet(
     spark: SparkSession, path: str, schema: str, batch_bytes: int | None
 ) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    # By default Spark silently passes over files that are a week older than the newest one.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if Location(spark, path).is_file():
@@ -81,13 +85,15 @@ class ParquetLog(RecordSource):
 class KafkaLog(RecordSource):
     """Topics of a Kafka cluster. Needs Spark's Kafka connector on the class path.
 
-    ``options`` go to the connector unchanged: credentials, a group id or a slice of offsets.
+    ``group`` is the consumer group to appear as; each job still keeps its own read position.
+    ``options`` go to the connector unchanged: credentials, for instance, or a slice of offsets.
     """
 
     servers: str
     topics: Sequence[str]
     batch_records: int = 1_000_000_000
     options: Mapping[str, str] = field(default_factory=dict)
+    group: str | None = None
     position = LOG_POSITION
 
     def connector_options(self) -> dict[str, str]:
@@ -98,6 +104,7 @@ class KafkaLog(RecordSource):
             "startingOffsets": "earliest",
             # A partition that holds much of the traffic is still read by many tasks.
             "maxRecordsPerPartition": "500000",
+            **({"kafka.group.id": self.group} if self.group else {}),
             **self.options,
         }
 

@@ -38,6 +38,7 @@ class Commits:
 
     def __init__(self, root: Location):
         self.root = root
+        self.listings = root / "_commits"
         self._known_count = 0
 
     def count(self) -> int:
@@ -91,8 +92,13 @@ class Commits:
         folders = filter(_FOLDER_NAME.fullmatch, self.root.names())
         return [(self.root / name).path for name in folders if name not in needed]
 
+    def added_by(self, number: int) -> Commit | None:
+        """Return the change that a listing published, or None if it published a version."""
+        last = self._listed_in(number)[-1]
+        return last if last.name.startswith(f"{number:09d}-{CHANGE}-") else None
+
     def _listing(self, number: int) -> Location:
-        return self.root / "_commits" / f"{number:09d}.json"
+        return self.listings / f"{number:09d}.json"
 
     def _listed_in(self, number: int) -> list[Commit]:
         entries = json.loads(self._listing(number).read_text()) if number else []

@@ -25,8 +25,7 @@ MAX_BROADCAST_WORDS = 500_000
 
 def receipt_notes(position: Position) -> dict[str, str]:
     """Return the ``notes`` of a table layout that keeps receipts."""
-    lane = [field for field in position.schema.split(",") if field.split()[0] in position.lane]
-    return {RECEIPTS: ",".join(["hour bigint", *lane, "word bigint", "bits bigint"])}
+    return {RECEIPTS: f"hour bigint, {position.lane_schema}, word bigint, bits bigint"}
 
 
 def _address(position: Position) -> dict[str, Column]:

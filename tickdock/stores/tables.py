@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickdock.operators.joins import narrowed_to
 from tickdock.stores.commits import CHANGE, VERSION, Commit, Commits
 from tickdock.stores.locations import Location
 
@@ -19,8 +21,8 @@ MIN_BUCKET_BYTES = 512 * 2**10
 MAX_BUCKETS = 65_536
 SMALL_COMMIT_BYTES = 256 * 2**20
 MAX_SMALL_COMMITS = 16
+ROWS = "rows"
 
-_ROWS = "rows"
 _BUCKET = "key_bucket"
 _DEFINITION = "_table.json"
 
@@ -38,6 +40,8 @@ class Layout:
         notes: Schemas of small side tables that are committed together with the rows. Their files
             are kept sorted by the first column, so a filter on it reads little.
         families: The column families of a table of cells.
+        sort_by: A column by which every file is sorted, also after merges, so that a filter on it
+            reads little.
     """
 
     schema: str
@@ -46,6 +50,7 @@ class Layout:
     lookup: Sequence[str] = ()
     notes: Mapping[str, str] = field(default_factory=dict)
     families: Sequence[str] = ()
+    sort_by: str | None = None
 
 
 class Table:
@@ -98,11 +103,17 @@ class Table:
             rows = rows.where(F.col(name) == value)
         return self._folded(rows, live)
 
+    def get_all(self, wanted: DataFrame) -> DataFrame:
+        """Read the keys that occur in ``wanted``. If they are few, no other row is shuffled."""
+        live, keys = self.commits.live(), wanted.select(*self._lookup).distinct()
+        rows = self._folded(narrowed_to(self._scan(live), keys), live)
+        return rows.join(keys, self._lookup, "left_semi")
+
     def append(self, rows: DataFrame, **notes: DataFrame) -> DataFrame:
         """Commit rows that are unique by key, with their notes, and return them as read back."""
         with self.changing() as folder:
             self.write_to(folder, rows, notes)
-        return self.spark.read.schema(self.schema).parquet((folder / _ROWS).path)
+        return self.spark.read.schema(self.schema).parquet((folder / ROWS).path)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Commit rows that may repeat keys, among themselves or of the table."""
@@ -142,6 +153,24 @@ class Table:
         rows = self._folded(self._scan(live).repartition(buckets, *self._lookup), live)
         self._publish_version(live, rows, buckets)
 
+    def compact_with(self, rows: DataFrame, size: int) -> None:
+        """Upsert rows of about ``size`` bytes and compact the table, as a single commit."""
+        live = self.commits.live()
+        buckets = self._bucket_count(size + sum(commit.size for commit in live))
+        both = self._scan(live).union(rows.select(*self.schema.names))
+        folded = self.layout.fold(both.repartition(buckets, *self._lookup))
+        self._publish_version(live, folded, buckets)
+
+    def compact_if_due(self) -> None:
+        """Compact a keyed table once its changes amount to half its compacted version.
+
+        Each row is then rewritten only a few times, however long a job runs.
+        """
+        live = self.commits.live()
+        changed = sum(commit.size for commit in live if not commit.buckets)
+        if self._lookup and 3 * changed >= sum(commit.size for commit in live):
+            self.compact()
+
     @contextmanager
     def changing(self) -> Iterator[Location]:
         """Yield the folder of a change, for :meth:`write_to` and any files that belong with it."""
@@ -157,9 +186,11 @@ class Table:
         if buckets:
             bucketed = rows.withColumn(_BUCKET, _bucket_of(self._lookup, buckets))
             ordered = bucketed.sortWithinPartitions(_BUCKET, *self._lookup)
-            ordered.write.partitionBy(_BUCKET).parquet((folder / _ROWS).path)
+            ordered.write.partitionBy(_BUCKET).parquet((folder / ROWS).path)
+        elif self.layout.sort_by:
+            rows.sortWithinPartitions(self.layout.sort_by).write.parquet((folder / ROWS).path)
         else:
-            rows.write.parquet((folder / _ROWS).path)
+            rows.write.parquet((folder / ROWS).path)
         for name in self.layout.notes:
             if name in notes:
                 notes[name].write.parquet((folder / name).path)
@@ -167,14 +198,19 @@ class Table:
                 (folder / name).make_folder()
 
     def _merge_small_commits(self) -> None:
-        """Keep an endless job from leaving many small files. The newest change stays as it is."""
-        older = (commit for commit in self.commits.live()[:-1] if not commit.buckets)
-        small = [commit for commit in older if commit.size < SMALL_COMMIT_BYTES]
-        if len(small) >= MAX_SMALL_COMMITS:
-            self._merge(small)
+        """Merge commits of like size once there are many, so that an endless job leaves few.
+
+        The newest change stays as it is.
+        """
+        older = [commit for commit in self.commits.live()[:-1] if not commit.buckets]
+        for tier in set(map(_size_tier, older)):
+            alike = [commit for commit in older if _size_tier(commit) == tier]
+            if len(alike) >= MAX_SMALL_COMMITS:
+                self._merge(alike)
 
     def _merge(self, commits: list[Commit]) -> None:
-        self._publish_version(commits, self._folded(self._scan(commits), commits).hint("rebalance"))
+        rows = self._folded(self._scan(commits), commits)
+        self._publish_version(commits, rows.hint("rebalance", *filter(None, [self.layout.sort_by])))
 
     def _publish_version(self, replaced: list[Commit], rows: DataFrame, buckets: int = 0) -> None:
         carried = self.layout.notes if replaced else ()
@@ -188,14 +224,14 @@ class Table:
         for_cores = min(cores, 2 + size // MIN_BUCKET_BYTES)
         return min(MAX_BUCKETS, max(size // BUCKET_BYTES, for_cores))
 
-    def _scan(self, commits: Sequence[Commit], part: str = _ROWS) -> DataFrame:
-        reader = self.spark.read.schema(self.schema if part == _ROWS else self.layout.notes[part])
+    def _scan(self, commits: Sequence[Commit], part: str = ROWS) -> DataFrame:
+        reader = self.spark.read.schema(self.schema if part == ROWS else self.layout.notes[part])
         paths = [(self.commits.folder(commit) / part).path for commit in commits]
         return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _scan_bucket(self, version: Commit, key: Sequence[Column]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.layout.schema}, {_BUCKET} int")
-        rows = reader.parquet((self.commits.folder(version) / _ROWS).path)
+        rows = reader.parquet((self.commits.folder(version) / ROWS).path)
         return rows.where(F.col(_BUCKET) == _bucket_of(key, version.buckets)).drop(_BUCKET)
 
     def _folded(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
@@ -204,6 +240,10 @@ class Table:
         return self.layout.fold(rows).select(*self.schema.names)
 
 
+def _size_tier(commit: Commit) -> int:
+    return math.ceil(math.log(max(1, commit.size / SMALL_COMMIT_BYTES), MAX_SMALL_COMMITS))
+
+
 def _by_first_column(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", rows.columns[0]).sortWithinPartitions(rows.columns[0])
 
@@ -212,11 +252,6 @@ def _bucket_of(key: Sequence[Column | str], buckets: int) -> Column:
     return F.pmod(F.hash(*key), F.lit(buckets))
 
 
-def changes_pattern(table_path: str) -> str:
-    """Return the path from which a file stream can follow the rows appended to a table."""
-    return f"{table_path}/*-{CHANGE}-*/{_ROWS}"
-
-
 class Namespace:
     """A folder that holds tables and the read positions of the jobs that write them."""
 

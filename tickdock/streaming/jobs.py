@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickdock.operators.execution import cached, use_all_cores
+from tickdock.operators.messages import message_text
 from tickdock.sources.records import RecordSource
 from tickdock.stores.layouts import dead_letter_layout
 from tickdock.stores.receipts import RECEIPTS, merge_receipts, receipt_notes, receipts_for
 from tickdock.stores.tables import Layout, Namespace, Table
+from tickdock.streaming.console import print_lines
 
 _LOG = logging.getLogger(__name__)
 
@@ -42,6 +44,8 @@ class StreamJob(ABC):
         self.store = Namespace(spark, target)
         self.tables: list[Table] = []
         self.reads: Table | None = None
+        self._printing = False
+        self._compacting = False
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """Turn a batch into what :meth:`write` needs. It is computed once for all writes."""
@@ -70,6 +74,16 @@ class StreamJob(ABC):
         self.reads = self.open_table(f"{self.name}_reads", layout)
         return self
 
+    def print_messages(self) -> Self:
+        """Also print every message that is delivered, before its batch is stored."""
+        self._printing = True
+        return self
+
+    def keep_compact(self) -> Self:
+        """Compact the job's keyed tables between batches, whenever their changes have piled up."""
+        self._compacting = True
+        return self
+
     def process(self, records: DataFrame) -> None:
         """Prepare and store one batch of records."""
         with cached(self.prepare(use_all_cores(records, self.position.columns))) as batch:
@@ -87,9 +101,13 @@ class StreamJob(ABC):
                 from its earliest record into the same tables.
         """
 
-        def on_batch(records: DataFrame, batch_id: int) -> None:
-            started = time.monotonic()
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            started, records = time.monotonic(), self.source.records_of(batch)
+            if self._printing:
+                print_lines(records.select(message_text()))
             self.process(records)
+            for table in self.tables if self._compacting else ():
+                table.compact_if_due()
             _LOG.info("%s: batch %d took %.1f s", self.name, batch_id, time.monotonic() - started)
 
         checkpoint = self.store.checkpoint(consumer or self.name)
@@ -120,7 +138,7 @@ class StreamJob(ABC):
 
 
 class SingleWriteJob(StreamJob):
-    """A job that reads each batch only once, and so has no use for a cache."""
+    """A job that needs the messages of each batch only once, and so has no use for a cache."""
 
     def process(self, records: DataFrame) -> None:
         if self.reads:

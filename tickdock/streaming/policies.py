@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from abc import abstractmethod
 from enum import StrEnum
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tickdock.operators.execution import cached
 from tickdock.operators.joins import join_lookup
 from tickdock.operators.messages import project_messages
 from tickdock.sources.positions import Position
 from tickdock.sources.records import RecordSource
-from tickdock.streaming.jobs import StreamJob
+from tickdock.stores.tables import Layout
+from tickdock.streaming.jobs import SingleWriteJob, StreamJob
 from tickdock.vocabulary import KEYED_COLUMNS
 
+_LOG = logging.getLogger(__name__)
+
 
 class OnBadRecord(StrEnum):
     """The policy for a record that cannot be landed. A failing store always fails the job."""
@@ -56,12 +61,67 @@ def before_halt(position: Position) -> Column:
     return F.coalesce(F.col(position.counter) < F.col("halted_at"), F.lit(True))
 
 
+class Halts(SingleWriteJob):
+    """Keeps each lane's first bad record, and the last one that a listener has landed.
+
+    As a job, it only judges what is new. A listener runs it before it lands a backlog, so what
+    lands does not depend on the order of the files or on where the batches are cut.
+    """
+
+    def __init__(self, spark: SparkSession, source: RecordSource, target: str, listener: str):
+        super().__init__(spark, source, target)
+        self.name = f"{listener}_halts"
+        layout = Layout(
+            f"""{self.position.lane_schema},
+            halted_at bigint, halt_reason string, last_landed bigint""",
+            key=self.position.lane,
+            fold=lambda rows: rows.groupBy(*self.position.lane).agg(
+                F.min("halted_at").alias("halted_at"),
+                F.min_by("halt_reason", "halted_at").alias("halt_reason"),
+                F.max("last_landed").alias("last_landed"),
+            ),
+        )
+        self.table = self.open_table(self.name, layout)
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return project_messages(records, fields=())
+
+    def write(self, batch: DataFrame) -> None:
+        self.table.append(self.table.padded(first_bad_records(batch, self.position)))
+
+    def read(self) -> DataFrame:
+        """Return the halted lanes. ``overrun`` says that the bad record came after later ones."""
+        overrun = F.coalesce(F.col("last_landed") > F.col("halted_at"), F.lit(False))
+        halted = self.table.read().where(F.col("halted_at").isNotNull())
+        return halted.withColumn("overrun", overrun).drop("last_landed")
+
+    def first(self) -> Row | None:
+        """Return a halted lane, if there is any, and an overrun one before others."""
+        return self.read().orderBy(F.desc("overrun"), *self.position.lane).first()
+
+    def mark(self, records: DataFrame) -> DataFrame:
+        """Apply :func:`with_halts` with the halts known so far."""
+        return with_halts(records, self.read().drop("overrun"), self.position)
+
+    def passing(self, records: DataFrame) -> DataFrame:
+        """Return the records that come before the halts known so far."""
+        return self.mark(records).where(before_halt(self.position)).select(*records.columns)
+
+    def note_landed(self, records: DataFrame) -> None:
+        """Remember how far each lane has landed."""
+        last = F.max(self.position.counter).alias("last_landed")
+        self.table.append(self.table.padded(records.groupBy(*self.position.lane).agg(last)))
+
+
 class MessageListener(StreamJob):
     """A job that lands parsed messages as eight text columns, under a policy for the bad ones.
 
     ``quarantine`` keeps bad records in :attr:`dead_letters`, and ``skip`` passes over them.
-    ``fail`` lands each lane up to its first bad record and then raises :class:`LandingHalted`; the
-    read position stays before that batch until the job is run under another policy.
+
+    ``fail`` lands each lane up to its first bad record, which :attr:`halts` keeps, while the other
+    lanes go on. Every batch logs the halt, and a run that has caught up raises
+    :class:`LandingHalted`. This policy has a read position of its own, so running the job under
+    another one lands what was held back.
     """
 
     def __init__(
@@ -74,6 +134,8 @@ class MessageListener(StreamJob):
         super().__init__(spark, source, target)
         self.on_bad = OnBadRecord(on_bad)
         self.dead_letters = self.open_dead_letters()
+        fails = self.on_bad is OnBadRecord.FAIL
+        self.halts = Halts(spark, source, target, self.name) if fails else None
 
     @abstractmethod
     def land(self, messages: DataFrame) -> None:
@@ -81,24 +143,40 @@ class MessageListener(StreamJob):
 
     def prepare(self, records: DataFrame) -> DataFrame:
         refused_bytes = F.when(F.col("reason").isNotNull(), F.col("msg_value")).alias("msg_value")
-        return project_messages(records).select(
+        return project_messages(self.halts.passing(records) if self.halts else records).select(
             *self.position.origin, *KEYED_COLUMNS, "has_time", "reason", refused_bytes
         )
 
     def write(self, batch: DataFrame) -> None:
-        if self.on_bad is OnBadRecord.FAIL:
-            self._land_or_halt(batch)
+        if self.halts:
+            self._land_until_halts(batch)
             return
         self.land(batch.where(F.col("reason").isNull()))
         if self.on_bad is OnBadRecord.QUARANTINE:
             self.dead_letters.upsert(batch.where(F.col("reason").isNotNull()))
 
-    def _land_or_halt(self, batch: DataFrame) -> None:
-        with cached(first_bad_records(batch, self.position)) as halts:
-            self.land_until_halts(with_halts(batch, halts, self.position))
-            if halt := halts.orderBy(*self.position.lane).first():
-                raise LandingHalted(halt)
-
-    def land_until_halts(self, batch: DataFrame) -> None:
-        """Land the records of :func:`with_halts` that come before the halt of their lane."""
-        self.land(batch.where(before_halt(self.position)))
+    def _land_until_halts(self, batch: DataFrame) -> None:
+        if not batch.where(F.col("reason").isNotNull()).isEmpty():
+            self.halts.write(batch)
+            batch = self.halts.passing(batch)
+        self.halts.note_landed(batch)
+        self.land(batch)
+        if halt := self.halts.first():
+            _LOG.error("%s: %s", self.name, LandingHalted(halt))
+
+    def _raise_if_halted(self) -> Self:
+        if self.halts and (halt := self.halts.first()):
+            raise LandingHalted(halt)
+        return self
+
+    def start(self, every: str | None = None, consumer: str | None = None) -> StreamingQuery:
+        if not self.halts:
+            return super().start(every, consumer)
+        self.halts.run()
+        return super().start(every, f"{consumer or self.name}_strict")
+
+    def run(self, every: str | None = None, consumer: str | None = None) -> Self:
+        return super().run(every, consumer)._raise_if_halted()
+
+    def backfill(self) -> Self:
+        return super().backfill()._raise_if_halted()
