@@ -6,13 +6,17 @@ from datetime import date
 from itertools import groupby, takewhile
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support.builders import DAY_SECONDS, HEARTBEAT_TEXT, frame, moment, quote, rows_of
 from tests.support.comparing import assert_rows, tuples
+from tests.support.failures import fail_once
 from tests.support.plain_python import INVALID, decode
 from tickdock.plans.publishing.chain import SubscribedPublisher, Subscription, run_feed_to_table
 from tickdock.plans.publishing.daily import DailyPublisher
-from tickdock.plans.publishing.relay import relay_published_feed
+from tickdock.plans.publishing.records import PublishedLog
+from tickdock.plans.publishing.relay import BrokerRelay, relay_published_feed
 from tickdock.plans.publishing.skipping import SkippingPublisher, publish_feed_skip_bad
 from tickdock.plans.publishing.stopping import (
     publish_feed_reconnecting,
@@ -134,3 +138,56 @@ def test_each_stage_of_the_chain_resumes_by_itself(spark, feed, target, symbols)
     assert_rows(publisher.log.read().select("frame_no"), [(1,), (3,), (4,)])
     assert_rows(publisher.dead_letters.read().select("frame_no", "reason"), [(2, "malformed")])
     assert_rows(listener.table.read().select("frame_no", "type"), [(3, "quote"), (4, "heartbeat")])
+
+
+class _NotingBroker:
+    """Notes each decoded message with the number of the write and of the task that sent it."""
+
+    def __init__(self):
+        self.sent, self._writes = [], 0
+
+    def append(self, messages):
+        self._writes += 1
+        for task, value in messages.select(F.spark_partition_id(), "value").collect():
+            self.sent.append((self._writes, task, json.loads(value)))
+
+
+@pytest.mark.parametrize("stretch_records", [1000, 8])
+def test_each_session_is_relayed_in_order(spark, feed, target, settings, stretch_records):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = {1: 30, 2: 5, 3: 5, 4: 9}
+    places = [(session, number) for session, size in sizes.items() for number in range(size)]
+    feed.deliver(*(frame(*place, json.dumps({"at": place}), -place[1]) for place in places))
+    log, broker = SkippingPublisher(spark, feed.source, target).run().log, _NotingBroker()
+    BrokerRelay(spark, PublishedLog(log.path), target, broker, stretch_records).run()
+
+    assert len({task for _, task, _ in broker.sent}) > 1
+    for session, size in sizes.items():
+        own = [sent for sent in broker.sent if sent[2]["at"][0] == session]
+        assert [message["at"][1] for _, _, message in own] == list(range(size))
+        assert len({sent[:2] for sent in own}) == -(-size // stretch_records)
+
+
+def test_a_numbered_log_is_relayed_in_its_producers_order(spark, feed, target):
+    opened = [(session, None, 7, QUOTE_TOPIC, moment(-session), None, None) for session in (1, 2)]
+    feed.deliver(frame(1, 1, "3"), frame(2, 1, "1"), frame(2, 70_000, "2"))
+    sessions, broker = rows_of(spark, "feed_sessions", opened), _NotingBroker()
+    log = publish_with_reconnects(spark, feed.source, target, sessions).log
+    BrokerRelay(spark, PublishedLog(log.path), target, broker).run()
+    assert [message for _, _, message in broker.sent] == [1, 2, 3]
+
+
+def test_an_interrupted_publish_is_not_relayed(spark, feed, target, monkeypatch):
+    feed.deliver(frame(1, 1, '{"n": 1}'))
+    publisher, broker = SkippingPublisher(spark, feed.source, target), _NotingBroker()
+    relay = BrokerRelay(spark, PublishedLog(publisher.log.path), target, broker)
+    fail_once(monkeypatch, publisher.log, "write_to", after=True)
+    with pytest.raises(StreamingQueryException, match="interrupted"):
+        publisher.run()
+    relay.run()
+    assert broker.sent == []
+
+    feed.deliver(frame(1, 2, '{"n": 2}'))
+    publisher.run().compact()
+    relay.run()
+    assert [message["n"] for _, _, message in broker.sent] == [1, 2]

@@ -12,7 +12,7 @@ from tickdock.operators.joins import join_lookup
 from tickdock.operators.messages import project_messages
 from tickdock.operators.quotes import pair_name
 from tickdock.plans.landing.keyed import KeyedListener
-from tickdock.plans.publishing.records import addressed, published_log
+from tickdock.plans.publishing.records import PublishedLog, addressed
 from tickdock.session import scratch_folder
 from tickdock.sources.datasets import read_dataset
 from tickdock.sources.records import RecordSource, recorded_feed
@@ -85,7 +85,7 @@ def run_feed_to_table(
 ) -> KeyedListener:
     """Run the publisher and the listener of its log, each from its own read position."""
     publisher = SubscribedPublisher(spark, source, target, symbols, subscription)
-    listener = KeyedListener(spark, published_log(publisher.log.path), target)
+    listener = KeyedListener(spark, PublishedLog(publisher.log.path), target)
     if every:
         run_side_by_side([publisher, listener], every)
     else:

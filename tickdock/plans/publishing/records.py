@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdock.functions.canonical_json import canonical_json
 from tickdock.operators.messages import NOT_OBJECT, decode_messages, message_text
 from tickdock.sources.positions import FRAME_POSITION
-from tickdock.sources.records import ParquetLog
-from tickdock.stores.tables import changes_pattern
+from tickdock.sources.records import ANY_AGE, RecordSource
+from tickdock.stores.commits import Commit, Commits
+from tickdock.stores.locations import Location
+from tickdock.stores.tables import ROWS, Namespace
 
 
 def judge_frames(frames: DataFrame, objects_only: bool) -> DataFrame:
@@ -35,9 +40,35 @@ def readable(published: DataFrame) -> DataFrame:
     return published.withColumns(as_text).drop("log_time")
 
 
-def published_log(table_path: str) -> ParquetLog:
-    """Return a publisher's output as a source for listeners.
+@dataclass(frozen=True)
+class PublishedLog(RecordSource):
+    """A publisher's table as a source. It delivers each committed record once, and no other.
 
-    It may also deliver the files of an interrupted write. Those hold copies, which count once.
+    The stream follows the table's numbered listings, which appear only when a write is complete.
     """
-    return ParquetLog(changes_pattern(table_path), position=FRAME_POSITION)
+
+    path: str
+    batch_commits: int = 1000
+    position = FRAME_POSITION
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        listings = Commits(Location(spark, self.path)).listings
+        listings.make_folder()
+        reader = spark.readStream.options(maxFileAge=ANY_AGE, maxFilesPerTrigger=self.batch_commits)
+        return reader.text(f"{listings.path}/*.json").select("_metadata.file_name")
+
+    def records_of(self, batch: DataFrame) -> DataFrame:
+        commits = Commits(Location(batch.sparkSession, self.path))
+        numbers = (int(name.removesuffix(".json")) for (name,) in batch.collect())
+        return self._rows(commits, filter(None, map(commits.added_by, numbers)))
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        commits = Commits(Location(spark, self.path))
+        return self._rows(commits, commits.live())
+
+    @staticmethod
+    def _rows(commits: Commits, chosen: Iterable[Commit]) -> DataFrame:
+        table = commits.root
+        columns = Namespace(table.spark, table.parent.path).definition(table.name)["columns"]
+        reader = table.spark.read.schema(", ".join(map(" ".join, columns.items())))
+        return reader.parquet(*((commits.folder(commit) / ROWS).path for commit in chosen))

@@ -2,31 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickdock.plans.publishing.records import published_log
+from tickdock.functions.numbers import floor_div
+from tickdock.operators.joins import join_lookup
+from tickdock.plans.publishing.records import PublishedLog
 from tickdock.plans.publishing.skipping import SkippingPublisher
-from tickdock.session import scratch_folder
-from tickdock.sources.records import RecordSource, recorded_feed
+from tickdock.session import materialize, scratch_folder
+from tickdock.sources.records import recorded_feed
 from tickdock.stores.connectors import Connector, kafka_messages
 from tickdock.streaming.jobs import SingleWriteJob
 
+STRETCH_RECORDS = 2**22
+
 
 class BrokerRelay(SingleWriteJob):
-    """Send each record of a log to its topic, at least once, as Spark's Kafka sink promises.
+    """Send each committed record to its topic, at least once, as Spark's Kafka sink promises.
 
-    Each task sends its records in order, but tasks send side by side.
+    The order of sending decides which message wins a key downstream. So one task sends all that a
+    batch has of a session, by ``frame_no``; in a numbered log, all of a producer, by ``send_no``.
+    A sender with more than ``stretch_records`` goes in several stretches, one after the other.
     """
 
     name = "relay"
 
-    def __init__(self, spark: SparkSession, source: RecordSource, target: str, broker: Connector):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: PublishedLog,
+        target: str,
+        broker: Connector,
+        stretch_records: int = STRETCH_RECORDS,
+    ):
         super().__init__(spark, source, target)
         self.broker = broker
+        self.stretch_records = stretch_records
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        sender, turn = F.concat(F.lit("session "), "session_id"), F.col("frame_no")
+        if "send_no" in records.columns:
+            sender = F.coalesce(F.concat(F.lit("producer "), "producer_id"), sender)
+            turn = F.coalesce("send_no", turn)
+        block = floor_div(turn, self.stretch_records)
+        return records.withColumns({"sender": sender, "turn": turn, "block": block})
+
+    def _stretches(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """Yield the first block of every sender, then the second, and so on."""
+        number = F.row_number().over(Window.partitionBy("sender").orderBy("block"))
+        blocks = batch.select("sender", "block").distinct().withColumn("stretch", number)
+        count = blocks.agg(F.max("stretch")).first()[0] or 1
+        if count == 1:
+            yield batch
+            return
+        stored, folder = materialize(blocks, "blocks"), scratch_folder(self.spark, "stretches")
+        placed = join_lookup(batch, stored, ["sender", "block"], "inner", spread_by=["turn"])
+        placed.write.partitionBy("stretch").parquet(folder)
+        for stretch in range(1, count + 1):
+            yield self.spark.read.schema(batch.schema).parquet(f"{folder}/stretch={stretch}")
 
     def write(self, batch: DataFrame) -> None:
-        self.broker.append(kafka_messages(batch.sortWithinPartitions(*self.position.order)))
+        for stretch in self._stretches(batch):
+            in_turn = stretch.repartition("sender").sortWithinPartitions("sender", "turn")
+            self.broker.append(kafka_messages(in_turn))
 
 
 def relay_published_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,5 +77,5 @@ def relay_published_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark, "relay")
     publisher = SkippingPublisher(spark, recorded_feed(data_dir), target).run()
     broker = Connector("parquet", {"path": f"{target}/broker"})
-    BrokerRelay(spark, published_log(publisher.log.path), target, broker).run()
+    BrokerRelay(spark, PublishedLog(publisher.log.path), target, broker).run()
     return broker.read(spark).withColumns({c: F.col(c).cast("string") for c in ("key", "value")})

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickdock.functions.numbers import floor_div
+from tickdock.functions.times import HOUR
 from tickdock.operators.execution import use_all_cores
-from tickdock.operators.joins import join_lookup
-from tickdock.operators.ordered import even_slices, in_order, row_number
+from tickdock.operators.ordered import counter_block, in_order, sum_before
 from tickdock.plans.publishing.records import addressed, judge_frames, readable, rewritten
-from tickdock.session import scratch_folder
+from tickdock.session import materialize, scratch_folder
 from tickdock.sources.datasets import read_dataset
 from tickdock.sources.positions import FRAME_POSITION
 from tickdock.sources.records import RecordSource, recorded_feed
 from tickdock.stores.layouts import log_layout
-from tickdock.stores.receipts import append_once
+from tickdock.stores.receipts import append_once, receipt_notes, receipts_for, unseen
 from tickdock.stores.tables import Layout, Namespace, Table
 from tickdock.streaming.policies import before_halt, first_bad_records, with_halts
 from tickdock.vocabulary import PRICE_TOPIC, QUOTE_TOPIC
@@ -29,7 +30,12 @@ ENDED_SESSIONS = Layout(
         F.min_by("halt_reason", "halted_at").alias("halt_reason"),
     ),
 )
-_NUMBERED_LOG = log_layout(FRAME_POSITION, "producer_id bigint", "send_no bigint")
+_BLOCK = ["session_id", "block"]
+_LAST_SENT = "last_sent"
+_NUMBERED_LOG = Layout(
+    log_layout(FRAME_POSITION, "producer_id bigint", "send_no bigint").schema,
+    notes={**receipt_notes(FRAME_POSITION), _LAST_SENT: "producer_id bigint, send_no bigint"},
+)
 
 
 @dataclass(frozen=True)
@@ -66,22 +72,38 @@ def _rewritten_once(frames: DataFrame) -> DataFrame:
     return rewritten(frames.distinct())
 
 
-def _numbered_by_producer(frames: DataFrame, sessions: DataFrame, sent: DataFrame) -> DataFrame:
-    """Number the frames in their producers' order of sending, after those already ``sent``."""
-    owners = sessions.select("session_id", "producer_id", "opened_at")
-    owned = join_lookup(frames, owners, ["session_id"], "left", spread_by=["frame_no"]).select(
-        *frames.columns,
-        "producer_id",
-        F.coalesce(F.unix_micros("opened_at"), F.lit(0)).alias("opened"),
+def _send_numbers(frames: DataFrame, sessions: DataFrame, sent: DataFrame) -> DataFrame:
+    """For each ``block`` of a session, count what its producer has published ``before`` it.
+
+    Only positions are read, and the running total goes over one row for each block.
+    """
+    sizes = frames.groupBy(*_BLOCK).agg(F.count_distinct("frame_no").alias("frames"))
+    opened = F.unix_micros("opened_at").alias("opened")
+    counted = in_order(
+        sizes.join(sessions.select("session_id", "producer_id", opened), "session_id"),
+        ["producer_id"],
+        ["opened", *_BLOCK],
+        floor_div(F.col("opened"), HOUR),
+        before=sum_before(F.col("frames")),
     )
-    order = ["opened", "session_id", "frame_no"]
-    numbered = in_order(
-        owned.distinct(), ["producer_id"], order, even_slices(owned, order), place=row_number()
+    earlier = sent.groupBy("producer_id").agg(F.max("send_no").alias("earlier"))
+    before = F.coalesce("earlier", F.lit(0)) + F.col("before")
+    continued = counted.join(earlier, "producer_id", "left").withColumn("before", before)
+    return materialize(continued.select(*_BLOCK, "producer_id", "before", "frames"), "send-numbers")
+
+
+def _publish_numbered(log: Table, fresh: DataFrame, sessions: DataFrame) -> None:
+    frames = fresh.withColumn("block", counter_block(F.col("frame_no")))
+    starts = _send_numbers(frames, sessions, log.read_note(_LAST_SENT))
+    place = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("frame_no"))
+    placed = frames.repartition(*_BLOCK).distinct().withColumn("place", place)
+    numbered = placed.join(starts, _BLOCK, "left")
+    last_sent = F.max(F.col("before") + F.col("frames")).alias("send_no")
+    log.append(
+        rewritten(numbered.withColumn("send_no", F.col("before") + F.col("place"))),
+        receipts=receipts_for(fresh, FRAME_POSITION),
+        last_sent=starts.groupBy("producer_id").agg(last_sent),
     )
-    last_sent = sent.groupBy("producer_id").agg(F.max("send_no").alias("last_sent"))
-    continued = join_lookup(numbered, last_sent, ["producer_id"], "left", spread_by=["place"])
-    send_no = F.coalesce("last_sent", F.lit(0)) + F.col("place")
-    return continued.withColumn("send_no", F.when(F.col("producer_id").isNotNull(), send_no))
 
 
 def publish_with_reconnects(
@@ -99,12 +121,9 @@ def publish_with_reconnects(
     store = Namespace(spark, target)
     log = store.table("published", _NUMBERED_LOG)
     ended = store.table("ended_sessions", ENDED_SESSIONS)
-    append_once(
-        log,
-        addressed(_frames_before_halts(spark, source, ended), topic),
-        FRAME_POSITION,
-        lambda fresh: rewritten(_numbered_by_producer(fresh, sessions, log.read())),
-    )
+    frames = addressed(_frames_before_halts(spark, source, ended), topic)
+    if (fresh := unseen(log, frames, FRAME_POSITION)) is not None:
+        _publish_numbered(log, fresh, sessions)
     return Publication(log, ended)
 
 
