@@ -1,6 +1,7 @@
 """What the listeners do beyond their result. The broken messages are made up for the tests."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,7 @@ from tickdock.plans.landing.wide import WideColumnListener
 from tickdock.sources.records import recorded_log
 from tickdock.stores.rolling import RollingPolicy
 from tickdock.streaming.jobs import JobsFailed, run_side_by_side
+from tickdock.streaming.policies import LandingHalted
 from tickdock.vocabulary import QUOTE_TOPIC
 
 
@@ -50,7 +52,7 @@ def test_lenient_policies_go_on_after_a_bad_record(spark, log, target, policy, r
 def test_the_fail_policy_halts_one_partition_and_loses_nothing(spark, log, target):
     log.deliver(record(0, quote(0)), record(1, "[]"), record(2, quote(2)), record(5, quote(5), 1))
     strict = KeyedListener(spark, log.source, target, on_bad="fail")
-    with pytest.raises(StreamingQueryException, match="halted_at=1, halt_reason=not_object"):
+    with pytest.raises(LandingHalted, match="halted_at=1, halt_reason=not_object"):
         strict.run()
     assert_rows(strict.table.read().select("log_offset"), [(0,), (5,)])
 
@@ -58,6 +60,31 @@ def test_the_fail_policy_halts_one_partition_and_loses_nothing(spark, log, targe
     assert_rows(lenient.table.read().select("log_offset"), [(0,), (2,), (5,)])
 
 
+@pytest.mark.parametrize("batch_bytes", [None, 1])
+def test_the_fail_policy_lands_the_same_in_batches_of_any_size(spark, log, target, batch_bytes):
+    for row in (record(0, quote(0)), record(5, quote(5)), record(1, "[]"), record(7, quote(7), 1)):
+        log.deliver(row)
+    strict = KeyedListener(spark, replace(log.source, batch_bytes=batch_bytes), target, "fail")
+    with pytest.raises(LandingHalted, match="halted_at=1, .* overrun=False"):
+        strict.run()
+    assert_rows(strict.table.read().select("partition_no", "log_offset"), [(0, 0), (1, 7)])
+
+
+def test_an_endless_job_goes_on_with_healthy_partitions_and_reports_an_overrun(spark, log, target):
+    strict = KeyedListener(spark, log.source, target, on_bad="fail").keep_compact()
+    running = strict.start("50 milliseconds")
+    try:
+        log.deliver(record(5, quote(5)))
+        running.processAllAvailable()
+        log.deliver(record(1, "[]"), record(6, quote(6)), record(7, quote(7), partition=1))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(strict.table.read().select("log_offset"), [(5,), (7,)])
+    assert_rows(strict.halts.read(), [(QUOTE_TOPIC, 0, 1, "not_object", True)])
+    assert [bool(commit.buckets) for commit in strict.table.commits.live()] == [True]
+
+
 def test_a_batch_whose_cache_is_lost_between_writes_is_computed_again(spark, log, target):
     class LosesItsCache(KeyedListener):
         def land(self, messages):
@@ -124,7 +151,8 @@ def test_a_stop_between_the_two_writes_leaves_both_targets_whole(spark, log, tar
 def test_rolled_files_hold_every_record_and_respect_the_policy(spark, awkward_data):
     files = roll_text_files(spark, awkward_data).collect()
     records = recorded_log(awkward_data, QUOTE_TOPIC).scan(spark).dropna(subset="msg_value")
-    assert sum(file.lines for file in files) == records.distinct().count()
+    texts = [row.msg_value + b"\n" for row in records.distinct().collect()]
+    assert sum(file.lines for file in files) == sum(len(text.splitlines()) for text in texts)
     ages = [(file.last_time - file.first_time).total_seconds() for file in files]
     assert max(ages) <= RollingPolicy.max_age_seconds
 

@@ -34,6 +34,7 @@ def _closed_files(files):
     paths = [root / entry.file_path for entry in listing]
     assert paths == sorted(Path(files.folder.path).glob("*/part-*"))
     assert [path.stat().st_size for path in paths] == [entry.bytes for entry in listing]
+    assert [len(path.read_bytes().splitlines()) for path in paths] == [e.lines for e in listing]
     return [(path.read_text(), entry.closed_by) for path, entry in zip(paths, listing)]
 
 
@@ -73,7 +74,7 @@ def test_the_open_file_grows_over_batches_and_is_finished_after_a_crash(opened,
 
 
 def test_files_that_were_staged_but_not_moved_appear_after_a_restart(opened, lines, monkeypatch):
-    fail_once(monkeypatch, rolling, "finish_text_files")
+    fail_once(monkeypatch, rolling, "move_files")
     with pytest.raises(InterruptedError):
         opened().write(lines({0: "a"}), keep_open=False)
     restarted = opened()
@@ -83,7 +84,7 @@ def test_files_that_were_staged_but_not_moved_appear_after_a_restart(opened, lin
 
 def test_a_move_that_got_as_far_as_the_copy_does_not_block_a_restart(opened, lines, monkeypatch):
     files = opened()
-    fail_once(monkeypatch, rolling, "finish_text_files")
+    fail_once(monkeypatch, rolling, "move_files")
     with pytest.raises(InterruptedError):
         files.write(lines({0: "a"}), keep_open=False)
     (files.folder / "2024-03-01--00/part-0000-1-0").write_text("a\n")
@@ -95,3 +96,19 @@ def test_a_line_keeps_its_byte_order_mark_at_the_start_of_a_file(opened, lines):
     files = opened()
     files.write(lines({0: "\ufeffa", 1: "\ufeffb"}), keep_open=False)
     assert sorted(row.line for row in files.read_lines().collect()) == ["\ufeffa", "\ufeffb"]
+
+
+def test_a_late_batch_leaves_the_active_file_open(opened, lines):
+    files = opened()
+    for texts in ({1000: "a"}, {100: "late"}, {1001: "b\r\nc"}):
+        files.write(lines(texts), keep_open=True)
+    files.close()
+    assert _closed_files(files) == [("late\n", "idle"), ("a\nb\nc\n", "stop")]
+
+
+def test_the_text_is_shuffled_once_and_copies_go_in_that_shuffle(opened, lines, written_plans):
+    files, batch = opened(), lines({0: "a", 1: "b"})
+    files.write(batch.union(batch), keep_open=False)
+    assert _closed_files(files) == [("a\nb\n", "stop")]
+    [plan] = (plan for plan in written_plans if "MapInArrow" in plan)
+    assert plan.partition("MapInArrow")[2].count("Exchange hashpartitioning") == 1

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickdock.operators.copies import without_copies
 from tickdock.operators.messages import message_text
 from tickdock.plans.landing.documents import position_id
 from tickdock.session import scratch_folder
@@ -41,7 +42,7 @@ class TextFileListener(StreamJob):
 
     def prepare(self, records: DataFrame) -> DataFrame:
         valued = records.where(F.col("msg_value").isNotNull())
-        return valued.select(*self.position.origin, message_text().alias("line")).distinct()
+        return valued.select(*self.position.origin, message_text().alias("line"))
 
     def write(self, batch: DataFrame) -> None:
         self.files.write(batch, keep_open=self._endless)
@@ -85,8 +86,11 @@ class FilesAndDocumentsListener(TextFileListener):
 
     def write(self, batch: DataFrame) -> None:
         super().write(batch)
-        documents = batch.withColumns({"id": position_id(self.position), "value": F.col("line")})
-        append_once(self.documents, documents, self.position)
+        append_once(self.documents, batch, self.position, self._as_documents)
+
+    def _as_documents(self, fresh: DataFrame) -> DataFrame:
+        document = {"id": position_id(self.position), "value": F.col("line")}
+        return without_copies(fresh, self.position).withColumns(document)
 
 
 def roll_text_files(spark: SparkSession, data_dir: str) -> DataFrame:

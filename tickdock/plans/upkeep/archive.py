@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickdock.functions.numbers import floor_div, floor_to
 from tickdock.operators.execution import cached
+from tickdock.operators.joins import join_lookup
 from tickdock.operators.latest import latest
 from tickdock.operators.messages import project_messages
-from tickdock.operators.ordered import even_slices, in_order, row_number
+from tickdock.operators.ordered import even_slices, in_order, sum_before
 from tickdock.plans.landing.keyed import KeyedListener
 from tickdock.session import materialize, scratch_folder
 from tickdock.sources.datasets import read_dataset
@@ -20,12 +22,14 @@ from tickdock.stores.commits import VERSION, Commits
 from tickdock.stores.layouts import dead_letter_layout, keyed_layout
 from tickdock.stores.locations import Location
 from tickdock.stores.tables import Layout, Namespace, Table
-from tickdock.stores.text_files import finish_text_files, stage_text_files
+from tickdock.stores.text_files import write_text_files
 from tickdock.vocabulary import KEYED_COLUMNS
 
 UNFINISHED_SUFFIX = ".inprogress"
 LINES_PER_FILE = 1_000_000
 
+_STRETCHES_PER_FILE = 16
+_NUMBERED = ("folder_day", "day_line_no", "line")
 _UNFINISHED = Layout("file_path string, lines bigint")
 
 
@@ -105,6 +109,32 @@ def _check_line_counts(finished: DataFrame, written: Location) -> None:
         raise OSError(f"The compacted folder {wrong.folder} is short of {wrong.lacking} lines.")
 
 
+def _in_daily_files(finished: DataFrame, lines_per_file: int) -> DataFrame:
+    """Number each day's lines, and sort them into files of about ``lines_per_file``.
+
+    Stretches of the source files are placed by their sizes alone, so the text is shuffled once.
+    """
+    stretch = floor_div(F.col("line_no"), max(1, lines_per_file // _STRETCHES_PER_FILE))
+    lines, order = finished.withColumn("stretch", stretch), ["file_path", "stretch"]
+    sizes = materialize(lines.groupBy(*order).count(), "stretches")
+    placed = in_order(
+        sizes.withColumn("folder_day", _day_of_folder()),
+        ["folder_day"],
+        order,
+        even_slices(sizes, order),
+        before=sum_before(F.col("count")),
+    )
+    first_line = floor_to(F.col("before"), lines_per_file) + 1
+    file_name = F.format_string("%s/from-%015d.txt", _daily_folder(F.col("folder_day")), first_line)
+    placed = materialize(placed.withColumn("file_name", file_name), "stretches")
+
+    in_file = Window.partitionBy("file_name").orderBy(*LINE_POSITION.order)
+    day_line_no = F.first("before").over(in_file) + F.row_number().over(in_file)
+    assigned = join_lookup(lines, placed, order, "inner", spread_by=["line_no"])
+    numbered = assigned.withColumns({"day_line_no": day_line_no, "line": F.col("line_text")})
+    return numbered.select("file_name", *_NUMBERED)
+
+
 def compact_archive(
     lines: DataFrame, target: str, lines_per_file: int = LINES_PER_FILE
 ) -> CompactArchive:
@@ -115,25 +145,12 @@ def compact_archive(
     """
     store = Namespace(lines.sparkSession, target)
     finished = lines.where(~is_unfinished())
-    order = LINE_POSITION.order
-    numbered = in_order(
-        finished.withColumn("folder_day", _day_of_folder()),
-        ["folder_day"],
-        order,
-        even_slices(finished, order),
-        day_line_no=row_number(),
-    )
-    numbered = materialize(numbered.select("folder_day", "day_line_no", "line_text"), "day-lines")
-
-    line_index = F.col("day_line_no") - 1
-    first_line = line_index - line_index % lines_per_file + 1
-    file_name = F.format_string("%s/from-%015d.txt", _daily_folder(F.col("folder_day")), first_line)
-    files = numbered.withColumns({"file_name": file_name, "line": F.col("line_text")})
+    files = _in_daily_files(finished, lines_per_file)
     commits = Commits(store.root / "daily_archive")
     with commits.writing(VERSION, replaces=commits.live()) as version:
         (version / "days").make_folder()
-        stage_text_files(files, ["day_line_no"], version / "staged")
-        finish_text_files(version / "staged", version / "days")
+        written = write_text_files(files, (version / "days").uri(), *_NUMBERED)
+        numbered = materialize(written.withColumnRenamed("line", "line_text"), "day-lines")
         _check_line_counts(finished, version / "days")
 
     unfinished = store.table("unfinished_files", _UNFINISHED)

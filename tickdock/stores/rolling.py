@@ -22,12 +22,13 @@ from tickdock.session import written_to
 from tickdock.sources.positions import Position
 from tickdock.stores.locations import Location
 from tickdock.stores.receipts import receipt_notes, receipts_for, unseen
-from tickdock.stores.tables import Layout, Namespace
-from tickdock.stores.text_files import finish_text_files, stage_text_files
+from tickdock.stores.tables import ROWS, Layout, Namespace
+from tickdock.stores.text_files import move_files, write_text_files
 
 FOLDER_NAME = "sink.log"
 
 _HOUR_SECONDS = 3600
+_ALL_MOVED = "_all_moved"
 _LISTING = """
     file_path string, lines bigint, bytes bigint, first_time timestamp, last_time timestamp,
     closed_by string"""
@@ -97,10 +98,21 @@ def _file_stem(commit_no: int) -> Column:
     return F.format_string(f"%s--%02d/part-%04d-{commit_no}-", day, hour, second)
 
 
-def _listed(closed: DataFrame) -> DataFrame:
-    files = closed.groupBy("file_name", "closed_by").agg(
-        F.count("*").alias("lines"),
-        F.sum(_line_bytes()).alias("bytes"),
+def _stage(closed: DataFrame, position: Position, staging: Location) -> DataFrame:
+    """Return the listing of the lines' files. Computing it writes them, with a single shuffle."""
+    breaks = F.regexp_count(F.concat("line", F.lit("\n")), F.lit(r"\r\n?|\n"))
+    in_file = Window.partitionBy("file_name").orderBy(*position.order)
+    record = F.struct(*position.columns)
+    ordered = (
+        closed.withColumn("is_copy", F.lag(record).over(in_file).eqNullSafe(record))
+        .where(~F.col("is_copy"))
+        .select("file_name", "closed_by", "log_time", "line")
+        .withColumns({"lines": breaks, "bytes": _line_bytes()})
+    )
+    written = write_text_files(ordered, staging.uri(), *ordered.drop("line").columns)
+    files = written.groupBy("file_name", "closed_by").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("bytes").alias("bytes"),
         F.min("log_time").alias("first_time"),
         F.max("log_time").alias("last_time"),
     )
@@ -128,7 +140,7 @@ class RollingFiles:
         return self.folder.spark.read.text(self.folder.path, recursiveFileLookup=True).toDF("line")
 
     def write(self, lines: DataFrame, keep_open: bool) -> None:
-        """Add the ``line`` of each distinct record that has not been written before."""
+        """Add the ``line`` of each record that has not been written before, once."""
         with self._lock:
             held = self._recover()
             fresh = unseen(self.listing, lines, self.position)
@@ -137,7 +149,6 @@ class RollingFiles:
             fresh = fresh.select(*self.position.origin, "line")
             self._roll(
                 fresh if held is None else fresh.unionByName(held),
-                clock=_newest_second(lines),
                 close_as=None if keep_open else "stop",
                 receipts=receipts_for(lines, self.position),
             )
@@ -148,7 +159,7 @@ class RollingFiles:
         with self._lock:
             held = self._recover()
             if held is not None:
-                self._roll(held, clock=_newest_second(held), close_as=reason)
+                self._roll(held, close_as=reason)
 
     def close_if_idle(self) -> None:
         """Close the open file if no line has come for the idle time, by the wall clock."""
@@ -167,36 +178,45 @@ class RollingFiles:
         if not live:
             return None
         folder = self.listing.commits.folder(live[-1])
-        finish_text_files(folder / "staged", self.folder)
+        self._publish(folder)
         if not (folder / "open").exists():
             return None
         schema = f"{self.position.origin_schema}, line string"
         held = folder.spark.read.schema(schema).parquet((folder / "open").path)
         return None if held.isEmpty() else held
 
-    def _assign_files(self, lines: DataFrame, clock: int | None, folder: Location) -> DataFrame:
-        """Add to each line its ``file_name``, and what that file is ``closed_by``."""
-        timed = lines.withColumn("second", F.unix_seconds("log_time"))
-        seconds = timed.groupBy("second").agg(F.sum(_line_bytes()).alias("bytes"))
-        plan = plan_files(seconds, self.policy, clock)
+    def _publish(self, folder: Location) -> None:
+        """Move a commit's staged files into place, unless that has been done."""
+        staging = folder / "staged"
+        if staging.exists() and not (staging / _ALL_MOVED).exists():
+            listed = folder.spark.read.schema(_LISTING).parquet((folder / ROWS).path)
+            names = listed.select(F.substr("file_path", F.lit(len(FOLDER_NAME) + 2)))
+            move_files(names, staging.uri(), self.folder.uri())
+            (staging / _ALL_MOVED).touch()
+
+    def _plan(self, timed: DataFrame, folder: Location) -> DataFrame:
+        """Store :func:`plan_files` for the lines. Only their positions and sizes are shuffled."""
+        sizes = timed.select(*self.position.columns, "second", _line_bytes().alias("bytes"))
+        seconds = sizes.distinct().groupBy("second").agg(F.sum("bytes").alias("bytes"))
+        # The open file's lines are among these, so a late batch cannot turn the clock back.
+        plan = plan_files(seconds, self.policy, clock=_newest_second(timed))
         named = plan.withColumn("stem", _file_stem(self.listing.commits.count() + 1)).drop("opened")
-        stored = written_to(named, (folder / "plan").path)
-        placed = join_lookup(timed, stored, ["second"], "inner", spread_by=self.position.columns)
-        writer = F.pmod(F.xxhash64(*self.position.columns), F.col("writers"))
-        return placed.withColumn("file_name", F.concat("stem", writer))
-
-    def _roll(
-        self, lines: DataFrame, clock: int | None, close_as: str | None, **notes: DataFrame
-    ) -> None:
-        """Commit the lines as files. Without ``close_as``, the one open at ``clock`` stays so."""
-        is_closed = F.col("closed_by").isNotNull()
+        return written_to(named, (folder / "plan").path)
+
+    def _roll(self, lines: DataFrame, close_as: str | None, **notes: DataFrame) -> None:
+        """Commit the lines as files. Without ``close_as``, the newest stays open if it may."""
+        timed = lines.withColumn("second", F.unix_seconds("log_time"))
+        is_open, record = F.col("closed_by").isNull(), self.position.columns
         with self.listing.changing() as folder:
-            assigned = self._assign_files(lines, clock, folder).withColumn(
-                "closed_by", F.coalesce("closed_by", F.lit(close_as))
-            )
-            if close_as is None:
-                still_open = assigned.where(~is_closed).select(*lines.columns)
+            plan = self._plan(timed, folder)
+            if close_as:
+                plan = plan.fillna({"closed_by": close_as})
+            else:
+                opened = F.lit(plan.where(is_open).agg(F.min("second")).first()[0])
+                still_open = timed.where(F.col("second") >= opened).drop("second")
                 still_open.write.parquet((folder / "open").path)
-            stage_text_files(assigned.where(is_closed), self.position.order, folder / "staged")
-            self.listing.write_to(folder, _listed(assigned.where(is_closed)), notes)
-        finish_text_files(folder / "staged", self.folder)
+            closed = join_lookup(timed, plan.where(~is_open), ["second"], "inner", spread_by=record)
+            writer = F.pmod(F.xxhash64(*record), F.col("writers"))
+            named = closed.withColumn("file_name", F.concat("stem", writer))
+            self.listing.write_to(folder, _stage(named, self.position, folder / "staged"), notes)
+        self._publish(folder)

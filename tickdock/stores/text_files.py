@@ -1,52 +1,60 @@
-"""Write text files under names of the job's own choosing."""
+"""Write text files under names of the job's own choosing. The driver does no work for any file."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+import codecs
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 
-from tickdock.stores.locations import Location
+from tickdock.functions.workers import send_with_tasks
+from tickdock.stores.task_files import TaskFolder
 
-_BYTE_ORDER_MARK = "\ufeff"
-_PARALLEL_MOVES = 8
+send_with_tasks(__name__)
 
 
-def stage_text_files(lines: DataFrame, order: Sequence[str], staging: Location) -> None:
-    """Write one file for each ``file_name``, holding its values of ``line`` in ``order``.
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches wherever the file changes."""
+    for batch in batches:
+        ends = pc.run_end_encode(batch["file_name"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
 
-    A file is written by one task, so the caller must bound the size of each.
+
+def _written(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    folder = TaskFolder(folder_uri)
+    for name, pieces in groupby(_pieces(batches), lambda piece: piece["file_name"][0].as_py()):
+        with folder.new_file(name) as file:
+            for number, piece in enumerate(pieces):
+                content = b"\n".join([*piece["line"].cast(pa.large_binary()).to_pylist(), b""])
+                # Readers drop a byte order mark at the start, so a line's own needs one in front.
+                if number == 0 and content.startswith(codecs.BOM_UTF8):
+                    file.write(codecs.BOM_UTF8)
+                file.write(content)
+                yield piece
+
+
+def write_text_files(lines: DataFrame, folder_uri: str, *passed_on: str) -> DataFrame:
+    """Write each ``line`` to its ``file_name``, as the returned ``passed_on`` columns are computed.
+
+    The lines of a file must lie together in one partition, in their order, so the caller has to
+    bound the size of each file. A task that runs again replaces its files.
     """
-    place = F.row_number().over(Window.partitionBy("file_name").orderBy(*order))
-    # Readers drop a byte order mark at the start of a file, so a line's own needs one in front.
-    needs_mark = (F.col("place") == 1) & F.col("line").startswith(_BYTE_ORDER_MARK)
-    line = F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
-    ordered = lines.withColumn("place", place).select("file_name", line.alias("line"))
-    ordered.write.option("maxRecordsPerFile", 0).partitionBy("file_name").text(staging.path)
 
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (piece.select(passed_on) for piece in _written(batches, folder_uri))
 
-def _move(staged: Location, final: Location) -> None:
-    # An object store moves by copying, so an interrupted move can leave the file in both places.
-    if not (final.exists() and final.size() == staged.size()):
-        staged.move_to(final)
+    return lines.mapInArrow(write, lines.select(*passed_on).schema)
 
 
-def finish_text_files(staging: Location, target: Location) -> None:
-    """Move the files that are still staged to their names below ``target``.
+def move_files(names: DataFrame, source_uri: str, target_uri: str) -> None:
+    """Move the files that a single column names. After an interruption it moves the rest."""
 
-    Each file appears whole, and calling this again after an interruption moves the rest.
-    """
-    all_moved = staging / "_all_moved"
-    if not staging.exists() or all_moved.exists():
-        return
-    staged = staging.spark.read.text(staging.path, recursiveFileLookup=True).inputFiles()
-    sources = [Location(staging.spark, unquote(address)) for address in staged]
-    targets = [target / unquote(file.parent.name.partition("=")[2]) for file in sources]
-    folders = {file.parent.path: file.parent for file in targets}
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(Location.make_folder, folders.values()))
-        list(pool.map(_move, sources, targets))
-    all_moved.touch()
+    def move(rows: Iterator[Row]) -> None:
+        source, target = TaskFolder(source_uri), TaskFolder(target_uri)
+        for (name,) in rows:
+            source.move(name, target)
+
+    names.repartition(names.sparkSession.sparkContext.defaultParallelism).foreachPartition(move)
