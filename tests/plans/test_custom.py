@@ -1,20 +1,25 @@
 """A user's own function and sink."""
 
 import json
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.builders import record
+from tests.support.comparing import assert_rows
+from tests.support.failures import fail_once
 from tickdock.plans.landing.custom import CustomListener
+from tickdock.streaming.sinks import ParquetFolderSink
 
 
 def _journal_sink(folder: Path):
     """Return a sink that notes its calls, and fails while the file ``broken`` exists."""
 
     class JournalSink:
-        def open(self):
+        def open(self, batch_no, part_no):
             self.records = []
 
         def write(self, written):
@@ -70,3 +75,21 @@ def test_a_failing_sink_fails_the_run_and_gets_the_batch_again(listener, log, tm
     (tmp_path / "broken").unlink()
     listener.run()
     assert _stored(tmp_path) == [(0, ["a"])]
+
+
+def test_a_stop_between_delivery_and_receipt_doubles_nothing(
+    spark, log, target, tmp_path, monkeypatch
+):
+    folder = tmp_path / "sink"
+    sink = partial(ParquetFolderSink, folder.as_uri(), pa.schema({"log_offset": "int64"}))
+    listener = CustomListener(spark, log.source, target, lambda text: text, "string", sink)
+    for first in (0, 5):
+        log.deliver(*(record(offset, "a") for offset in range(first, first + 5)))
+    fail_once(monkeypatch, listener.deliveries, "append")
+    with pytest.raises(StreamingQueryException, match="interrupted"):
+        listener.run()
+    assert spark.read.parquet(str(folder)).count() == 10
+
+    log.deliver(record(9, "a"), record(10, "a"))
+    listener.run(consumer="with other batches").run()
+    assert_rows(spark.read.parquet(str(folder)), zip(range(11)))

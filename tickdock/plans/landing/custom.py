@@ -27,7 +27,7 @@ class CustomListener(StreamJob):
 
     The sink finds the result, of ``result_type``, under ``mapped``. It does not get repeated rows
     or records of batches that it has finished. If it fails, the run fails, and the next hands it
-    that batch again. :attr:`deliveries` has the size of every finished batch.
+    that batch again, in the same parts. :attr:`deliveries` has the size of every finished batch.
     """
 
     name = "custom"
@@ -49,15 +49,22 @@ class CustomListener(StreamJob):
 
     def prepare(self, records: DataFrame) -> DataFrame:
         valued = records.where(F.col("msg_value").isNotNull())
-        return valued.select(*self.position.origin, message_text().alias("text")).distinct()
+        return valued.select(*self.position.origin, message_text().alias("text"))
 
     def write(self, batch: DataFrame) -> None:
         append_once(self.deliveries, batch, self.position, self._deliver)
 
     def _deliver(self, fresh: DataFrame) -> DataFrame:
-        mapped = fresh.select(*self.position.columns, self.function("text").alias("mapped"))
-        deliver(mapped, self.make_sink)
-        return fresh.agg(F.count("*").alias("records"))
+        batch_no = self.deliveries.read().count() + 1
+        # A batch that comes again must fall into the same parts, even on another cluster.
+        note = self.store.root / f"_{self.name}_parts" / str(batch_no)
+        if not (again := note.exists()):
+            cores = self.spark.sparkContext.defaultParallelism
+            note.write_text(str(max(cores, fresh.rdd.getNumPartitions())))
+        parts = fresh.repartition(int(note.read_text()), *self.position.columns).distinct()
+        mapped = parts.select(*self.position.columns, self.function("text").alias("mapped"))
+        deliver(mapped, self.make_sink, batch_no, again)
+        return fresh.agg(F.count_distinct(*self.position.columns).alias("records"))
 
 
 def custom_map_and_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +81,5 @@ def custom_map_and_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         result_type="string",
         make_sink=partial(ParquetFolderSink, folder.uri(), stored),
     ).run()
-    # A task that ran twice has left two files with equal rows.
     reader = spark.read.schema("partition_no int, log_offset bigint, mapped string")
-    return reader.parquet(folder.path).distinct()
+    return reader.parquet(folder.path)

@@ -1,27 +1,29 @@
 """Sinks that a user writes in Python and that take one record at a time."""
 
 import itertools
-import uuid
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from typing import Any, Protocol
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tickdock.functions.workers import send_with_tasks
+from tickdock.stores.task_files import TaskFolder
 
 send_with_tasks(__name__)
 
 
 class RecordSink(Protocol):
-    """Receives the records of one task, on an executor.
+    """Receives the records of one part of a batch, on an executor.
 
-    A task that is lost runs again, so a sink should store each record under its position.
+    After a lost task or a stop, a part comes again under the same two numbers. A sink holds each
+    record once if it lets such a part replace the earlier one, or stores records by position.
     """
 
-    def open(self) -> None:
+    def open(self, batch_no: int, part_no: int) -> None:
         """Get ready for many records, for instance by connecting."""
 
     def write(self, record: dict[str, Any]) -> None:
@@ -31,16 +33,21 @@ class RecordSink(Protocol):
         """Release what :meth:`open` took. ``error`` is what ended the task early, if anything."""
 
 
-def deliver(records: DataFrame, make_sink: Callable[[], RecordSink]) -> None:
-    """Hand every record to a sink. Each task that has records makes, opens and closes its own."""
+def deliver(
+    records: DataFrame, make_sink: Callable[[], RecordSink], batch_no: int, again: bool
+) -> None:
+    """Hand each partition to a sink of its own.
+
+    An empty one gets a sink only if the batch comes ``again``, to replace what it held before.
+    """
 
     def feed_sink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        if (first := next(rows, None)) is not None:
+        if (first := list(itertools.islice(rows, 1))) or again:
             sink = make_sink()
-            sink.open()
+            sink.open(batch_no, TaskContext.get().partitionId())
             try:
-                for row in itertools.chain([first], rows):
+                for row in itertools.chain(first, rows):
                     sink.write(row)
             except BaseException as error:
                 sink.close(error)
@@ -57,14 +64,14 @@ class ParquetFolderSink:
     ROWS_PER_GROUP = 65_536
 
     def __init__(self, folder_uri: str, schema: pa.Schema):
-        self.folder_uri = folder_uri.replace("s3a://", "s3://", 1)
+        self.folder_uri = folder_uri
         self.schema = schema
 
-    def open(self) -> None:
-        self._files, folder = pyarrow.fs.FileSystem.from_uri(self.folder_uri)
-        name = f"part-{uuid.uuid4().hex}.parquet"
-        self._hidden, self._final = f"{folder}/_{name}", f"{folder}/{name}"
-        self._writer = pyarrow.parquet.ParquetWriter(self._hidden, self.schema, self._files)
+    def open(self, batch_no: int, part_no: int) -> None:
+        name = f"batch-{batch_no:09d}-part-{part_no:05d}.parquet"
+        self._opened = ExitStack()
+        file = self._opened.enter_context(TaskFolder(self.folder_uri).new_file(name))
+        self._writer = self._opened.enter_context(pyarrow.parquet.ParquetWriter(file, self.schema))
         self._rows: list[dict[str, Any]] = []
 
     def write(self, record: dict[str, Any]) -> None:
@@ -75,9 +82,9 @@ class ParquetFolderSink:
     def close(self, error: BaseException | None) -> None:
         if error is None:
             self._flush()
-        self._writer.close()
-        if error is None:
-            self._files.move(self._hidden, self._final)
+            self._opened.close()
+        else:
+            self._opened.__exit__(type(error), error, error.__traceback__)
 
     def _flush(self) -> None:
         self._writer.write_table(pa.Table.from_pylist(self._rows, self.schema))
