@@ -1,16 +1,28 @@
 """The endless service, with folders of files in place of the broker and the external stores."""
 
 import json
+import re
+from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support.builders import exchange_time, quote, record
-from tests.support.comparing import assert_rows, run_sql
+from tests.support.comparing import assert_rows, run_sql, tuples
+from tickdock.plans.landing import forwarders
+from tickdock.plans.landing.forwarders import (
+    CellForwarder,
+    DocumentAndFileForwarder,
+    DocumentIds,
+    DocumentShape,
+    KeyedForwarder,
+)
 from tickdock.plans.landing.live import ServiceSettings, land_live_topic
 from tickdock.plans.statements import sql_statements
 from tickdock.sources.records import KafkaLog
 from tickdock.stores.connectors import Connector
 from tickdock.stores.databases import HBaseTable, RethinkTable
+from tickdock.stores.folder_database import FolderDatabase
 
 ENVIRONMENT = {
     "KAFKA_BROKER": "broker:9092",
@@ -69,10 +81,77 @@ def test_a_running_listener_forwards_records_as_they_arrive(spark, log, target):
     assert listener.dead_letters.read().count() == 2
 
 
-def test_each_store_is_sent_as_many_rows_as_its_table_would_hold(spark, awkward_data):
+def test_the_stores_end_with_the_content_of_the_librarys_own_tables(spark, awkward_data):
+    held = land_live_topic(spark, awkward_data).collect()
     jobs = {"keyed": "land_keyed_table", "wide": "land_wide_column", "document": "land_documents"}
-    expected = [
-        (f"{store}_store", run_sql(sql_statements()[job], awkward_data).num_rows)
-        for store, job in jobs.items()
-    ]
-    assert_rows(land_live_topic(spark, awkward_data), expected)
+    for store, job in jobs.items():
+        expected = run_sql(sql_statements()[job], awkward_data)
+        names = ["message"] if store == "document" else expected.column_names
+        rows = [json.loads(row.content) for row in held if row.store == f"{store}_store"]
+        assert_rows(expected.select(names), [tuple(map(row.get, names)) for row in rows])
+
+
+def test_group_document_shape_files_and_echo_are_settings(spark, target):
+    chosen = {
+        "SINK_DIR": target,
+        "KAFKA_GROUP": "listeners",
+        "DOCUMENT_STORE_FORMAT": "json",
+        "DOCUMENT_FIELD": "value",
+        "DOCUMENT_IDS": "store",
+        "ROLLING_FILES": "1",
+        "ECHO": "true",
+    }
+    _, documents = ServiceSettings.from_environment(ENVIRONMENT | chosen).listeners(spark)
+    assert documents.source.connector_options()["kafka.group.id"] == "listeners"
+    assert isinstance(documents, DocumentAndFileForwarder) and documents.echo
+    assert documents.shape == DocumentShape("value", DocumentIds.STORE)
+
+
+@pytest.mark.parametrize("kind", [KeyedForwarder, CellForwarder])
+def test_an_older_offset_never_replaces_a_newer_one(spark, log, target, tmp_path, kind):
+    log.deliver(record(7, quote(sequence="oldest", symbol_id="oldest")))
+    log.deliver(record(9, quote(sequence="newest", symbol_id=None)))
+    log.deliver(record(8, quote(sequence="older", symbol_id="older"), partition=1))
+    store, seen = FolderDatabase((tmp_path / "db").as_uri(), kind.columns, kind.key), []
+
+    class Watched(kind):
+        def land(self, messages):
+            super().land(messages)
+            values = {value for row in store.read(spark).collect() for value in row}
+            seen.append(values & {"oldest", "older", "newest"})
+
+    Watched(spark, replace(log.source, batch_bytes=1), target, store).run().run(consumer="replay")
+    final = {"newest"} if kind is KeyedForwarder else {"newest", "older"}
+    assert seen[2:] == [final] * 4
+
+
+@pytest.mark.parametrize("ids", [DocumentIds.PREFIXED, DocumentIds.STORE])
+def test_a_refusal_is_a_dead_letter_but_a_lost_connection_fails_the_run(
+    spark, log, target, tmp_path, monkeypatch, ids
+):
+    outage, printed = tmp_path / "outage", []
+
+    class Unreliable(FolderDatabase):
+        def write(self, client, chunk):
+            if outage.exists():
+                raise ConnectionError("the store is down")
+            return super().write(client, chunk)
+
+    monkeypatch.setattr(forwarders, "print_lines", lambda rows: printed.append(tuples(rows)))
+    store = Unreliable((tmp_path / "db").as_uri(), ("id", "value"), ("id",), max_length=3)
+    shape = DocumentShape("value", ids)
+    listener = DocumentAndFileForwarder(spark, log.source, target, store, shape=shape, echo=True)
+    log.deliver(record(0, "é🙂é"), record(1, "long"), record(2, None), *[record(3, "")] * 2)
+    outage.touch()
+    with pytest.raises(StreamingQueryException, match="the store is down"):
+        listener.run()
+    assert listener.dead_letters.is_new()
+
+    outage.unlink()
+    listener.run().run(consumer="replay")
+    assert_rows(store.read(spark).select("value"), [("é🙂é",), ("",)])
+    made_by_job = [bool(re.fullmatch("msg_[0-9a-f]+", id_)) for id_, _ in tuples(store.read(spark))]
+    assert made_by_job == [ids is DocumentIds.PREFIXED] * 2
+    letters = listener.dead_letters.read().select("log_offset", "reason", "msg_value")
+    assert_rows(letters, [(1, "refused", b"long"), (2, "no_value", None)])
+    assert tuples(listener.files.read_lines()) == printed[-1] == [("",), ("long",), ("é🙂é",)]

@@ -3,10 +3,11 @@
 import sys
 from unittest.mock import MagicMock
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import Row
 
 from tickdock.stores.databases import CassandraTable, Database, HBaseTable, RethinkTable
+from tickdock.stores.layouts import CELL_COLUMNS
 from tickdock.vocabulary import KEYED_COLUMNS
 
 
@@ -20,6 +21,12 @@ def client(monkeypatch):
     return module
 
 
+def _refused(table, rows):
+    """Send rows as one task does, and return those that were refused."""
+    batch = pa.RecordBatch.from_pylist(rows)
+    return [row for part in table.send([batch], batch.schema.names) for row in part.to_pylist()]
+
+
 def test_each_task_with_rows_connects_once_and_sends_chunks(spark, tmp_path):
     class Journal(Database):
         def connect(self):
@@ -30,21 +37,35 @@ def test_each_task_with_rows_connects_once_and_sends_chunks(spark, tmp_path):
 
         def write(self, client, chunk):
             print(len(chunk), file=client)
+            return {7: "unlucky"}
 
-    Journal().append(spark.range(0, 2400, numPartitions=2).where("id < 1200"))
+    rows, refused = spark.range(0, 2400, numPartitions=2).where("id < 1200"), []
+    Journal().offer(rows, ["id"], lambda turned_down: refused.extend(turned_down.collect()))
+    assert [row.id for row in refused] == [7, 507, 1007]
     assert (tmp_path / "journal").read_text().split() == ["500", "500", "200"]
 
 
 def test_cassandra_gets_all_eight_columns_under_the_row_key(client):
     table, values = CassandraTable("one,two", "market", "quotes"), ["key", *"abcdef", None]
     table.create()
-    table.send(iter([Row(*KEYED_COLUMNS)(*values)]))
+    assert _refused(table, [dict(zip(KEYED_COLUMNS, values))] * 501) == []
 
     client.Cluster.assert_called_with(["one", "two"], port=9042)
     session, statement, rows = client.execute_concurrent_with_args.call_args.args
     assert session.execute.call_args.args[0].endswith("type text, PRIMARY KEY (row_key))")
     assert session.prepare.call_args.args[0].startswith("INSERT INTO market.quotes (row_key, ask_")
     assert (statement, rows) == (session.prepare.return_value, [values])
+    session.prepare.assert_called_once()
+
+
+def test_cassandra_refuses_single_rows_but_fails_on_a_timeout(client):
+    client.InvalidRequest = ValueError
+    table, rows = CassandraTable("h", "k", "t"), [dict.fromkeys(KEYED_COLUMNS, n) for n in "ab"]
+    client.execute_concurrent_with_args.return_value = [(True, []), (False, ValueError("long key"))]
+    assert _refused(table, rows) == rows[1:]
+    client.execute_concurrent_with_args.return_value = [(True, []), (False, TimeoutError())]
+    with pytest.raises(TimeoutError):
+        _refused(table, rows)
 
 
 @pytest.mark.parametrize("existing", [[], [b"quotes"]])
@@ -61,16 +82,22 @@ def test_hbase_rows_are_put_whole_and_read_back(client, caplog):
     table = client.Connection.return_value.table.return_value
     table.rows.return_value = [(b"kept", {b"cf1:a": b"1", b"cf1:b": b"", b"cf1:older": b"0"})]
     cells = [("kept", "cf1:a", "1"), ("lost", "cf1:a", "2"), ("kept", "cf1:b", "")]
-    HBaseTable("host", "quotes").send(iter(cells))
+    _refused(HBaseTable("host", "quotes"), [dict(zip(CELL_COLUMNS, cell)) for cell in cells])
 
     batch = table.batch.return_value.__enter__.return_value
     batch.put.assert_any_call(b"kept", {b"cf1:a": b"1", b"cf1:b": b""})
     assert caplog.messages == ["Row b'lost' of quotes did not read back as put"]
 
 
-def test_a_refused_document_fails_the_task(client):
+def test_a_refused_document_is_named_but_a_failing_table_fails_the_task(client):
+    table = RethinkTable("host", "market", "messages")
+    documents = [{"id": f"t/0/{offset}", "message": "text"} for offset in (1, 2)]
+    run = client.r.expr.return_value.run
+    run.return_value = [{"errors": 0}, {"errors": 1, "first_error": "Primary key too long"}]
+    assert _refused(table, documents) == documents[1:]
     insert = client.r.db.return_value.table.return_value.insert
-    insert.return_value.run.return_value = {"errors": 1, "first_error": "disk full"}
+    insert.assert_called_with(documents[1], conflict="replace")
+
+    run.return_value = [{"errors": 0}, {"errors": 1, "first_error": "disk full"}]
     with pytest.raises(OSError, match="disk full"):
-        RethinkTable("host", "market", "messages").send(iter([Row(id="t/0/1", message="text")]))
-    insert.assert_called_once_with([{"id": "t/0/1", "message": "text"}], conflict="replace")
+        _refused(table, documents)

@@ -1,7 +1,6 @@
 """The landing service: follow a live topic into external stores, as set up by the environment.
 
-Each store has a listener and a read position of its own. It gets a batch's last write of every key,
-and every document under an id made from its position, so sending a batch again changes nothing.
+Each store has a listener and a read position of its own, so one that fails holds up no other.
 """
 
 from __future__ import annotations
@@ -15,62 +14,28 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickdock.operators.cells import latest_cells
-from tickdock.operators.latest import latest
-from tickdock.operators.messages import message_text
-from tickdock.plans.landing.documents import position_id
+from tickdock.plans.landing.documents import ID_PREFIX
+from tickdock.plans.landing.forwarders import (
+    CellForwarder,
+    DocumentAndFileForwarder,
+    DocumentForwarder,
+    DocumentIds,
+    DocumentShape,
+    KeyedForwarder,
+)
 from tickdock.session import scratch_folder
-from tickdock.sources.datasets import dataset_path
-from tickdock.sources.records import KafkaLog, ParquetLog, RecordSource
+from tickdock.sources.records import KafkaLog, ParquetLog, RecordSource, recorded_log
 from tickdock.stores.connectors import Connector, ExternalStore
 from tickdock.stores.databases import CassandraTable, Database, HBaseTable, RethinkTable
-from tickdock.stores.layouts import CELL_COLUMNS
-from tickdock.streaming.jobs import SingleWriteJob, StreamJob, run_side_by_side
-from tickdock.streaming.policies import MessageListener
-from tickdock.vocabulary import KEYED_COLUMNS, QUOTE_TOPIC
+from tickdock.stores.folder_database import FolderDatabase
+from tickdock.stores.locations import Location
+from tickdock.streaming.jobs import StreamJob, run_side_by_side
+from tickdock.vocabulary import QUOTE_TOPIC
 
-Environment = Mapping[str, str]
-
-
-class _Forwarder(StreamJob):
-    def __init__(
-        self, spark: SparkSession, source: RecordSource, target: str, external: ExternalStore
-    ):
-        super().__init__(spark, source, target)
-        self.external = external
-        external.create()
-
-
-class KeyedForwarder(_Forwarder, MessageListener):
-    """Upsert the eight text columns into an external table whose primary key is ``row_key``."""
-
-    name = "keyed_store"
-
-    def land(self, messages: DataFrame) -> None:
-        rows = messages.select(*KEYED_COLUMNS, *self.position.origin)
-        last_writes = latest(rows, ["row_key"], self.position.order)
-        self.external.append(last_writes.select(*KEYED_COLUMNS))
-
-
-class CellForwarder(_Forwarder, MessageListener):
-    """Put cells into an external table, where each is known by ``row_key`` and ``cell_name``."""
-
-    name = "wide_store"
-
-    def land(self, messages: DataFrame) -> None:
-        self.external.append(latest_cells(messages, self.position).select(*CELL_COLUMNS))
-
-
-class DocumentForwarder(_Forwarder, SingleWriteJob):
-    """Insert unparsed messages into an external table whose primary key is ``id``."""
-
-    name = "document_store"
-
-    def write(self, batch: DataFrame) -> None:
-        valued = batch.where(F.col("msg_value").isNotNull())
-        document = [position_id(self.position).alias("id"), message_text().alias("message")]
-        self.external.append(valued.select(*document).distinct())
+# The longest text, in code points, that the document store of the ready-made job takes.
+MAX_DOCUMENT_LENGTH = 1000
 
+Environment = Mapping[str, str]
 
 _FORWARDERS = {kind.name: kind for kind in (KeyedForwarder, CellForwarder, DocumentForwarder)}
 
@@ -107,14 +72,25 @@ def _store(environment: Environment, name: str) -> ExternalStore | None:
     return _database(environment, kind, prefix) if environment.get(f"{prefix}_HOST") else None
 
 
+def _switch(environment: Environment, name: str) -> bool:
+    return environment.get(name, "").lower() in ("1", "true", "yes")
+
+
 @dataclass(frozen=True)
 class ServiceSettings:
-    """What the service reads, where it keeps its state, and the stores it fills, by name."""
+    """What the service reads, where it keeps its state, and the stores it fills, by name.
+
+    The listener of the document store gives its documents the ``shape``. It can also write every
+    text to rolling ``files`` in the target folder. With ``echo``, one listener prints every text.
+    """
 
     source: RecordSource
     target: str
     every: str
     stores: Mapping[str, ExternalStore]
+    shape: DocumentShape = DocumentShape()
+    files: bool = False
+    echo: bool = False
 
     @classmethod
     def from_environment(cls, environment: Environment = os.environ) -> ServiceSettings:
@@ -123,19 +99,36 @@ class ServiceSettings:
         if environment.get("LOG_DIR"):
             source = ParquetLog(environment["LOG_DIR"], topics)
         else:
-            source = KafkaLog(_required(environment, "KAFKA_BROKER"), topics)
+            servers = _required(environment, "KAFKA_BROKER")
+            source = KafkaLog(servers, topics, group=environment.get("KAFKA_GROUP"))
         stores = {name: store for name in _FORWARDERS if (store := _store(environment, name))}
         if not stores:
             raise ValueError("No store is set up; set a database's host or a <KIND>_STORE_FORMAT.")
-        every = environment.get("POLL_INTERVAL", "5 seconds")
-        return cls(source, _required(environment, "SINK_DIR"), every, stores)
+        if _switch(environment, "ROLLING_FILES") and DocumentForwarder.name not in stores:
+            raise ValueError("ROLLING_FILES needs a document store; else run `land files`.")
+        ids = DocumentIds(environment.get("DOCUMENT_IDS", DocumentShape.ids))
+        return cls(
+            source,
+            _required(environment, "SINK_DIR"),
+            environment.get("POLL_INTERVAL", "5 seconds"),
+            stores,
+            DocumentShape(environment.get("DOCUMENT_FIELD", DocumentShape.field), ids),
+            files=_switch(environment, "ROLLING_FILES"),
+            echo=_switch(environment, "ECHO"),
+        )
+
+    def _listener(self, spark: SparkSession, name: str, echo: bool) -> StreamJob:
+        arguments = spark, self.source, self.target, self.stores[name]
+        if name == DocumentForwarder.name:
+            kind = DocumentAndFileForwarder if self.files else DocumentForwarder
+            return kind(*arguments, shape=self.shape, echo=echo)
+        listener = _FORWARDERS[name](*arguments)
+        return listener.print_messages() if echo else listener
 
     def listeners(self, spark: SparkSession) -> list[StreamJob]:
         """Return one listener for each store, having created the store's table if it was absent."""
-        return [
-            _FORWARDERS[name](spark, self.source, self.target, store)
-            for name, store in self.stores.items()
-        ]
+        *_, last = self.stores
+        return [self._listener(spark, name, self.echo and name == last) for name in self.stores]
 
 
 def serve(spark: SparkSession, settings: ServiceSettings) -> None:
@@ -155,24 +148,46 @@ def serve_until_caught_up(spark: SparkSession, settings: ServiceSettings) -> Non
 
 
 def land_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the service on the recorded quote topic until it has caught up, and count what it sent.
+    """Run the service on the recorded quote topic until it has caught up, and read its stores.
 
-    The stores are Parquet folders here, reached through the same settings as any other connector.
+    The stores are folder databases here. Each of their rows is given as its key and as JSON.
     """
-    target = scratch_folder(spark, "service")
-    environment = {
-        "LOG_DIR": dataset_path(data_dir, "topic_log"),
-        "KAFKA_TOPIC": QUOTE_TOPIC,
-        "SINK_DIR": target,
-        "POLL_INTERVAL": "100 milliseconds",
+    target = Location(spark, scratch_folder(spark, "service"))
+    columns = {
+        KeyedForwarder: KeyedForwarder.columns,
+        CellForwarder: CellForwarder.columns,
+        DocumentForwarder: ("id", DocumentShape.field),
+    }
+    stores = {
+        kind.name: FolderDatabase((target / kind.name).uri(), names, kind.key)
+        for kind, names in columns.items()
     }
-    for name in _FORWARDERS:
-        environment[f"{name.upper()}_FORMAT"] = "parquet"
-        environment[f"{name.upper()}_OPTIONS"] = json.dumps({"path": f"{target}/{name}"})
-    serve_until_caught_up(spark, ServiceSettings.from_environment(environment))
+    source = recorded_log(data_dir, QUOTE_TOPIC)
+    serve_until_caught_up(spark, ServiceSettings(source, target.path, "100 milliseconds", stores))
+
+    def content(name: str) -> DataFrame:
+        row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        described = F.lit(name), F.concat_ws(" ", *stores[name].key), row
+        return stores[name].read(spark).select(*described).toDF("store", "key", "content")
 
-    def rows_sent(name: str) -> DataFrame:
-        sent = spark.read.parquet(f"{target}/{name}")
-        return sent.select(F.lit(name).alias("store"), F.count("*").alias("rows_sent"))
+    return reduce(DataFrame.union, map(content, stores))
 
-    return reduce(DataFrame.unionByName, map(rows_sent, _FORWARDERS))
+
+def land_external_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the quote topic to files and to a store that refuses long texts; give each one's fate.
+
+    The store is a folder database here. A record is ``stored`` there, or is a dead letter because
+    it was ``refused`` or has ``no_value``.
+    """
+    target = Location(spark, scratch_folder(spark, "external"))
+    address = (target / "store").uri()
+    store = FolderDatabase(address, ("id", "message"), ("id",), max_length=MAX_DOCUMENT_LENGTH)
+    source, shape = recorded_log(data_dir, QUOTE_TOPIC), DocumentShape(ids=DocumentIds.PREFIXED)
+    listener = DocumentAndFileForwarder(spark, source, target.path, store, shape=shape).run()
+
+    spelled = F.split(F.unhex(F.substr("id", F.lit(len(ID_PREFIX) + 1))).cast("string"), "/")
+    position = spelled[1].cast("int"), spelled[2].cast("bigint")
+    stored = store.read(spark).select(*position, F.lit("stored"), "message")
+    letters = listener.dead_letters.read().withColumn("text", F.col("msg_value").cast("string"))
+    held = stored.union(letters.select("partition_no", "log_offset", "reason", "text"))
+    return held.toDF("partition_no", "log_offset", "outcome", "message")

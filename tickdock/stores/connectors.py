@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+KeepRefused = Callable[[DataFrame], None]
+
 
 class ExternalStore(Protocol):
     """A table outside the library's own folders."""
@@ -16,8 +18,12 @@ class ExternalStore(Protocol):
     def create(self) -> None:
         """Get the table ready, once before the first batch."""
 
-    def append(self, rows: DataFrame) -> None:
-        """Send rows to the table."""
+    def offer(self, rows: DataFrame, columns: Sequence[str], keep_refused: KeepRefused) -> None:
+        """Send the given columns of all rows, or raise an error.
+
+        ``keep_refused`` gets the whole rows that the store turns down. It must compute them exactly
+        once, since that may be what does the sending.
+        """
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,11 @@ class Connector:
         """Send rows to the store. A keyed store takes this as an upsert by its primary key."""
         rows.write.format(self.format).options(**self.options).mode("append").save()
 
+    def offer(self, rows: DataFrame, columns: Sequence[str], keep_refused: KeepRefused) -> None:
+        """Send the given columns. A connector takes all rows or fails, so none is refused."""
+        self.append(rows.select(*columns))
+        keep_refused(rows.limit(0))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Return what the store holds."""
         return spark.read.format(self.format).options(**self.options).load()

@@ -8,24 +8,37 @@ the executors too.
 from __future__ import annotations
 
 import logging
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from tickdock.functions.workers import send_with_tasks
+from tickdock.stores.connectors import KeepRefused
 from tickdock.vocabulary import CELL_FAMILY, KEYED_COLUMNS
 
 send_with_tasks(__name__)
 
 ROWS_PER_CHUNK = 500
 
+Values = dict[str, Any]
+# The database's answer for each refused row, by its place in the chunk.
+Refusals = dict[int, str]
+
 _LOG = logging.getLogger(__name__)
 
+# Answers that blame the table or the cluster and not the row, which must therefore come again.
+_OUTAGE = re.compile(
+    "cannot perform write|not available|lost contact|unconfigured table|does not exist|disk",
+    re.IGNORECASE,
+)
+
 
 class Database(ABC):
     """One table of an external database. Sending a row again must leave the table as it is."""
@@ -39,22 +52,34 @@ class Database(ABC):
         """Create the table and its namespace; existing ones are no error."""
 
     @abstractmethod
-    def write(self, client: Any, chunk: list[Row]) -> None:
-        """Store some rows, or raise an error."""
-
-    def append(self, rows: DataFrame) -> None:
-        """Send rows from all tasks side by side."""
-        rows.foreachPartition(self.send)
-
-    def send(self, rows: Iterator[Row]) -> None:
-        """Send the rows of one task. A task without rows does not connect."""
-        chunk = list(islice(rows, ROWS_PER_CHUNK))
-        if not chunk:
+    def write(self, client: Any, chunk: list[Values]) -> Refusals:
+        """Store some rows, and name those that the database refuses. Any other failure raises."""
+
+    def for_writing(self, client: Any) -> Any:
+        """Return what :meth:`write` takes as its client; it is made once for each connection."""
+        return client
+
+    def offer(self, rows: DataFrame, columns: Sequence[str], keep_refused: KeepRefused) -> None:
+        """Send the given columns from all tasks side by side, and hand on the refused rows."""
+        keep_refused(rows.mapInArrow(lambda batches: self.send(batches, columns), rows.schema))
+
+    def send(
+        self, batches: Iterable[pa.RecordBatch], columns: Sequence[str]
+    ) -> Iterator[pa.RecordBatch]:
+        """Send one task's rows, and yield the refused. A task without rows does not connect."""
+        chunks = (
+            batch.slice(start, ROWS_PER_CHUNK)
+            for batch in batches
+            for start in range(0, len(batch), ROWS_PER_CHUNK)
+        )
+        if (first := next(chunks, None)) is None:
             return
-        with self.connect() as client:
-            while chunk:
-                self.write(client, chunk)
-                chunk = list(islice(rows, ROWS_PER_CHUNK))
+        with self.connect() as connection:
+            client = self.for_writing(connection)
+            for chunk in chain([first], chunks):
+                if refusals := self.write(client, chunk.select(columns).to_pylist()):
+                    _LOG.warning("%s refused rows: %s", self, {*refusals.values()})
+                    yield chunk.take(list(refusals))
 
 
 @dataclass(frozen=True)
@@ -83,13 +108,22 @@ class CassandraTable(Database):
             )
             client.execute(f"CREATE TABLE IF NOT EXISTS {self.keyspace}.{self.table} ({columns})")
 
-    def write(self, client: Any, chunk: list[Row]) -> None:
-        from cassandra.concurrent import execute_concurrent_with_args
-
+    def for_writing(self, client: Any) -> tuple[Any, Any]:
         names, marks = ", ".join(KEYED_COLUMNS), ", ".join("?" * len(KEYED_COLUMNS))
         upsert = f"INSERT INTO {self.keyspace}.{self.table} ({names}) VALUES ({marks})"
+        return client, client.prepare(upsert)
+
+    def write(self, client: tuple[Any, Any], chunk: list[Values]) -> Refusals:
+        from cassandra import InvalidRequest
+        from cassandra.concurrent import execute_concurrent_with_args
+
         values = [[row[name] for name in KEYED_COLUMNS] for row in chunk]
-        execute_concurrent_with_args(client, client.prepare(upsert), values)
+        results = execute_concurrent_with_args(*client, values, raise_on_first_error=False)
+        errors = {place: outcome for place, (stored, outcome) in enumerate(results) if not stored}
+        for error in errors.values():
+            if not isinstance(error, InvalidRequest) or _OUTAGE.search(str(error)):
+                raise error
+        return {place: str(error) for place, error in errors.items()}
 
 
 @dataclass(frozen=True)
@@ -110,9 +144,9 @@ class HBaseTable(Database):
             if self.table.encode() not in client.tables():
                 client.create_table(self.table, {CELL_FAMILY: {}})
 
-    def write(self, client: Any, chunk: list[Row]) -> None:
+    def write(self, client: Any, chunk: list[Values]) -> Refusals:
         puts: dict[bytes, dict[bytes, bytes]] = {}
-        for row_key, cell_name, cell_value in chunk:
+        for row_key, cell_name, cell_value in map(dict.values, chunk):
             puts.setdefault(row_key.encode(), {})[cell_name.encode()] = cell_value.encode()
         table = client.table(self.table)
         with table.batch() as batch:
@@ -123,6 +157,7 @@ class HBaseTable(Database):
         for key, cells in puts.items():
             if not cells.items() <= stored.get(key, {}).items():
                 _LOG.error("Row %r of %s did not read back as put", key, self.table)
+        return {}
 
 
 @dataclass(frozen=True)
@@ -148,11 +183,13 @@ class RethinkTable(Database):
             exists = database.table_list().contains(self.table)
             r.branch(exists, None, database.table_create(self.table)).run(client)
 
-    def write(self, client: Any, chunk: list[Row]) -> None:
+    def write(self, client: Any, chunk: list[Values]) -> Refusals:
         from rethinkdb import r
 
-        # An id stands for one record, so a document can only be replaced by itself.
-        documents = [row.asDict() for row in chunk]
-        outcome = r.db(self.db).table(self.table).insert(documents, conflict="replace").run(client)
-        if outcome["errors"]:
-            raise OSError(f"{self.table} refused a document: {outcome['first_error']}")
+        # One query answers for each document. A document can only be replaced by itself.
+        table = r.db(self.db).table(self.table)
+        outcomes = r.expr([table.insert(one, conflict="replace") for one in chunk]).run(client)
+        errors = {n: each["first_error"] for n, each in enumerate(outcomes) if each["errors"]}
+        if outage := next(filter(_OUTAGE.search, errors.values()), None):
+            raise OSError(f"{self.table} cannot be written: {outage}")
+        return errors
