@@ -4,15 +4,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.builders import exchange_time, quote, record, rows_of, stored_quote
+from tests.support.builders import exchange_time, moment, quote, record, rows_of, stored_quote
 from tests.support.comparing import assert_rows, tuples
 from tests.support.failures import fail_once
 from tests.support.plans import explained
 from tickdock.operators.cells import rows_to_cells
+from tickdock.plans.landing.wide import WideColumnListener
 from tickdock.plans.market.typed import build_typed_quotes
 from tickdock.plans.upkeep import archive
 from tickdock.plans.upkeep.documents import DocumentStore, remove_replayed_copies
-from tickdock.plans.upkeep.keyed import merge_log, migrate_to_cells, read_row
+from tickdock.plans.upkeep.keyed import merge_log, migrate_to_cells, read_row, read_rows
+from tickdock.plans.upkeep.puts import CellStore
+from tickdock.plans.upkeep.rebuild import rebuild_history
 from tickdock.plans.upkeep.wide import compact_versions, current_rows
 from tickdock.sources.datasets import read_dataset
 from tickdock.stores.tables import Table
@@ -30,7 +33,7 @@ ARCHIVED = [
 def test_an_interrupted_merge_can_be_rerun(spark, log, target, monkeypatch):
     existing = rows_of(spark, "keyed_store", [stored_quote(0, "stored"), stored_quote(1, "stored")])
     log.deliver(record(0, quote(1, symbol_id=None)), record(1, quote(2, symbol_id="logged")))
-    fail_once(monkeypatch, Table, "compact")
+    fail_once(monkeypatch, Table, "compact_with")
     with pytest.raises(InterruptedError):
         merge_log(spark, existing, log.source, target)
 
@@ -45,6 +48,63 @@ def test_the_read_of_one_key_reaches_the_scan(spark, sample_data):
     assert row.count() == 1
 
 
+def test_a_few_requests_do_not_shuffle_the_table(spark, sample_data, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = ["default_row_key", "unknown", None]
+    requests = rows_of(spark, "read_requests", [(n, key, None, None) for n, key in enumerate(keys)])
+    answers = read_rows(read_dataset(spark, sample_data, "keyed_store"), requests)
+    above_the_scan = explained(answers).partition("FileScan")[0].rpartition("Exchange")[2]
+    assert "BroadcastHashJoin" in above_the_scan and "LeftSemi" in above_the_scan
+    assert_rows(answers.select("request_id", "found"), [(0, True), (1, False), (2, False)])
+
+
+def test_puts_beat_landed_cells_leave_the_rest_and_survive_a_replay(spark, log, target):
+    key = exchange_time(0)
+    log.deliver(record(0, quote(0)))
+    listener = WideColumnListener(spark, log.source, target).run()
+    newer = (1, key, moment(-5), [("cf1:type", "x"), ("cf1:type", "put"), ("cf1:sequence", None)])
+    older = (2, key, moment(-9), [("cf1:type", "older"), ("other:note", "")])
+    store = CellStore(spark, target)
+    for put in (newer, older, newer):
+        assert store.put(rows_of(spark, "cell_puts", [put])).isEmpty()
+    listener.run(consumer="replay").compact()
+    row = dict(store.put_row(key, {"cf1:bid_size": "7"}).drop("row_key").collect())
+    expected = {"cf1:type": "put", "cf1:sequence": "1", "other:note": "", "cf1:bid_size": "7"}
+    assert len(row) == 8 and expected.items() <= row.items()
+
+
+def test_cells_that_do_not_read_back_are_reported(spark, target, monkeypatch):
+    store = CellStore(spark, target)
+    append = store.table.append
+    monkeypatch.setattr(
+        store.table, "append", lambda rows: append(rows.where("cell_name != 'a'").replace("2", "x"))
+    )
+    puts = rows_of(spark, "cell_puts", [(1, "key", moment(0), list(zip("abc", "123")))])
+    assert_rows(store.put(puts), [("key", "a", "1", "missing"), ("key", "b", "2", "different")])
+
+
+def test_the_history_joins_spellings_and_names_each_quotes_sources(spark, target):
+    fields = {"symbol_id": "A", "type": "quote", "bid_price": "1", "ask_price": "2e0"}
+    cells = [(f"cf1:{name}", value) for name, value in fields.items()]
+    puts = [(1, exchange_time(0), moment(0), cells), (2, exchange_time(1), moment(1), cells[1:])]
+    sources = [
+        rows_of(spark, "topic_log", [record(0, quote(0)), record(1, quote(0, ask_price=2))]),
+        rows_of(spark, "stored_docs", [("a", quote(1)), ("b", None), ("c", quote(bid_price="1"))]),
+        rows_of(spark, "sink_lines", [("f.inprogress", 1, quote(1)), ("f", 1, quote(2)[:-1])]),
+        rows_of(spark, "keyed_store", [stored_quote(0), stored_quote(1, bid=" 1")]),
+        rows_of(spark, "cell_puts", puts),
+    ]
+    for _ in range(2):
+        history = rebuild_history(*sources, target)
+    assert_rows(
+        history.read(),
+        [
+            ("A", exchange_time(0), 1.0, 2.0, True, False, False, True, True),
+            ("A", exchange_time(1), 1.0, 2.0, False, True, True, False, False),
+        ],
+    )
+
+
 def test_a_second_migration_adds_no_cell(spark, target):
     keyed = rows_of(spark, "keyed_store", [("key", "", "None", *[None] * 5)])
     for _ in range(2):
@@ -115,12 +175,12 @@ def test_compacted_files_keep_the_order_of_lines_in_their_names(spark, target):
 
 
 def test_a_compaction_that_lost_a_line_is_not_published(spark, target, monkeypatch):
-    stage = archive.stage_text_files
+    stage = archive.write_text_files
 
     def stage_all_but_one(lines, *arguments):
-        stage(lines.where("line != 'second'"), *arguments)
+        return stage(lines.where("line != 'second'"), *arguments)
 
-    monkeypatch.setattr(archive, "stage_text_files", stage_all_but_one)
+    monkeypatch.setattr(archive, "write_text_files", stage_all_but_one)
     with pytest.raises(OSError, match="day-2024-03-01 is short of 1"):
         archive.compact_archive(rows_of(spark, "sink_lines", ARCHIVED), target)
     assert not Path(target, "daily_archive", "_commits").exists()

@@ -73,12 +73,8 @@ def cell_versions(puts: DataFrame) -> DataFrame:
     )
 
 
-def current_fields(puts: DataFrame) -> DataFrame:
-    """Return, for every key that was put, the current cell of each landed field as a column.
-
-    ``last_put_at`` is the time of the row's newest write to any cell, and null if it has none.
-    Puts are not split into cells, so at most one row for each put is shuffled.
-    """
+def fields_of_puts(puts: DataFrame) -> DataFrame:
+    """Give each put its ``writes``, and its last value for each landed field as a column."""
 
     def is_write(cell: Column) -> Column:
         return cell.cell_name.isNotNull() & cell.cell_value.isNotNull()
@@ -87,14 +83,20 @@ def current_fields(puts: DataFrame) -> DataFrame:
         named = F.filter("writes", lambda cell: cell.cell_name == cell_name(field))
         return F.try_element_at(named, F.lit(-1)).cell_value.alias(field)
 
+    rows = puts.select("row_key", "put_id", "put_at", F.filter("cells", is_write).alias("writes"))
+    return rows.select("*", *map(value_put, LANDED_FIELDS))
+
+
+def current_fields(puts: DataFrame) -> DataFrame:
+    """Return, for every key that was put, the current cell of each landed field as a column.
+
+    ``last_put_at`` is the time of the row's newest write to any cell, and null if it has none.
+    Puts are not split into cells, so at most one row for each put is shuffled.
+    """
+
     def current(field: str) -> Column:
         rank = F.when(F.col(field).isNotNull(), F.struct("put_at", "put_id"))
         return F.max_by(field, rank).alias(field)
 
     last_put_at = F.max(F.when(F.size("writes") > 0, F.col("put_at"))).alias("last_put_at")
-    return (
-        puts.select("row_key", "put_id", "put_at", F.filter("cells", is_write).alias("writes"))
-        .select("*", *map(value_put, LANDED_FIELDS))
-        .groupBy("row_key")
-        .agg(*map(current, LANDED_FIELDS), last_put_at)
-    )
+    return fields_of_puts(puts).groupBy("row_key").agg(*map(current, LANDED_FIELDS), last_put_at)

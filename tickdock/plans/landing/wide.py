@@ -17,7 +17,7 @@ from tickdock.vocabulary import QUOTE_TOPIC
 
 _LOG = logging.getLogger(__name__)
 
-_MISMATCHES = Layout("row_key string, cell_name string, cell_value string, problem string")
+MISMATCHES = Layout("row_key string, cell_name string, cell_value string, problem string")
 
 
 class WideColumnListener(MessageListener):
@@ -34,10 +34,11 @@ class WideColumnListener(MessageListener):
     ):
         super().__init__(spark, source, target, on_bad)
         self.table = self.open_table(self.name, wide_layout(self.position))
-        self.mismatches = self.open_table(f"{self.name}_mismatches", _MISMATCHES)
+        self.mismatches = self.open_table(f"{self.name}_mismatches", MISMATCHES)
 
     def land(self, messages: DataFrame) -> None:
-        wrong = append_and_compare(self.table, latest_cells(messages, self.position), CELL_COLUMNS)
+        cells = self.table.padded(latest_cells(messages, self.position))
+        wrong = append_and_compare(self.table, cells, CELL_COLUMNS)
         if wrong is not None:
             _LOG.error("%d cells did not read back as put", self.mismatches.append(wrong).count())
 

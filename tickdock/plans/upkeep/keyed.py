@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdock.operators.cells import rows_to_cells
-from tickdock.operators.joins import join_spread
+from tickdock.operators.joins import join_spread, narrowed_to
 from tickdock.plans.landing.keyed import KeyedListener
 from tickdock.plans.landing.wide import WideColumnListener
-from tickdock.session import scratch_folder
+from tickdock.session import scratch_folder, written_to
 from tickdock.sources.datasets import read_dataset
 from tickdock.sources.records import RecordSource, recorded_log
 from tickdock.stores.layouts import CELL_COLUMNS, wide_layout
+from tickdock.stores.locations import Location
 from tickdock.stores.tables import Namespace, Table
 from tickdock.vocabulary import KEYED_COLUMNS, LANDED_FIELDS, QUOTE_TOPIC
 
@@ -26,9 +27,13 @@ def read_row(keyed: DataFrame, row_key: str) -> DataFrame:
 
 
 def read_rows(keyed: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer every request with the row under its exact key, and say whether it was ``found``."""
+    """Answer every request with the row under its exact key, and say whether it was ``found``.
+
+    If the requests name few keys, the table is filtered as it is read and never shuffled.
+    """
     asked = requests.select("request_id", "row_key")
-    stored = keyed.select(*KEYED_COLUMNS, F.lit(True).alias("stored"))
+    wanted = narrowed_to(keyed, asked.select("row_key"))
+    stored = wanted.select(*KEYED_COLUMNS, F.lit(True).alias("stored"))
     return join_spread(asked, stored, ["row_key"], "left", spread_by=["request_id"]).select(
         "request_id", "row_key", F.col("stored").isNotNull().alias("found"), *LANDED_FIELDS
     )
@@ -37,12 +42,15 @@ def read_rows(keyed: DataFrame, requests: DataFrame) -> DataFrame:
 def merge_log(spark: SparkSession, existing: DataFrame, source: RecordSource, target: str) -> Table:
     """Merge a log into a keyed table that starts as ``existing``, and compact the result.
 
-    The whole log is one commit, so readers see the table either before the merge or after it. Each
-    step can be repeated, and so can a merge that was interrupted.
+    The log is parsed once into a scratch folder and folded with the table into one new version, so
+    readers see the table either before the merge or after it. An interrupted merge can be rerun.
     """
     listener = KeyedListener(spark, source, target)
     listener.table.start_from(existing)
-    listener.backfill().table.compact()
+    folder, lands = Location(spark, scratch_folder(spark, "parsed")), F.col("reason").isNull()
+    parsed = written_to(listener.prepare(source.read(spark)), folder.path)
+    listener.dead_letters.upsert(parsed.where(~lands))
+    listener.table.compact_with(parsed.where(lands), folder.size())
     return listener.table
 
 

@@ -13,6 +13,7 @@ from tickdock.vocabulary import CELL_FAMILY, KEYED_COLUMNS
 
 KEYED_SCHEMA = ", ".join(f"{name} string" for name in KEYED_COLUMNS)
 CELL_COLUMNS = ("row_key", "cell_name", "cell_value")
+PUT_ORDER = ("put_at", "put_id")
 
 
 def keyed_layout(position: Position = LOG_POSITION, key: Sequence[str] = ("row_key",)) -> Layout:
@@ -29,12 +30,13 @@ def keyed_layout(position: Position = LOG_POSITION, key: Sequence[str] = ("row_k
 
 
 def wide_layout(position: Position = LOG_POSITION) -> Layout:
-    """One row for each cell, where the latest record of a cell wins. Rows are read by key."""
+    """One row for each cell, where its latest put wins, or else its latest record."""
     key = ("row_key", "cell_name")
     return Layout(
-        f"row_key string, cell_name string, cell_value string, {position.origin_schema}",
+        f"""row_key string, cell_name string, cell_value string, {position.origin_schema},
+        put_at timestamp, put_id bigint""",
         key,
-        fold=lambda cells: latest(cells, key, position.order),
+        fold=lambda cells: latest(cells, key, [*PUT_ORDER, *position.order]),
         lookup=("row_key",),
         families=(CELL_FAMILY,),
     )
