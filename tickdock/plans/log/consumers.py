@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickdock.functions.numbers import floor_to
+from tickdock.functions.numbers import floor_div, floor_to
 from tickdock.functions.times import MINUTE, SECOND
 from tickdock.operators.joins import join_lookup, join_spread
 from tickdock.operators.messages import message_text
@@ -16,6 +19,8 @@ from tickdock.sources.positions import LOG_POSITION
 from tickdock.sources.records import recorded_log
 from tickdock.vocabulary import QUOTE_TOPIC
 
+MAX_OFFSET_BOUNDS = 64
+
 _PARTITION = list(LOG_POSITION.lane)
 
 
@@ -37,6 +42,23 @@ def with_previous_offsets(commits: DataFrame) -> DataFrame:
     )
 
 
+def _offset_bounds(starts: DataFrame) -> Column:
+    """Return a filter that reaches the scan and keeps all records from each partition's ``start``.
+
+    Where partitions are many, neighbours share the lowest of their bounds.
+    """
+    partition = F.col("partition_no")
+    first, last = starts.agg(F.min(partition), F.max(partition)).first()
+    width = ((last or 0) - (first or 0)) // MAX_OFFSET_BOUNDS + 1
+    groups = starts.groupBy(floor_div(partition.cast("bigint"), width))
+    extents = groups.agg(F.min(partition), F.max(partition), F.min("start")).collect()
+    bounds = (
+        partition.between(low, high) & (F.col("log_offset") >= start)
+        for _, low, high, start in extents
+    )
+    return reduce(or_, bounds, F.lit(False))
+
+
 def unread_records(log: DataFrame, commits: DataFrame, consumer: str) -> DataFrame:
     """Return the records at or after the offsets that a consumer has saved.
 
@@ -51,8 +73,9 @@ def unread_records(log: DataFrame, commits: DataFrame, consumer: str) -> DataFra
         F.greatest("saved", "earliest").alias("start"),
         started_from.alias("started_from"),
     )
+    starts = materialize(starts, "start-offsets")
     return (
-        join_lookup(log, materialize(starts, "start-offsets"), _PARTITION, "inner", ["log_offset"])
+        join_lookup(log.where(_offset_bounds(starts)), starts, _PARTITION, "inner", ["log_offset"])
         .where(F.col("log_offset") >= F.col("start"))
         .select(*LOG_POSITION.columns, "started_from", message_text().alias("message"))
         .distinct()
@@ -62,11 +85,18 @@ def unread_records(log: DataFrame, commits: DataFrame, consumer: str) -> DataFra
 def _log_ends(log: DataFrame, commits: DataFrame) -> DataFrame:
     """Return, as ``answer``, the greatest offset that each partition had at each commit's time."""
     timed_commits = commits.withColumn("at", F.unix_micros("committed_at"))
-    # Commits fall on whole seconds as a rule, and then the log is needed only second by second.
-    has_fractions = timed_commits.agg(F.bool_or(F.col("at") % SECOND != 0)).first()[0]
-    grain = 1 if has_fractions else SECOND
-    visible_at = -floor_to(-F.unix_micros("log_time"), grain)
-    growth = log.groupBy(*_PARTITION, visible_at.alias("at")).agg(F.max("log_offset").alias("rank"))
+    records = log.select(*LOG_POSITION.columns, F.unix_micros("log_time").alias("at"))
+    # The log is needed only second by second, except in the seconds that a commit falls inside.
+    visible_at = next_second = -floor_to(-F.col("at"), SECOND)
+    inside = timed_commits.where(F.col("at") % SECOND != 0)
+    if not inside.isEmpty():
+        seconds = inside.select(*_PARTITION, next_second.alias("second")).distinct()
+        split = materialize(seconds.withColumn("split", F.lit(True)), "split-seconds")
+        records = records.withColumn("second", next_second)
+        records = join_lookup(records, split, seconds.columns, "left", spread_by=["log_offset"])
+        visible_at = F.when(F.col("split"), F.col("at")).otherwise(next_second)
+    moments = records.groupBy(*_PARTITION, visible_at.alias("at"))
+    growth = moments.agg(F.max("log_offset").alias("rank"))
     minute = floor_to(F.col("at"), MINUTE)
     return values_as_of(timed_commits, growth, _PARTITION, minute, max_before(F.col("rank")))
 
