@@ -1,13 +1,16 @@
 """Market calculations on shapes of data that the statements' data folders do not have."""
 
+import math
 import random
 
-from tests.support.builders import exchange_time, rows_of, stored_quote
+from tests.support.builders import exchange_time, quote, record, rows_of, stored_quote
 from tests.support.comparing import assert_matches_sql, assert_rows
 from tickdock.operators.quotes import stored_quotes
 from tickdock.plans.market.books import consolidated_book
+from tickdock.plans.market.moves import daily_movers, daily_volatility, spikes
 from tickdock.plans.market.rates import home_rates
 from tickdock.plans.market.smoothing import smoothed_prices
+from tickdock.plans.market.trades import daily_costs, matched_trades
 from tickdock.plans.statements import sql_statements
 from tickdock.sources.datasets import read_dataset
 
@@ -40,3 +43,44 @@ def test_assets_are_valued_through_chains_of_any_length(spark):
     rates = home_rates(quotes, rows_of(spark, "market_symbols", listed))
     expected = [(asset, hops, 2.0**hops) for hops, asset in enumerate(assets) if hops]
     assert_rows(rates.select("asset", "hops", "worth"), expected)
+
+
+def _mids(spark, *quoted):
+    """Make quotes from a second, a symbol and a mid each."""
+    rows = [stored_quote(at, symbol, bid=mid, ask=mid) for at, symbol, mid in quoted]
+    return stored_quotes(rows_of(spark, "keyed_store", rows))
+
+
+def test_volatility_skips_a_missing_minute_and_the_drawdown_does_not(spark):
+    quotes = _mids(spark, (0, "A", 100), (60, "A", 400), (61, "A", 200), (180, "A", 100))
+    assert_rows(daily_volatility(quotes).drop("quote_day"), [("A", 1, math.log(2), 0.75)])
+
+
+def test_a_spike_needs_five_earlier_quotes(spark):
+    mids = [10, 90, 10, 10, 10, 20, 11]
+    quotes = _mids(spark, *((30 * number, "A", mid) for number, mid in enumerate(mids)))
+    assert_rows(spikes(quotes), [(exchange_time(150), "A", 20.0, 10.0, 2.0)])
+
+
+def test_movers_rank_by_the_size_of_their_change(spark):
+    quotes = _mids(spark, (0, "A", 4), (1, "A", 5), (2, "B", 4), (3, "B", 2), (4, "once", 9))
+    ranked = daily_movers(quotes).select("place", "symbol_id", "relative_change")
+    assert_rows(ranked, [(1, "B", -0.5), (2, "A", 0.25)])
+
+
+def test_trades_meet_the_last_quote_of_the_minute_before_them(spark):
+    def trade(seconds, price, size):
+        return quote(seconds, type="trade", price=price, size=size)
+
+    messages = [
+        quote(time_exchange=exchange_time(10, seventh_digit=9), bid_price=99, ask_price=101),
+        quote(10, bid_price=1, ask_price=1),
+        trade(9, 50, 1),
+        *[trade(10, 101, 1)] * 2,
+        trade(70, 98, 3),
+        trade(70.000001, 50, 5),
+        trade(20, "100", 1),
+    ]
+    log = rows_of(spark, "topic_log", [record(*numbered) for numbered in enumerate(messages)])
+    costs = daily_costs(matched_trades(log)).drop("trade_day")
+    assert_rows(costs, [("A", 4, 10.0, 69.5, 2, (200 + 3 * 400) / 4)])

@@ -20,6 +20,7 @@ CELL_FAMILY = "cf1"
 
 # Values of the ``type`` field.
 QUOTE = "quote"
+TRADE = "trade"
 HEARTBEAT = "heartbeat"
 
 # What reports show as the venue or pair of a symbol that the feed's list lacks.
