@@ -15,7 +15,7 @@ from tickdock.functions.times import MINUTE, micros_of
 from tickdock.operators.quotes import stored_quotes
 from tickdock.plans.models.anomalies import find_anomalies
 from tickdock.plans.models.direction import fit_direction
-from tickdock.plans.models.liquidity import fit_liquidity_classes
+from tickdock.plans.models.liquidity import fit_liquidity_classes, symbol_days
 from tickdock.plans.models.results import DEFAULT_CUTOFF
 from tickdock.plans.models.spread import fit_spread
 from tickdock.sources.datasets import read_dataset
@@ -142,6 +142,14 @@ def test_liquidity_classes_are_tight_and_ordered_by_spread(quotes, target):
     assert spreads == sorted(spreads)
 
 
+def test_a_symbol_day_needs_five_quotes_with_a_positive_spread(spark):
+    asks = {"A": [3.0, 3.0, 3.0, 7.0, 7.0, 1.0], "B": [3.0, 3.0, 3.0, 3.0, 1.0, 0.5]}
+    priced = [(symbol, ask) for symbol in asks for ask in asks[symbol]]
+    rows = [stored_quote(n, symbol, ask=ask) for n, (symbol, ask) in enumerate(priced)]
+    days = symbol_days(_quotes_of(spark, rows))
+    assert_rows(days.drop("quote_day"), [("A", np.log(5), np.log((3 * 1.0 + 2 * 1.5) / 5))])
+
+
 def test_fewer_distinct_points_give_fewer_classes(spark, target):
     asks = {"A": 2.0, "B": 2.0, "C": 9.0}
     rows = [stored_quote(n, symbol, ask=asks[symbol]) for n, symbol in enumerate("ABC" * 5)]
@@ -153,7 +161,7 @@ def _quarter_hour(pick, venue, period, trouble):
     """Yield quotes and their times of sending. Even normal periods have late and flawed ones."""
     is_busy = period < 16
     count = pick.randint(180, 220) if is_busy else pick.randint(1, 2)
-    for _ in range(0 if trouble == "rate" else count):
+    for _ in range(0 if trouble == "share" else count):
         sent = 900 * period + pick.randrange(900)
         is_late = trouble == "delay" or pick.random() < 0.02
         is_flawed = trouble == "flaws" or pick.random() < 0.05
@@ -163,7 +171,7 @@ def _quarter_hour(pick, venue, period, trouble):
 
 def test_planted_anomalies_are_flagged_and_nothing_else(spark, target):
     pick, venues = random.Random(1), "abcdefgh"
-    planted = {("a", 5): "rate", ("b", 9): "delay", ("c", 14): "flaws"}
+    planted = {("a", 5): "share", ("b", 9): "delay", ("c", 14): "flaws"}
     records = []
     for venue, period in product(venues, range(40)):
         for text, sent in _quarter_hour(pick, venue, period, planted.get((venue, period))):
@@ -175,3 +183,20 @@ def test_planted_anomalies_are_flagged_and_nothing_else(spark, target):
         scored.where("is_anomaly").select("venue", "period_start", "anomalies"),
         [(venue, moment(900 * period), kind) for (venue, period), kind in planted.items()],
     )
+
+
+def test_outages_and_a_fall_of_the_whole_feed_are_flagged_but_no_healthy_venue(spark, target):
+    pick, venues = random.Random(1), "abc"
+    levels = {**{(v, 10): 0 for v in venues}, **{(v, 20): 0.05 for v in venues}, ("a", 30): 0}
+    records = []
+    for venue, period in product(venues, range(40)):
+        for _ in range(round(pick.randint(90, 110) * levels.get((venue, period), 1))):
+            sent = 900 * period + pick.randrange(900)
+            records.append(record(len(records), quote(sent, symbol_id=venue), seconds=sent))
+
+    symbols = rows_of(spark, "market_symbols", [(v, v, "BTC", "USD", None) for v in venues])
+    scored = find_anomalies(rows_of(spark, "topic_log", records), symbols, target).scored
+    assert_rows(
+        scored.where("is_anomaly").select("venue", "period_start", "anomalies"),
+        [(v, moment(900 * n), "rate,share" if n == 30 else "rate") for v, n in levels],
+    )

@@ -1,16 +1,16 @@
 """Learn what is normal for each venue's feed, and flag the periods that depart from it.
 
-The whole feed swells and ebbs, so a venue's *rate* is judged against its usual share of all quotes
-in the period. Its *delay* is the median time from exchange to log, and its *flaws* are quotes with
-an unusable time or price, or a crossed book. The norms are medians, and departures are measured in
-median absolute deviations, so the anomalies themselves do not bend the yardstick.
-
-A period in which no venue quoted is not scored; the reports on silences and outages cover those.
+A venue's *rate* is its number of quotes, judged against its own usual range and swing, in every
+period, also if the whole feed is silent. Since the whole feed swells and ebbs, its *share* judges
+that number once more, against what the typical venue of the period implies. Its *delay* is the
+median time from exchange to log, and its *flaws* are quotes with an unusable time or price, or a
+crossed book. The norms are medians, and departures are measured in median absolute deviations, so
+the anomalies themselves do not bend the yardstick.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickdock.functions.numbers import floor_to, is_positive_finite
@@ -30,8 +30,12 @@ THRESHOLD = 4.0
 LEAST_TIMED_QUOTES = 5
 # Clocks disagree by about this much, so smaller delays compare by difference and not by ratio.
 CLOCK_ERROR = SECOND // 10
+# A venue has busy and quiet hours, so its usual rate is the range between these quantiles.
+USUAL_RANGE = (0.2, 0.8)
+# However steady a venue has been, its rate is expected to swing by this share.
+LEAST_SWING = 0.05
 
-_SIGNALS = ("rate", "delay", "flaws")
+_SIGNALS = ("rate", "share", "delay", "flaws")
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
@@ -62,58 +66,84 @@ def venue_periods(log: DataFrame, symbols: DataFrame, period: int = PERIOD) -> D
 
 
 def _with_silent_periods(observed: DataFrame) -> DataFrame:
-    """Add the periods since a venue's first in which only other venues quoted, and the totals."""
-    day = floor_to(F.col("period"), DAY)
+    """Give each venue every period from its first to the feed's last, with the feed's total."""
+    period, day = F.col("period"), F.col("day")
     totals = observed.groupBy("period").agg(F.sum("quotes").alias("all_quotes"))
-    last_day = F.lit(observed.agg(F.max(day)).first()[0]).cast("bigint")
-    days_since = F.sequence(floor_to(F.col("since"), DAY), last_day, F.lit(DAY))
-    venue_days = (
-        observed.groupBy("venue")
-        .agg(F.min("period").alias("since"))
-        .withColumn("day", F.explode(days_since))
-    )
+    last = F.lit(observed.agg(F.max(period)).first()[0]).cast("bigint")
     return (
-        totals.withColumn("day", day)
-        .join(venue_days, "day")
-        .where(F.col("period") >= F.col("since"))
+        observed.groupBy("venue")
+        .agg(F.min(period).alias("since"))
+        .withColumn("day", F.explode(F.sequence(floor_to(F.col("since"), DAY), last, F.lit(DAY))))
+        .withColumn("period", F.explode(F.sequence(day, day + DAY - 1, F.lit(PERIOD))))
+        .where(period.between(F.col("since"), last))
         .join(observed, ["venue", "period"], "left")
-        .fillna(0, ["quotes", "flawed"])
+        .join(totals, "period", "left")
+        .fillna(0, ["quotes", "flawed", "all_quotes"])
     )
 
 
+def _with_feed_level(periods: DataFrame) -> DataFrame:
+    """Add the size of the feed that the period's typical venue implies by its usual share.
+
+    Unlike the true total, it stays where it is when one venue falls silent or floods the feed.
+    """
+    share = F.col("usual_share")
+    implied = F.when(F.col("quotes") > 0, F.try_divide("quotes", share))
+    level = F.percentile(implied, 0.5, F.ceil(100 * F.sqrt(share)))
+    return periods.withColumn("level", level.over(Window.partitionBy("period")))
+
+
 def _departures() -> dict[str, Column]:
-    """Measure each signal's distance from its norm, in units of the noise of chance alone."""
+    """Measure each signal's distance from its norm, in units of its usual noise."""
 
     def counted(seen: Column, expected: Column) -> Column:
         # The root of a count has about the same variance whatever its mean.
         return 2 * (F.sqrt(seen + 0.375) - F.sqrt(expected + 0.375))
 
+    def steadied(count: Column) -> Column:
+        # The same for a count whose mean itself swings: a root when small, a logarithm when large.
+        return 2 * F.asinh(F.col("swing") * F.sqrt(count + 0.375)) / F.col("swing")
+
     quotes = F.col("quotes")
     delay, usual_delay = (F.asinh(F.col(us) / CLOCK_ERROR) for us in ("delay_us", "usual_delay_us"))
+    nearest_usual = F.least(F.greatest(quotes, "fewest_quotes"), "most_quotes")
     return {
-        "rate": counted(quotes, F.col("usual_share") * F.col("all_quotes")),
+        "rate": steadied(quotes) - steadied(nearest_usual),
+        "share": counted(quotes, F.col("usual_share") * F.col("level")),
         "delay": (delay - usual_delay) * F.sqrt(quotes),
         "flaws": counted(F.col("flawed"), F.col("usual_flawed_share") * quotes),
     }
 
 
 def _learn_norms(periods: DataFrame) -> DataFrame:
-    """Take medians over each venue's periods, in which a busy one counts more than a quiet one."""
+    """Take medians over each venue's periods. Except for the rate, a busy one counts for more.
+
+    Periods in which the whole feed was silent teach nothing, however many they are.
+    """
+    periods = periods.where(F.col("all_quotes") > 0)
+    quotes, usual_quotes = F.col("quotes"), F.col("usual_quotes")
 
-    def typical(value: Column, weight: str = "quotes") -> Column:
-        return F.percentile(value, 0.5, F.col(weight))
+    def typical(value: Column, weight: Column = quotes) -> Column:
+        return F.percentile(value, 0.5, weight)
 
     usual = periods.groupBy("venue").agg(
-        typical(F.col("quotes") / F.col("all_quotes"), weight="all_quotes").alias("usual_share"),
+        F.median(quotes).alias("usual_quotes"),
+        F.percentile(quotes, USUAL_RANGE[0]).alias("fewest_quotes"),
+        F.percentile(quotes, USUAL_RANGE[1]).alias("most_quotes"),
+        typical(quotes / F.col("all_quotes"), F.col("all_quotes")).alias("usual_share"),
         typical(F.col("delay_us")).alias("usual_delay_us"),
-        typical(F.try_divide("flawed", "quotes")).alias("usual_flawed_share"),
+        typical(F.try_divide("flawed", quotes)).alias("usual_flawed_share"),
     )
+    spread = _MAD_TO_SIGMA * F.median(F.abs(F.log1p(quotes) - F.log1p(usual_quotes)))
+    swing = F.sqrt(F.greatest(spread**2 - 1 / (usual_quotes + 1), F.lit(LEAST_SWING**2)))
+    usual = periods.join(usual, "venue").groupBy(usual.columns).agg(swing.alias("swing"))
 
-    def scatter(departure: Column) -> Column:
-        return F.greatest(_MAD_TO_SIGMA * typical(F.abs(departure), "all_quotes"), F.lit(1.0))
+    def scatter(name: str, departure: Column) -> Column:
+        deviation = _MAD_TO_SIGMA * typical(F.abs(departure), F.col("all_quotes"))
+        return F.greatest(deviation, F.lit(1.0)).alias(f"{name}_scatter")
 
-    scatters = (scatter(away).alias(f"{name}_scatter") for name, away in _departures().items())
-    return periods.join(usual, "venue").groupBy(usual.columns).agg(*scatters)
+    compared = _with_feed_level(periods.join(usual, "venue")).groupBy(usual.columns)
+    return compared.agg(*(scatter(name, away) for name, away in _departures().items()))
 
 
 def find_anomalies(
@@ -135,7 +165,7 @@ def find_anomalies(
     scores = {f"{n}_score": away / F.col(f"{n}_scatter") for n, away in _departures().items()}
     beyond = (F.when(F.abs(f"{name}_score") > threshold, name) for name in _SIGNALS)
     scored = (
-        periods.join(saved, "venue")
+        _with_feed_level(periods.join(saved, "venue"))
         .withColumns(scores)
         .withColumn("anomalies", F.concat_ws(",", *beyond))
         .select(

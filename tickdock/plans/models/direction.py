@@ -80,7 +80,7 @@ def fit_direction(quotes: DataFrame, target: str, cutoff: datetime = DEFAULT_CUT
         scored = scored.withColumn("probability", vector_to_array(F.col("chances"))[1])
 
     def area_under_curve(score: str) -> float | None:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0)
         return evaluator.evaluate(scored) if later else None
 
     went_up = (F.col("label") == 1).alias("went_up")
