@@ -1,5 +1,7 @@
 """The command line, run in this process. The broken messages are made up for the tests."""
 
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -57,9 +59,25 @@ def test_the_chain_takes_its_subscription_from_the_options(tickdock, feed, tmp_p
     assert "ETHER" in tickdock(f"store get keyed {exchange_time(0)}")
 
 
-def test_a_publisher_shows_where_sessions_ended(tickdock, feed):
-    feed.deliver(frame(1, 1, "{}"), frame(1, 2, None))
-    assert "no_value" in tickdock(f"publish stop-on-bad --feed {feed.folder}")
+def test_a_publisher_shows_every_session_that_ended(tickdock, feed):
+    feed.deliver(frame(1, 1, "{}"), *(frame(session, 2, None) for session in range(50)))
+    assert tickdock(f"publish stop-on-bad --feed {feed.folder}").count("no_value") == 50
+
+
+def test_the_console_gets_every_line(log, target):
+    log.deliver(*(record(offset, f"message {offset} é") for offset in range(1000)))
+    command = f"-m tickdock land print --log {log.folder} --topic crypto-topic --target {target}"
+    shown = subprocess.check_output(
+        [sys.executable, *command.split()], cwd=Path(__file__).parents[1], stderr=subprocess.STDOUT
+    )
+    lines = [line for line in shown.decode().splitlines() if line.startswith("Received: ")]
+    assert sorted(lines) == sorted(f"Received: message {offset} é" for offset in range(1000))
+
+
+def test_a_row_is_put_and_read_back(tickdock):
+    tickdock("store put key cf1:a=1 cf1:b=2")
+    shown = tickdock("store put key cf1:b=x=y").splitlines()
+    assert sorted(shown[1:]) == ["key\tcf1:a\t1", "key\tcf1:b\tx=y"]
 
 
 def test_landed_quotes_can_be_typed_modelled_and_exported(spark, tickdock, log, tmp_path):

@@ -26,7 +26,7 @@ from tickdock.plans.monitors.prices import LatestQuotes, MinuteBars
 from tickdock.plans.monitors.traffic import ActivityBursts, SlidingRates
 from tickdock.stores.rolling import RollingPolicy
 from tickdock.streaming.jobs import StreamJob
-from tickdock.streaming.policies import OnBadRecord
+from tickdock.streaming.policies import LandingHalted, OnBadRecord
 from tickdock.vocabulary import KEYED_COLUMNS
 
 _MONITORS = (LatestQuotes, MinuteBars, DistinctQuotes, TopicRace, SlidingRates, ActivityBursts)
@@ -47,6 +47,10 @@ def _add_listener(
 ) -> ArgumentParser:
     def follow(spark: SparkSession, options: Options) -> None:
         listener = kind(spark, log_source(options), options.target, **settings(spark, options))
+        if options.print:
+            listener.print_messages()
+        if options.compact and options.every:
+            listener.keep_compact()
         listener.run(options.every, options.consumer)
         if options.compact:
             listener.compact()
@@ -56,7 +60,8 @@ def _add_listener(
     command = _add_reader(commands, kind.name.replace("_", "-"), purpose(kind), follow)
     shared.add_interval(command)
     command.add_argument("--consumer", help="name of the read position; a new one replays the log")
-    command.add_argument("--compact", action="store_true", help="compact the tables afterwards")
+    command.add_argument("--compact", action="store_true", help="keep the tables compacted")
+    command.add_argument("--print", action="store_true", help="also print every message")
     return command
 
 
@@ -75,9 +80,11 @@ def _rolling_settings(spark: SparkSession, options: Options) -> dict:
 def _land_strictly(spark: SparkSession, options: Options) -> None:
     listener = StrictKeyedListener(spark, log_source(options), options.target)
     try:
-        listener.backfill()
-    finally:
-        listener.report.read().show(truncate=False)
+        listener.run()
+    except LandingHalted:
+        shared.deliver_result(listener.report(), options)
+        raise
+    shared.deliver_result(listener.report(), options)
 
 
 def _land_three(spark: SparkSession, options: Options) -> None:
@@ -134,10 +141,11 @@ def add_commands(commands: Commands) -> None:
     """Add this module's commands."""
     land = shared.add_group(commands, "land", "Land a log in tables or files.")
     _add_listeners(land)
-    _add_reader(land, "strict", "Land up to each partition's first bad record.", _land_strictly)
+    strict = _add_reader(land, "strict", "Land each partition up to a bad record.", _land_strictly)
+    shared.add_output(strict)
     shared.add_interval(_add_reader(land, "three-stores", "Fill all three stores.", _land_three))
-    watch = _add_reader(land, "print", "Show the first messages of each batch.", _print)
-    watch.add_argument("--to-folder", action="store_true", help="write them all to files instead")
+    watch = _add_reader(land, "print", "Print every message.", _print)
+    watch.add_argument("--to-folder", action="store_true", help="write them to files instead")
     shared.add_interval(watch)
 
     monitor = shared.add_group(commands, "monitor", "Keep a live summary of a log.")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import sys
 from argparse import ArgumentParser, Namespace, _SubParsersAction
 from collections.abc import Callable
 
@@ -58,15 +60,23 @@ def add_symbols(command: ArgumentParser) -> None:
 
 def add_output(command: ArgumentParser) -> None:
     """Add where a result goes, for :func:`deliver_result`."""
-    command.add_argument("--out", help="new folder for the result; else its start is shown")
+    command.add_argument("--out", help="new folder for the result; else all of it is printed")
+
+
+def print_rows(rows: DataFrame) -> None:
+    """Print every row as tab-separated values, fetching one partition at a time."""
+    output = csv.writer(sys.stdout, csv.excel_tab, lineterminator="\n")
+    output.writerow(rows.columns)
+    texts = rows.select(*(rows[name].cast("string") for name in rows.columns))
+    output.writerows(texts.toLocalIterator())
 
 
 def deliver_result(result: DataFrame, options: Options) -> None:
-    """Write a result to the folder that the options name, or show its first rows."""
+    """Write a result to the folder that the options name, or print all of it."""
     if options.out:
         result.write.parquet(options.out)
     else:
-        result.show(truncate=60)
+        print_rows(result)
 
 
 def add_interval(command: ArgumentParser) -> None:
@@ -90,6 +100,9 @@ def add_log(command: ArgumentParser) -> None:
         default=os.environ.get("KAFKA_TOPIC", QUOTE_TOPIC),
         help="topics, separated by commas ($KAFKA_TOPIC)",
     )
+    command.add_argument(
+        "--group", default=os.environ.get("KAFKA_GROUP"), help="consumer group ($KAFKA_GROUP)"
+    )
 
 
 def log_source(options: Options) -> RecordSource:
@@ -98,7 +111,7 @@ def log_source(options: Options) -> RecordSource:
     if options.log:
         return ParquetLog(options.log, topics)
     if options.broker:
-        return KafkaLog(options.broker, topics)
+        return KafkaLog(options.broker, topics, group=options.group)
     raise UsageError("name the log with --log, --broker or KAFKA_BROKER")
 
 

@@ -11,7 +11,7 @@ from tickdock.cli.options import Action, Commands, Options
 from tickdock.plans.log.mirror import mirror_topic
 from tickdock.plans.publishing.chain import Subscription, run_feed_to_table
 from tickdock.plans.publishing.daily import DailyPublisher
-from tickdock.plans.publishing.records import published_log
+from tickdock.plans.publishing.records import PublishedLog
 from tickdock.plans.publishing.relay import BrokerRelay
 from tickdock.plans.publishing.skipping import SkippingPublisher
 from tickdock.plans.publishing.stopping import publish_until_bad, publish_with_reconnects
@@ -28,20 +28,21 @@ def _skip_bad(spark: SparkSession, options: Options) -> None:
 
 def _stop_on_bad(spark: SparkSession, options: Options) -> None:
     """Publish each session up to its first invalid frame."""
-    publish_until_bad(spark, options.feed, options.target, options.topic).ended.read().show()
+    sent = publish_until_bad(spark, options.feed, options.target, options.topic)
+    shared.deliver_result(sent.ended.read(), options)
 
 
 def _reconnecting(spark: SparkSession, options: Options) -> None:
     """Publish each producer's sessions in order, dropping one at its first invalid frame."""
     sessions = shared.read_optional(spark, options.sessions, "feed_sessions")
     sent = publish_with_reconnects(spark, options.feed, options.target, sessions, options.topic)
-    sent.ended.read().show()
+    shared.deliver_result(sent.ended.read(), options)
 
 
 def _daily(spark: SparkSession, options: Options) -> None:
     """Publish what is new since the last run, and end."""
     report = DailyPublisher(spark, options.feed, options.target, options.topic).run().run_report()
-    report.orderBy("run_day", ascending=False).show()
+    shared.deliver_result(report.orderBy("run_day"), options)
 
 
 def _chain(spark: SparkSession, options: Options) -> None:
@@ -61,7 +62,7 @@ def _relay(spark: SparkSession, options: Options) -> None:
     """Send what a publisher has written to a Kafka cluster."""
     if not options.broker:
         raise shared.UsageError("name the cluster with --broker or KAFKA_BROKER")
-    source = published_log(f"{options.target}/{options.table}")
+    source = PublishedLog(f"{options.target}/{options.table}")
     BrokerRelay(spark, source, options.target, kafka_connector(options.broker)).run(options.every)
 
 
@@ -81,10 +82,11 @@ def add_commands(commands: Commands) -> None:
     """Add this module's commands."""
     publish = shared.add_group(commands, "publish", "Copy frames of the feed into a log.")
     shared.add_interval(_add_publisher(publish, "skip-bad", _skip_bad, PRICE_TOPIC))
-    _add_publisher(publish, "stop-on-bad", _stop_on_bad, PRICE_TOPIC)
+    shared.add_output(_add_publisher(publish, "stop-on-bad", _stop_on_bad, PRICE_TOPIC))
     reconnecting = _add_publisher(publish, "reconnecting", _reconnecting, QUOTE_TOPIC)
     reconnecting.add_argument("--sessions", required=True, help="Parquet list of the connections")
-    _add_publisher(publish, "daily", _daily, QUOTE_TOPIC)
+    shared.add_output(reconnecting)
+    shared.add_output(_add_publisher(publish, "daily", _daily, QUOTE_TOPIC))
 
     chain = _add_reader(commands, "chain", _chain)
     shared.add_symbols(chain)

@@ -12,6 +12,8 @@ from tickdock.plans.landing.wide import WideColumnListener
 from tickdock.plans.upkeep.archive import backfill_from_folder, compact_archive
 from tickdock.plans.upkeep.documents import DocumentStore
 from tickdock.plans.upkeep.keyed import merge_log
+from tickdock.plans.upkeep.puts import CellStore
+from tickdock.plans.upkeep.rebuild import STORE_DATASETS, rebuild_history
 from tickdock.sources.text_lines import read_numbered_lines
 from tickdock.stores.layouts import dead_letter_layout, open_by_key
 from tickdock.stores.tables import Namespace
@@ -32,7 +34,28 @@ def _unused(spark: SparkSession, options: Options) -> None:
 def _get(spark: SparkSession, options: Options) -> None:
     """Read one row by its key."""
     table = open_by_key(store_holding(spark, options, options.table), options.table)
-    table.get(*options.key).show(truncate=False)
+    shared.print_rows(table.get(*options.key))
+
+
+def _put(spark: SparkSession, options: Options) -> None:
+    """Put cells into one row of the wide-column table, and read the row back."""
+    if not all("=" in cell for cell in options.cells):
+        raise shared.UsageError("give each cell as NAME=VALUE")
+    cells = dict(cell.split("=", 1) for cell in options.cells)
+    shared.print_rows(CellStore(spark, options.target).put_row(options.key, cells))
+
+
+def _apply_puts(spark: SparkSession, options: Options) -> None:
+    """Apply many puts to the wide-column table, and list the cells that did not read back."""
+    puts = read_optional(spark, options.puts, "cell_puts")
+    shared.deliver_result(CellStore(spark, options.target).put(puts), options)
+
+
+def _rebuild(spark: SparkSession, options: Options) -> None:
+    """Rebuild one quote history from the log and from Parquet exports of the four stores."""
+    stores = (read_optional(spark, vars(options)[name], name) for name in STORE_DATASETS)
+    history = rebuild_history(shared.log_source(options).read(spark), *stores, options.target)
+    print(history.read().count(), "quotes in", history.path)
 
 
 def _export(spark: SparkSession, options: Options) -> None:
@@ -52,7 +75,7 @@ def _insert(spark: SparkSession, options: Options) -> None:
     existing = read_optional(spark, options.existing, "stored_docs")
     inserts = read_optional(spark, options.inserts, "doc_inserts")
     outcomes = DocumentStore(spark, options.target, existing).insert_if_absent(inserts)
-    outcomes.groupBy("outcome").count().show()
+    shared.print_rows(outcomes.groupBy("outcome").count())
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
@@ -84,6 +107,19 @@ def add_commands(commands: Commands) -> None:
     get.add_argument("table", choices=_READ_BY_KEY)
     get.add_argument("key", nargs="+", help="a value for each key column")
 
+    put = add_job(store, "put", _put)
+    put.add_argument("key", help="the row key")
+    put.add_argument("cells", nargs="+", metavar="NAME=VALUE")
+
+    apply_puts = add_job(store, "apply-puts", _apply_puts)
+    apply_puts.add_argument("puts", help="Parquet puts")
+    shared.add_output(apply_puts)
+
+    rebuild = add_job(store, "rebuild-history", _rebuild)
+    shared.add_log(rebuild)
+    for name in STORE_DATASETS:
+        rebuild.add_argument(f"--{name.replace('_', '-')}", required=True, help="Parquet files")
+
     export = add_job(store, "export", _export)
     export.add_argument("table", choices=_READ_BY_KEY)
     export.add_argument("folder", help="a new folder")
