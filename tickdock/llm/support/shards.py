@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from operator import itemgetter
 
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+_ROWS_AT_ONCE = 256
+_BYTES_AT_ONCE = 2**21
+
 
 def shard_count(rows: DataFrame, rows_per_shard: int) -> int:
     """Return how many shards the rows need."""
@@ -42,22 +46,31 @@ def each_shard(rows: Iterable[dict]) -> Iterator[tuple[int, Iterator[dict]]]:
     return itertools.groupby(rows, itemgetter("shard"))
 
 
+def _handfuls(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(map(sys.getsizeof, row))
+        if size >= _BYTES_AT_ONCE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def map_rows(
-    rows: DataFrame,
-    convert: Callable[[Iterator[dict]], Iterator[tuple]],
-    schema: pa.Schema,
-    rows_at_once: int = 256,
+    rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[tuple]], schema: pa.Schema
 ) -> DataFrame:
     """Stream each partition through a generator, with only a few rows as Python objects at once."""
 
     def convert_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        converted = convert(
+        given = (
             row
             for batch in batches
-            for start in range(0, len(batch), rows_at_once)
-            for row in batch.slice(start, rows_at_once).to_pylist()
+            for start in range(0, len(batch), _ROWS_AT_ONCE)
+            for row in batch.slice(start, _ROWS_AT_ONCE).to_pylist()
         )
-        while some := list(itertools.islice(converted, rows_at_once)):
+        for some in _handfuls(convert(given)):
             yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
 
     return rows.mapInArrow(convert_batches, from_arrow_schema(schema))

@@ -116,7 +116,7 @@ def count_tokens(
     whole id at the end of a file are not a token, and empty files hold no documents.
     """
     ranges = byte_ranges(spark, path, f"*{form.suffix}", block_tokens * form.id_bytes)
-    searched = map_rows(ranges, lambda rows: _search_blocks(rows, form), _BLOCKS, rows_at_once=1)
+    searched = map_rows(ranges, lambda rows: _search_blocks(rows, form), _BLOCKS)
     blocks = materialize(searched, "separators")
 
     starts = F.array_prepend("ends", F.coalesce("end_before", F.lit(0)))
