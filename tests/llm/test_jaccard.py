@@ -74,9 +74,11 @@ def join(spark, rows):
     return JaccardJoin(docs, tiling=Tiling(block_nodes=8, block_shingles=40_000))
 
 
-def test_classes_and_link_counts_are_exact_across_tiles(join, rows):
+def test_classes_and_link_counts_are_exact_across_tiles(join, rows, caplog):
+    caplog.set_level("INFO", "tickdock")
     assert_rows(join.classes(), plain_classes(rows))
-    assert join.matched_depth < DEPTH
+    tried = [message.split()[2] for message in caplog.messages if "estimated recall" in message]
+    assert tried == ["7", "5"]
 
 
 def test_pairs_link_the_representatives_of_all_different_sets(join, rows):
@@ -97,6 +99,20 @@ def test_one_unchanged_row_of_each_class_stays(join, rows):
     assert_rows(kept.select("doc_id", "text", "root"), [(*row, "extra") for row in firsts])
 
 
+def test_a_tight_family_is_settled_without_pairing_its_members(spark, monkeypatch):
+    size, base, seated, tiles = 600, words(120, "tight"), [], Tiling.tiles
+
+    def counted(*arguments):
+        seated.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(Tiling, "tiles", counted)
+    docs = documents(spark, [(n, edited(base, 1, n)) for n in range(size)])
+    classes = JaccardJoin(docs, tiling=Tiling(block_nodes=40)).classes()
+    assert_rows(classes, [(n, 0, size - 1) for n in range(size)])
+    assert max(seated) < size * Forest.trees / 2
+
+
 def test_an_empty_table_has_no_classes(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.classes().collect() == join.keep_one().collect() == []

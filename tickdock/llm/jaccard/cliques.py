@@ -1,0 +1,85 @@
+"""Prove that the members of a large family of near copies are all linked, without pairing them.
+
+Let two sets each lack m of the shingles of a *centre* C and have x others. Their similarity is at
+least (|C| - m1 - m2) / (|C| + x1 + x2). So all sets with m + t * x <= (1 - t) * |C| / 2 reach the
+threshold t with one another: they form a clique. One comparison for each member settles that, and a
+family that holds a third of the corpus then costs linear work.
+
+The centre of a crowded branch is what most of a few of its members have. A poor centre only leaves
+more members to the tiles; it never makes a link false or loses one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickdock.llm.jaccard.shingles import each_shingle_set
+from tickdock.operators.joins import join_lookup
+from tickdock.session import materialize
+
+VOTERS = 15
+
+
+def _centre(voters: pa.Table, width: int) -> pa.Table:
+    sets = each_shingle_set(voters["text"].combine_chunks(), width)
+    shingles, votes = np.unique(np.concatenate(list(sets)), return_counts=True)
+    centre = shingles[2 * votes > len(voters)].tobytes()
+    return pa.table({"path": voters["path"][:1], "centre": [centre]})
+
+
+def _is_close(own: np.ndarray, centre: np.ndarray, threshold: float) -> bool:
+    """Tell whether two sets as far from the centre as this one are certain to be linked."""
+    common = len(np.intersect1d(own, centre, assume_unique=True))
+    missing, extra = len(centre) - common, len(own) - common
+    return (len(centre) - 2 * missing) / (len(centre) + 2 * extra) >= threshold
+
+
+def _close_members(
+    batches: Iterator[pa.RecordBatch], width: int, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        centres = (np.frombuffer(centre.as_py(), np.uint64) for centre in batch["centre"])
+        sets = each_shingle_set(batch["text"], width)
+        close = [_is_close(own, centre, threshold) for own, centre in zip(sets, centres)]
+        yield batch.select(["node", "copies", "clique"]).filter(pa.array(close, pa.bool_()))
+
+
+def find_cliques(
+    crowded: DataFrame, texts_of: Callable[[DataFrame], DataFrame], width: int, threshold: float
+) -> DataFrame:
+    """Return the ``node``, ``copies`` and ``clique`` of the nodes that are close to a centre.
+
+    ``crowded`` has the leaves of the crowded paths, and ``texts_of`` fetches the text of nodes. The
+    branches of one family elect the same centre in every tree, so its digest names the clique.
+    """
+    texts = materialize(texts_of(crowded), "crowded-texts")
+    draw = F.row_number().over(Window.partitionBy("path").orderBy(F.xxhash64("node"), "node"))
+    voters = crowded.select("path", "node", draw.alias("draw")).where(F.col("draw") <= VOTERS)
+    elected = (
+        voters.join(texts, "node")
+        .groupBy("path")
+        .applyInArrow(lambda group: _centre(group, width), "path bigint, centre binary")
+    )
+    centres = materialize(elected.withColumn("clique", F.unhex(F.sha2("centre", 256))), "centres")
+
+    offered = join_lookup(crowded, centres.drop("centre"), ["path"], "inner", spread_by=["node"])
+    chosen = offered.groupBy("node", "copies").agg(F.min("clique").alias("clique"))
+    distinct = centres.drop("path").distinct()
+    members = join_lookup(chosen.join(texts, "node"), distinct, ["clique"], "inner", ["node"])
+    close = members.mapInArrow(
+        partial(_close_members, width=width, threshold=threshold), chosen.schema
+    )
+    return materialize(close, "cliques")
+
+
+def clique_degrees(cliques: DataFrame) -> DataFrame:
+    """Give each member its clique's ``hub``, and the documents that it is ``linked`` to there."""
+    totals = cliques.groupBy("clique").agg(F.min("node").alias("hub"), F.sum("copies").alias("all"))
+    members = join_lookup(cliques, totals, ["clique"], "inner", spread_by=["node"])
+    return members.select("node", "hub", (F.col("all") - F.col("copies")).alias("linked"))

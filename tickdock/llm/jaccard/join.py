@@ -3,18 +3,19 @@
 1. One pass over the texts gives each a fingerprint of its shingle set and a MinHash signature.
    Documents with equal sets become one *node*, so copies cost nothing further.
 2. The nodes' paths are sorted into the forest's tries.
-3. Matching starts with whole paths. The candidates found give an estimate of the recall, and the
+3. Where a branch is crowded, the nodes close to its centre are proven to be a clique.
+4. Matching starts with whole paths. The candidates found give an estimate of the recall, and the
    prefixes are shortened until it reaches the target. Only signatures move in this step.
-4. Only the candidates' texts are fetched, and their exact Jaccard similarity decides.
+5. Only the candidates' texts are fetched, and their exact Jaccard similarity decides.
 
 Each step is written to the shared folder, so the loss of an executor repeats only its own tasks.
-Counting the links among n distinct near copies takes n * n comparisons in any method. Here they are
-spread over tiles, and never become rows unless :meth:`JaccardJoin.pairs` asks for them.
+Pairs never become rows unless :meth:`JaccardJoin.pairs` asks for them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickdock.llm.jaccard.cliques import clique_degrees, find_cliques
 from tickdock.llm.jaccard.components import connected_components, least_members
 from tickdock.llm.jaccard.forest import DEPTH, Forest
 from tickdock.llm.jaccard.shingles import shingle_sets
@@ -32,6 +34,9 @@ from tickdock.llm.support.columns import decodable, marked
 from tickdock.operators.joins import join_lookup, join_spread
 from tickdock.session import materialize
 
+_LOG = logging.getLogger(__name__)
+
+_DEGREES = "node binary, hub binary, linked bigint"
 _SIGN_BIT = -(2**63)
 _SKETCH = pa.struct({"fingerprint": pa.binary(), "size": pa.int64(), "signature": pa.binary()})
 
@@ -115,41 +120,58 @@ class JaccardJoin:
         return materialize(nodes, "nodes")
 
     @cached_property
-    def _search(self) -> tuple[int, DataFrame]:
+    def _leaves(self) -> DataFrame:
         details = self._nodes.drop("fingerprint")
-        leaves = materialize(self._forest.leaves(self._nodes).join(details, "node"), "leaves")
+        return materialize(self._forest.leaves(self._nodes).join(details, "node"), "leaves")
+
+    def _candidates(self, cliques: DataFrame | None) -> DataFrame:
+        """Match ever shorter prefixes, until the candidates found imply the target recall."""
+        if cliques is None:
+            leaves = self._leaves.withColumn("clique", F.lit(None).cast("binary"))
+        else:
+            leaves = self._leaves.join(cliques.select("node", "clique"), "node", "left")
         depth = DEPTH
         while True:
             found = find_candidates(self._tiling.tiles(leaves, depth), self._forest, depth)
             candidates = materialize(found, "candidates")
             agreements = dict(candidates.groupBy("weakest").count().collect())
+            recall = self._forest.estimated_recall(agreements, depth, depth)
+            _LOG.info("Prefixes of %d symbols give an estimated recall of %.6f", depth, recall)
             needed = self._forest.depth_for(agreements, seen_at=depth)
             if needed == depth:
-                return depth, candidates
+                return candidates.drop("weakest")
             depth = needed
 
-    @property
-    def matched_depth(self) -> int:
-        """The length of the prefixes at which the search reached its recall."""
-        return self._search[0]
-
-    def _verified(self, report: Callable[[TileLinks], pa.RecordBatch], schema: str) -> DataFrame:
-        candidates = self._search[1].drop("weakest")
+    def _texts_of(self, rows: DataFrame) -> DataFrame:
+        """Fetch the ``text`` of each ``node`` among some rows."""
         texts = self._docs.select(self._key, decodable(self._text)).toDF("node", "text")
-        wanted = materialize(candidates.select("node").distinct(), "wanted")
-        fetched = join_lookup(texts, wanted, ["node"], "left_semi", spread_by=["node"])
+        wanted = materialize(rows.select("node").distinct(), "wanted")
+        return join_lookup(texts, wanted, ["node"], "left_semi", ["node"]).dropDuplicates(["node"])
+
+    def _verified(
+        self, cliques: DataFrame | None, report: Callable[[TileLinks], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        candidates = self._candidates(cliques)
         width, threshold = self._width, self._forest.threshold
 
         def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return map(report, verify(batches, width, threshold))
 
         return (
-            candidates.join(fetched.dropDuplicates(["node"]), "node")
+            candidates.join(self._texts_of(candidates), "node")
             .repartition("tile")
             .sortWithinPartitions("tile", "seat")
             .mapInArrow(check, schema)
         )
 
+    def _degrees(self) -> DataFrame:
+        """Return what :func:`_as_degrees` gives, for all tiles and all cliques."""
+        crowded = self._tiling.crowded(self._leaves)
+        if crowded is None:
+            return self._verified(None, _as_degrees, _DEGREES)
+        cliques = find_cliques(crowded, self._texts_of, self._width, self._forest.threshold)
+        return self._verified(cliques, _as_degrees, _DEGREES).union(clique_degrees(cliques))
+
     def _for_each_row(self, by_fingerprint: DataFrame) -> DataFrame:
         rows = self._sketches.select("key", "fingerprint")
         return join_spread(rows, by_fingerprint, ["fingerprint"], "left", spread_by=["key"])
@@ -157,8 +179,7 @@ class JaccardJoin:
     @cached_property
     def _verdicts(self) -> DataFrame:
         """Each row's ``key``, the ``root`` key of its class, and its ``n_links``."""
-        summaries = self._verified(_as_degrees, "node binary, hub binary, linked bigint")
-        by_hub = summaries.groupBy("node", "hub").agg(F.sum("linked").alias("n"))
+        by_hub = self._degrees().groupBy("node", "hub").agg(F.sum("linked").alias("n"))
         links = materialize(by_hub, "links")
         per_node = (
             links.unionByName(connected_components(links.select("node", "hub")), True)
@@ -189,7 +210,7 @@ class JaccardJoin:
 
         Documents with equal sets appear once, under their :meth:`representatives`.
         """
-        links = self._verified(_as_pairs, "one binary, other binary, similarity double")
+        links = self._verified(None, _as_pairs, "one binary, other binary, similarity double")
         ends = {"low": F.least("one", "other"), "high": F.greatest("one", "other")}
         ids = _id_of("low").alias("left_id"), _id_of("high").alias("right_id")
         return links.withColumns(ends).select(*ids, "similarity")

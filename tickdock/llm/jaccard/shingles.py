@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tickdock.llm.support.arrays import text_slices
 from tickdock.llm.support.words import Words, byte_class, scramble
 
 _WORD_BYTES = byte_class(rb"\S")
@@ -35,6 +36,12 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_distinct(shingles) for shingles in sets]
 
 
+def each_shingle_set(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """Yield the :func:`shingle_sets` of any number of texts, working on a few at a time."""
+    for part in text_slices(texts):
+        yield from shingle_sets(texts[part], width)
+
+
 def overlaps(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Count the shingles that each given pair of sets has in common.
 

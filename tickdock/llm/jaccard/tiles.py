@@ -3,7 +3,8 @@
 A small branch is one tile. A crowded one is cut into blocks, and each block and each two blocks are
 a tile, so no task holds more than two blocks and no comparison is left out. Pairs exist only inside
 a task: what leaves it is one row for each member. A pair belongs to the first tree in which its
-prefixes match, so it is verified and counted exactly once.
+prefixes match, so it is verified and counted exactly once. Pairs within a clique are known links
+and are passed over, and the blocks of a branch's largest clique do not even meet.
 """
 
 from __future__ import annotations
@@ -15,20 +16,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickdock.llm.jaccard.forest import DEPTH, Forest, branch_of
-from tickdock.llm.jaccard.shingles import overlaps, shingle_sets
-from tickdock.llm.support.arrays import (
-    even_cuts,
-    expand,
-    lists_of,
-    run_bounds,
-    text_slices,
-    whole_groups,
-)
+from tickdock.llm.jaccard.shingles import each_shingle_set, overlaps
+from tickdock.llm.support.arrays import even_cuts, expand, lists_of, run_bounds, whole_groups
+from tickdock.llm.support.columns import positions
 from tickdock.operators.joins import join_lookup
+from tickdock.session import materialize
 
 _PAIRS_AT_ONCE = 2**15
 _CANDIDATES = "tile string, node binary, copies bigint, seat int, partners array<int>, weakest int"
@@ -41,6 +37,32 @@ class Tiling:
     block_nodes: int = 512
     block_shingles: int = 2**19
 
+    def _blocks(self, nodes: Column, shingles: Column) -> Column:
+        load = F.greatest(nodes / self.block_nodes, shingles / self.block_shingles)
+        return F.least(F.ceil(load), nodes)
+
+    def crowded(self, leaves: DataFrame) -> DataFrame | None:
+        """Return the leaves whose whole path is shared by more nodes than a block holds, if any."""
+        paths = leaves.groupBy("path").count().where(F.col("count") > self.block_nodes)
+        if paths.isEmpty():
+            return None
+        found = join_lookup(leaves, paths, ["path"], "left_semi", spread_by=["node"])
+        return materialize(found.select("path", "node", "copies"), "crowded-leaves")
+
+    def _layouts(self, members: DataFrame) -> DataFrame:
+        """Count the ``inner`` blocks of each large branch's ``main`` clique, and its ``outer``."""
+        groups = members.groupBy("branch", "clique").agg(
+            F.count("*").alias("nodes"), F.sum("size").alias("shingles")
+        )
+        largest = F.max(F.when(groups.clique.isNotNull(), F.struct("nodes", "shingles", "clique")))
+        nodes, shingles = (F.coalesce(largest[name], F.lit(0)) for name in ("nodes", "shingles"))
+        layouts = groups.groupBy("branch").agg(
+            largest["clique"].alias("main"),
+            self._blocks(nodes, shingles).alias("inner"),
+            self._blocks(F.sum("nodes") - nodes, F.sum("shingles") - shingles).alias("outer"),
+        )
+        return layouts.where(F.greatest("inner", "outer") > 1)
+
     def tiles(self, leaves: DataFrame, depth: int) -> DataFrame:
         """Seat every leaf in each ``tile`` of its block, and sort the tiles for the tasks.
 
@@ -49,18 +71,17 @@ class Tiling:
         members = leaves.where(F.col("shared") >= depth).withColumn(
             "branch", branch_of(F.col("path"), depth)
         )
-        load = F.greatest(F.count("*") / self.block_nodes, F.sum("size") / self.block_shingles)
-        sizes = members.groupBy("branch").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
-        crowded = sizes.where(F.col("blocks") > 1)
-
-        blocks, own, other = F.coalesce("blocks", F.lit(1)), F.col("own"), F.col("other")
+        outer, inner = F.coalesce("outer", F.lit(1)), F.coalesce("inner", F.lit(0))
+        is_inner, lot = F.col("clique") == F.col("main"), F.xxhash64("node")
+        own = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+        facing, other = F.when(is_inner, outer).otherwise(outer + inner), F.col("other")
         tile = F.concat_ws("/", "branch", F.least(own, other), F.greatest(own, other))
         side = F.when(own == other, 0).when(own < other, 1).otherwise(2)
         return (
-            join_lookup(members, crowded, ["branch"], "left", spread_by=["node"])
-            .withColumn("own", F.pmod(F.xxhash64("node"), blocks))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .select(tile.alias("tile"), side.alias("side"), "path", "node", "copies", "signature")
+            join_lookup(members, self._layouts(members), ["branch"], "left", spread_by=["node"])
+            .withColumn("other", F.explode(positions(facing)))
+            .withColumns({"tile": tile, "side": side})
+            .select("tile", "side", "path", "node", "copies", "clique", "signature")
             .repartition("tile")
             .sortWithinPartitions("tile", "side", "node")
         )
@@ -82,11 +103,14 @@ def _candidates_of(batch: pa.RecordBatch, forest: Forest, depth: int) -> pa.Reco
     signatures = signatures.reshape(len(batch), -1)
     prefixes, trees = forest.prefixes(signatures, depth), batch["path"].to_numpy() >> 8 * DEPTH
     bounds, enough = run_bounds(batch["tile"]), forest.least_agreement()
+    cliques = batch["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
 
     nobody = forest.signature_bytes + 1
     weakest = np.full(len(batch), nobody, np.int32)
     pairs = []
     for left, right in _seat_pairs(bounds, batch["side"].to_numpy()):
+        unsettled = (cliques[left] != cliques[right]) | (cliques[left] < 0)
+        left, right = left[unsettled], right[unsettled]
         for tree, prefix in enumerate(prefixes[: trees[left].max(initial=0)]):
             unmet = (prefix[left] != prefix[right]) | (trees[left] <= tree)
             left, right = left[unmet], right[unmet]
@@ -133,8 +157,7 @@ def verify(batches: Iterator[pa.RecordBatch], width: int, threshold: float) -> I
     for batch in whole_groups(batches, "tile"):
         for start, stop in pairwise(run_bounds(batch["tile"])):
             members = batch[start:stop]
-            texts, partners = members["text"], members["partners"]
-            sets = [one for part in text_slices(texts) for one in shingle_sets(texts[part], width)]
+            sets, partners = list(each_shingle_set(members["text"], width)), members["partners"]
             sizes = np.array([len(shingles) for shingles in sets])
             left = np.repeat(np.arange(len(members)), partners.value_lengths().to_numpy())
             right = np.searchsorted(members["seat"].to_numpy(), partners.flatten().to_numpy())
