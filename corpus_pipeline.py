@@ -11,7 +11,7 @@ from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tickdock.llm.stages as stages
+from tickdock.llm import stages
 from tickdock.session import build_session
 
 STAGES = [
