@@ -36,9 +36,10 @@ def plain_classes(rows):
     groups, links = [{n} for n in range(len(rows))], Counter()
     for a, b, _ in all_links(rows):
         links.update([a, b])
-        joined = groups[a] | groups[b]
-        for member in joined:
-            groups[member] = joined
+        if b not in groups[a]:
+            joined = groups[a] | groups[b]
+            for member in joined:
+                groups[member] = joined
     for n, (doc_id, _) in enumerate(rows):
         ids = [rows[member][0] for member in groups[n] if rows[member][0] is not None]
         yield doc_id, min(ids, default=None), links[n]
@@ -99,17 +100,18 @@ def test_one_unchanged_row_of_each_class_stays(join, rows):
     assert_rows(kept.select("doc_id", "text", "root"), [(*row, "extra") for row in firsts])
 
 
-def test_a_tight_family_is_settled_without_pairing_its_members(spark, monkeypatch):
-    size, base, seated, tiles = 600, words(120, "tight"), [], Tiling.tiles
+def test_a_tight_family_and_a_shared_passage_are_settled_without_pairing(spark, monkeypatch):
+    size, base, seated, tiles = 500, words(120, "tight"), [], Tiling.tiles
 
     def counted(*arguments):
         seated.append(tiles(*arguments).count())
         return tiles(*arguments)
 
     monkeypatch.setattr(Tiling, "tiles", counted)
-    docs = documents(spark, [(n, edited(base, 1, n)) for n in range(size)])
-    classes = JaccardJoin(docs, tiling=Tiling(block_nodes=40)).classes()
-    assert_rows(classes, [(n, 0, size - 1) for n in range(size)])
+    framed = [f"{prose(75, 'passage')} {prose(25, f'own {n}')}" for n in range(size)]
+    texts = [*(edited(base, 1, n) for n in range(size)), *framed, f"{framed[0]} more"]
+    classes = JaccardJoin(documents(spark, enumerate(texts)), tiling=Tiling(20)).classes()
+    assert_rows(classes, plain_classes(list(enumerate(texts))))
     assert max(seated) < size * Forest.trees / 2
 
 

@@ -62,6 +62,11 @@ class Forest:
         """The length of a signature."""
         return self.trees * DEPTH
 
+    @property
+    def least_depth(self) -> int:
+        """The prefix length that reaches the recall even if all links lie at the threshold."""
+        return self.depth_for({}, DEPTH)
+
     def signatures(self, sets: list[np.ndarray]) -> list[bytes]:
         """Return the signature of each set of shingles."""
         seeds = np.arange(1, self.signature_bytes + 1, dtype=np.uint64)
@@ -89,7 +94,7 @@ class Forest:
             return F.conv(F.concat(F.hex(tree), symbols), 16, 10).cast("bigint")
 
         paths = F.transform(F.sequence(F.lit(0), F.lit(self.trees - 1)), path)
-        least = self.depth_for({}, DEPTH)
+        least = self.least_depth
         return (
             nodes.select(F.explode(paths).alias("path"), "node")
             .sort("path", "node")

@@ -3,7 +3,7 @@
 1. One pass over the texts gives each a fingerprint of its shingle set and a MinHash signature.
    Documents with equal sets become one *node*, so copies cost nothing further.
 2. The nodes' paths are sorted into the forest's tries.
-3. Where a branch is crowded, the nodes close to its centre are proven to be a clique.
+3. Most members of a crowded branch are proven to be all linked, or not linked at all.
 4. Matching starts with whole paths. The candidates found give an estimate of the recall, and the
    prefixes are shortened until it reaches the target. Only signatures move in this step.
 5. Only the candidates' texts are fetched, and their exact Jaccard similarity decides.
@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickdock.llm.jaccard.cliques import clique_degrees, find_cliques
 from tickdock.llm.jaccard.components import connected_components, least_members
+from tickdock.llm.jaccard.crowds import Crowds
 from tickdock.llm.jaccard.forest import DEPTH, Forest
 from tickdock.llm.jaccard.shingles import shingle_sets
 from tickdock.llm.jaccard.tiles import TileLinks, Tiling, find_candidates, verify
@@ -37,6 +37,7 @@ from tickdock.session import materialize
 _LOG = logging.getLogger(__name__)
 
 _DEGREES = "node binary, hub binary, linked bigint"
+_PAIRS = "one binary, other binary, similarity double"
 _SIGN_BIT = -(2**63)
 _SKETCH = pa.struct({"fingerprint": pa.binary(), "size": pa.int64(), "signature": pa.binary()})
 
@@ -121,15 +122,11 @@ class JaccardJoin:
 
     @cached_property
     def _leaves(self) -> DataFrame:
-        details = self._nodes.drop("fingerprint")
+        details = self._nodes.drop("fingerprint").withColumn("clique", F.lit(None).cast("binary"))
         return materialize(self._forest.leaves(self._nodes).join(details, "node"), "leaves")
 
-    def _candidates(self, cliques: DataFrame | None) -> DataFrame:
+    def _candidates(self, leaves: DataFrame) -> DataFrame:
         """Match ever shorter prefixes, until the candidates found imply the target recall."""
-        if cliques is None:
-            leaves = self._leaves.withColumn("clique", F.lit(None).cast("binary"))
-        else:
-            leaves = self._leaves.join(cliques.select("node", "clique"), "node", "left")
         depth = DEPTH
         while True:
             found = find_candidates(self._tiling.tiles(leaves, depth), self._forest, depth)
@@ -149,9 +146,9 @@ class JaccardJoin:
         return join_lookup(texts, wanted, ["node"], "left_semi", ["node"]).dropDuplicates(["node"])
 
     def _verified(
-        self, cliques: DataFrame | None, report: Callable[[TileLinks], pa.RecordBatch], schema: str
+        self, leaves: DataFrame, report: Callable[[TileLinks], pa.RecordBatch], schema: str
     ) -> DataFrame:
-        candidates = self._candidates(cliques)
+        candidates = self._candidates(leaves)
         width, threshold = self._width, self._forest.threshold
 
         def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,11 +163,13 @@ class JaccardJoin:
 
     def _degrees(self) -> DataFrame:
         """Return what :func:`_as_degrees` gives, for all tiles and all cliques."""
-        crowded = self._tiling.crowded(self._leaves)
+        crowded = self._tiling.crowded(self._leaves, self._forest.least_depth)
         if crowded is None:
-            return self._verified(None, _as_degrees, _DEGREES)
-        cliques = find_cliques(crowded, self._texts_of, self._width, self._forest.threshold)
-        return self._verified(cliques, _as_degrees, _DEGREES).union(clique_degrees(cliques))
+            return self._verified(self._leaves, _as_degrees, _DEGREES)
+        texts = materialize(self._texts_of(crowded), "crowd-texts")
+        crowds = Crowds(crowded, texts, self._width, self._forest.threshold)
+        in_tiles = self._verified(crowds.unsettled(self._leaves), _as_degrees, _DEGREES)
+        return in_tiles.union(crowds.degrees())
 
     def _for_each_row(self, by_fingerprint: DataFrame) -> DataFrame:
         rows = self._sketches.select("key", "fingerprint")
@@ -210,7 +209,7 @@ class JaccardJoin:
 
         Documents with equal sets appear once, under their :meth:`representatives`.
         """
-        links = self._verified(None, _as_pairs, "one binary, other binary, similarity double")
+        links = self._verified(self._leaves, _as_pairs, _PAIRS)
         ends = {"low": F.least("one", "other"), "high": F.greatest("one", "other")}
         ids = _id_of("low").alias("left_id"), _id_of("high").alias("right_id")
         return links.withColumns(ends).select(*ids, "similarity")

@@ -30,6 +30,11 @@ _PAIRS_AT_ONCE = 2**15
 _CANDIDATES = "tile string, node binary, copies bigint, seat int, partners array<int>, weakest int"
 
 
+def _in_branches(leaves: DataFrame, depth: int) -> DataFrame:
+    matched = leaves.where(F.col("shared") >= depth)
+    return matched.withColumn("branch", branch_of(F.col("path"), depth))
+
+
 @dataclass(frozen=True)
 class Tiling:
     """A block holds about ``block_nodes`` documents, or fewer if they have ``block_shingles``."""
@@ -41,13 +46,13 @@ class Tiling:
         load = F.greatest(nodes / self.block_nodes, shingles / self.block_shingles)
         return F.least(F.ceil(load), nodes)
 
-    def crowded(self, leaves: DataFrame) -> DataFrame | None:
-        """Return the leaves whose whole path is shared by more nodes than a block holds, if any."""
-        paths = leaves.groupBy("path").count().where(F.col("count") > self.block_nodes)
-        if paths.isEmpty():
+    def crowded(self, leaves: DataFrame, depth: int) -> DataFrame | None:
+        """Return the leaves of each ``branch`` whose ``count`` exceeds a block, if any does."""
+        members = _in_branches(leaves, depth).select("branch", "path", "node", "copies", "size")
+        large = members.groupBy("branch").count().where(F.col("count") > self.block_nodes)
+        if large.isEmpty():
             return None
-        found = join_lookup(leaves, paths, ["path"], "left_semi", spread_by=["node"])
-        return materialize(found.select("path", "node", "copies"), "crowded-leaves")
+        return materialize(join_lookup(members, large, ["branch"], "inner", ["node"]), "crowd")
 
     def _layouts(self, members: DataFrame) -> DataFrame:
         """Count the ``inner`` blocks of each large branch's ``main`` clique, and its ``outer``."""
@@ -68,9 +73,7 @@ class Tiling:
 
         ``side`` is 0 in a tile of one block, and 1 or 2 for the blocks of any other.
         """
-        members = leaves.where(F.col("shared") >= depth).withColumn(
-            "branch", branch_of(F.col("path"), depth)
-        )
+        members = _in_branches(leaves, depth)
         outer, inner = F.coalesce("outer", F.lit(1)), F.coalesce("inner", F.lit(0))
         is_inner, lot = F.col("clique") == F.col("main"), F.xxhash64("node")
         own = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
