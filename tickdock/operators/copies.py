@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickdock.operators.execution import cached
 from tickdock.operators.joins import fits_broadcast
 from tickdock.sources.positions import Position
 
 
-def without_copies(records: DataFrame, position: Position) -> DataFrame:
-    """Return each record once. The records are read several times, so they should be cached.
+@contextmanager
+def copy_remover(
+    batch: DataFrame, position: Position
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that keeps each record once, for rows that come from a cached batch.
 
     As a rule few come twice. Those are found by their positions alone, and only they are shuffled.
     """
     keys = list(position.columns)
-    repeated = records.groupBy(keys).count().where(F.col("count") > 1).select(keys)
-    if not fits_broadcast(repeated):
-        return records.distinct()
-    single = records.join(F.broadcast(repeated), keys, "left_anti")
-    return single.union(records.join(F.broadcast(repeated), keys, "left_semi").distinct())
+    with cached(batch.groupBy(keys).count().where(F.col("count") > 1).select(keys)) as repeated:
+
+        def without_copies(rows: DataFrame) -> DataFrame:
+            single = rows.join(F.broadcast(repeated), keys, "left_anti")
+            return single.union(rows.join(F.broadcast(repeated), keys, "left_semi").distinct())
+
+        yield without_copies if fits_broadcast(repeated) else lambda rows: rows.distinct()

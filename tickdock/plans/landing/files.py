@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickdock.operators.copies import without_copies
+from tickdock.operators.copies import copy_remover
 from tickdock.operators.messages import message_text
 from tickdock.plans.landing.documents import position_id
 from tickdock.session import scratch_folder
@@ -86,11 +86,9 @@ class FilesAndDocumentsListener(TextFileListener):
 
     def write(self, batch: DataFrame) -> None:
         super().write(batch)
-        append_once(self.documents, batch, self.position, self._as_documents)
-
-    def _as_documents(self, fresh: DataFrame) -> DataFrame:
-        document = {"id": position_id(self.position), "value": F.col("line")}
-        return without_copies(fresh, self.position).withColumns(document)
+        documents = batch.withColumns({"id": position_id(self.position), "value": F.col("line")})
+        with copy_remover(batch, self.position) as once:
+            append_once(self.documents, documents.drop("line"), self.position, once)
 
 
 def roll_text_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdock.operators.cells import latest_cells
-from tickdock.operators.copies import without_copies
+from tickdock.operators.copies import copy_remover
 from tickdock.operators.execution import cached
 from tickdock.operators.latest import latest
 from tickdock.operators.messages import NO_VALUE, message_text
@@ -180,12 +180,13 @@ class DocumentForwarder(_Forwarder):
             empty = fresh.where(F.col("line").isNull()).withColumn("reason", F.lit(NO_VALUE))
             self.dead_letters.upsert(refused.unionByName(empty, allowMissingColumns=True))
 
-        texts = without_copies(fresh.where(F.col("line").isNotNull()), self.position)
-        if self.echo:
-            print_lines(texts.select("line"))
         document = self.shape.columns(F.col("line"), self.position)
-        rows = texts.withColumns(document).select(*self.position.origin, *document)
-        self.external.offer(rows, list(document), keep_refused)
+        with copy_remover(fresh, self.position) as once:
+            texts = once(fresh.where(F.col("line").isNotNull()))
+            if self.echo:
+                print_lines(texts.select("line"))
+            rows = texts.withColumns(document).select(*self.position.origin, *document)
+            self.external.offer(rows, list(document), keep_refused)
         return fresh.agg(F.count("*").alias("records"))
 
 

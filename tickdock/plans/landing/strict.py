@@ -29,7 +29,7 @@ class StrictKeyedListener(KeyedListener):
         The report names the first bad record, counts the records landed before it and their
         distinct keys, and counts the records held back, the bad one included.
         """
-        marked, landed = self.halts.mark(self.source.read(self.spark)), before_halt(self.position)
+        marked, landed = self.halts.mark(self.source.scan(self.spark)), before_halt(self.position)
         only_landed = marked.withColumn("msg_value", F.when(landed, F.col("msg_value")))
         parsed = project_messages(only_landed, fields=())
         halt = [F.col("halted_at").alias("failed_offset"), F.col("halt_reason").alias("reason")]

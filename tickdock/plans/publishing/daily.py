@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickdock.functions.times import utc_day
 from tickdock.plans.publishing.records import addressed, judge_frames, rewritten
 from tickdock.plans.publishing.stopping import ENDED_SESSIONS
+from tickdock.session import materialize
 from tickdock.sources.records import RecordedFeed
 from tickdock.stores.layouts import log_layout
 from tickdock.stores.receipts import receipts_for, unseen
@@ -42,6 +43,10 @@ class DailyPublisher(StreamJob):
     def prepare(self, records: DataFrame) -> DataFrame:
         return judge_frames(records.distinct(), objects_only=False)
 
+    def process(self, records: DataFrame) -> None:
+        # A run may cover any number of days, so it is kept in files and not in a cache.
+        self.write(materialize(self.prepare(records), "daily-run"))
+
     def write(self, batch: DataFrame) -> None:
         fresh = unseen(self.log, batch, self.position)
         if fresh is None:

@@ -195,9 +195,8 @@ class RollingFiles:
             (staging / _ALL_MOVED).touch()
 
     def _plan(self, timed: DataFrame, folder: Location) -> DataFrame:
-        """Store :func:`plan_files` for the lines. Only their positions and sizes are shuffled."""
-        sizes = timed.select(*self.position.columns, "second", _line_bytes().alias("bytes"))
-        seconds = sizes.distinct().groupBy("second").agg(F.sum("bytes").alias("bytes"))
+        """Store :func:`plan_files` for the lines. Copies among them only make files smaller."""
+        seconds = timed.groupBy("second").agg(F.sum(_line_bytes()).alias("bytes"))
         # The open file's lines are among these, so a late batch cannot turn the clock back.
         plan = plan_files(seconds, self.policy, clock=_newest_second(timed))
         named = plan.withColumn("stem", _file_stem(self.listing.commits.count() + 1)).drop("opened")

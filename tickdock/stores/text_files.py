@@ -1,4 +1,4 @@
-"""Write text files under names of the job's own choosing. The driver does no work for any file."""
+"""Write text files under names of the job's own choosing. Tasks do all the work on files."""
 
 from __future__ import annotations
 
