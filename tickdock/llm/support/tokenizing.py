@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -15,9 +16,10 @@ from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# How byte-level BPE cuts a text into the stretches inside which it merges.
+# How byte-level BPE cuts a text into the stretches inside which it merges. The group lets the
+# pattern engine match all alternatives without a look-ahead in one step.
 _BYTE_LEVEL_PATTERN = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 )
 # The bytes that a byte-level vocabulary spells as themselves; the others follow from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -66,13 +68,17 @@ def load_encoder(definition: str, special_as_text: bool = False) -> Encoder:
     ``tiktoken`` finds the same ids five times as fast for a plain byte-level vocabulary, so it
     takes every text that spells no added token and that its pattern engine can hold.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = special_as_text
+
+    @cache
+    def tokenizer() -> Tokenizer:
+        loaded = Tokenizer.from_str(definition)
+        loaded.no_truncation()
+        loaded.no_padding()
+        loaded.encode_special_tokens = special_as_text
+        return loaded
 
     def encode(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
 
     settings = json.loads(definition)
     if not _is_plain_byte_level(settings):
