@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tickdock.llm.mixtures import Evidence, select_mixtures
 from tickdock.llm.support.arrays import (
+    SLICE_BYTES,
     bounds_of,
     expand,
     lists_of,
@@ -91,6 +92,13 @@ class _Letters:
         return counts, word_starts[self.word_bounds[texts] + places * PHRASE_WORDS]
 
 
+def _stretches(texts: pa.Array) -> Iterator[_Letters]:
+    """Read a slice of texts; one that is very long, and therefore alone, a stretch at a time."""
+    whole = texts.to_pylist()
+    for start in range(0, max(1, *map(len, whole)), SLICE_BYTES):
+        yield _Letters([text[start : start + SLICE_BYTES] for text in whole])
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Count one task's n-grams by language."""
     counts: dict[str, np.ndarray] = {}
@@ -98,8 +106,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Re
         for language in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             table = counts.setdefault(language, np.zeros(2**bits, np.int64))
-            for part in text_slices(texts):
-                for buckets in _Letters(texts[part].to_pylist()).buckets(bits):
+            for letters in (one for part in text_slices(texts) for one in _stretches(texts[part])):
+                for buckets in letters.buckets(bits):
                     table += np.bincount(buckets, minlength=len(table))
     for language, table in counts.items():
         seen = np.flatnonzero(table)
@@ -146,23 +154,24 @@ class LanguageModel:
         smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING * pooled
         return cls(tuple(name for name, has in zip(languages, learned) if has), np.log(smoothed))
 
-    def _evidence(self, letters: _Letters) -> Evidence:
-        """Return how likely each phrase is in each language."""
+    def _scored(self, letters: _Letters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return the phrases' log-likelihoods, each text's phrases, and whether it has a letter."""
         counts, starts = letters.phrases()
         scores = np.zeros((len(self.languages), len(starts)))
         for buckets in letters.buckets(self.log_probabilities.shape[1].bit_length() - 1):
             for language, table in enumerate(self.log_probabilities):
                 scores[language] += np.add.reduceat(table.take(buckets), starts)
         # Every character lies in this many n-grams, which therefore overstate the evidence.
-        return Evidence.from_logarithms(scores / sum(GRAM_LENGTHS), counts)
+        return scores / sum(GRAM_LENGTHS), counts, letters.has_letter
 
     def _predict(self, texts: pa.Array, penalty: float) -> pa.StructArray:
-        letters = _Letters(texts.to_pylist())
-        known = letters.has_letter & bool(self.languages)
+        scores, phrases, has_letter = zip(*map(self._scored, _stretches(texts)))
+        known = np.any(has_letter, axis=0) & bool(self.languages)
         shares = np.zeros((len(texts), len(self.languages) + 1))
         certainty = np.zeros(len(texts))
         if known.any():
-            mixtures = select_mixtures(self._evidence(letters).of(known), penalty)
+            evidence = Evidence.from_logarithms(np.hstack(scores), sum(phrases))
+            mixtures = select_mixtures(evidence.of(known), penalty)
             shares[known, 1:], certainty[known] = mixtures.shares.T, mixtures.certainty
 
         names = pa.array([UNDETERMINED, *self.languages])
