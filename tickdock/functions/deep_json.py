@@ -22,8 +22,8 @@ _ONLY_PIECES = rf"\A(?:{_PIECE}|[ \t\r\n]++)*+\z"
 
 _VALUE = rf"{_NEXT}[^:,{_NEXT}][^{_NEXT}]*+"
 _MEMBER = rf'{_NEXT}"[^{_NEXT}]*+{_NEXT}:{_VALUE}'
-_ARRAY = rf"\A\[(?:{_VALUE}(?:{_NEXT},{_VALUE})*+)?\z"
-_OBJECT = rf"\A\{{(?:{_MEMBER}(?:{_NEXT},{_MEMBER})*+)?\z"
+_ARRAY = rf"\[(?:{_VALUE}(?:{_NEXT},{_VALUE})*+)?{_NEXT}\]"
+_OBJECT = rf"\{{(?:{_MEMBER}(?:{_NEXT},{_MEMBER})*+)?{_NEXT}\}}"
 
 # The parser gives up at about 1,000 levels, and at names of 50,000 bytes.
 _MANY_LEVELS, _LONG_NAME = 900, 12_000
@@ -47,7 +47,7 @@ def _decoded(string: Column) -> Column:
     return F.from_json(wrapped, "array<string>", {"maxStringLen": str(2**31 - 1)})
 
 
-def unescaped(string: Column) -> Column:
+def _unescaped(string: Column) -> Column:
     """Return the content of a JSON string."""
     return F.get(_decoded(string), 0)
 
@@ -62,12 +62,12 @@ def _all(level: Column, pattern: str) -> Column:
     return F.regexp_extract_all(level, F.lit(pattern), 1)
 
 
-def names_in(level: Column) -> Column:
+def _names_in(level: Column) -> Column:
     """Return the names of an object's level, as JSON strings."""
     return _all(level, f'{_NEXT}("[^{_NEXT}]*+)(?={_NEXT}:)')
 
 
-def values_in(level: Column) -> Column:
+def _values_in(level: Column) -> Column:
     """Return the values of an object's or an array's level, as compact JSON."""
     return _all(level, f"{_NEXT}([^:,{_NEXT}][^{_NEXT}]*+)(?!{_NEXT}:)")
 
@@ -82,17 +82,21 @@ def _compact_object(level: Column) -> Column:
 
         return F.transform(F.array_distinct(F.reverse(lists["names"])), member)
 
-    names, values = F.reverse(names_in(level)), F.reverse(values_in(level))
+    names, values = F.reverse(_names_in(level)), F.reverse(_values_in(level))
     backwards = F.struct(names.alias("names"), values.alias("values"))
     return F.concat(F.lit("{"), F.array_join(bind(backwards, members), ","), F.lit("}"))
 
 
+def _closes(level: Column, bracket: Column) -> Column:
+    """Tell whether a level is valid and the bracket is its own."""
+    return F.concat(level, F.lit(_NEXT), bracket).rlike(rf"\A(?:{_ARRAY}|{_OBJECT})\z")
+
+
 def _folded(level: Column, bracket: Column) -> Column:
-    """Return a level as compact JSON if it is valid and the bracket closes it, else null."""
+    """Return a level as compact JSON if the bracket closes it, else null."""
     array = F.concat(F.replace(level, F.lit(_NEXT)), bracket)
-    return F.when((bracket == "]") & level.rlike(_ARRAY), array).when(
-        (bracket == "}") & level.rlike(_OBJECT), _compact_object(level)
-    )
+    either = F.when(bracket == "]", array).otherwise(_compact_object(level))
+    return F.when(_closes(level, bracket), either)
 
 
 def _stacked(pieces: Column) -> Column:
@@ -118,10 +122,29 @@ def compact(text: Column) -> Column:
     return F.get(_all(stack, rf"\A{_NEXT}([^:,][^{_NEXT}{_LEVEL}]*+)\z"), 0)
 
 
-def outer_level(text: Column, brackets: str) -> Column:
-    """Return the level of a text that is exactly one value in ``[]`` or in ``{}``, else null."""
-    unclosed = F.regexp_extract(text, rf"(?s)\A(.*)\{brackets[1]}[ \t\r\n]*+\z", 1)
-    stack = F.when(text.rlike(_ONLY_PIECES), _stacked(_all(unclosed, f"({_PIECE})")))
+def oversized_level(text: Column) -> Column:
+    """Return the outer level of a valid array or object that may exceed the parser, else null."""
+    unclosed = F.regexp_replace(text, r"[\]}][ \t\r\n]*+\z", "")
+    stack = F.when(may_exceed_parser(text), _stacked(_all(unclosed, f"({_PIECE})")))
+    bracket = F.substr(text, F.length(unclosed) + 1, F.lit(1))
     levels = _all(stack, rf"\A{_LEVEL}([^{_LEVEL}]*+)\z")
-    shape = _ARRAY if brackets == "[]" else _OBJECT
-    return F.get(F.filter(levels, lambda level: level.rlike(shape)), 0)
+    return F.get(F.filter(levels, lambda level: _closes(level, bracket)), 0)
+
+
+def _token(value: Column) -> Column:
+    content = F.concat(F.lit('"'), _unescaped(value), F.lit('"'))
+    return F.when(value.startswith('"'), content).otherwise(value)
+
+
+def elements_of(level: Column) -> Column:
+    """Return the tokens in the level of an array, else null."""
+    return F.when(level.startswith("["), F.transform(_values_in(level), _token))
+
+
+def members_of(level: Column) -> Column:
+    """Return each ``name`` and ``token`` in the level of an object, else null."""
+
+    def member(name: Column, value: Column) -> Column:
+        return F.struct(_unescaped(name).alias("name"), _token(value).alias("token"))
+
+    return F.when(level.startswith("{"), F.zip_with(_names_in(level), _values_in(level), member))

@@ -8,7 +8,7 @@ and a string field reads the same for ``5`` and ``"5"``. Two edits before the pa
 * An unmarked sentinel is put after the text. No message can forge it, and it is the second and last
   value that the parser finds only if the text was exactly one.
 
-The few texts that the parser refuses for their size go to :mod:`tickdock.functions.deep_json`.
+The parser refuses a few texts for their size. :mod:`tickdock.functions.deep_json` reads those.
 """
 
 from __future__ import annotations
@@ -76,54 +76,21 @@ def _only_value(
     return bind(F.from_json(wrapped, schema, _STRICT), checked)
 
 
-def _deep_token(value: Column) -> Column:
-    content = F.concat(F.lit('"'), deep_json.unescaped(value), F.lit('"'))
-    return F.when(value.startswith('"'), content).otherwise(value)
-
-
-def _or_if_too_large(parsed: Column, text: Column, parse: Callable[[Column], Column]) -> Column:
-    """Give a second hearing to a text that the parser may have refused only for its size."""
-
-    def again(text: Column) -> Column:
-        return F.when(deep_json.may_exceed_parser(text), parse(text))
-
-    return F.coalesce(parsed, bind(text, again))
-
-
 def value_token(text: Column) -> Column:
-    """Return the token of a text that is exactly one JSON value of any type, else null."""
-    token = F.get(F.transform(_only_value(text, "string", '"end"', lambda end: end), _token), 0)
-    return _or_if_too_large(token, text, deep_json.compact)
+    """Return the token of a text that is exactly one JSON value of ordinary size, else null."""
+    return F.get(F.transform(_only_value(text, "string", '"end"', lambda end: end), _token), 0)
 
 
 def array_elements(text: Column) -> Column:
     """Return the tokens of the elements of a text that is exactly one JSON array, else null."""
-
-    def deep(text: Column) -> Column:
-        return F.transform(deep_json.values_in(deep_json.outer_level(text, "[]")), _deep_token)
-
     values = _only_value(text, "array<string>", '["end"]', lambda end: F.get(end, 0))
-    return _or_if_too_large(F.transform(F.get(values, 0), _token), text, deep)
+    oversized = bind(deep_json.oversized_level(text), deep_json.elements_of)
+    return F.coalesce(F.transform(F.get(values, 0), _token), oversized)
 
 
 def _entries(text: Column) -> Column:
-    """Return each member's marked ``key``, and its ``value`` as parsed or its ready ``token``."""
-    none = F.lit(None).cast("string")
-
-    def deep_entry(name: Column, value: Column) -> Column:
-        key = F.concat(F.lit(_MARK), deep_json.unescaped(name))
-        return F.struct(key.alias("key"), none.alias("value"), _deep_token(value).alias("token"))
-
-    def deep(level: Column) -> Column:
-        return F.zip_with(deep_json.names_in(level), deep_json.values_in(level), deep_entry)
-
     values = _only_value(text, "map<string,string>", '{"end":"end"}', lambda end: end["end"])
-    entries = F.transform(F.map_entries(F.get(values, 0)), lambda e: e.withField("token", none))
-    return _or_if_too_large(entries, text, lambda t: bind(deep_json.outer_level(t, "{}"), deep))
-
-
-def _entry_token(entry: Column) -> Column:
-    return F.coalesce(entry["token"], _token(entry["value"]))
+    return F.map_entries(F.get(values, 0))
 
 
 def object_members(text: Column) -> Column:
@@ -131,22 +98,23 @@ def object_members(text: Column) -> Column:
 
     The members keep their order, and a repeated name is listed each time.
     """
-    return F.transform(
+    parsed = F.transform(
         _entries(text),
         lambda entry: F.struct(
-            _unmarked(entry["key"]).alias("name"), _entry_token(entry).alias("token")
+            _unmarked(entry["key"]).alias("name"), _token(entry["value"]).alias("token")
         ),
     )
+    return F.coalesce(parsed, bind(deep_json.oversized_level(text), deep_json.members_of))
 
 
 def named_members(text: Column, names: Sequence[str]) -> Column:
-    """Return the last token of each name if a text is exactly one JSON object, else null."""
+    """Return the last token of each name in exactly one JSON object of ordinary size, else null."""
     keys = F.lit([_MARK + name for name in names]).cast("array<string>")
 
     def picked(entries: Column) -> Column:
         def last_token(key: Column) -> Column:
-            named = F.filter(entries, lambda entry: entry["key"] == key)
-            return F.try_element_at(F.transform(named, _entry_token), F.lit(-1))
+            values = F.filter(entries, lambda entry: entry["key"] == key)["value"]
+            return F.try_element_at(F.transform(values, _token), F.lit(-1))
 
         return F.when(entries.isNotNull(), F.transform(keys, last_token))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickdock.functions import json_tokens as tokens
 from tickdock.functions.binding import bind
+from tickdock.functions.deep_json import members_of, oversized_level
 from tickdock.functions.flat_json import flat_members, is_flat
 from tickdock.functions.strict_json import named_members, value_token
 from tickdock.vocabulary import DEFAULT_ROW_KEY, KEY_FIELD, LABEL_FIELDS, LANDED_FIELDS
@@ -44,18 +45,27 @@ def _decoded(column: str, names: tuple[str, ...]) -> Column:
     def outcome(members: Column, fault: Column) -> Column:
         return F.struct(members.alias("_members"), fault.alias("fault"))
 
+    def oversized(level: Column) -> Column:
+        def last_tokens(members: Column) -> Column:
+            def last(name: Column) -> Column:
+                return F.try_element_at(F.filter(members, lambda m: m["name"] == name), F.lit(-1))
+
+            return F.transform(F.lit(list(names)).cast("array<string>"), last)["token"]
+
+        fault = F.when(level.isNull(), MALFORMED).when(level.startswith("["), NOT_OBJECT)
+        return outcome(bind(members_of(level), last_tokens), fault)
+
     def judged(members: Column) -> Column:
-        fault = (
-            F.when(members.isNotNull(), None)
-            .when(F.col(column).isNull(), NO_VALUE)
-            .when(value_token(message_text(column)).isNull(), MALFORMED)
-            .otherwise(NOT_OBJECT)
+        return (
+            F.when(members.isNotNull(), outcome(members, no_fault))
+            .when(F.col(column).isNull(), outcome(members, F.lit(NO_VALUE)))
+            .when(value_token(text).isNotNull(), outcome(members, F.lit(NOT_OBJECT)))
+            .otherwise(bind(oversized_level(text), oversized))
         )
-        return outcome(members, fault)
 
-    flat = F.col("_flat")
-    return F.when(is_flat(flat), outcome(flat, F.lit(None).cast("string"))).otherwise(
-        bind(named_members(message_text(column), names), judged)
+    flat, text, no_fault = F.col("_flat"), message_text(column), F.lit(None).cast("string")
+    return F.when(is_flat(flat), outcome(flat, no_fault)).otherwise(
+        bind(named_members(text, names), judged)
     )
 
 
