@@ -18,6 +18,10 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With a class loader of its own, every stream would compile the same generated code again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A few streams together outgrow the default of 100 classes, and then compile in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes a plan anew after each of its stages, also while the web page is off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
