@@ -134,7 +134,7 @@ class _Benchmark:
 
 
 def _searcher(items: DataFrame, width: int) -> Callable[[Column], Column]:
-    shared = share(items.sparkSession, _Benchmark(items.toArrow(), width))
+    shared = share(items.sparkSession, _Benchmark(items.distinct().toArrow(), width))
     return text_function(lambda texts: shared.value.search(texts), _HITS)
 
 
