@@ -100,14 +100,21 @@ def test_one_unchanged_row_of_each_class_stays(join, rows):
     assert_rows(kept.select("doc_id", "text", "root"), [(*row, "extra") for row in firsts])
 
 
-def test_a_tight_family_and_a_shared_passage_are_settled_without_pairing(spark, monkeypatch):
-    size, base, seated, tiles = 500, words(120, "tight"), [], Tiling.tiles
+@pytest.fixture
+def seated(monkeypatch):
+    """How many seats the tiles had, for each prefix length that was tried."""
+    counts, tiles = [], Tiling.tiles
 
     def counted(*arguments):
-        seated.append(tiles(*arguments).count())
+        counts.append(tiles(*arguments).count())
         return tiles(*arguments)
 
     monkeypatch.setattr(Tiling, "tiles", counted)
+    return counts
+
+
+def test_a_tight_family_and_a_shared_passage_are_settled_without_pairing(spark, seated):
+    size, base = 500, words(120, "tight")
     framed = [f"{prose(75, 'passage')} {prose(25, f'own {n}')}" for n in range(size)]
     texts = [*(edited(base, 1, n) for n in range(size)), *framed, f"{framed[0]} more"]
     classes = JaccardJoin(documents(spark, enumerate(texts)), tiling=Tiling(20)).classes()
@@ -115,6 +122,17 @@ def test_a_tight_family_and_a_shared_passage_are_settled_without_pairing(spark,
     assert max(seated) < size * Forest.trees / 2
 
 
+def test_pages_that_are_mostly_one_template_are_not_paired_but_keep_their_links(spark, seated):
+    template = prose(164, "template")
+    pages = [f"{template} {prose(21 + n % 15, f'own {n}')}" for n in range(500)]
+    # Two pages have a similarity of exactly 0.8 if their own words add up to 40.
+    brief = [f"{template} {prose(own, f'brief {n}')}" for n, own in enumerate((19, 20, 20))]
+    rows = list(enumerate([*pages, *brief, f"{pages[14]} more"]))
+    classes = JaccardJoin(documents(spark, rows), tiling=Tiling(20)).classes()
+    assert_rows(classes, plain_classes(rows))
+    assert max(seated) < len(rows) * Forest.trees
+
+
 def test_an_empty_table_has_no_classes(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.classes().collect() == join.keep_one().collect() == []

@@ -6,8 +6,10 @@ A branch is crowded for one of two reasons, and each has an exact shortcut.
 is at least (|C| - m1 - m2) / (|C| + x1 + x2). So the sets close enough to C are all linked with one
 another: they form a *clique*.
 
-*A shared passage.* A set's similarity to any other is at most the share of its shingles that some
-other set has too. If that is below the threshold, it is a *loner* and needs no comparison at all.
+*A shared passage.* Let a set have p private shingles, which no other has, and s further ones. The
+similarity of two sets is at most min(s1, s2) / (min(s1, s2) + p1 + p2). So the sets for which
+s / (s + 2p) is below the threshold are *strangers*: no two of them are linked. If even s / (s + p)
+is below it, the set is a *loner* and needs no comparison at all.
 
 The centre of a branch is what most of a few of its members have. A poor centre only leaves more
 members to the tiles; it never makes a link false or loses one.
@@ -29,6 +31,7 @@ from tickdock.session import materialize
 
 VOTERS = 15
 
+_STRANGERS = b""
 _SHINGLES = pa.list_(pa.int64())
 _MEASURED = "node binary, copies long, size long, clique binary, extra array<long>, close boolean"
 
@@ -83,8 +86,8 @@ class Crowds:
         ).mapInArrow(partial(_measure, width=width, threshold=threshold), _MEASURED)
         self._members = materialize(measured, "crowd-members")
 
-    def _loners(self) -> DataFrame:
-        """Return the nodes that have no link to any other member. A centre counts as shared."""
+    def _strangers(self) -> DataFrame:
+        """Return each stranger's ``node``, and if it is a ``loner``. A centre counts as shared."""
         extras = self._members.select("node", "size", F.explode("extra").alias("shingle"))
         central = self._centres.select(F.explode("centre").alias("shingle"))
         private = (
@@ -94,15 +97,22 @@ class Crowds:
             .where(F.col("holders") == 1)
         )
         counted = private.groupBy("holder.node", "holder.size").count()
-        shared = (F.col("size") - F.col("count")) / F.col("size")
-        return counted.where(shared < self._threshold).select("node")
+        size, own = F.col("size"), F.col("count")
+        strangers = counted.where((size - own) / (size + own) < self._threshold)
+        return strangers.select("node", ((size - own) / size < self._threshold).alias("loner"))
 
     def unsettled(self, leaves: DataFrame) -> DataFrame:
-        """Take the loners out of the crowded branches, and give the leaves their ``clique``."""
-        settled = self._leaves.join(self._loners(), "node", "left_semi")
-        cliques = self._members.where("close").select("node", "clique")
-        remaining = leaves.drop("clique").join(settled, ["node", "path"], "left_anti")
-        return materialize(remaining.join(cliques, "node", "left"), "leaves")
+        """Take the loners out of the crowded branches, and name the ``circle`` of each leaf.
+
+        A circle is a clique, or all strangers: nodes that need not be compared with one another.
+        """
+        cliques = self._members.where("close").select("node", F.col("clique").alias("circle"))
+        strangers = self._strangers().withColumn("circle", F.lit(_STRANGERS))
+        crowded = self._leaves.groupBy("node").agg(F.collect_list("path").alias("crowded"))
+        standing = cliques.unionByName(strangers, allowMissingColumns=True).join(crowded, "node")
+        settled = F.col("loner") & F.array_contains("crowded", F.col("path"))
+        placed = leaves.drop("circle").join(standing, "node", "left")
+        return materialize(placed.where(~settled.eqNullSafe(True)).select(leaves.columns), "leaves")
 
     def degrees(self) -> DataFrame:
         """Give each member of a clique its ``hub``, and the documents it is ``linked`` to there."""

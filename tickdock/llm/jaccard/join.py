@@ -122,7 +122,7 @@ class JaccardJoin:
 
     @cached_property
     def _leaves(self) -> DataFrame:
-        details = self._nodes.drop("fingerprint").withColumn("clique", F.lit(None).cast("binary"))
+        details = self._nodes.drop("fingerprint").withColumn("circle", F.lit(None).cast("binary"))
         return materialize(self._forest.leaves(self._nodes).join(details, "node"), "leaves")
 
     def _candidates(self, leaves: DataFrame) -> DataFrame:

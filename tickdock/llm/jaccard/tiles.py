@@ -3,8 +3,8 @@
 A small branch is one tile. A crowded one is cut into blocks, and each block and each two blocks are
 a tile, so no task holds more than two blocks and no comparison is left out. Pairs exist only inside
 a task: what leaves it is one row for each member. A pair belongs to the first tree in which its
-prefixes match, so it is verified and counted exactly once. Pairs within a clique are known links
-and are passed over, and the blocks of a branch's largest clique do not even meet.
+prefixes match, so it is verified and counted exactly once. Pairs within one *circle* are settled
+already and are passed over, and the blocks of a branch's largest circle do not even meet.
 """
 
 from __future__ import annotations
@@ -55,14 +55,14 @@ class Tiling:
         return materialize(join_lookup(members, large, ["branch"], "inner", ["node"]), "crowd")
 
     def _layouts(self, members: DataFrame) -> DataFrame:
-        """Count the ``inner`` blocks of each large branch's ``main`` clique, and its ``outer``."""
-        groups = members.groupBy("branch", "clique").agg(
+        """Count the ``inner`` blocks of each large branch's ``main`` circle, and its ``outer``."""
+        groups = members.groupBy("branch", "circle").agg(
             F.count("*").alias("nodes"), F.sum("size").alias("shingles")
         )
-        largest = F.max(F.when(groups.clique.isNotNull(), F.struct("nodes", "shingles", "clique")))
+        largest = F.max(F.when(groups.circle.isNotNull(), F.struct("nodes", "shingles", "circle")))
         nodes, shingles = (F.coalesce(largest[name], F.lit(0)) for name in ("nodes", "shingles"))
         layouts = groups.groupBy("branch").agg(
-            largest["clique"].alias("main"),
+            largest["circle"].alias("main"),
             self._blocks(nodes, shingles).alias("inner"),
             self._blocks(F.sum("nodes") - nodes, F.sum("shingles") - shingles).alias("outer"),
         )
@@ -75,7 +75,7 @@ class Tiling:
         """
         members = _in_branches(leaves, depth)
         outer, inner = F.coalesce("outer", F.lit(1)), F.coalesce("inner", F.lit(0))
-        is_inner, lot = F.col("clique") == F.col("main"), F.xxhash64("node")
+        is_inner, lot = F.col("circle") == F.col("main"), F.xxhash64("node")
         own = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
         facing, other = F.when(is_inner, outer).otherwise(outer + inner), F.col("other")
         tile = F.concat_ws("/", "branch", F.least(own, other), F.greatest(own, other))
@@ -84,7 +84,7 @@ class Tiling:
             join_lookup(members, self._layouts(members), ["branch"], "left", spread_by=["node"])
             .withColumn("other", F.explode(positions(facing)))
             .withColumns({"tile": tile, "side": side})
-            .select("tile", "side", "path", "node", "copies", "clique", "signature")
+            .select("tile", "side", "path", "node", "copies", "circle", "signature")
             .repartition("tile")
             .sortWithinPartitions("tile", "side", "node")
         )
@@ -106,13 +106,13 @@ def _candidates_of(batch: pa.RecordBatch, forest: Forest, depth: int) -> pa.Reco
     signatures = signatures.reshape(len(batch), -1)
     prefixes, trees = forest.prefixes(signatures, depth), batch["path"].to_numpy() >> 8 * DEPTH
     bounds, enough = run_bounds(batch["tile"]), forest.least_agreement()
-    cliques = batch["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    circles = batch["circle"].dictionary_encode().indices.fill_null(-1).to_numpy()
 
     nobody = forest.signature_bytes + 1
     weakest = np.full(len(batch), nobody, np.int32)
     pairs = []
     for left, right in _seat_pairs(bounds, batch["side"].to_numpy()):
-        unsettled = (cliques[left] != cliques[right]) | (cliques[left] < 0)
+        unsettled = (circles[left] != circles[right]) | (circles[left] < 0)
         left, right = left[unsettled], right[unsettled]
         for tree, prefix in enumerate(prefixes[: trees[left].max(initial=0)]):
             unmet = (prefix[left] != prefix[right]) | (trees[left] <= tree)
