@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.llm.corpus import token_ids, tokenizer_path
 from tickdock.llm.support.arrays import whole_groups
@@ -40,6 +41,16 @@ def test_the_fast_encoder_gives_the_ids_of_the_tokenizer(encode, parts):
     assert encode("".join(parts)).tolist() == token_ids("".join(parts))
 
 
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_a_spelled_special_token_does_not_need_the_slow_encoder(monkeypatch, special_as_text):
+    text = "<|endoftext|>one  <|endoftext|><|endoftext|>'s two<|endoftext <|endoftext|>"
+    plain = Tokenizer.from_file(tokenizer_path())
+    plain.encode_special_tokens = special_as_text
+    monkeypatch.delattr("tickdock.llm.support.tokenizing.Tokenizer")
+    encode = load_encoder(Path(tokenizer_path()).read_text(), special_as_text)
+    assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_a_run_of_blanks_too_long_for_the_fast_encoder_is_still_encoded(encode):
     text = " " * 1_100_000 + "end"
     assert encode(text).tolist() == token_ids(text)

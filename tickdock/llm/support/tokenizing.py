@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
 
@@ -39,11 +40,14 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 def _is_plain_byte_level(settings: dict) -> bool:
     """Tell whether a tokenizer only cuts by the byte-level pattern and merges in order of id."""
     model, cutter = settings["model"], settings.get("pre_tokenizer") or {}
+    added = settings["added_tokens"]
     extras = [
         settings.get("normalizer"),
         *(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         cutter.get("add_prefix_space"),
         not cutter.get("use_regex", True),
+        *(token[key] for token in added for key in ("lstrip", "rstrip", "single_word")),
+        len({token["normalized"] for token in added}) > 1,
     ]
     if model.get("type") != "BPE" or cutter.get("type") != "ByteLevel" or any(extras):
         return False
@@ -65,8 +69,8 @@ def load_encoder(definition: str, special_as_text: bool = False) -> Encoder:
 
     With ``special_as_text``, a text that spells a special token does not get that token's id.
 
-    ``tiktoken`` finds the same ids five times as fast for a plain byte-level vocabulary, so it
-    takes every text that spells no added token and that its pattern engine can hold.
+    For a plain byte-level vocabulary, ``tiktoken`` finds the same ids five times as fast and in far
+    less memory. So it takes the text between added tokens, where its pattern engine can hold that.
     """
 
     @cache
@@ -83,16 +87,25 @@ def load_encoder(definition: str, special_as_text: bool = False) -> Encoder:
     settings = json.loads(definition)
     if not _is_plain_byte_level(settings):
         return encode
-    added = {token["content"] for token in settings["added_tokens"]}
+    added = {token["content"]: token for token in settings["added_tokens"]}
+    any_added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
     ranked = _by_rank({t: n for t, n in settings["model"]["vocab"].items() if t not in added})
 
     def encode_by_rank(text: str) -> np.ndarray:
-        if any(token in text for token in added):
-            return encode(text)
         try:
             return ranked.encode_to_numpy(text, disallowed_special=())
         except ValueError:
             # The engine runs out of stack on a run of about a million blanks.
             return encode(text)
 
-    return encode_by_rank
+    def parts(text: str) -> Iterator[np.ndarray]:
+        done = 0
+        for match in any_added.finditer(text):
+            token = added[match[0]]
+            if not (special_as_text and token["special"]):
+                yield encode_by_rank(text[done : match.start()])
+                yield np.array([token["id"]], np.uint32)
+                done = match.end()
+        yield encode_by_rank(text[done:])
+
+    return lambda text: np.concatenate(list(parts(text)))
