@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_ROWS, assert_one_native_pass, documents, stored_rows, with_clashes
 from tests.support.comparing import assert_rows
 from tickdock.llm.reports import secret_spans
-from tickdock.llm.secrets import ENTROPY, SecretScanner, peak_entropy
+from tickdock.llm.secrets import ENTROPY, CharacterClass, SecretScanner, peak_entropy
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = {"assign": (ASSIGN, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
@@ -76,6 +76,13 @@ def test_the_window_finds_a_key_inside_dull_padding(spark):
     assert by_entropy(spark, [padded, "z1" * 300]) == [[padded], []]
 
 
+def test_a_single_random_window_is_found_anywhere_in_a_long_run(spark):
+    no_repeats = SecretScanner(classes=[CharacterClass("g-z", window=8, bits=2.99)], allow_list=())
+    runs = ["g" * at + "ghijklmn" + "n" * (520 - at) for at in range(521)]
+    nearly = "g" * 300 + "hijkl" + "n" * 300
+    assert by_entropy(spark, [*runs, nearly], no_repeats) == [*([run] for run in runs), []]
+
+
 def test_the_allow_list_suppresses_what_only_looks_random(spark):
     harmless = [
         "8f14e45f-ceea-467f-a0b9-3c6d1e7b25d8",
@@ -97,6 +104,13 @@ def test_redaction_replaces_overlapping_findings_once(spark):
     assert SecretScanner().scan(documents(spark, [])).collect() == []
 
 
+def test_redaction_keeps_all_other_characters_of_a_long_text(spark):
+    gaps = [random_key("xé🙂\n ", 1 + size, size) for size in (*range(300), 255, 511, 5000)]
+    texts = ["0123456789abcdef".join(gaps), "🙂" * 240 + "0123456789abcdef"]
+    redacted = documents(spark, enumerate(texts)).select(SecretScanner().redacted(F.col("text")))
+    assert_rows(redacted, [("[SECRET]".join(gaps),), ("🙂" * 240 + "[SECRET]",)])
+
+
 def test_the_report_is_one_native_pass_that_digests_the_shapes(spark, medium_data):
     def summary(text):
         spans = plain_spans(text)

@@ -24,6 +24,7 @@ ENTROPY = "entropy"
 PLACEHOLDER = "[SECRET]"
 
 _ASCII_CODES = 128
+_WINDOWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -127,6 +128,20 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     return math.log2(window) - bind(codes, least_sum) / window
 
 
+def _looks_random(candidate: Column, kind: CharacterClass) -> Column:
+    """Tell whether any window of a string reaches the threshold of its class.
+
+    The string is read in overlapping stretches, so that every window lies whole in one. The search
+    ends with the first that is random enough, which spares it the rest of an embedded file.
+    """
+    longest = _WINDOWS_AT_ONCE + kind.window - 1
+    stretch = f"(?=(.{{{kind.window},{longest}}})).{{1,{_WINDOWS_AT_ONCE}}}"
+    return F.exists(
+        F.regexp_extract_all(candidate, F.lit(stretch), 1),
+        lambda part: peak_entropy(part, kind.window) >= kind.bits,
+    )
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """Finds and redacts secrets. The allow list suppresses findings by entropy, never by shape."""
@@ -142,8 +157,7 @@ class SecretScanner:
         suppressed = "|".join(f"(?:{pattern})" for pattern in harmless) or "^$"
         return F.filter(
             find_all(text, own.run),
-            lambda run: ~run["text"].rlike(suppressed)
-            & (peak_entropy(run["text"], own.window) >= own.bits),
+            lambda run: ~run["text"].rlike(suppressed) & _looks_random(run["text"], own),
         )
 
     def spans(self, text: Column) -> Column:

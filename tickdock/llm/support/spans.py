@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tickdock.functions.binding import bind
 from tickdock.llm.support.columns import positions, record
 
+_CHUNK_BITS = 8
+_CHUNK = 2**_CHUNK_BITS
+
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Combine each value with all earlier ones, by doubling the reach in each pass."""
@@ -65,19 +68,25 @@ def merged(spans: Column) -> Column:
     return bind(edges, pair_up)
 
 
+def _excerpt(chunks: Column, start: Column, end: Column) -> Column:
+    """Return part of a text from its chunks. A plain substring would walk there from the start."""
+    first, last = F.shiftright(start, _CHUNK_BITS), F.shiftright(end, _CHUNK_BITS)
+    touched = F.transform(F.sequence(first, last), lambda at: F.get(chunks, at))
+    return F.substring(F.array_join(touched, ""), start % _CHUNK + 1, end - start)
+
+
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """Put ``replacement`` in the place of each stretch of a text that the spans cover."""
 
     def between_cuts(parts: Column) -> Column:
-        characters, cuts = parts["characters"], parts["cuts"]
+        chunks, cuts = parts["chunks"], parts["cuts"]
         kept = F.zip_with(
             F.array_prepend(cuts["end"], 0),
-            F.array_append(cuts["start"], F.size(characters)),
-            lambda start, end: F.array_join(
-                F.transform(positions(end - start), lambda at: F.get(characters, start + at)), ""
-            ),
+            F.array_append(cuts["start"], F.size(chunks) * _CHUNK),
+            lambda start, end: _excerpt(chunks, start, end),
         )
         return F.array_join(kept, replacement)
 
-    rebuilt = bind(record(characters=F.split(text, ""), cuts=merged(spans)), between_cuts)
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0)
+    rebuilt = bind(record(chunks=chunks, cuts=merged(spans)), between_cuts)
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
