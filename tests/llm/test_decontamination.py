@@ -14,7 +14,9 @@ from tests.support.plans import explained
 from tickdock.llm import decontamination
 from tickdock.llm.decontamination import Decontaminator
 from tickdock.llm.reports import BENCHMARK_OVERLAP_SQL, benchmark_overlap
+from tickdock.llm.support import bloom
 from tickdock.llm.support.words import Words
+from tickdock.session import materialize
 
 QUESTION = "Which café on the river opens first, and how long is its queue?"
 
@@ -62,6 +64,27 @@ def test_hits_equal_plain_python_with_one_hash_set_or_several(spark, set_bytes):
     )
 
 
+def test_many_hash_sets_cost_only_one_more_pass_over_the_corpus(spark, written_plans):
+    items = [(n, prose(30, f"item {n}")) for n in range(12)]
+    rows = [(n, prose(50, n)) for n in range(100)] + [(100 + n, text) for n, text in items]
+    docs = materialize(documents(spark, rows).withColumnRenamed("text", "corpus_text"), "corpus")
+    written_plans.clear()
+    finder = Decontaminator(benchmark(spark, items), set_bytes=600)
+    assert_rows(finder.drop_documents(docs, "corpus_text"), rows[:100])
+    assert len(written_plans) > 4
+    assert sum("corpus_text" in plan for plan in written_plans) == 1
+
+
+@pytest.mark.parametrize(("most_bytes", "most_errors"), [(2**20, 10), (2**12, 100_000)])
+def test_the_bloom_filter_misses_nothing_even_when_overfull(monkeypatch, most_bytes, most_errors):
+    monkeypatch.setattr(bloom, "MAX_BYTES", most_bytes)
+    hashes = np.random.default_rng(1).integers(2**64, size=210_000, dtype=np.uint64)
+    members = bloom.BloomFilter(10_000)
+    members.add(hashes[:10_000])
+    assert len(members.possible(hashes[:10_000])) == 10_000
+    assert len(members.possible(hashes[10_000:])) <= most_errors
+
+
 def test_windows_that_only_share_a_hash_are_no_hits(monkeypatch):
     monkeypatch.setattr(Words, "hash_runs", lambda _, at, width: np.zeros(len(at), np.uint64))
     items = pa.table({"item_id": ["1", "2"], "text": ["red fox", "blue owl"]})

@@ -16,10 +16,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdock.llm.support.arrays import bounds_of, expand, lists_of, structs_of, text_function
+from tickdock.llm.support.bloom import BloomFilter
 from tickdock.llm.support.columns import marked, or_empty, record, total, unused_name, with_fields
 from tickdock.llm.support.sharing import share
 from tickdock.llm.support.spans import merged, replace_spans
@@ -28,6 +29,7 @@ from tickdock.operators.joins import join_lookup
 from tickdock.session import materialize
 
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xff]")
+_USUAL_WORD_BYTES = 5
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _HIT_LISTS = {"word_spans": _SPANS, "text_spans": _SPANS, "item_ids": pa.list_(pa.string())}
 _HITS = pa.struct({"n_words": pa.int64(), **_HIT_LISTS})
@@ -53,7 +55,7 @@ class _GramSet:
         hashes[grams] = words.hash_runs(firsts, width)
         self._phrases = encoded.dictionary
         self._by_hash = np.argsort(hashes)
-        self._hashes = hashes[self._by_hash]
+        self.hashes = hashes[self._by_hash]
 
         owners = np.unique(np.column_stack([grams, items]), axis=0)
         self._items = owners[:, 1].astype(np.int32)
@@ -70,8 +72,8 @@ class _GramSet:
         texts, firsts = words.windows(self.width)
         hashes = words.hash_runs(firsts, self.width)
         likely = np.flatnonzero(self._occupied[(hashes >> self._shift).view(np.int64)])
-        low = np.searchsorted(self._hashes, hashes[likely], side="left")
-        high = np.searchsorted(self._hashes, hashes[likely], side="right")
+        low = np.searchsorted(self.hashes, hashes[likely], side="left")
+        high = np.searchsorted(self.hashes, hashes[likely], side="right")
         asking, places = expand(low, high - low)
         windows, grams = likely[asking], self._by_hash[places]
         if len(windows):
@@ -93,7 +95,7 @@ class _Benchmark:
 
     def __init__(self, items: pa.Table, width: int):
         self._ids = items["item_id"].combine_chunks()
-        self._sets = list(self._gram_sets(_normal_words(items["text"].combine_chunks()), width))
+        self.sets = list(self._gram_sets(_normal_words(items["text"].combine_chunks()), width))
 
     @staticmethod
     def _gram_sets(words: Words, width: int) -> Iterator[_GramSet]:
@@ -109,7 +111,7 @@ class _Benchmark:
         words = _normal_words(texts)
         reach = np.zeros(words.bounds[-1], np.int64)
         pairs = [np.empty((0, 2), np.int64)]
-        for grams in self._sets:
+        for grams in self.sets:
             hit_texts, firsts, found = grams.find(words)
             reach[firsts] = firsts + grams.width
             pairs.append(grams.items_of(hit_texts, found))
@@ -133,8 +135,29 @@ class _Benchmark:
         )
 
 
-def _searcher(items: DataFrame, width: int) -> Callable[[Column], Column]:
-    shared = share(items.sparkSession, _Benchmark(items.distinct().toArrow(), width))
+class _Screen:
+    """Tells which texts may quote any part of a benchmark that is too large for one hash set."""
+
+    def __init__(self, expected_grams: int):
+        self._filter, self._widths = BloomFilter(expected_grams), set()
+
+    def add(self, part: _Benchmark) -> None:
+        """Let every text pass that has an n-gram of this part."""
+        for grams in part.sets:
+            self._widths.add(grams.width)
+            self._filter.add(grams.hashes)
+
+    def suspects(self, texts: pa.Array) -> pa.Array:
+        """Return true for each text with a hit, and for a few others."""
+        words, suspect = _normal_words(texts), np.zeros(len(texts), bool)
+        for width in self._widths:
+            owners, firsts = words.windows(width)
+            suspect[owners[self._filter.possible(words.hash_runs(firsts, width))]] = True
+        return pa.array(suspect)
+
+
+def _searcher(spark: SparkSession, part: _Benchmark) -> Callable[[Column], Column]:
+    shared = share(spark, part)
     return text_function(lambda texts: shared.value.search(texts), _HITS)
 
 
@@ -157,20 +180,34 @@ class Decontaminator:
     other, but is not listed.
 
     The benchmark is measured first. Each hash set covers about ``set_bytes`` of its text at most,
-    and takes some twenty times that in memory. A larger benchmark is dealt into several sets, each
-    of which costs one more pass over the corpus; the result is the same.
+    and takes some twenty times that in memory. A larger benchmark is dealt into several sets, with
+    the same result. However many they are, the corpus is then read twice: a Bloom filter of bounded
+    size first picks the texts that may quote any item, and the further sets search only those.
     """
 
     def __init__(self, benchmark: DataFrame, width: int = 10, set_bytes: int = 4 * 2**20):
         items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
         row_bytes = F.octet_length(F.concat_ws(" ", "item_id", "text"))
-        sets = (items.agg(F.sum(row_bytes)).first()[0] or 0) // set_bytes + 1
+        size = items.agg(F.sum(row_bytes)).first()[0] or 0
+        sets = size // set_bytes + 1
         dealt = F.pmod(F.xxhash64("item_id", "text"), F.lit(sets))
-        self._searchers = [_searcher(items.where(dealt == n), width) for n in range(sets)]
+        self._screen, self._searchers = _Screen(size // _USUAL_WORD_BYTES), []
+        for number in range(sets):
+            part = _Benchmark(items.where(dealt == number).distinct().toArrow(), width)
+            self._searchers.append(_searcher(benchmark.sparkSession, part))
+            if number:
+                self._screen.add(part)
+
+    def _suspects(self, docs: DataFrame, text: str) -> DataFrame:
+        """Store each ``text`` that may have a hit in a set other than the first."""
+        screen = share(docs.sparkSession, self._screen)
+        is_suspect = text_function(lambda texts: screen.value.suspects(texts), pa.bool_())
+        texts = docs.select(F.col(text).alias("text"))
+        return materialize(texts.where(is_suspect(F.col("text"))), "benchmark-suspects")
 
     def _later_hits(self, docs: DataFrame, text: str) -> DataFrame:
         """Search for every set but the first; keep only hits, by the ``digest`` of their text."""
-        texts = docs.select(F.col(text).alias("text"))
+        texts = self._suspects(docs, text)
         passes = (
             materialize(
                 with_fields(texts, search(F.col("text")))
