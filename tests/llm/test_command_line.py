@@ -25,12 +25,16 @@ def test_commands_on_documents(spark, sample_data, target, command, column):
 
 @pytest.mark.parametrize(
     ("table", "write", "read"),
-    [("documents", "tokenize", "count-tokens"), ("pages", "write-warc", "read-warc")],
+    [
+        ("documents", "tokenize", "count-tokens"),
+        ("pages", "write-warc", "read-warc"),
+        ("pages", "write-warc", "read-warc --resolve"),
+    ],
 )
 def test_written_files_are_read_back(spark, sample_data, target, table, write, read):
     source = f"{sample_data}/{table}.parquet"
     main([write, source, f"{target}/files"])
-    main([read, f"{target}/files", f"{target}/rows"])
+    main([*read.split(), f"{target}/files", f"{target}/rows"])
     assert spark.read.parquet(f"{target}/rows").count() == spark.read.parquet(source).count()
 
 

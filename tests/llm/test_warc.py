@@ -19,6 +19,7 @@ from tickdock.llm.datasets import SCHEMAS
 from tickdock.llm.reports import archived_pages
 from tickdock.llm.warc.members import MemberScanner
 from tickdock.llm.warc.reader import read_warc
+from tickdock.llm.warc.revisits import resolve_revisits
 from tickdock.llm.warc.writer import write_warc
 
 
@@ -128,3 +129,13 @@ def test_the_report_describes_every_page(spark, sample_data):
             for n, html in pages
         ],
     )
+
+
+def test_revisits_get_their_payloads_back_where_those_are_stored(spark, target):
+    pages = [(1, "é"), (2, "é"), (2, "é"), (3, None), (4, ""), (5, "once"), (6, "x"), (7, "x")]
+    rows = [(page_id, None, html) for page_id, html in pages]
+    write_warc(spark.createDataFrame(rows, SCHEMAS["pages"]), target)
+    page_id = F.col("headers")["page-id"].cast("bigint")
+    resolved = resolve_revisits(read_warc(spark, target).where(page_id != 7))
+    whole = [(n, (html or "").encode()) for n, html in pages[:-2]]
+    assert_rows(resolved.select(page_id, "payload"), [*whole, (6, None)])

@@ -19,8 +19,9 @@ from tickdock.llm.secrets import SecretScanner
 from tickdock.llm.token_files import TokenFormat, count_tokens, write_token_files
 from tickdock.llm.urls import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls
 from tickdock.llm.warc.reader import read_warc
+from tickdock.llm.warc.revisits import resolve_revisits
 from tickdock.llm.warc.writer import write_warc
-from tickdock.session import build_session
+from tickdock.session import build_session, materialize
 
 Action = Callable[[SparkSession, Options], DataFrame | None]
 
@@ -79,7 +80,8 @@ def _write_warc(spark: SparkSession, options: Options) -> None:
 
 def _read_warc(spark: SparkSession, options: Options) -> DataFrame:
     """Read the records of web archives."""
-    return read_warc(spark, options.input)
+    records = read_warc(spark, options.input)
+    return resolve_revisits(materialize(records, "records")) if options.resolve else records
 
 
 def _secrets(spark: SparkSession, options: Options) -> DataFrame:
@@ -126,7 +128,7 @@ _COMMANDS: dict[Action, dict[str, dict]] = {
     _tokenize: {**_TOKEN_FORMAT, **_TOKENIZER},
     _count_tokens: _TOKEN_FORMAT,
     _write_warc: {},
-    _read_warc: {},
+    _read_warc: {"--resolve": {"action": "store_true", "help": "give revisits their payloads"}},
     _secrets: {"--redact": {"action": "store_true"}},
     _languages: {"--labelled": {"required": True, "help": "Parquet table of text and lang"}},
 }
