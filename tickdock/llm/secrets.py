@@ -10,6 +10,7 @@ The scan is one projection of built-in functions: no shuffle, and no Python on t
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,20 +30,25 @@ _WINDOWS_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class Shape:
-    """A pattern whose matches are secrets if their ``group`` has at least ``least`` characters."""
+    """A pattern whose matches are secrets if their ``group`` has at least ``least`` characters.
+
+    A ``cue`` is a cheaper pattern that every such match holds. Texts without it are not searched.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 1
+    cue: str | None = None
 
     def spans(self, text: Column) -> Column:
         """Return the leftmost non-overlapping matches that are long enough."""
-        return F.filter(
+        found = F.filter(
             find_all(text, self.pattern),
             lambda match: F.length(F.regexp_extract(match["text"], self.pattern, self.group))
             >= self.least,
         )
+        return F.when(text.rlike(self.cue), found).otherwise(F.array()) if self.cue else found
 
 
 @dataclass(frozen=True)
@@ -55,8 +61,9 @@ class CharacterClass:
 
     @property
     def run(self) -> str:
-        """The pattern of a candidate string."""
-        return f"[{self.characters}]{{{self.window},}}+"
+        """The pattern of a candidate string. The JVM tests listed characters faster than ranges."""
+        listed = re.sub(f"[^{self.characters}]", "", "".join(map(chr, range(_ASCII_CODES))))
+        return f"[{re.escape(listed)}]{{{self.window},}}+"
 
 
 SHAPES = (
@@ -66,6 +73,7 @@ SHAPES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         least=12,
+        cue=r"""[:=]\x20*+["']?[A-Za-z0-9+/_.=-]{12}""",
     ),
     Shape("access", r"AKIA[A-Z0-9]{14,}"),
     Shape("hex", r"[0-9a-f]{16,}"),
