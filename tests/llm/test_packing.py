@@ -7,10 +7,12 @@ from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, token_ids, with_clashes
 from tickdock.llm.packing import Packer, best_fit
 from tickdock.llm.reports import packed_pieces
+from tickdock.llm.support import shards
 
 ROWS = [*ODD_ROWS, *((n, prose(n % 40, n)) for n in range(150)), (999, prose(30_000, "long"))]
 
@@ -51,6 +53,13 @@ def test_odd_rows_are_packed_whole_and_alike_under_any_partitioning(spark):
     assert Counter(packer.pack(docs.repartition(5)).collect()) == Counter(pieces)
 
 
+def test_pools_are_dealt_evenly_to_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_TASKS", 5)
+    dealt = shards.in_shards(spark.range(1000), 10).select("shard", F.spark_partition_id())
+    tasks = Counter(task for _, task in set(dealt.collect()))
+    assert list(tasks.values()) == [2] * 5
+
+
 def test_a_row_repeated_beyond_the_size_of_a_pool_is_packed_every_time(spark):
     docs = documents(spark, [(1, "the same")] * 100)
     assert sum(filled(Packer(16, pool_documents=10).pack(docs).collect(), 16).values()) == 300

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+MAX_TASKS = 2**15
+
 _ROWS_AT_ONCE = 256
 _BYTES_AT_ONCE = 2**21
 
@@ -26,11 +28,13 @@ def in_shards(rows: DataFrame, shards: int) -> DataFrame:
 
     Shard and order come from a hash of the whole row. So they mix the sources, spread the copies
     of a text that differ in their ids, and are the same when a lost task runs again.
+
+    Shards are dealt to tasks in turn. Hashing would give some tasks several and others none.
     """
-    content = F.xxhash64(*rows.columns)
+    content, tasks = F.xxhash64(*rows.columns), min(shards, MAX_TASKS)
     return (
         rows.select(F.pmod(content, F.lit(shards)).alias("shard"), "*")
-        .repartition("shard")
+        .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         .sortWithinPartitions("shard", content)
     )
 
