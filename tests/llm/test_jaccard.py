@@ -133,6 +133,18 @@ def test_pages_that_are_mostly_one_template_are_not_paired_but_keep_their_links(
     assert max(seated) < len(rows) * Forest.trees
 
 
+def test_loose_variants_of_one_text_are_dropped_without_pairing(spark, seated):
+    base = words(150, "loose")
+    variants = [edited(base, 3, n) for n in range(500)]
+    # The first of these is linked to the original only through a variant, the second not at all.
+    distant = [edited(variants[0].split(), 3, "further"), edited(base, 12, "apart")]
+    rows = list(enumerate([*variants, " ".join(base), *distant]))
+    kept = JaccardJoin(documents(spark, rows), tiling=Tiling(20)).keep_one()
+    assert {first for _, first, _ in plain_classes(rows)} == {0, 502}
+    assert_rows(kept, [rows[0], rows[502]])
+    assert max(seated) < len(rows) * Forest.trees
+
+
 def test_an_empty_table_has_no_classes(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.classes().collect() == join.keep_one().collect() == []

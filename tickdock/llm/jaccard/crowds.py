@@ -4,7 +4,8 @@ A branch is crowded for one of two reasons, and each has an exact shortcut.
 
 *Near copies.* Let two sets each lack m shingles of a *centre* C and have x others. Their similarity
 is at least (|C| - m1 - m2) / (|C| + x1 + x2). So the sets close enough to C are all linked with one
-another: they form a *clique*.
+another: they form a *family*. Where links need not be counted, a family takes in every set that
+this bound links to the closest one, since that already puts them into one class.
 
 *A shared passage.* Let a set have p private shingles, which no other has, and s further ones. The
 similarity of two sets is at most min(s1, s2) / (min(s1, s2) + p1 + p2). So the sets for which
@@ -31,9 +32,10 @@ from tickdock.session import materialize
 
 VOTERS = 15
 
+# Sorts before the name of every family, so a stranger that has a family is counted with that.
 _STRANGERS = b""
 _SHINGLES = pa.list_(pa.int64())
-_MEASURED = "node binary, copies long, size long, clique binary, extra array<long>, close boolean"
+_MEASURED = "node binary, copies long, size long, family binary, extra array<long>, missing long"
 
 
 def _centre(voters: pa.Table, width: int) -> pa.Table:
@@ -43,29 +45,44 @@ def _centre(voters: pa.Table, width: int) -> pa.Table:
     return pa.table({"branch": voters["branch"][:1], "centre": centre})
 
 
-def _measure(
-    batches: Iterator[pa.RecordBatch], width: int, threshold: float
-) -> Iterator[pa.RecordBatch]:
-    """Find each member's ``extra`` shingles, and whether it is ``close`` to its centre."""
+def _measure(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Find each member's ``extra`` shingles, and how many of its centre it is ``missing``."""
     for batch in batches:
-        extras, close = [], []
+        extras, missing = [], []
         for own, centre in zip(each_shingle_set(batch["text"], width), batch["centre"]):
             extra = np.setdiff1d(own.view(np.int64), centre.values.to_numpy(), assume_unique=True)
-            missing = len(centre) - (len(own) - len(extra))
-            close.append((len(centre) - 2 * missing) / (len(centre) + 2 * len(extra)) >= threshold)
+            missing.append(len(centre) - (len(own) - len(extra)))
             extras.append(extra)
-        members = batch.select(["node", "copies", "size", "clique"])
+        members = batch.select(["node", "copies", "size", "family"])
         measured = members.append_column("extra", pa.array(extras, _SHINGLES))
-        yield measured.append_column("close", pa.array(close, pa.bool_()))
+        yield measured.append_column("missing", pa.array(missing, pa.int64()))
+
+
+def _families(members: DataFrame, threshold: float, count_links: bool) -> DataFrame:
+    """Keep the members that the bound links to a partner: their like, or else the closest one."""
+    missing, extra, partner = F.col("missing"), F.col("extra"), F.col("partner")
+    distance = F.struct((missing + threshold * extra).alias("rank"), missing, extra)
+    measured = members.withColumn("extra", F.size("extra"))
+    if count_links:
+        paired = measured.withColumn("partner", distance)
+    else:
+        least = measured.groupBy("family").agg(F.min(distance).alias("partner"))
+        paired = join_lookup(measured, materialize(least, "closest"), ["family"], "inner", ["node"])
+    common = F.col("size") - extra - partner["missing"]
+    joint = F.col("size") + missing + partner["extra"]
+    return paired.where(common / joint >= threshold).select("node", "copies", "family")
 
 
 class Crowds:
     """The ``leaves`` of crowded branches, measured against their centres by their nodes' ``texts``.
 
-    The branches of one family elect the same centre in every tree, so its digest names the clique.
+    The branches of one family elect the same centre in every tree, so its digest names the family.
+    With ``count_links``, each two members of a family are linked; without, they are only connected.
     """
 
-    def __init__(self, leaves: DataFrame, texts: DataFrame, width: int, threshold: float):
+    def __init__(
+        self, leaves: DataFrame, texts: DataFrame, width: int, threshold: float, count_links: bool
+    ):
         self._leaves, self._threshold = leaves, threshold
         draw = F.row_number().over(Window.partitionBy("branch").orderBy(F.xxhash64("node"), "node"))
         voters = leaves.select("branch", "node", draw.alias("draw")).where(F.col("draw") <= VOTERS)
@@ -73,18 +90,19 @@ class Crowds:
             voters.join(texts, "node")
             .groupBy("branch")
             .applyInArrow(lambda group: _centre(group, width), "branch long, centre array<long>")
-            .withColumn("clique", F.unhex(F.sha2(F.col("centre").cast("string"), 256)))
+            .withColumn("family", F.unhex(F.sha2(F.col("centre").cast("string"), 256)))
         )
         by_branch = materialize(elected, "centres")
         self._centres = by_branch.drop("branch").distinct()
 
         offered = join_lookup(leaves, by_branch.drop("centre"), ["branch"], "inner", ["node"])
-        of_largest_branch = F.max_by("clique", F.struct("count", "branch")).alias("clique")
+        of_largest_branch = F.max_by("family", F.struct("count", "branch")).alias("family")
         chosen = offered.groupBy("node", "copies", "size").agg(of_largest_branch)
         measured = join_lookup(
-            chosen.join(texts, "node"), self._centres, ["clique"], "inner", spread_by=["node"]
-        ).mapInArrow(partial(_measure, width=width, threshold=threshold), _MEASURED)
+            chosen.join(texts, "node"), self._centres, ["family"], "inner", spread_by=["node"]
+        ).mapInArrow(partial(_measure, width=width), _MEASURED)
         self._members = materialize(measured, "crowd-members")
+        self._families = _families(self._members, threshold, count_links)
 
     def _strangers(self) -> DataFrame:
         """Return each stranger's ``node``, and if it is a ``loner``. A centre counts as shared."""
@@ -104,19 +122,24 @@ class Crowds:
     def unsettled(self, leaves: DataFrame) -> DataFrame:
         """Take the loners out of the crowded branches, and name the ``circle`` of each leaf.
 
-        A circle is a clique, or all strangers: nodes that need not be compared with one another.
+        A circle is a family, or all strangers: nodes that need not be compared with one another.
         """
-        cliques = self._members.where("close").select("node", F.col("clique").alias("circle"))
+        families = self._families.select("node", F.col("family").alias("circle"))
         strangers = self._strangers().withColumn("circle", F.lit(_STRANGERS))
-        crowded = self._leaves.groupBy("node").agg(F.collect_list("path").alias("crowded"))
-        standing = cliques.unionByName(strangers, allowMissingColumns=True).join(crowded, "node")
+        standing = (
+            families.unionByName(strangers, allowMissingColumns=True)
+            .unionByName(self._leaves.select("node", "path"), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.max("circle"), F.max("loner"), F.collect_list("path"))
+            .toDF("node", "circle", "loner", "crowded")
+        )
         settled = F.col("loner") & F.array_contains("crowded", F.col("path"))
         placed = leaves.drop("circle").join(standing, "node", "left")
         return materialize(placed.where(~settled.eqNullSafe(True)).select(leaves.columns), "leaves")
 
     def degrees(self) -> DataFrame:
-        """Give each member of a clique its ``hub``, and the documents it is ``linked`` to there."""
-        close = self._members.where("close").select("node", "copies", "clique")
-        totals = close.groupBy("clique").agg(F.min("node").alias("hub"), F.sum("copies").alias("n"))
-        members = join_lookup(close, totals, ["clique"], "inner", spread_by=["node"])
+        """Give each member of a family its ``hub``, and as ``linked`` the other documents there."""
+        hub, documents = F.min("node").alias("hub"), F.sum("copies").alias("n")
+        totals = self._families.groupBy("family").agg(hub, documents)
+        members = join_lookup(self._families, totals, ["family"], "inner", spread_by=["node"])
         return members.select("node", "hub", (F.col("n") - F.col("copies")).alias("linked"))

@@ -161,13 +161,13 @@ class JaccardJoin:
             .mapInArrow(check, schema)
         )
 
-    def _degrees(self) -> DataFrame:
-        """Return what :func:`_as_degrees` gives, for all tiles and all cliques."""
+    def _degrees(self, count_links: bool) -> DataFrame:
+        """Return what :func:`_as_degrees` gives, for all tiles and all families."""
         crowded = self._tiling.crowded(self._leaves, self._forest.least_depth)
         if crowded is None:
             return self._verified(self._leaves, _as_degrees, _DEGREES)
         texts = materialize(self._texts_of(crowded), "crowd-texts")
-        crowds = Crowds(crowded, texts, self._width, self._forest.threshold)
+        crowds = Crowds(crowded, texts, self._width, self._forest.threshold, count_links)
         in_tiles = self._verified(crowds.unsettled(self._leaves), _as_degrees, _DEGREES)
         return in_tiles.union(crowds.degrees())
 
@@ -175,10 +175,12 @@ class JaccardJoin:
         rows = self._sketches.select("key", "fingerprint")
         return join_spread(rows, by_fingerprint, ["fingerprint"], "left", spread_by=["key"])
 
-    @cached_property
-    def _verdicts(self) -> DataFrame:
-        """Each row's ``key``, the ``root`` key of its class, and its ``n_links``."""
-        by_hub = self._degrees().groupBy("node", "hub").agg(F.sum("linked").alias("n"))
+    def _verdicts(self, count_links: bool) -> DataFrame:
+        """Return each row's ``key``, the ``root`` key of its class, and its ``n_links``.
+
+        Without ``count_links``, fewer pairs are compared and ``n_links`` only tells none from some.
+        """
+        by_hub = self._degrees(count_links).groupBy("node", "hub").agg(F.sum("linked").alias("n"))
         links = materialize(by_hub, "links")
         per_node = (
             links.unionByName(connected_components(links.select("node", "hub")), True)
@@ -202,7 +204,7 @@ class JaccardJoin:
         A class is all documents that chains of links connect, and its id is the least of theirs.
         """
         ids = _id_of("key").alias("doc_id"), _id_of("root").alias("class_id")
-        return self._verdicts.select(*ids, "n_links")
+        return self._verdicts(count_links=True).select(*ids, "n_links")
 
     def pairs(self) -> DataFrame:
         """Return ``left_id``, ``right_id`` and ``similarity`` for each link between different sets.
@@ -227,7 +229,8 @@ class JaccardJoin:
         Ties are settled by the rows' content, so the choice is the same in every run.
         """
         doubtful = (
-            self._verdicts.where("n_links > 0")
+            self._verdicts(count_links=False)
+            .where("n_links > 0")
             .groupBy("key", (F.col("key") == F.col("root")).alias("wins"))
             .count()
             .where(~F.col("wins") | (F.col("count") > 1))
