@@ -45,6 +45,17 @@ def test_proportions_are_recovered_and_one_odd_word_adds_no_language(spark, mode
     assert (long.lang_pred, long.score) == ("bb", pytest.approx(0.75, abs=0.01))
 
 
+def test_text_in_no_learned_language_counts_for_none_of_them(spark, model):
+    greek, chinese = "η γάτα κοιμάται στον κήπο " * 60, "今天天气很好，我们去公园散步。" * 20
+    texts = [greek, chinese, f"{speech('bb', 100)} {greek}", f"{speech('cc', 900)} {greek}"]
+    *foreign, mostly, partly = model.identify(documents(spark, enumerate(texts))).collect()
+    for row in foreign:
+        assert row.lang_pred in SYLLABLES and row.score < 0.01
+        assert row.languages[0] == ("und", pytest.approx(1))
+    assert (mostly.lang_pred, mostly.score) == ("bb", pytest.approx(0.25, abs=0.01))
+    assert dict(partly.languages) == pytest.approx({"cc": 0.75, "und": 0.25}, abs=0.01)
+
+
 def test_odd_rows_are_judged_alike_whatever_their_neighbours(spark, model):
     rows = [*ODD_ROWS, (1, "12 ½ 🙂 \u0301"), (2, "t"), (3, "te")]
     docs = with_clashes(documents(spark, rows), "score", "lang")

@@ -72,6 +72,12 @@ def test_a_document_without_a_main_language_goes(spark):
     assert_rows(keep_clear_languages(spark, docs, ""), rows[:3])
 
 
+def test_a_document_in_a_script_that_no_label_covers_goes(spark):
+    rows = [(prose(5000, 1), "xx"), (prose(200, 2), None), ("η γάτα κοιμάται στον κήπο " * 9, None)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert_rows(keep_clear_languages(spark, docs, ""), rows[:2])
+
+
 def test_without_any_label_only_texts_without_letters_go(spark):
     docs = documents(spark, [(1, "words"), (2, "123"), (3, None)], lang=None)
     assert [row.doc_id for row in keep_clear_languages(spark, docs, "").collect()] == [1]

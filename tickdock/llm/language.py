@@ -6,6 +6,9 @@ finds the proportions, and a language joins the mixture only if it raises the li
 than a penalty (after Lui, Lau and Baldwin, "Automatic Detection and Language Identification of
 Multilingual Documents", 2014).
 
+One further component finds all n-grams equally likely. It takes the phrases that no learned language
+explains better than chance, such as those in another script, so that they count for none of them.
+
 Fitting shuffles only counts, of which there are at most languages times buckets. Predicting reads
 every text once and shuffles nothing.
 """
@@ -155,10 +158,16 @@ class LanguageModel:
         return cls(tuple(name for name, has in zip(languages, learned) if has), np.log(smoothed))
 
     def _scored(self, letters: _Letters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return the phrases' log-likelihoods, each text's phrases, and whether it has a letter."""
+        """Return the phrases' log-likelihoods, each text's phrases, and whether it has a letter.
+
+        The likelihoods have a row for each language, and a last one for chance.
+        """
         counts, starts = letters.phrases()
-        scores = np.zeros((len(self.languages), len(starts)))
-        for buckets in letters.buckets(self.log_probabilities.shape[1].bit_length() - 1):
+        bucket_count = self.log_probabilities.shape[1]
+        grams = np.diff(starts, append=len(letters.stream)) * len(GRAM_LENGTHS)
+        scores = np.zeros((len(self.languages) + 1, len(starts)))
+        scores[-1] = -grams * np.log(bucket_count)
+        for buckets in letters.buckets(bucket_count.bit_length() - 1):
             for language, table in enumerate(self.log_probabilities):
                 scores[language] += np.add.reduceat(table.take(buckets), starts)
         # Every character lies in this many n-grams, which therefore overstate the evidence.
@@ -167,21 +176,21 @@ class LanguageModel:
     def _predict(self, texts: pa.Array, penalty: float) -> pa.StructArray:
         scores, phrases, has_letter = zip(*map(self._scored, _stretches(texts)))
         known = np.any(has_letter, axis=0) & bool(self.languages)
-        shares = np.zeros((len(texts), len(self.languages) + 1))
-        certainty = np.zeros(len(texts))
+        names = pa.array([*self.languages, UNDETERMINED])
+        shares = np.zeros((len(texts), len(names)))
+        main, certainty = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if known.any():
             evidence = Evidence.from_logarithms(np.hstack(scores), sum(phrases))
-            mixtures = select_mixtures(evidence.of(known), penalty)
-            shares[known, 1:], certainty[known] = mixtures.shares.T, mixtures.certainty
+            mixtures = select_mixtures(evidence.of(known), penalty, len(self.languages))
+            shares.T[:, known], main[known], certainty[known] = mixtures
 
-        names = pa.array([UNDETERMINED, *self.languages])
         ranking = np.argsort(-shares, axis=1, kind="stable")
         ranked = np.take_along_axis(shares, ranking, axis=1)
         present = ranked > 0
         members = structs_of(lang=names.take(ranking[present]), share=ranked[present])
         return structs_of(
-            lang_pred=names.take(ranking[:, 0]),
-            score=np.clip(ranked[:, 0] * certainty, 0, 1),
+            lang_pred=names.take(main),
+            score=np.clip(shares[np.arange(len(texts)), main] * certainty, 0, 1),
             languages=lists_of(np.nonzero(present)[0], members, len(texts)),
         )
 
@@ -195,7 +204,8 @@ class LanguageModel:
 
         The score, from 0 to 1, is the main language's share times the certainty that its phrases
         are in no other. Ties go to the first language in sorted order. ``penalty`` is described at
-        :func:`select_mixtures`.
+        :func:`select_mixtures`. What is in no learned language has the share of ``und``. A text
+        that is all so still gets a learned ``lang_pred``, with a score of next to 0.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if the
         model has learned no language. Only the text is looked at, so repeated rows get the same

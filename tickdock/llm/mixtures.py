@@ -52,9 +52,10 @@ class Evidence(NamedTuple):
 
 
 class Mixtures(NamedTuple):
-    """Each document's language ``shares``, and the ``certainty`` about the largest of them."""
+    """Each document's language ``shares``, its ``main`` language and the ``certainty`` of that."""
 
     shares: np.ndarray
+    main: np.ndarray
     certainty: np.ndarray
 
 
@@ -66,25 +67,28 @@ def estimate_shares(evidence: Evidence, allowed: np.ndarray) -> np.ndarray:
     return shares
 
 
-def _certainty(evidence: Evidence, shares: np.ndarray) -> np.ndarray:
+def _certainty(evidence: Evidence, shares: np.ndarray, main: np.ndarray) -> np.ndarray:
     """Return the probability of the main language, given the phrases that are credited to it."""
-    main = shares.argmax(axis=0)[None]
     credit = np.take_along_axis(evidence.responsibilities(shares), evidence.spread(main), axis=0)
     support = evidence.summed(credit * np.log(evidence.likelihoods))
     odds = np.exp(support - support.max(axis=0))
     return np.take_along_axis(odds, main, axis=0)[0] / odds.sum(axis=0)
 
 
-def select_mixtures(evidence: Evidence, penalty: float) -> Mixtures:
+def select_mixtures(evidence: Evidence, penalty: float, learned: int | None = None) -> Mixtures:
     """Choose each document's languages by penalised likelihood.
 
     Languages are tried in the order of their shares in a mixture of all. One is added if it raises
     the log-likelihood by more than ``penalty`` plus half the logarithm of the number of phrases,
     as in the Bayesian information criterion. A document's first refusal ends its search.
+
+    Any rows after the first ``learned`` stand for text in no known language. They join a mixture
+    like the others, but no search starts from them and they are never the main language.
     """
     languages, documents = len(evidence.likelihoods), len(evidence.phrases)
-    everything = estimate_shares(evidence, np.ones((languages, documents), bool))
-    rank = np.argsort(np.argsort(-everything, axis=0, kind="stable"), axis=0)
+    promise = estimate_shares(evidence, np.ones((languages, documents), bool))
+    promise[promise[:learned].argmax(axis=0), np.arange(documents)] = np.inf
+    rank = np.argsort(np.argsort(-promise, axis=0, kind="stable"), axis=0)
     shares = (rank == 0).astype(float)
     fit = evidence.log_likelihood(shares)
 
@@ -97,4 +101,5 @@ def select_mixtures(evidence: Evidence, penalty: float) -> Mixtures:
             break
         open_documents, open_evidence = open_documents[better], open_evidence.of(better)
         shares[:, open_documents], fit = trial[:, better], trial_fit[better]
-    return Mixtures(shares, _certainty(evidence, shares))
+    main = shares[:learned].argmax(axis=0)
+    return Mixtures(shares, main, _certainty(evidence, shares, main[None]))

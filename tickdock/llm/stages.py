@@ -30,7 +30,8 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop documents without letters, and those of which no learned language holds a clear half.
 
     The model learns from the documents' own labels, but judges by text alone, so a null label is no
-    reason to go. If no document has a label, only those without letters are dropped.
+    reason to go, and a script that no labelled document uses is one. If no document has a label,
+    only those without letters are dropped.
     """
     model = LanguageModel.fit(docs)
     if not model.languages:
