@@ -1,8 +1,9 @@
 """Turn a folder of raw documents into packed training sequences.
 
-    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER [--work WORK_FOLDER]
 
-The corpus folder holds ``documents.parquet`` and ``benchmark.parquet``.
+The corpus folder holds ``documents.parquet`` and ``benchmark.parquet``. Started again with the same
+work folder, a run that stopped goes on after its last finished stage.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 
 from tickdock.llm import stages
+from tickdock.llm.runs import CorpusRun
 from tickdock.session import build_session
 
 STAGES = [
@@ -25,15 +27,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Filter, deduplicate, decontaminate and redact the documents, and return them packed."""
-    return stages.run_stages(spark, sf_dir, STAGES)
+    return CorpusRun(spark, sf_dir).through(STAGES)
 
 
 def main() -> None:
     parser = ArgumentParser(description=run.__doc__)
     parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("out", help="new folder for the packed pieces")
+    parser.add_argument("--work", help="shared folder for the stages' results, to resume from")
     options = parser.parse_args()
-    run(build_session(), options.corpus).write.parquet(options.out)
+    corpus_run = CorpusRun(build_session(), options.corpus, options.work)
+    corpus_run.through(STAGES).write.parquet(options.out)
+    for stage in corpus_run.finished():
+        print(f"{stage.name:<16}{stage.rows:>16,} rows{stage.seconds:>10.1f} s")
 
 
 if __name__ == "__main__":
