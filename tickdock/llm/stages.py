@@ -6,8 +6,6 @@ the last return rows with exactly the columns that they were given, and an empty
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +17,9 @@ from tickdock.llm.language import LanguageModel
 from tickdock.llm.packing import Packer
 from tickdock.llm.reports import packing_manifest
 from tickdock.llm.secrets import SecretScanner
-from tickdock.session import materialize
 
 LEAST_LANGUAGE_SCORE = 0.5
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, and those of which no learned language holds a clear half.
@@ -73,13 +68,3 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack every row into sequences of 1,024 tokens; return the pieces with their token ``ids``."""
     return packing_manifest(Packer().pack(docs))
-
-
-def run_stages(
-    spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]
-) -> DataFrame:
-    """Apply stages to a folder's documents, writing each result as Parquet for the next to read."""
-    docs = read_corpus(spark, data_dir, "documents")
-    for name, stage in stages:
-        docs = materialize(stage(spark, docs, data_dir), name)
-    return docs
