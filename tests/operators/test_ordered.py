@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.support.builders import rows_of
 from tests.support.comparing import assert_rows, tuples
 from tests.support.plans import executed_plan
+from tickdock.functions.times import MINUTE, SECOND
 from tickdock.operators import ordered
+from tickdock.operators.joins import sample_of
 from tickdock.session import materialize
 
 BLOCKS = {
@@ -82,6 +84,14 @@ def test_even_slices_split_rows_that_share_one_instant(spark):
     assert max(sizes.values()) < 2000
 
 
+@pytest.mark.parametrize(
+    ("apart", "length"), [(1000, MINUTE), (50, 10 * SECOND), (1, SECOND // 10), (0, MINUTE)]
+)
+def test_periods_shorten_with_the_rate_but_not_for_ties(spark, apart, length):
+    series = spark.range(1_000_000).select((F.col("id") * apart).alias("at"))
+    assert ordered.period_length(sample_of(series)) == length
+
+
 def test_as_of_sees_events_at_the_moment_and_the_greatest_rank_among_them(spark):
     events = [("a", 10, 1, "first"), ("a", 10, 2, "second"), ("a", 30, 1, "third")]
     moments = [("a", 9), ("a", 10), ("a", 10), ("a", 29), ("a", 99), ("b", 10), (None, 10)]

@@ -3,9 +3,14 @@
 import math
 import random
 
+import pytest
+
 from tests.support.builders import exchange_time, quote, record, rows_of, stored_quote
 from tests.support.comparing import assert_matches_sql, assert_rows
+from tickdock.functions.times import SECOND
+from tickdock.operators import ordered
 from tickdock.operators.quotes import stored_quotes
+from tickdock.plans.catalog import ready_made_jobs
 from tickdock.plans.market.books import consolidated_book
 from tickdock.plans.market.moves import daily_movers, daily_volatility, spikes
 from tickdock.plans.market.rates import home_rates
@@ -15,6 +20,24 @@ from tickdock.plans.statements import sql_statements
 from tickdock.sources.datasets import read_dataset
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "best_bid_offer",
+        "price_spikes",
+        "quote_as_of_lookup",
+        "realized_volatility",
+        "smoothed_mid",
+        "time_weighted_spread",
+        "trade_execution_costs",
+    ],
+)
+def test_the_short_periods_of_a_busy_feed_change_no_result(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(ordered, "PERIODS", (SECOND,))
+    result = ready_made_jobs()[name](spark, awkward_data)
+    assert_matches_sql(result, sql_statements()[name], awkward_data)
+
+
 def test_a_pair_with_several_pages_of_symbols_has_the_same_book(spark, awkward_data):
     quotes = stored_quotes(read_dataset(spark, awkward_data, "keyed_store"))
     symbols = read_dataset(spark, awkward_data, "market_symbols")

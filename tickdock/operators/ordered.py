@@ -4,9 +4,9 @@ A window partitioned by symbol sends the busiest symbol to a single task. Here e
 *blocks* of neighbouring rows instead. One window runs inside the blocks, a second one runs over a
 single summary row for each block, and their results combine to exactly what the plain window gives.
 
-A block is any expression that never falls as the order rises: a minute of a time series, a stretch
-of a counter (:func:`counter_block`) or a sampled slice (:func:`even_slices`). A key whose block is
-null is not cut at all, which spares small keys the summaries.
+A block is any expression that never falls as the order rises: a period (:func:`time_block`), a
+stretch of a counter (:func:`counter_block`) or a sampled slice (:func:`even_slices`). A key whose
+block is null is not cut at all, which spares small keys the summaries.
 """
 
 from __future__ import annotations
@@ -19,9 +19,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickdock.functions.numbers import floor_to
+from tickdock.functions.times import MINUTE, SECOND
 from tickdock.operators.execution import fenced
+from tickdock.operators.joins import SAMPLE_SHARE
 
 COUNTER_BLOCK_BITS = 16
+# Longest first. Each divides the one before it, so no block reaches into the next minute.
+PERIODS = (MINUTE, 10 * SECOND, SECOND, SECOND // 10, SECOND // 100)
+INSTANTS_PER_PERIOD = 250_000
 ROWS_PER_SLICE = 100_000
 MIN_SLICES = 32
 MAX_SLICES = 8192
@@ -175,6 +181,29 @@ def counter_block(counter: Column) -> Column:
     return F.shiftright(counter, COUNTER_BLOCK_BITS)
 
 
+def period_length(sample: DataFrame) -> int:
+    """Return the longest of the ``PERIODS`` of which even the busiest suits one task.
+
+    ``sample`` is a :func:`sample_of` rows with an instant ``at``. Rows of one instant cannot be cut
+    apart, so they count once.
+    """
+    instants = sample.select("at").distinct().withColumn("length", F.explode(F.lit(list(PERIODS))))
+    crowded = (
+        instants.groupBy("length", F.col("at") - F.pmod("at", "length"))
+        .count()
+        .where(F.col("count") > INSTANTS_PER_PERIOD * SAMPLE_SHARE)
+    )
+    too_long = crowded.agg(F.min("length")).first()[0]
+    if too_long is None:
+        return PERIODS[0]
+    return next((length for length in PERIODS if length < too_long), PERIODS[-1])
+
+
+def time_block(sample: DataFrame) -> Column:
+    """Cut a time series into minutes, or shorter periods if it is busy, each named by its start."""
+    return floor_to(F.col("at"), period_length(sample))
+
+
 def even_slices(rows: DataFrame, order: Sequence[str]) -> Column:
     """Cut an order into slices that hold about equally many of ``rows``, however they bunch up.
 

@@ -82,7 +82,7 @@ def logged_quotes(records: DataFrame) -> DataFrame:
 
 
 def quote_minute() -> Column:
-    """Return the start of a quote's minute in microseconds: the block of a symbol's series."""
+    """Return the start of a quote's minute in microseconds."""
     return floor_to(F.col("at"), MINUTE)
 
 

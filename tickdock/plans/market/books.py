@@ -9,15 +9,9 @@ from pyspark.sql import functions as F
 
 from tickdock.functions.numbers import floor_div
 from tickdock.functions.times import MINUTE, SECOND
-from tickdock.operators.joins import join_lookup
-from tickdock.operators.ordered import in_order, last_so_far
-from tickdock.operators.quotes import (
-    closing_quotes,
-    pair_name,
-    quote_minute,
-    stored_quotes,
-    uncrossed,
-)
+from tickdock.operators.joins import join_lookup, sample_of
+from tickdock.operators.ordered import in_order, last_so_far, time_block
+from tickdock.operators.quotes import closing_quotes, pair_name, stored_quotes, uncrossed
 from tickdock.operators.spans import merge_spans
 from tickdock.session import materialize
 from tickdock.sources.datasets import read_dataset
@@ -47,7 +41,7 @@ def _best(side: str, extreme: Callable[[Column], Column], sign: int) -> Column:
     return F.when(place.isNotNull(), F.struct(price.alias("price"), venue.alias("venue")))
 
 
-def _page_books(timeline: DataFrame, page_size: int) -> DataFrame:
+def _page_books(timeline: DataFrame, page_size: int, block: Column) -> DataFrame:
     """Give each quote the best ``buyer`` and ``seller`` on each page of its pair."""
     pages = F.sequence(F.lit(0), floor_div(F.col("seats") - 1, page_size))
     paged = timeline.withColumn("page", F.explode(pages)).select(
@@ -62,7 +56,7 @@ def _page_books(timeline: DataFrame, page_size: int) -> DataFrame:
     oldest = F.col("at") - LONGEST_OFFER
     fresh = (F.when(F.col(name)["at"] >= oldest, F.col(name)) for name in standing)
     return (
-        in_order(paged, ["pair", "page"], ["tick"], quote_minute(), **standing)
+        in_order(paged, ["pair", "page"], ["tick"], block, **standing)
         .withColumn("book", F.array_compact(F.array(*fresh)))
         .select(
             "row_key",
@@ -86,7 +80,7 @@ def consolidated_book(
     seated = materialize(_seated(symbols), "seats")
     most_seats = seated.agg(F.max("seats")).first()[0] or 1
     timeline = join_lookup(quotes, seated, ["symbol_id"], "inner", spread_by=["tick"])
-    books = _page_books(timeline, min(most_seats, page_size))
+    books = _page_books(timeline, min(most_seats, page_size), time_block(sample_of(quotes)))
     if most_seats > page_size:
         books = books.groupBy("row_key", "pair").agg(
             F.sum("symbols").cast("int").alias("symbols"),

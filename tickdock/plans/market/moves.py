@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickdock.functions.numbers import floor_to
 from tickdock.functions.times import MINUTE, utc_day
 from tickdock.operators.execution import evaluate_once
-from tickdock.operators.ordered import with_recent_values
-from tickdock.operators.quotes import quote_minute, stored_quotes
+from tickdock.operators.joins import sample_of
+from tickdock.operators.ordered import time_block, with_recent_values
+from tickdock.operators.quotes import stored_quotes
 from tickdock.sources.datasets import read_dataset
 
 BASELINE_QUOTES = 20
@@ -24,32 +26,37 @@ def _fall(peak: Column, price: Column) -> Column:
 def daily_volatility(quotes: DataFrame) -> DataFrame:
     """Return each symbol-day's volatility of one-minute returns, and its deepest drawdown.
 
-    The deepest fall starts from a peak in either the same minute or an earlier one. So quotes are
-    ordered only within minutes, and a day's window holds at most 1,440 summaries of them.
+    The deepest fall starts from a peak in either the same period or an earlier one. So quotes are
+    ordered only within periods of a minute or less, and a day's window holds just their summaries.
     """
-    same_minute = Window.partitionBy("symbol_id", "minute").orderBy("tick")
-    peak = F.max("mid").over(same_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    minutes = (
-        quotes.withColumn("minute", quote_minute())
+    same_period = Window.partitionBy("symbol_id", "period").orderBy("tick")
+    peak = F.max("mid").over(same_period.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    periods = (
+        quotes.withColumn("period", time_block(sample_of(quotes)))
         .withColumn("fall", _fall(peak, F.col("mid")))
-        .groupBy("symbol_id", "minute")
+        .groupBy("symbol_id", "period")
         .agg(
             F.max_by("mid", "tick").alias("close"),
             F.max("mid").alias("high"),
             F.min("mid").alias("low"),
             F.max("fall").alias("fall"),
         )
-        .withColumn("quote_day", utc_day(F.col("minute")))
+        .withColumn("quote_day", utc_day(F.col("period")))
     )
-    same_day = Window.partitionBy("symbol_id", "quote_day").orderBy("minute")
-    earlier_peak = F.max("high").over(same_day.rowsBetween(Window.unboundedPreceding, -1))
-    follows = F.lag("minute").over(same_day) == F.col("minute") - MINUTE
+    same_day = Window.partitionBy("symbol_id", "quote_day").orderBy("period")
+    earlier = same_day.rowsBetween(Window.unboundedPreceding, -1)
+    minute, closing = floor_to(F.col("period"), MINUTE), F.col("closing")
+    ends_minute = ~F.lead(minute).over(same_day).eqNullSafe(minute)
+    previous = F.last(closing, ignorenulls=True).over(earlier)
+    follows = previous["minute"] == minute - MINUTE
     moves = {
-        "change": F.when(follows, F.log(F.col("close") / F.lag("close").over(same_day))),
-        "fall": F.greatest("fall", _fall(earlier_peak, F.col("low"))),
+        "change": F.when(follows, F.log(closing["close"] / previous["close"])),
+        "fall": F.greatest("fall", _fall(F.max("high").over(earlier), F.col("low"))),
     }
+    closes = F.when(ends_minute, F.struct(minute.alias("minute"), "close"))
     return (
-        minutes.withColumns(moves)
+        periods.withColumn("closing", closes)
+        .withColumns(moves)
         .groupBy("symbol_id", "quote_day")
         .agg(
             F.count("change").alias("return_count"),
@@ -62,9 +69,8 @@ def daily_volatility(quotes: DataFrame) -> DataFrame:
 def spikes(quotes: DataFrame) -> DataFrame:
     """Return the quotes whose mid is over a tenth away from the median of the 20 before them."""
     prices = quotes.select("row_key", "symbol_id", "at", "tick", "mid")
-    history = with_recent_values(
-        prices, ["symbol_id"], "tick", quote_minute(), value="mid", count=BASELINE_QUOTES
-    )
+    block = time_block(sample_of(quotes))
+    history = with_recent_values(prices, ["symbol_id"], "tick", block, "mid", BASELINE_QUOTES)
     count = F.size("recent")
     lower, upper = (F.get("recent", F.shiftright(place, 1)) for place in (count - 1, count))
     return (

@@ -1,4 +1,4 @@
-"""Time series of single symbols. Each is cut by the minute, so no task holds a whole symbol."""
+"""Time series of single symbols. Each is cut into periods, so no task holds a whole symbol."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tickdock.functions.numbers import floor_to
 from tickdock.functions.times import END_OF_TIME, HOUR, MINUTE
-from tickdock.operators.joins import join_spread
-from tickdock.operators.ordered import in_order, last_before, next_value, values_as_of
-from tickdock.operators.quotes import quote_minute, spread_bps, stored_quotes, uncrossed
+from tickdock.operators.joins import join_spread, sample_of
+from tickdock.operators.ordered import in_order, last_before, next_value, time_block, values_as_of
+from tickdock.operators.quotes import spread_bps, stored_quotes, uncrossed
 from tickdock.sources.datasets import read_dataset
 
 CARRY_MINUTES = 15
@@ -29,7 +29,8 @@ def quotes_as_of(quotes: DataFrame, requests: DataFrame) -> DataFrame:
         F.struct("row_key", "bid", "ask", "at").alias("quote"),
     )
     last_quote = last_before(F.col("quote"))
-    answers = values_as_of(asked, events, ["symbol_id"], quote_minute(), last_quote)
+    block = time_block(sample_of(asked.select("at").union(events.select("at"))))
+    answers = values_as_of(asked, events, ["symbol_id"], block, last_quote)
     return join_spread(asked, answers, ["symbol_id", "at"], "left", ["request_id"]).select(
         "request_id",
         F.col("answer.row_key").alias("quote_key"),
@@ -70,7 +71,7 @@ def hourly_time_weighted(quotes: DataFrame) -> DataFrame:
         uncrossed(quotes).select("symbol_id", "at", "tick", "mid", spread_bps().alias("spread")),
         keys=["symbol_id"],
         order=["tick"],
-        block=quote_minute(),
+        block=time_block(sample_of(quotes)),
         next_at=next_value(F.col("at")),
     )
     own_hour, hour = floor_to(F.col("at"), HOUR), F.col("hour")

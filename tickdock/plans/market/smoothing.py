@@ -2,7 +2,7 @@
 
 The rule ``smoothed = w * previous + (1 - w) * mid`` is linear: unrolled, it is the sum of what each
 earlier quote added, faded by the time since. Such a sum splits at any point, so it is taken over
-the quotes of each minute, then over the minutes of each hour, and last over the hours.
+the quotes of each period of a minute or less, then over an hour's periods, and last over the hours.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tickdock.functions.numbers import floor_to
 from tickdock.functions.times import HOUR, MINUTE
 from tickdock.operators.execution import fenced
-from tickdock.operators.ordered import in_order, last_before
-from tickdock.operators.quotes import quote_minute, stored_quotes
+from tickdock.operators.joins import sample_of
+from tickdock.operators.ordered import in_order, last_before, time_block
+from tickdock.operators.quotes import stored_quotes
 from tickdock.sources.datasets import read_dataset
 
 HALF_LIFE = MINUTE
@@ -27,45 +28,46 @@ def _fade(elapsed: Column) -> Column:
     return F.pow(0.5, elapsed / HALF_LIFE)
 
 
-def _within_minutes(quotes: DataFrame) -> DataFrame:
-    """Add ``in_minute``: what the quotes of the minute, after its first, have added so far."""
+def _within_periods(quotes: DataFrame) -> DataFrame:
+    """Add ``in_period``: what the quotes of the period, after its first, have added so far."""
     at = F.col("at")
-    same_minute = Window.partitionBy("symbol_id", "minute").orderBy("tick")
-    so_far = same_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pause = F.coalesce(at - F.lag(at).over(same_minute), F.lit(0))
-    weight = _fade(at - F.col("minute"))
+    same_period = Window.partitionBy("symbol_id", "period").orderBy("tick")
+    so_far = same_period.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pause = F.coalesce(at - F.lag(at).over(same_period), F.lit(0))
+    weight = _fade(at - F.col("period"))
+    period = time_block(sample_of(quotes)).alias("period")
     return (
-        quotes.select("row_key", "symbol_id", "at", "tick", "mid", quote_minute().alias("minute"))
+        quotes.select("row_key", "symbol_id", "at", "tick", "mid", period)
         .withColumn("added", (1 - _fade(pause)) * F.col("mid") / weight)
-        .withColumn("in_minute", F.sum("added").over(so_far) * weight)
+        .withColumn("in_period", F.sum("added").over(so_far) * weight)
         .drop("added")
     )
 
 
-def _minute_totals(quotes: DataFrame) -> DataFrame:
-    """Return what each minute's first quote adds, and what the whole minute has ``added``.
+def _period_totals(quotes: DataFrame) -> DataFrame:
+    """Return what each period's first quote adds, and what the whole period has ``added``.
 
-    The latter is scaled to the start of the hour, so that the minutes of an hour can be summed.
+    The latter is scaled to the start of the hour, so that the periods of an hour can be summed.
     """
     hour, first_at, last_at = F.col("hour"), F.col("first_at"), F.col("last_at")
-    minutes = quotes.groupBy("symbol_id", "minute").agg(
-        floor_to(F.col("minute"), HOUR).alias("hour"),
+    periods = quotes.groupBy("symbol_id", "period").agg(
+        floor_to(F.col("period"), HOUR).alias("hour"),
         F.min("at").alias("first_at"),
         F.min_by("mid", "tick").alias("first_mid"),
         F.max("at").alias("last_at"),
-        F.max_by("in_minute", "tick").alias("in_minute"),
+        F.max_by("in_period", "tick").alias("in_period"),
     )
     kept = F.coalesce(_fade(first_at - F.col("previous_at")), F.lit(0.0))
     by_first = F.col("first_added") / _fade(first_at - hour)
-    by_others = F.col("in_minute") / _fade(last_at - hour)
+    by_others = F.col("in_period") / _fade(last_at - hour)
     return (
-        in_order(minutes, ["symbol_id"], ["minute"], hour, previous_at=last_before(last_at))
+        in_order(periods, ["symbol_id"], ["period"], hour, previous_at=last_before(last_at))
         .withColumn("first_added", (1 - kept) * F.col("first_mid"))
         .withColumn("added", by_first + by_others)
     )
 
 
-def _inherited_by_hours(minutes: DataFrame) -> DataFrame:
+def _inherited_by_hours(periods: DataFrame) -> DataFrame:
     """Return what is left, at the start of each hour, of all that earlier hours added."""
     hour = F.col("hour")
     earlier = Window.partitionBy("symbol_id").orderBy(hour).rangeBetween(-_FADED_OUT - HOUR, -1)
@@ -74,27 +76,27 @@ def _inherited_by_hours(minutes: DataFrame) -> DataFrame:
         F.lit(0.0),
         lambda total, other: total + other["added"] * _fade(hour - other["hour"]),
     )
-    hours = minutes.groupBy("symbol_id", "hour").agg(F.sum("added").alias("added"))
+    hours = periods.groupBy("symbol_id", "hour").agg(F.sum("added").alias("added"))
     return hours.select("symbol_id", "hour", inherited.alias("inherited"))
 
 
-def _minute_openings(minutes: DataFrame) -> DataFrame:
-    """Return the smoothed price at the first quote of each minute, and that quote's time."""
-    same_hour = Window.partitionBy("symbol_id", "hour").orderBy("minute")
+def _period_openings(periods: DataFrame) -> DataFrame:
+    """Return the smoothed price at the first quote of each period, and that quote's time."""
+    same_hour = Window.partitionBy("symbol_id", "hour").orderBy("period")
     in_hour = F.sum("added").over(same_hour.rowsBetween(Window.unboundedPreceding, -1))
     before = F.col("inherited") + F.coalesce(in_hour, F.lit(0.0))
     opening = before * _fade(F.col("first_at") - F.col("hour")) + F.col("first_added")
-    return minutes.join(_inherited_by_hours(minutes), ["symbol_id", "hour"]).select(
-        "symbol_id", "minute", "first_at", opening.alias("opening")
+    return periods.join(_inherited_by_hours(periods), ["symbol_id", "hour"]).select(
+        "symbol_id", "period", "first_at", opening.alias("opening")
     )
 
 
 def smoothed_prices(quotes: DataFrame) -> DataFrame:
     """Give each quote its symbol's ``smoothed`` mid, whose memory halves every minute."""
-    local = _within_minutes(quotes)
-    openings = _minute_openings(_minute_totals(fenced(local)))
-    smoothed = F.col("opening") * _fade(F.col("at") - F.col("first_at")) + F.col("in_minute")
-    return local.join(openings, ["symbol_id", "minute"], "left").select(
+    local = _within_periods(quotes)
+    openings = _period_openings(_period_totals(fenced(local)))
+    smoothed = F.col("opening") * _fade(F.col("at") - F.col("first_at")) + F.col("in_period")
+    return local.join(openings, ["symbol_id", "period"], "left").select(
         "row_key", "symbol_id", "mid", smoothed.alias("smoothed")
     )
 

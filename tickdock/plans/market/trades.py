@@ -9,9 +9,9 @@ from tickdock.functions import json_tokens as tokens
 from tickdock.functions.numbers import is_positive_finite
 from tickdock.functions.times import MINUTE, exchange_micros, exchange_tick, utc_day
 from tickdock.operators.execution import evaluate_once
+from tickdock.operators.joins import sample_of
 from tickdock.operators.messages import decode_messages, member
-from tickdock.operators.ordered import in_order, last_before
-from tickdock.operators.quotes import quote_minute
+from tickdock.operators.ordered import in_order, last_before, time_block
 from tickdock.sources.positions import LOG_POSITION
 from tickdock.sources.records import recorded_log
 from tickdock.vocabulary import KEY_FIELD, LABEL_FIELDS, QUOTE, TRADE
@@ -48,10 +48,11 @@ def matched_trades(log: DataFrame, max_quote_age: int = MAX_QUOTE_AGE) -> DataFr
     """Give each trade the ``mid`` of its symbol's last quote, unless that is too old.
 
     Trades that agree in symbol, exchange time, price and size are copies. A quote of the trade's
-    own microsecond counts as earlier. Symbols are cut by the minute, so no task holds a whole one.
+    own microsecond counts as earlier. Symbols are cut into periods, so no task holds a whole one.
     """
     quote = last_before(F.when(F.col("trade").isNull(), F.struct("at", "mid")))
-    events = in_order(_timeline(log), ["symbol_id"], ["at", "trade"], quote_minute(), quote=quote)
+    block = time_block(_timeline(sample_of(log)))
+    events = in_order(_timeline(log), ["symbol_id"], ["at", "trade"], block, quote=quote)
     mid = F.when(F.col("at") - F.col("quote.at") <= max_quote_age, F.col("quote.mid"))
     trades = events.where(F.col("trade").isNotNull())
     return trades.select("symbol_id", "at", "trade.price", "trade.size", mid.alias("mid"))

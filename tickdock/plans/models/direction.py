@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tickdock.functions.numbers import is_positive_finite, spelled_number
 from tickdock.functions.times import MINUTE, micros_of
-from tickdock.operators.ordered import in_order, last_before, next_value
-from tickdock.operators.quotes import quote_minute, stored_quotes
+from tickdock.operators.joins import sample_of
+from tickdock.operators.ordered import in_order, last_before, next_value, time_block
+from tickdock.operators.quotes import stored_quotes
 from tickdock.plans.models.results import DEFAULT_CUTOFF, ModelRun, new_run_folder, report_run
 from tickdock.session import materialize, scratch_folder
 from tickdock.sources.datasets import read_dataset
@@ -34,7 +35,7 @@ def direction_examples(quotes: DataFrame) -> DataFrame:
         quotes.select("row_key", "symbol_id", "at", "tick", "mid", *sizes),
         ["symbol_id"],
         ["tick"],
-        quote_minute(),
+        time_block(sample_of(quotes)),
         previous_mid=last_before(mid),
         next_mid=next_value(mid),
         next_at=next_value(F.col("at")),

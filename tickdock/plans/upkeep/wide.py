@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickdock.functions.numbers import floor_to
-from tickdock.functions.times import END_OF_TIME, MINUTE
+from tickdock.functions.times import END_OF_TIME
 from tickdock.operators.cells import cell_name, cell_versions, cell_writes, current_fields
 from tickdock.operators.joins import find_crowd, join_spread, sample_of
-from tickdock.operators.ordered import last_before, values_as_of
+from tickdock.operators.ordered import last_before, time_block, values_as_of
 from tickdock.session import materialize, scratch_folder
 from tickdock.sources.datasets import read_dataset
 from tickdock.stores.tables import Layout, Namespace, Table
@@ -56,11 +55,12 @@ def read_cells_as_of(puts: DataFrame, requests: DataFrame) -> DataFrame:
     events = versions.withColumns({"at": F.unix_micros("put_at"), "rank": F.lit(0)})
     keys = asked.select("row_key").union(versions.select("row_key"))
     crowd = find_crowd(sample_of(keys), ["row_key"])
+    instants = asked.select("at").union(events.select("at"))
     seen = values_as_of(
         cell_moments,
         events,
         cell,
-        crowd.blocks(floor_to(F.col("at"), MINUTE)),
+        crowd.blocks(time_block(sample_of(instants))) if crowd.hashes else None,
         last_before(F.when(F.col("put_at").isNotNull(), F.struct("cell_value", "put_at"))),
     ).where(F.col("answer").isNotNull())
     answers = join_spread(asked, seen, ["row_key", "at"], "inner", spread_by=["request_id"])
