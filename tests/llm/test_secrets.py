@@ -88,6 +88,9 @@ def test_the_allow_list_suppresses_what_only_looks_random(spark):
         "8f14e45f-ceea-467f-a0b9-3c6d1e7b25d8",
         "sha256-" + random_key(BASE64, 43, 1),
         "quickBrownFoxJumpsOverLazyDog2",
+        "SimpleHTTPRequestHandler",
+        "columnNameOfCorruptRecord",
+        "isUTF8BinaryCollation",
         "org/blog/2024/quick-brown-fox-jumps",
         "abcdefghijklmnopqrstuvwxyz0123456789",
         random_key(BASE64, 30, 2) + "EXAMPLE",

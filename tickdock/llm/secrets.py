@@ -86,11 +86,16 @@ CLASSES = (
     CharacterClass("A-Za-z0-9+/_-", window=20, bits=3.7),
 )
 
+# The parts of a name in source code: words, each with a vowel, and an acronym or a number.
+_WORDS = r"(?:(?=[AEIOU]|[A-Z]?[a-z]*[aeiouy])[A-Z]?[a-z]++|[/_-])*+"
+_ACRONYM = r"(?:[A-Z](?![a-z])|[0-9]){0,6}+"
+
 # Strings that look random and are not secret. An entry applies if it is found in a candidate.
 ALLOW_LIST = (
     r"^[0-9+/_-]++$",  # numbers and dates
     r"^[A-Z+/_-]++$",  # words in capitals
     r"^(?:[A-Z]?[a-z]{2,}+|[+/_-])++[A-Z]{0,4}[0-9]{0,4}$",  # words, and names in camel case
+    f"^(?=.*[a-z]{{4}}){_WORDS}{_ACRONYM}{_WORDS}$",  # names with short words or an acronym
     r"^(?:(?:[A-Z]?[a-z]++|[A-Z]*+)[0-9]*+(?:[+/_-]|$))++$",  # paths and slugs
     r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
     r"^sha(?:1|256|384|512)-",  # integrity digests of web resources
