@@ -19,6 +19,7 @@ from tickdock.llm.datasets import SCHEMAS
 from tickdock.llm.reports import archived_pages
 from tickdock.llm.warc.members import MemberScanner
 from tickdock.llm.warc.reader import read_warc
+from tickdock.llm.warc.records import encode_record
 from tickdock.llm.warc.revisits import resolve_revisits
 from tickdock.llm.warc.writer import write_warc
 
@@ -113,6 +114,20 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, target):
     assert whole.count("<p>é🙂</p>".encode()) == 1
 
 
+def test_bare_line_feeds_and_bracketed_addresses_of_other_crawlers_are_read(spark, tmp_path):
+    fields = {
+        "WARC-Type": "response",
+        "WARC-Target-URI": "<http://a.example/>",
+        "Content-Type": "application/http;msgtype=response",
+    }
+    body = b"one\r\n\r\ntwo"
+    record = encode_record(fields, b"HTTP/1.0 200 OK\nServer: very\n old\n\n" + body)
+    (tmp_path / "old.warc.gz").write_bytes(gzip.compress(record))
+    [row] = read_warc(spark, str(tmp_path)).collect()
+    assert (row.url, row.payload) == ("http://a.example/", body)
+    assert row.http_headers == {"server": "very old"}
+
+
 def test_an_empty_table_gives_no_records(spark, target):
     write_warc(spark.createDataFrame([], SCHEMAS["pages"]), target)
     assert read_warc(spark, target).collect() == []

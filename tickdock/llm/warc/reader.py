@@ -46,7 +46,7 @@ def _described(record: Record) -> tuple:
         content = (None, stated_length(http_fields), stated and stated.removeprefix("sha1:"))
     else:
         content = (payload, len(payload), payload_digest(payload))
-    return fields["warc-type"], fields.get("warc-target-uri"), fields, http_fields, *content
+    return fields["warc-type"], record.url, fields, http_fields, *content
 
 
 def _read_ranges(ranges: Iterable[dict]) -> Iterator[tuple]:

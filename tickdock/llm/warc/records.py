@@ -13,7 +13,10 @@ VERSION_PREFIX = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
 _HEAD = re.compile(rb"WARC/\d+\.\d+\r\n(.*?)\r\n\r\n", re.DOTALL)
 _LINE_ENDS = re.compile(rb"[\r\n]*")
-_FOLD = re.compile(r"\r\n[ \t]+")
+# Some servers end their header lines with a line feed alone, and archives keep what they sent.
+_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
+_LINE_END = re.compile(r"\r?\n")
+_FOLD = re.compile(r"\r?\n[ \t]+")
 
 
 def payload_digest(payload: bytes) -> str:
@@ -23,7 +26,7 @@ def payload_digest(payload: bytes) -> str:
 
 def parse_fields(lines: bytes) -> dict[str, str]:
     """Read header lines by lower-case name. Of a name given twice the last value counts."""
-    unfolded = _FOLD.sub(" ", lines.decode(errors="replace")).split("\r\n")
+    unfolded = _LINE_END.split(_FOLD.sub(" ", lines.decode(errors="replace")))
     fields = (line.partition(":") for line in unfolded)
     return {name.strip().lower(): value.strip(" \t") for name, colon, value in fields if colon}
 
@@ -47,12 +50,18 @@ class Record(NamedTuple):
     fields: dict[str, str]
     block: bytes
 
+    @property
+    def url(self) -> str | None:
+        """The target address, without the angle brackets that version 1.0 of the format allows."""
+        target = self.fields.get("warc-target-uri")
+        return target[1:-1] if target and (target[0], target[-1]) == ("<", ">") else target
+
     def http_parts(self) -> tuple[dict[str, str], bytes]:
         """Return the HTTP headers and the payload. A block that is not HTTP is all payload."""
         if not self.fields.get("content-type", "").startswith("application/http"):
             return {}, self.block
-        head, _, payload = self.block.partition(_BLANK_LINE)
-        return parse_fields(head.partition(b"\r\n")[2]), payload
+        head, *payload = _HTTP_HEAD_END.split(self.block, maxsplit=1)
+        return parse_fields(head.partition(b"\n")[2]), b"".join(payload)
 
 
 def decode_records(content: bytes) -> list[Record]:
