@@ -41,6 +41,7 @@ def test_what_compresses_like_a_license_but_says_otherwise_is_refused(spark):
         "Licensed under the Apache License, Version 1.1.",
         "Licensed under the GNU General Public License, version 1.",
         "Released under the ACME License.",
+        "SPDX-License-Identifier: ACME-1.0",
         "This file is not licensed under the MIT License.",
         FULL_TEXTS["MIT"].replace("hereby granted", "hereby not granted"),
         "They renewed the driving license, with permission, and some rights reserved.",
@@ -48,6 +49,18 @@ def test_what_compresses_like_a_license_but_says_otherwise_is_refused(spark):
     assert matches(spark, texts) == [[]] * len(texts)
 
 
+def test_titles_tags_and_close_relatives_are_told_apart(spark):
+    library = FULL_TEXTS["GPL-2.0-or-later"].replace("General", "Library General")
+    cases = {
+        "      Apache License\n  Version 2.0, January 2004\n\nTERMS AND CONDITIONS": "Apache-2.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": "LGPL-3.0-only",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */ int main;": "GPL-2.0-or-later",
+        library: "LGPL-2.0-or-later",
+    }
+    found = [[match.license for match in each] for each in matches(spark, cases)]
+    assert found == [[name] for name in cases.values()]
+
+
 def test_all_licenses_of_a_long_text_are_found_in_order(spark):
     names = ["BSD-3-Clause", "MIT", "BSD-2-Clause", "Apache-2.0", "ISC"] * 3
     text = f"{prose(100_000, 1)} {' '.join(FULL_TEXTS[name] for name in names)} {prose(999, 2)}"

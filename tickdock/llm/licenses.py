@@ -43,6 +43,8 @@ _CUE_REACH = 400
 # These settings leave literals uncoded. Huffman tables would add more noise than a notice saves.
 _COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 7}
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+# The Lesser GPL's first name. Elsewhere, "library" is a word like any other.
+_LIBRARY_GPL = re.compile(r"\blibrary(?=\W+general\b)", re.IGNORECASE)
 _WORDS = pa.list_(pa.string())
 _MATCH = pa.struct(
     {
@@ -59,11 +61,11 @@ _FINDINGS = pa.struct({"licenses": _WORDS, "license_matches": pa.list_(_MATCH)})
 
 
 def _words(text: str) -> list[str]:
-    return [word.lower() for word in _WORD.findall(text)]
+    return [word.lower() for word in _WORD.findall(_LIBRARY_GPL.sub("lesser", text))]
 
 
 class Template(NamedTuple):
-    """The wording of a license, of its standard header or of a notice that names it."""
+    """The wording of a license, of its title or standard header, or of a notice that names it."""
 
     license: str
     text: str
@@ -72,12 +74,19 @@ class Template(NamedTuple):
 def standard_templates() -> tuple[Template, ...]:
     """Return the templates of the common open-source and Creative Commons licenses."""
     table = tomllib.loads((files(__package__) / "license_templates.toml").read_text("utf-8"))
-    notices = (
+    notices = [
         Template(identifier, f"licensed under {name}")
-        for identifier, names in table["names"].items()
+        for identifier, names in table.pop("names").items()
         for name in names
-    )
-    return (*notices, *(Template(*entry) for entry in table["texts"].items()))
+    ]
+    wordings = [Template(*entry) for section in table.values() for entry in section.items()]
+    identifiers = dict.fromkeys(template.license for template in (*notices, *wordings))
+    tags = [
+        Template(identifier, f"SPDX-License-Identifier: {identifier}")
+        for identifier in identifiers
+        if not identifier.startswith("LicenseRef-")
+    ]
+    return (*tags, *notices, *wordings)
 
 
 class _Match(NamedTuple):
@@ -203,7 +212,7 @@ class LicenseScanner:
         for start, end in self._regions(text):
             found = list(_WORD.finditer(text, start, end))
             taken = bytearray(len(found))
-            matches = self._matches_among([word[0].lower() for word in found])
+            matches = self._matches_among(_words(text[start:end]))
             for match in sorted(matches, key=_Match.strength, reverse=True):
                 if not any(taken[match.start : match.end]):
                     taken[match.start : match.end] = b"\1" * (match.end - match.start)
