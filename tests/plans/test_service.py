@@ -2,13 +2,19 @@
 
 import json
 import re
+import subprocess
+import sys
 from dataclasses import replace
 
+import pyarrow.parquet
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support.builders import exchange_time, quote, record
 from tests.support.comparing import assert_rows, run_sql, tuples
+from tickdock.operators import execution
 from tickdock.plans.landing import forwarders
 from tickdock.plans.landing.forwarders import (
     CellForwarder,
@@ -125,6 +131,37 @@ def test_an_older_offset_never_replaces_a_newer_one(spark, log, target, tmp_path
     assert seen[2:] == [final] * 4
 
 
+@pytest.mark.parametrize(("kind", "writes"), [(KeyedForwarder, 400), (CellForwarder, 2800)])
+def test_a_large_batch_is_sent_by_more_tasks(
+    spark, log, target, tmp_path, monkeypatch, kind, writes
+):
+    monkeypatch.setattr(forwarders, "WRITES_PER_TASK", writes // 10, raising=False)
+    log.deliver(*(record(offset, quote(offset)) for offset in range(400)))
+    store = FolderDatabase((tmp_path / "db").as_uri(), kind.columns, kind.key)
+    kind(spark, log.source, target, store).run()
+    sent = [pyarrow.parquet.read_metadata(file).num_rows for file in tmp_path.glob("db/*.parquet")]
+    assert sum(sent) == store.read(spark).count() == writes
+    assert max(sent) <= writes // 5
+
+
+def test_a_large_folder_database_is_read_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(execution, "TASK_BYTES", 1000, raising=False)
+    store = FolderDatabase((tmp_path / "db").as_uri(), ("id", "value"), ("id",))
+    with store.connect() as client:
+        for value in ("old", "new"):
+            store.write(client, [{"id": str(number), "value": value} for number in range(400)])
+    held = store.read(spark)
+    assert_rows(held, [(str(number), "new") for number in range(400)])
+    shares = held.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(count for _, count in tuples(shares)) <= 80
+
+
+def test_a_folder_database_reaches_executors_that_lack_the_library(tmp_path):
+    sent = cloudpickle.dumps(FolderDatabase((tmp_path / "db").as_uri(), ("id", "value"), ("id",)))
+    task = "import pickle, sys; sys.modules['tickdock'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", task], input=sent, check=True)
+
+
 @pytest.mark.parametrize("ids", [DocumentIds.PREFIXED, DocumentIds.STORE])
 def test_a_refusal_is_a_dead_letter_but_a_lost_connection_fails_the_run(
     spark, log, target, tmp_path, monkeypatch, ids

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The Parquet bytes that one task sorts. In memory they take about ten times as much.
+TASK_BYTES = 16 * 2**20
+MIN_TASK_BYTES = 512 * 2**10
+
 # Unless this is on, a small cached batch keeps every shuffle partition and writes a file for each.
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -43,25 +49,40 @@ def use_all_cores(scan: DataFrame, identity: Sequence[str]) -> DataFrame:
     return scan.repartition(*identity)
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """Return how many tasks should share ``size`` bytes of Parquet, so that none gets too much."""
+    for_cores = min(spark.sparkContext.defaultParallelism, 2 + size // MIN_TASK_BYTES)
+    return max(1 + size // TASK_BYTES, for_cores)
+
+
 @contextmanager
-def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, partitions: int = 0) -> Iterator[DataFrame]:
     """Keep rows for the writes inside the block. Partitions lost meanwhile are computed again.
 
     The columns are cached as one struct. Spark then skips compressing each of them, which costs
-    about as much as parsing a message and does not pay for rows that are read twice.
+    about as much as parsing a message and does not pay for rows that are read twice. The blocks are
+    serialized, which PySpark compresses as a whole: that is cheap, and keeps a cached partition
+    near the size of the file split or the shuffle partition that it came from.
+
+    If the rows need more ``partitions`` than there are cores, their shuffles get that many.
     """
-    with _switched_on(rows.sparkSession, _COALESCE_CACHED):
-        packed = rows.select(F.struct("*").alias("row")).persist()
+    spark, settings = rows.sparkSession, {_COALESCE_CACHED: "true"}
+    if partitions > spark.sparkContext.defaultParallelism:
+        settings = {_COALESCE_CACHED: "false", _SHUFFLE_PARTITIONS: str(partitions)}
+    with _with_settings(spark, settings):
+        packed = rows.select(F.struct("*").alias("row")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield packed.select("row.*")
     finally:

@@ -25,9 +25,10 @@ from tickdock.stores.tables import Layout, Table
 from tickdock.streaming.console import print_lines
 from tickdock.streaming.jobs import StreamJob
 from tickdock.streaming.policies import MessageListener
-from tickdock.vocabulary import KEYED_COLUMNS
+from tickdock.vocabulary import KEYED_COLUMNS, LANDED_FIELDS
 
 REFUSED = "refused"
+WRITES_PER_TASK = 500_000
 
 _HOUR_OF_KEY = len("2024-03-01T12")
 
@@ -56,10 +57,13 @@ class _UpsertForwarder(_Forwarder, MessageListener):
     The store simply keeps what arrives last, so the winning position of each key is kept here. It
     is committed before the send, and a batch that comes again equals it and is sent again. Keys
     start with their hour, so a batch reads only the positions of its own hours.
+
+    A large batch is sent by more tasks and not by larger ones.
     """
 
     columns: tuple[str, ...]
     key: tuple[str, ...]
+    writes_per_message = 1
 
     def __init__(self, *arguments: object, **settings: object):
         super().__init__(*arguments, **settings)
@@ -78,7 +82,8 @@ class _UpsertForwarder(_Forwarder, MessageListener):
 
     def land(self, messages: DataFrame) -> None:
         hour = F.substring("row_key", 1, _HOUR_OF_KEY)
-        with cached(self.last_writes(messages).withColumn("hour", hour)) as writes:
+        tasks = 1 + messages.count() * self.writes_per_message // WRITES_PER_TASK
+        with cached(self.last_writes(messages).withColumn("hour", hour), tasks) as writes:
             current = writes if self.winners.is_new() else self._not_superseded(writes)
             self.winners.append(writes)
             self.external.offer(current, self.columns, self._keep_refused)
@@ -112,6 +117,7 @@ class CellForwarder(_UpsertForwarder):
     name = "wide_store"
     columns = CELL_COLUMNS
     key = ("row_key", "cell_name")
+    writes_per_message = len(LANDED_FIELDS)
 
     def last_writes(self, messages: DataFrame) -> DataFrame:
         return latest_cells(messages, self.position)

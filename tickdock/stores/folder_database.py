@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickdock.functions.workers import send_with_tasks
+from tickdock.operators.execution import tasks_for
 from tickdock.stores.databases import Database, Refusals, Values
+from tickdock.stores.locations import Location
 from tickdock.stores.task_files import TaskFolder
 
+# The class travels inside the tasks, together with everything that its methods name.
 send_with_tasks(__name__)
+send_with_tasks(Location.__module__)
+send_with_tasks(tasks_for.__module__)
 
 
 @dataclass(frozen=True)
@@ -65,8 +70,10 @@ class FolderDatabase(Database):
         return refusals
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Return what the table holds."""
-        writes = spark.read.schema(from_arrow_schema(self._schema)).parquet(unquote(self.uri))
+        """Return what the table holds, sorted out by as many tasks as its size asks for."""
+        folder = Location(spark, unquote(self.uri))
+        files = spark.read.schema(from_arrow_schema(self._schema)).parquet(folder.path)
+        writes = files.repartition(tasks_for(spark, folder.size()), *self.key)
         values = [name for name in self.columns if name not in self.key]
         last = writes.groupBy(*self.key).agg(F.max_by(F.struct(*values), "arrival").alias("last"))
         return last.select(*self.key, "last.*")
