@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support.builders import rows_of
 from tests.support.comparing import assert_rows
 from tests.support.plans import explained
+from tickdock.operators import execution
 from tickdock.stores import tables
 from tickdock.stores.read_back import append_and_compare
 from tickdock.stores.tables import Layout, Namespace
@@ -74,6 +75,41 @@ def test_a_single_read_touches_one_bucket_and_the_later_changes(table, totals):
     assert table.get(None).isEmpty()
 
 
+@pytest.mark.parametrize("merging", [False, True])
+def test_a_large_bucket_is_compacted_by_several_tasks(spark, table, monkeypatch, merging):
+    monkeypatch.setattr(execution, "TASK_BYTES", 500, raising=False)
+    rows = spark.range(1000).selectExpr("string(id) AS name", "1L AS total")
+    table.upsert(rows)
+    if merging:
+        table.compact_with(rows, size=1000)
+    else:
+        table.upsert(rows)
+        table.compact()
+    assert_rows(table.read(), [(str(number), 2) for number in range(1000)])
+    assert [commit.buckets for commit in table.commits.live()] == [2]
+    files = table.read().groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] <= 200
+    for name in ("0", "1", "500", "999"):
+        assert_rows(table.get(name), [(name, 2)])
+
+
+@pytest.mark.parametrize("crowded", ["busy", None])
+def test_a_merge_gives_no_task_all_rows_of_a_crowded_key(spark, store, crowded):
+    largest_shares = []
+
+    def fold(rows):
+        shares = rows.groupBy(F.spark_partition_id()).count()
+        largest_shares.append(shares.agg(F.max("count")).first()[0])
+        return TOTALS.fold(rows)
+
+    table = store.table("totals", replace(TOTALS, fold=fold))
+    name = F.when(F.col("id") < 3, F.col("id").cast("string")).otherwise(crowded)
+    rows = spark.range(40_000, numPartitions=8).withColumns({"name": name, "total": F.lit(1)})
+    table.compact_with(rows, size=1000)
+    assert_rows(table.read(), [("0", 1), ("1", 1), ("2", 1), (crowded, 39_997)])
+    assert max(largest_shares) <= 5000
+
+
 def test_inserts_and_first_loads_leave_existing_rows_alone(table, totals):
     table.start_from(totals(("a", 1)))
     table.start_from(totals(("ignored", 1)))

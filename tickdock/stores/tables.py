@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickdock.operators.joins import narrowed_to
+from tickdock.operators.execution import tasks_for
+from tickdock.operators.joins import find_crowd, narrowed_to, sample_of
 from tickdock.stores.commits import CHANGE, VERSION, Commit, Commits
 from tickdock.stores.locations import Location
 
@@ -148,18 +149,15 @@ class Table:
         if not self._lookup:
             self._merge(live)
             return
-        buckets = self._bucket_count(sum(commit.size for commit in live))
-        # One shuffle serves the fold and the layout: task n holds exactly bucket n.
-        rows = self._folded(self._scan(live).repartition(buckets, *self._lookup), live)
-        self._publish_version(live, rows, buckets)
+        rows, buckets = self._by_bucket(self._scan(live), sum(commit.size for commit in live))
+        self._publish_version(live, self._folded(rows, live), buckets)
 
     def compact_with(self, rows: DataFrame, size: int) -> None:
         """Upsert rows of about ``size`` bytes and compact the table, as a single commit."""
         live = self.commits.live()
-        buckets = self._bucket_count(size + sum(commit.size for commit in live))
-        both = self._scan(live).union(rows.select(*self.schema.names))
-        folded = self.layout.fold(both.repartition(buckets, *self._lookup))
-        self._publish_version(live, folded, buckets)
+        both = self._scan(live).union(self._fold_crowded_keys(rows.select(*self.schema.names)))
+        dealt, buckets = self._by_bucket(both, size + sum(commit.size for commit in live))
+        self._publish_version(live, self.layout.fold(dealt), buckets)
 
     def compact_if_due(self) -> None:
         """Compact a keyed table once its changes amount to half its compacted version.
@@ -218,6 +216,24 @@ class Table:
         with self.commits.writing(VERSION, replaced, buckets) as folder:
             self.write_to(folder, rows, notes, buckets)
 
+    def _fold_crowded_keys(self, rows: DataFrame) -> DataFrame:
+        """Fold the most frequent keys where they are read, so that no task gets all their rows."""
+        crowd = find_crowd(sample_of(rows.select(*self.layout.key)), self.layout.key)
+        if not crowd.hashes:
+            return rows
+        folded = self.layout.fold(rows.where(crowd.holds_row())).select(*self.schema.names)
+        return rows.where(~crowd.holds_row()).union(folded)
+
+    def _by_bucket(self, rows: DataFrame, size: int) -> tuple[DataFrame, int]:
+        """Shuffle rows of about ``size`` bytes by key, and return them with their bucket count.
+
+        One shuffle serves the fold and the layout. A whole bucket can be too much to sort, so each
+        gets the same number of tasks: task n holds a part of bucket n modulo the bucket count.
+        """
+        buckets = self._bucket_count(size)
+        tasks = buckets * math.ceil(tasks_for(self.spark, size) / buckets)
+        return rows.repartition(tasks, *self._lookup), buckets
+
     def _bucket_count(self, size: int) -> int:
         """Size buckets for reading, but give every core one if the table is large enough."""
         cores = self.spark.sparkContext.defaultParallelism
